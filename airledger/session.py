@@ -19,6 +19,20 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# On one machine the data is small and fixed costs dominate: task counts, zeroing large memory
+# pages, and the helper process that Hadoop starts for every local file and checksum file.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL runs everything in one process."""
+    return master.partition("[")[0] == "local"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on. Every reader of this package calls it."""
@@ -31,7 +45,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the jobs; without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("airledger")
+    builder = SparkSession.builder.appName("airledger").config(map=DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return configure(builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate())
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return configure(builder.config(map=dict(settings or {})).getOrCreate())

@@ -6,6 +6,7 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from airledger.session import is_local
 from airledger.sources import filesystem
 
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="airledger-"))
     return context.getCheckpointDir()
