@@ -23,9 +23,7 @@ from airledger.session import build_session
 from airledger.sources.airport_service import HttpService, recorded_service
 from airledger.sources.schemas import LANDING_TABLES
 from airledger.sources.tables import read_parquet
-from airledger.sources.text_files import stream_lines
-from airledger.streaming.batches import BATCH_LIMIT
-from airledger.streaming.ingest import ingest_lines
+from airledger.streaming.ingest import ingest_files
 
 HEADERS_VARIABLE = "AIRLEDGER_SERVICE_HEADERS"
 
@@ -88,7 +86,7 @@ def _reload(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """load JSON flight files as they land, each exactly once"""
-    ingest_lines(stream_lines(spark, args.landing, **BATCH_LIMIT), args.table, args.every)
+    ingest_files(spark, args.landing, args.table, args.every)
 
 
 def _month(parameter: str) -> str:

@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 
 UNKNOWN_MONTH = "unknown"
 
-_TIME_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+# A cast is several times faster than a pattern or a regular expression, but it also accepts
+# padding, short fields, long years, a "T", fractions and zones. None of those has this shape.
+_STRICT_TIME = """
+    CASE WHEN octet_length({text}) = 19 AND {text} >= '0001'
+        AND instr({text}, '-') = 5 AND instr({text}, ' ') = 11
+        AND substr({text}, 17, 1) = ':' AND contains('0123456789', substr({text}, 19))
+    THEN try_cast({text} AS timestamp_ltz) END
+"""
 _DATE_SHAPE = r"\A\d\d/\d\d/(?!0000)\d\d\d\d\z"
 _YEAR_AND_UNPADDED_MONTH = r"([0-9]{4})([1-9]|1[0-2])"
 _FLIGHT_FILE_NAME = rf"\AVRA_{_YEAR_AND_UNPADDED_MONTH}_[0-9]+\.json\z"
 
 
 def strict_time(name: str) -> Column:
-    """A ``yyyy-MM-dd HH:mm:ss`` text as a timestamp; null for other forms and impossible times.
-
-    A cast is much faster than a pattern parser but accepts more forms, hence the shape test.
-    """
-    text = F.col(name)
-    return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp"))
+    """A ``yyyy-MM-dd HH:mm:ss`` text as a timestamp; null for other forms and impossible times."""
+    return F.expr(_STRICT_TIME.format(text=f"`{name}`"))
 
 
 def strict_date(name: str) -> Column:
@@ -34,6 +37,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_seconds(end) - F.unix_seconds(start)
 
 
+def in_year(name: str, year: int) -> Column:
+    """Whether a timestamp lies in a calendar year, as a range that a Parquet scan can skip by."""
+    first, last = (end.replace(year, tzinfo=dt.UTC) for end in (dt.datetime.min, dt.datetime.max))
+    return F.col(name).between(first.isoformat(), last.isoformat())
+
+
 def month_of(time: Column | str) -> Column:
     """The ``yyyyMM`` label of a timestamp or date."""
     return F.date_format(time, "yyyyMM")

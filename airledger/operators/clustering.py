@@ -12,14 +12,15 @@ Centres = Mapping[int, Sequence[float]]
 def _distances(vector: str, centres: Centres) -> Column:
     """An array with the ``distance`` from the vector to each ``segment``'s centre."""
     listed = json.dumps([{"segment": number, "at": at} for number, at in centres.items()])
-
-    def measure(centre: Column) -> Column:
-        squares = F.zip_with(vector, centre["at"], lambda a, b: (a - b) * (a - b))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, term: total + term))
-        return F.struct(distance.alias("distance"), centre["segment"].alias("segment"))
-
-    return F.transform(
-        F.from_json(F.lit(listed), "array<struct<segment: int, at: array<double>>>"), measure
+    squares = f"zip_with(`{vector}`, centre.at, (a, b) -> (a - b) * (a - b))"
+    return F.expr(
+        f"""transform(
+            from_json('{listed}', 'array<struct<segment: int, at: array<double>>>'),
+            centre -> struct(
+                sqrt(aggregate({squares}, 0D, (total, term) -> total + term)) AS distance,
+                centre.segment AS segment
+            )
+        )"""
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.graph.edges import both_ways
-from airledger.workspace import Scratch, materialize
+from airledger.operators.graph.loop import GraphLoop
 
 # After a step that did harm, only every second and then every fourth candidate may move.
 _THINNING = (1, 2, 4)
@@ -28,8 +28,8 @@ class _Grouping:
     modularity: float
 
 
-def _measure(members: DataFrame, edges: DataFrame, total: float, scratch: Scratch) -> _Grouping:
-    members = scratch.save(members)
+def _measure(members: DataFrame, edges: DataFrame, total: float, loop: GraphLoop) -> _Grouping:
+    members = loop.save(members)
     outward = edges.join(members.withColumnRenamed("node", "dst"), "dst").selectExpr(
         "src AS node", "group", "weight", "false AS is_own"
     )
@@ -42,7 +42,7 @@ def _measure(members: DataFrame, edges: DataFrame, total: float, scratch: Scratc
     )
     expected = F.col("strength") / total * F.col("group_strength")
     surplus = F.sum(F.when(F.col("is_own"), F.col("weight") - expected))
-    return _Grouping(members, *scratch.save_and_measure(ties, surplus / total))
+    return _Grouping(members, *loop.save_and_measure(ties, surplus / total))
 
 
 def _best_groups(ties: DataFrame, total: float, may_move: Column) -> DataFrame:
@@ -84,15 +84,15 @@ def _merge_groups(grouping: _Grouping, total: float, may_move: Column) -> DataFr
 
 
 def _improve(
-    members: DataFrame, edges: DataFrame, total: float, tolerance: float, scratch: Scratch
+    members: DataFrame, edges: DataFrame, total: float, tolerance: float, loop: GraphLoop
 ) -> DataFrame:
-    best = _measure(members, edges, total, scratch)
+    best = _measure(members, edges, total, loop)
     for sweep in itertools.count():
         before = best.modularity
         for step in (_move_nodes, _merge_groups):
             for every in _THINNING:
                 may_move = F.xxhash64("node", F.lit(sweep)) % every == 0
-                trial = _measure(step(best, total, may_move), edges, total, scratch)
+                trial = _measure(step(best, total, may_move), edges, total, loop)
                 if trial.modularity >= best.modularity:
                     best = trial
                 if trial.modularity >= best.modularity - tolerance:
@@ -109,14 +109,14 @@ def modular_communities(edges: DataFrame, seeds: DataFrame, tolerance: float = 0
     node a first ``group``. The result's modularity is at least that of the seeds and at least 0;
     the search ends when a sweep gains no more than ``tolerance``.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        undirected = both_ways(edges.where(F.col("src") != F.col("dst")))
-        undirected, total = scratch.save_and_measure(undirected, F.sum("weight"))
+    with GraphLoop(edges.sparkSession) as loop:
+        undirected = loop.save_edges(both_ways(edges.where(F.col("src") != F.col("dst"))))
+        total = undirected.agg(F.sum("weight")).first()[0]
         strengths = undirected.groupBy(F.col("src").alias("node")).agg(
             F.sum("weight").alias("strength")
         )
         members = strengths.join(seeds, "node")
         if total:
-            members = _improve(members, undirected, total, tolerance, scratch)
+            members = _improve(members, undirected, total, tolerance, loop)
         names = members.groupBy("group").agg(F.min("node").alias("community"))
-        return materialize(members.join(names, "group").select("node", "strength", "community"))
+        return loop.keep(members.join(names, "group").select("node", "strength", "community"))

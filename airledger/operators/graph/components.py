@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.graph.edges import both_ways
+from airledger.operators.graph.loop import GraphLoop
 from airledger.operators.joins import join_dimension
-from airledger.workspace import Scratch, materialize
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -22,6 +22,12 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     return candidates.groupBy("src").agg(F.max_by("dst", standing).alias("leader"))
 
 
+def _follow(leaders: DataFrame, later: DataFrame) -> DataFrame:
+    """Replace each leader by the one that it joined in later steps, if any."""
+    joined = leaders.join(later.toDF("leader", "next"), "leader", "left")
+    return joined.select("src", F.coalesce("next", "leader").alias("leader"))
+
+
 def _proper(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
 
@@ -31,24 +37,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Direction is ignored, and a node without edges is a component of its own.
     """
-    with Scratch(nodes.sparkSession) as scratch:
-        labels = nodes.select("node", F.col("node").alias("label"))
-        edges, remaining = scratch.save_and_measure(_proper(both_ways(edges)), F.count("*"))
-        step = 0
-        while remaining:
-            step += 1
-            leaders = scratch.save(_leaders(edges, step))
-            labels = labels.join(leaders.toDF("label", "leader"), "label", "left").select(
-                "node", F.coalesce("leader", "label").alias("label")
-            )
+    with GraphLoop(nodes.sparkSession) as loop:
+        edges, steps = loop.save_edges(_proper(both_ways(edges))), []
+        while not edges.isEmpty():
+            leaders = loop.save(_leaders(edges, len(steps)))
             contracted = (
                 edges.toDF("old_src", "old_dst")
                 .join(leaders.toDF("old_src", "src"), "old_src")
                 .join(leaders.toDF("old_dst", "dst"), "old_dst")
             )
-            edges, remaining = scratch.save_and_measure(_proper(contracted), F.count("*"))
-        labels = materialize(labels)
-    components = labels.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
+            edges = loop.save(_proper(contracted))
+            steps.append(leaders)
+        last_leaders = edges.toDF("src", "leader")
+        for leaders in reversed(steps):
+            last_leaders = _follow(leaders, last_leaders)
+        last_leaders = loop.keep(last_leaders)
+    labels = _follow(nodes.selectExpr("node AS src", "node AS leader"), last_leaders)
+    components = labels.groupBy("leader").agg(
+        F.min("src").alias("component"), F.count("*").alias("component_size")
     )
-    return join_dimension(labels, components, ["label"], "inner").drop("label")
+    named = join_dimension(labels, components, ["leader"], "inner")
+    return named.select(F.col("src").alias("node"), "component", "component_size")

@@ -13,3 +13,17 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def nodes_of(edges: DataFrame) -> DataFrame:
     """The distinct ends of the edges, as column ``node``."""
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+
+
+def with_loops(edges: DataFrame) -> DataFrame:
+    """The edges, to be joined on ``node`` and ``active``, plus a loop that ``stays`` at each node.
+
+    An active node meets its edges and its loop, any other only its loop. One join thus both
+    spreads what is new and keeps what is known, so a step reads its state only once and steps
+    can be chained without the plan doubling.
+    """
+    moves = edges.withColumnRenamed("src", "node").selectExpr("*", "true active", "false stays")
+    loops = nodes_of(edges).selectExpr(
+        "node", "node dst", "explode(array(true, false)) active", "true stays"
+    )
+    return moves.unionByName(loops, allowMissingColumns=True)

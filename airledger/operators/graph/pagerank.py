@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.graph.edges import nodes_of
-from airledger.workspace import Scratch, materialize
+from airledger.operators.graph.loop import STEPS_PER_SAVE, GraphLoop
 
 # Going only part of the way in each step stops scores from swinging between a hub and its spokes.
 _STEP_LENGTH = 0.8
-_STEPS_PER_SAVE = 8
 
 
 def _transitions(edges: DataFrame, damping: float) -> DataFrame:
@@ -44,14 +43,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     # The final scaling can double the error of the unscaled values.
     allowed_residual = tolerance / (2 + tolerance)
     largest_residual = F.max(F.abs(F.col("value") - F.col("before"))) / _STEP_LENGTH
-    with Scratch(edges.sparkSession) as scratch:
-        transitions = scratch.save(_transitions(scratch.save(edges), damping))
+    with GraphLoop(edges.sparkSession) as loop:
+        transitions = loop.save(_transitions(loop.save_edges(edges), damping))
         values = transitions.where("stays").select("node", F.lit(1 / (1 - damping)).alias("value"))
         while True:
-            for _ in range(_STEPS_PER_SAVE):
+            for _ in range(STEPS_PER_SAVE):
                 values = _step(values, transitions)
-            values, residual = scratch.save_and_measure(values, largest_residual)
+            values, residual = loop.save_and_measure(values, largest_residual)
             if residual is None or residual <= allowed_residual:
                 break
         score = F.col("value") / values.agg(F.sum("value")).scalar()
-        return materialize(values.select("node", score.alias("score")))
+        return loop.keep(values.select("node", score.alias("score")))

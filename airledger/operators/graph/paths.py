@@ -1,59 +1,81 @@
 """Shortest paths: by number of edges between all nodes, and by a timetable from one node."""
 
 import datetime as dt
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.graph.edges import nodes_of
-from airledger.workspace import Scratch, materialize
+from airledger.operators.graph.edges import with_loops
+from airledger.operators.graph.loop import STEPS_PER_SAVE, GraphLoop
 
 _WORD_BITS = 64
 
 
+def _next_level(state: DataFrame, links: DataFrame, level: str) -> DataFrame:
+    """One step of all searches; the bits that newly reach a node are kept as column ``level``."""
+
+    def own(name: str) -> str:
+        return f"bit_or(if(stays, `{name}`, 0))"
+
+    offered = "bit_or(fresh)"
+    levels = [name for name in state.columns if name.isdigit()]
+    return (
+        state.join(links, ["node", "active"])
+        .groupBy(F.col("dst").alias("node"), "word")
+        .agg(
+            F.expr(f"{offered} | {own('seen')} AS seen"),
+            F.expr(f"{offered} & ~{own('seen')} AS fresh"),
+            *(F.expr(f"{own(name)} AS `{name}`") for name in levels),
+        )
+        .selectExpr("*", "fresh != 0 AS active", f"fresh AS `{level}`")
+    )
+
+
 def fewest_hops(edges: DataFrame) -> DataFrame:
     """The ``hops`` of a shortest path for each ``source`` and other ``target`` that it reaches.
 
     All breadth-first searches run together, 64 to a row as the bits of a word (Then et al.,
     "The More the Merrier", 2014), and a level follows only the edges of newly reached nodes.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.save(edges.select("src", "dst"))
-        numbered = nodes_of(edges).withColumn("number", F.monotonically_increasing_id())
-        sources = scratch.save(
+    with GraphLoop(edges.sparkSession) as loop:
+        words = F.ceil(F.count_distinct("src") / _WORD_BITS)
+        edges = loop.save_edges(edges.select("src", "dst"), rows_per_edge=words)
+        links = loop.save(with_loops(edges))
+        numbered = edges.select("src").distinct().withColumn("id", F.monotonically_increasing_id())
+        sources = loop.save(
             numbered.selectExpr(
-                "node",
-                f"number div {_WORD_BITS} AS word",
-                f"shiftleft(1L, int(number % {_WORD_BITS})) AS bit",
-            )
-        )
-        state = sources.selectExpr("node", "word", "bit AS seen", "bit AS fresh")
-        levels, active = [], True
-        while active:
-            offers = (
-                state.where("fresh != 0")
-                .join(edges.toDF("node", "dst"), "node")
-                .selectExpr("dst AS node", "word", "0L AS seen", "fresh")
-            )
-            seen, offered = F.bit_or("seen"), F.bit_or("fresh")
-            state, active = scratch.save_and_measure(
-                state.union(offers)
-                .groupBy("node", "word")
-                .agg(
-                    seen.bitwiseOR(offered).alias("seen"),
-                    offered.bitwiseAND(F.bitwise_not(seen)).alias("fresh"),
-                ),
-                F.count_if(F.col("fresh") != 0),
+                "src AS source",
+                f"id div {_WORD_BITS} AS word",
+                f"shiftleft(1L, int(id % {_WORD_BITS})) AS bit",
             )
-            levels.append(state.where("fresh != 0").withColumn("hops", F.lit(len(levels) + 1)))
-        every_bit = F.expr(f"transform(sequence(0, {_WORD_BITS - 1}), n -> shiftleft(1L, n))")
-        set_bits = F.filter(every_bit, lambda bit: bit.bitwiseAND(F.col("fresh")) != 0)
-        reached = reduce(DataFrame.union, levels).select(
-            F.col("node").alias("target"), "hops", "word", F.explode(set_bits).alias("bit")
         )
-        named = reached.join(sources.withColumnRenamed("node", "source"), ["word", "bit"])
-        return materialize(named.select("source", "target", "hops"))
+        state = sources.selectExpr("source node", "word", "bit seen", "bit fresh", "true active")
+        found = []
+        for first in itertools.count(1, STEPS_PER_SAVE):
+            levels = [str(hops) for hops in range(first, first + STEPS_PER_SAVE)]
+            for level in levels:
+                state = _next_level(state, links, level)
+            state, active = loop.save_and_measure(state, F.count_if("active"))
+            found.append(state.unpivot(["node", "word"], levels, "hops", "bits"))
+            state = state.drop(*levels)
+            if not active:
+                break
+        reached = loop.keep(reduce(DataFrame.union, found).where("bits != 0"))
+        pairs = reached.join(loop.keep(sources), "word").where("bits & bit != 0")
+    return pairs.selectExpr("source", "node AS target", "int(hops) AS hops")
+
+
+def _ride_on(reached: DataFrame, links: DataFrame, transfer: dt.timedelta) -> DataFrame:
+    """The arrivals after one more ride from every node whose time has just improved."""
+    best, known = F.min(F.coalesce("arrives", "arrival")), F.expr("min(if(stays, arrival, NULL))")
+    return (
+        links.join(reached, ["node", "active"])
+        .where(F.col("stays") | (F.col("departs") >= F.col("arrival") + transfer))
+        .groupBy(F.col("dst").alias("node"))
+        .agg(best.alias("arrival"), (~best.eqNullSafe(known)).alias("active"))
+    )
 
 
 def earliest_arrivals(
@@ -62,25 +84,22 @@ def earliest_arrivals(
     """The earliest ``arrival`` at each other ``node`` for who is ready at ``source`` by ``start``.
 
     The timetable's edges have the times ``departs`` and ``arrives``, and changing takes
-    ``transfer``. Waiting is free, so one time per node is all the state there is, and a step
-    follows only the edges of nodes whose time has just improved.
+    ``transfer``. Waiting is free, so one time per node is all the state there is. An edge that
+    arrives no sooner than its end is already reached can never help, and is dropped: after the
+    very first step, little is left of a long timetable.
     """
     spark = timetable.sparkSession
-    with Scratch(spark) as scratch:
-        reached = spark.range(1).select(F.lit(source), F.lit(start - transfer), F.lit(True))
-        reached, active = reached.toDF("node", "arrival", "improved"), True
-        while active:
-            offers = (
-                timetable.join(reached.where("improved").withColumnRenamed("node", "src"), "src")
-                .where(F.col("departs") >= F.col("arrival") + transfer)
-                .selectExpr("dst AS node", "arrives AS arrival", "NULL AS known")
-            )
-            best = F.min("arrival")
-            reached, active = scratch.save_and_measure(
-                reached.selectExpr("node", "arrival", "arrival AS known")
-                .union(offers)
-                .groupBy("node")
-                .agg(best.alias("arrival"), (~best.eqNullSafe(F.min("known"))).alias("improved")),
-                F.count_if("improved"),
-            )
-        return materialize(reached.where(F.col("node") != source).drop("improved"))
+    links = with_loops(timetable.where(F.col("departs") >= start))
+    reached = spark.range(1).select(F.lit(source), F.lit(start - transfer), F.lit(True))
+    reached = reached.toDF("node", "arrival", "active")
+    with GraphLoop(spark) as loop:
+        for steps in itertools.chain([1], itertools.repeat(STEPS_PER_SAVE)):
+            for _ in range(steps):
+                reached = _ride_on(reached, links, transfer)
+            reached, active = loop.save_and_measure(reached, F.count_if("active"))
+            if not active:
+                break
+            ends = reached.selectExpr("node AS end", "arrival")
+            too_late = F.expr("dst = end AND arrives >= arrival")
+            links = loop.save_edges(links.join(ends, too_late, "left_anti"))
+        return loop.keep(reached.where(F.col("node") != source).drop("active"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.operators.skew import hot_keys, shuffle_tasks
-from airledger.workspace import materialize
+from airledger.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.airledger.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -29,10 +29,11 @@ def join_dimension(
 ) -> DataFrame:
     """A left, inner, semi or anti join on columns of the same name and an optional SQL condition.
 
-    A dimension that measures small is broadcast, and the facts are not shuffled. Otherwise the
-    facts of hot keys are salted over all tasks, and only those keys' dimension rows are copied.
+    The dimension is computed once and measured. A small one is broadcast, and the facts are not
+    shuffled. Otherwise the facts of hot keys are salted over all tasks, and only those keys'
+    dimension rows are copied.
     """
-    on = list(keys)
+    dimension, on = checkpoint(dimension), list(keys)
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     elif (hot := hot_keys(facts, keys)) is not None:
@@ -56,7 +57,7 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, time: str, since
     are ever sorted together. Facts after a key's last change are matched on that change's day.
     """
     history = Window.partitionBy(key).orderBy(since)
-    spans = materialize(versions.withColumn("_until", F.lead(since).over(history)))
+    spans = checkpoint(versions.withColumn("_until", F.lead(since).over(history)))
     last_days = spans.where(F.isnull("_until")).select(key, F.to_date(since).alias("_last_day"))
     days = F.sequence(F.to_date(since), F.to_date(F.coalesce("_until", since)))
     dated = join_dimension(facts, last_days, [key]).withColumn(

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 4096
-HOT_FACTOR = 4
-MIN_HOT_ROWS = 5000
+MIN_HOT_ROWS_SETTING = "spark.airledger.minHotRows"
+DEFAULT_MIN_HOT_ROWS = 5000
+_BUCKETS_PER_TASK = 8
 
 
 def shuffle_tasks(df: DataFrame) -> int:
@@ -15,16 +15,18 @@ def shuffle_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> Column | None:
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on the key columns that holds for every hot key, or None if none is hot.
 
-    Rows are counted per hash bucket instead of per key, so the scan shuffles and collects at most
-    ``BUCKETS`` counts however many keys there are. A key outside the crowded buckets has at most
-    ``min_rows`` rows or a thousandth of the table. Ordinary keys that share a crowded bucket are
-    treated as hot too, which costs a little and changes no result.
+    A key is hot if it alone would be half of an average task's rows. Rows are counted per hash
+    bucket instead of per key, so only a few counts per task are shuffled and collected, however
+    many keys there are. Ordinary keys that share a crowded bucket are treated as hot too, which
+    costs a little and changes no result.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+    tasks = shuffle_tasks(df)
+    min_rows = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * tasks))
     sizes = dict(df.groupBy(bucket).count().collect())
-    limit = max(min_rows, HOT_FACTOR * sum(sizes.values()) / BUCKETS)
+    limit = max(min_rows, sum(sizes.values()) / tasks / 2)
     crowded = [number for number, size in sizes.items() if size > limit]
     return bucket.isin(crowded) if crowded else None

@@ -5,16 +5,31 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.columns import AIRLINE
+from airledger.columns import ACTUAL_ARRIVAL, ACTUAL_DEPARTURE, AIRLINE, DELIVERY_ORDER, DESTINATION
 from airledger.functions.text import non_empty
+from airledger.operators.keys import merge_latest
 from airledger.plans.gold.movements import movements
-from airledger.plans.silver.corrections import stage_upsert
+from airledger.plans.silver.corrections import MERGE_KEY, scheduled_month, with_merge_key
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
 from airledger.workspace import work_folder
 
 _KEY = ("icao", AIRLINE)
 _MEASURES = ("qtd_partida", "qtd_destino", "net_change")
+_COUNTED_FIELDS = (*MERGE_KEY, *DELIVERY_ORDER, DESTINATION, ACTUAL_DEPARTURE, ACTUAL_ARRIVAL)
+
+
+def _stage_counted_records(tables: Snapshot, records: DataFrame) -> DataFrame:
+    """Update the note of which record counts for each flight, in the months that are touched.
+
+    Returns the records that now count, each with the record that it ``replaced``, if any.
+    """
+    incoming = with_merge_key(records).select(*_COUNTED_FIELDS)
+    months = tables.touched_parts("counted_records", incoming, scheduled_month())
+    stored = tables.read("counted_records", incoming.schema, months)
+    merged = merge_latest(stored, incoming, MERGE_KEY, DELIVERY_ORDER)
+    written = tables.replace("counted_records", merged, scheduled_month(), months)
+    return written.where("is_new").drop("is_new")
 
 
 def _count_changes(winners: DataFrame) -> DataFrame:
@@ -42,7 +57,7 @@ def refresh_movement_counts(records: DataFrame, folder: str) -> DataFrame:
     batch did to the total.
     """
     tables = Snapshot(records.sparkSession, folder)
-    changes = _count_changes(stage_upsert(tables, records))
+    changes = _count_changes(_stage_counted_records(tables, records))
     before = tables.read("movement_counts", changes.schema).withColumn("net_change", F.lit(0))
     sums = [F.sum(name).alias(name) for name in _MEASURES]
     after = tables.replace("movement_counts", before.unionByName(changes).groupBy(*_KEY).agg(*sums))

@@ -1,7 +1,5 @@
 """Take-offs and landings per airport, and the airline that makes most of them."""
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from airledger.columns import (
     ORIGIN,
 )
 from airledger.functions.text import non_empty
+from airledger.functions.times import in_year
 from airledger.operators.keys import top_per_group
 from airledger.plans.inputs import read_airline_names, read_flights, read_star
 from airledger.sources.tables import publish
@@ -75,11 +74,6 @@ def best_airlines(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
     return leaders.select("nome_aeroporto", "icao", LEGAL_NAME, "qtd_partida", "qtd_destino", TOTAL)
 
 
-def _in_year(time: str, year: int) -> Column:
-    start, end = (dt.datetime(number, 1, 1, tzinfo=dt.UTC) for number in (year, year + 1))
-    return (F.col(time) >= start) & (F.col(time) < end)
-
-
 def best_airlines_by_year(
     flights: DataFrame, airlines: DataFrame, airports: DataFrame, year: int | None = None
 ) -> DataFrame:
@@ -88,7 +82,7 @@ def best_airlines_by_year(
     With ``year``, the scan of a silver table skips the data of other years.
     """
     if year is not None:
-        flights = flights.where(_in_year(ACTUAL_DEPARTURE, year) | _in_year(ACTUAL_ARRIVAL, year))
+        flights = flights.where(in_year(ACTUAL_DEPARTURE, year) | in_year(ACTUAL_ARRIVAL, year))
     company_at_airport = ["ano", "icao", LEGAL_NAME]
     is_route = non_empty("other_end")
     counts = (

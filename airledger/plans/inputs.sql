@@ -63,8 +63,9 @@ listings AS (
         nullif(string_split(icao_iata, ' ')[1], '') AS icao,
         nullif(string_split(icao_iata, ' ')[2], '') AS iata,
         nullif(regexp_replace(cnpj, '[^0-9]', '', 'g'), '') AS cnpj_digits,
-        try_strptime(regexp_extract(data_decisao_operacional, '^\d\d/\d\d/\d{4}$'), '%d/%m/%Y')::DATE
-            AS decision_date,
+        try_strptime(
+            regexp_extract(data_decisao_operacional, '^\d\d/\d\d/\d{4}$'), '%d/%m/%Y'
+        )::DATE AS decision_date,
         try_strptime(regexp_extract(validade_operacional, '^\d\d/\d\d/\d{4}$'), '%d/%m/%Y')::DATE
             AS licence_end
     FROM airlines_raw
@@ -129,11 +130,6 @@ used_codes AS (
     WHERE icao <> ''
     GROUP BY icao
 ),
-feed_codes AS (
-    SELECT DISTINCT icao
-    FROM (SELECT unnest([icao_aerodromo_origem, icao_aerodromo_destino]) AS icao FROM feed_records)
-    WHERE icao <> ''
-),
 good_bodies AS (
     SELECT response_id, icao, fetched_at,
         CASE WHEN json_type(parsed) = 'OBJECT' AND NOT list_contains(json_keys(parsed), 'error')
@@ -158,6 +154,7 @@ answers AS (
 found_airports AS (
     SELECT * EXCLUDE (response_id, fetched_at, status)
     FROM answers
+    WHERE icao <> ''
     QUALIFY row_number() OVER (PARTITION BY icao ORDER BY fetched_at DESC, response_id DESC) = 1
         AND status = 'ok'
 ),
@@ -192,7 +189,8 @@ silver_airlines AS (
         nullif(string_split(f[2], ' ')[1], '') AS icao,
         nullif(string_split(f[2], ' ')[2], '') AS iata
     FROM (
-        SELECT source_file, list_transform(string_split(line_text, ';'), lambda v: nullif(v, '')) AS f
+        SELECT source_file,
+            list_transform(string_split(line_text, ';'), lambda v: nullif(v, '')) AS f
         FROM airline_csv_lines JOIN headers USING (source_file)
         WHERE line_no > header_no AND names = (SELECT expected FROM expected_header)
     )

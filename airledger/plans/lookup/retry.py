@@ -55,7 +55,8 @@ def upsert_airports(airports: DataFrame, folder: str) -> DataFrame:
     """
     tables = Snapshot(airports.sparkSession, folder)
     stored = tables.read("airports", LANDING_TABLES["airports"]).withColumn("generation", F.lit(0))
-    merged = merge_latest(stored, airports.withColumn("generation", F.lit(1)), ["icao"], ["generation"])
+    incoming = airports.withColumn("generation", F.lit(1))
+    merged = merge_latest(stored, incoming, ["icao"], ["generation"])
     action = F.when(F.isnotnull("replaced"), "updated").when(F.col("is_new"), "inserted")
     written = tables.replace(
         "airports", merged.select(*AIRPORT_FIELDS, action.otherwise("kept").alias("action"))

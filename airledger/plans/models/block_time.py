@@ -22,7 +22,7 @@ from airledger.functions.times import seconds_between
 from airledger.operators.joins import join_dimension
 from airledger.operators.percentiles import histogram_percentiles
 from airledger.plans.inputs import read_flights
-from airledger.workspace import materialize
+from airledger.workspace import checkpoint
 
 LEVELS = (ROUTE, (*ROUTE, "scheduled_s"))
 # A median of fewer flights than this cannot outvote a single wrong record.
@@ -52,7 +52,7 @@ def _median_overruns(overruns: DataFrame, keys: Sequence[str]) -> DataFrame:
 def predict_block_times(flights: DataFrame, cutoff: dt.date) -> DataFrame:
     """Learn from the flights scheduled before ``cutoff`` and give later ones ``predicted_s``."""
     durations, is_past = _durations(flights), F.col(SCHEDULED_DEPARTURE) < cutoff
-    overruns = materialize(
+    overruns = checkpoint(
         durations.where(is_past & F.isnotnull("actual_s"))
         .groupBy(*LEVELS[-1], (F.col("actual_s") - F.col("scheduled_s")).alias("overrun"))
         .count()

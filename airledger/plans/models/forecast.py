@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airledger.columns import ACTUAL_DEPARTURE
 from airledger.plans.inputs import read_flights
 from airledger.plans.traffic.airports import departures
-from airledger.workspace import materialize
+from airledger.workspace import checkpoint
 
 HORIZON_WEEKS = 4
 RECENT_WEEKS = 4
@@ -46,7 +46,7 @@ def forecast_departures(flights: DataFrame, start: dt.date) -> DataFrame:
     the true ``departures``, and as ``baseline`` the mean of the last four such weekdays."""
     day, week, count = F.col("day"), F.col("week"), F.col("count")
     calendar = {"week": F.floor(day / 7).cast("int"), "weekday": F.pmod(day, F.lit(7))}
-    daily = materialize(
+    daily = checkpoint(
         departures(flights)
         .groupBy("icao", F.datediff(ACTUAL_DEPARTURE, F.lit(start)).alias("day"))
         .count()

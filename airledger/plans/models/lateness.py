@@ -23,7 +23,7 @@ from airledger.columns import (
 from airledger.functions.times import seconds_between
 from airledger.plans.inputs import read_flights
 from airledger.plans.traffic.airlines import ON_TIME_WITHIN_S
-from airledger.workspace import Scratch, work_folder
+from airledger.workspace import Scratch
 
 FEATURES = [AIRLINE, *ROUTE, LINE_TYPE, "departure_hour", "scheduled_hours"]
 # The inverse variance of the prior on each weight; it keeps rare categories near the average.
@@ -50,7 +50,7 @@ def _with_features(examples: DataFrame) -> DataFrame:
     return hasher.transform(examples)
 
 
-def _with_probability(training: DataFrame, scored: DataFrame, model_path: str) -> DataFrame:
+def _with_probability(training: DataFrame, scored: DataFrame, model_path: str | None) -> DataFrame:
     with Scratch(training.sparkSession) as scratch:
         cells = scratch.save(training.groupBy(*FEATURES, "late").count())
         outcomes = dict(cells.groupBy("late").sum("count").collect())
@@ -62,14 +62,18 @@ def _with_probability(training: DataFrame, scored: DataFrame, model_path: str) -
             weightCol="count", regParam=PRIOR_STRENGTH / flights, standardization=False, tol=1e-4
         )
         labelled = _with_features(cells).withColumn("label", F.col("late").cast("int"))
-        learner.fit(labelled).save(model_path)
-    predictions = LogisticRegressionModel.load(model_path).transform(_with_features(scored))
+        model = learner.fit(labelled)
+    if model_path:
+        model.save(model_path)
+    predictions = model.transform(_with_features(scored))
     return predictions.withColumn("p_late", vector_to_array(F.col("probability"))[1])
 
 
-def score_lateness(flights: DataFrame, cutoff: dt.date, model_path: str) -> DataFrame:
-    """Learn from the flights scheduled before ``cutoff``, store the model at a new path, and
-    give all later flights ``p_late``."""
+def score_lateness(flights: DataFrame, cutoff: dt.date, model_path: str | None = None) -> DataFrame:
+    """Learn from the flights scheduled before ``cutoff``, and give all later ones ``p_late``.
+
+    With ``model_path``, which must be new, the fitted model is stored there as well.
+    """
     examples, is_past = _examples(flights), F.col(SCHEDULED_DEPARTURE) < cutoff
     training = examples.where(is_past & F.isnotnull("late"))
     scored = _with_probability(training, examples.where(~is_past), model_path)
@@ -80,4 +84,4 @@ def late_arrival_model(
     spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2022, 1, 1)
 ) -> DataFrame:
     """How likely each flight from the cutoff on is to arrive late, beside what happened."""
-    return score_lateness(read_flights(spark, data_dir), cutoff, work_folder(spark, "lateness"))
+    return score_lateness(read_flights(spark, data_dir), cutoff)

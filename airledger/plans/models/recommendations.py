@@ -18,7 +18,7 @@ from airledger.operators.keys import top_per_group
 from airledger.plans.inputs import read_airports, read_flights
 from airledger.plans.network.flown import flown_links
 from airledger.sources.tables import empty_table
-from airledger.workspace import materialize
+from airledger.workspace import checkpoint
 
 ROUTES_PER_AIRLINE = 5
 FACTORS = 16
@@ -62,13 +62,13 @@ def recommend_routes(
     The end where it is more present is given as the origin.
     """
     links = flown_links(flights.where(F.col(AIRLINE) != ""), airports, AIRLINE)
-    served = materialize(
+    served = checkpoint(
         both_ways(links).groupBy(AIRLINE, "src", "dst").agg(F.sum("weight").alias("weight"))
     )
     if served.isEmpty():
         return empty_table(flights.sparkSession, RECOMMENDATIONS)
-    presence = materialize(_presence(served))
-    vectors = materialize(_airline_vectors(presence))
+    presence = checkpoint(_presence(served))
+    vectors = checkpoint(_airline_vectors(presence))
     has_vector = F.hash(AIRLINE) == F.col("id")
     routes = (
         served.join(vectors, has_vector)

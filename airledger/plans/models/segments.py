@@ -7,7 +7,7 @@ from airledger.columns import ACTUAL_DEPARTURE
 from airledger.operators.clustering import refine_segments
 from airledger.plans.inputs import read_flights
 from airledger.plans.traffic.airports import departures
-from airledger.workspace import materialize
+from airledger.workspace import checkpoint
 
 SEGMENTS = 4
 MIN_DEPARTURES = 20
@@ -43,7 +43,7 @@ def hourly_profiles(flights: DataFrame) -> DataFrame:
 
 def segment_airports(flights: DataFrame) -> DataFrame:
     """Each airport's ``segment`` and the ``distance`` of its profile from the segment's mean."""
-    profiles = materialize(hourly_profiles(flights))
+    profiles = checkpoint(hourly_profiles(flights))
     return refine_segments(profiles, "profile", SEGMENTS).drop("profile")
 
 

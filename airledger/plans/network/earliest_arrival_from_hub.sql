@@ -11,7 +11,8 @@ reached(icao, hub, earliest_arrival) USING KEY (icao) AS (
     UNION ALL
     SELECT dst, reached.hub, min(arrives)
     FROM reached
-    JOIN timetable ON src = reached.icao AND departs >= reached.earliest_arrival + INTERVAL 30 MINUTE
+    JOIN timetable
+        ON src = reached.icao AND departs >= reached.earliest_arrival + INTERVAL 30 MINUTE
     ANTI JOIN recurring.reached known ON known.icao = dst AND known.earliest_arrival <= arrives
     GROUP BY dst, reached.hub
 )

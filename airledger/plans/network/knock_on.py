@@ -25,7 +25,12 @@ from airledger.operators.sequences import slice_hot_groups, with_previous, with_
 from airledger.operators.skew import hot_keys
 from airledger.plans.inputs import read_flights
 from airledger.plans.traffic.airlines import ON_TIME_WITHIN_S
-from airledger.plans.traffic.schedule import LEG_ORDER, SERVICE, continues_previous_leg, is_scheduled
+from airledger.plans.traffic.schedule import (
+    LEG_ORDER,
+    SERVICE,
+    continues_previous_leg,
+    is_scheduled,
+)
 
 
 def _latest_legs(flights: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ def arrivals_from_hub(flights: DataFrame, start: dt.datetime) -> DataFrame:
         if hub is None:
             return empty_table(spark, "icao string, hub string, earliest_arrival timestamp")
         transfer = dt.timedelta(seconds=MIN_CONNECTION_S)
-        arrivals = earliest_arrivals(timetable, hub.src, start, transfer)
-    return arrivals.select("node", F.lit(hub.src), "arrival").toDF("icao", "hub", "earliest_arrival")
+        reached = earliest_arrivals(timetable.drop("records"), hub.src, start, transfer)
+    return reached.select("node", F.lit(hub.src), "arrival").toDF("icao", "hub", "earliest_arrival")
 
 
 def earliest_arrival_from_hub(

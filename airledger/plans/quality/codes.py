@@ -11,7 +11,7 @@ from airledger.operators.near_match import within_one_edit
 from airledger.plans.inputs import read_airports, read_flights
 from airledger.plans.registry.current import coded_listings
 from airledger.sources.tables import read_table
-from airledger.workspace import materialize
+from airledger.workspace import checkpoint
 
 _USES = {AIRLINE: "as_airline", ORIGIN: "as_origin", DESTINATION: "as_destination"}
 
@@ -44,7 +44,7 @@ def suggest_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     Case and padding are ignored. Among the codes at most one edit away the closest wins, then
     the one that flights mention most.
     """
-    mentions = materialize(
+    mentions = checkpoint(
         flights.select(F.explode(F.array(*ROUTE)).alias("code"))
         .where(non_empty("code"))
         .groupBy("code")

@@ -1,7 +1,9 @@
 WITH fields AS (
     SELECT raw_name, translate(strip_accents(raw_name), 'ºª', 'oa') AS plain,
         count(*) AS records, count(DISTINCT source_file) AS files
-    FROM (SELECT source_file, unnest(list_distinct(json_keys(object))) AS raw_name FROM feed_objects)
+    FROM (
+        SELECT source_file, unnest(list_distinct(json_keys(object))) AS raw_name FROM feed_objects
+    )
     GROUP BY raw_name
 )
 SELECT raw_name,

@@ -5,7 +5,8 @@ WITH unlisted AS (
     FROM used_codes ANTI JOIN airports USING (icao)
 ),
 listed AS (
-    SELECT icao, coalesce(mentions, 0) AS own_mentions FROM airports LEFT JOIN used_codes USING (icao)
+    SELECT icao, coalesce(mentions, 0) AS own_mentions
+    FROM airports LEFT JOIN used_codes USING (icao)
 )
 SELECT code, mentions, count(icao) AS candidates,
     first(icao ORDER BY levenshtein(cleaned, icao), own_mentions DESC, icao) AS suggestion,

@@ -1,6 +1,6 @@
 """How the registry changed from export to export."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.columns import EXPORT_ORDER, LEGAL_NAME, LICENCE_END, REGISTRY_FIELDS
@@ -38,20 +38,22 @@ def airline_versions(registry: DataFrame) -> DataFrame:
     )
 
 
-def _successive_days(listings: DataFrame) -> DataFrame:
-    """Each export day with the one after it (null for the last); at most a row per date."""
+def _neighbouring_days(listings: DataFrame) -> DataFrame:
+    """Each export day with the export days before and after it; at most a row per date."""
     days = listings.agg(F.array_sort(F.collect_set("export_day")).alias("days"))
-    pairs = F.transform(
-        "days",
-        lambda day, at: F.struct(day.alias("export_day"), F.get("days", at + 1).alias("next_day")),
-    )
-    return days.select(F.inline(pairs))
+
+    def with_neighbours(day: Column, at: Column) -> Column:
+        return F.struct(day, F.get("days", at - 1), F.get("days", at + 1))
+
+    listed = days.select(F.inline(F.transform("days", with_neighbours)))
+    return listed.toDF("export_day", "day_before", "day_after")
 
 
 def export_changes(registry: DataFrame) -> DataFrame:
     """The companies that each day's export added, removed or changed against the export before.
 
-    A company is known by the digits of its tax number, as its codes and name may change.
+    A company is known by the digits of its tax number, as its codes and name may change. It is
+    reduced to one row per day before its days are compared.
     """
     listings = registry.select(
         F.to_date("exported_at").alias("export_day"),
@@ -60,23 +62,26 @@ def export_changes(registry: DataFrame) -> DataFrame:
         *EXPORT_ORDER,
     )
     key = ["export_day", "cnpj_digits"]
-    daily = latest_per_key(listings.where(non_empty("cnpj_digits")), key, EXPORT_ORDER)
-    days = _successive_days(listings)
-    carried_forward = daily.join(days.where(F.isnotnull("next_day")), "export_day").select(
-        F.col("next_day").alias("export_day"), "cnpj_digits", F.col("after").alias("before")
-    )
+    company = Window.partitionBy("cnpj_digits").orderBy("export_day")
+    was_listed = F.lag("export_day").over(company) == F.col("day_before")
+    is_dropped = ~F.lead("export_day").over(company).eqNullSafe(F.col("day_after"))
     before, after = F.col("before"), F.col("after")
     differing = names_that_apply({f: ~before[f].eqNullSafe(after[f]) for f in COMPARED_FIELDS})
-    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    changes = F.array(
+        F.when(F.isnotnull("day_before") & before.isNull(), "added"),
+        F.when(before != after, "changed"),
+        F.when(F.col("is_dropped"), "removed"),
+    )
+    change = F.col("change_type")
+    day_of_change = F.when(change == "removed", F.col("day_after")).otherwise(F.col("export_day"))
     return (
-        daily.join(carried_forward, key, "full")
-        .where(F.col("export_day") > days.agg(F.min("export_day")).scalar())
-        .where(~before.eqNullSafe(after))
-        .select(
-            *key,
-            change.alias("change_type"),
-            F.when(change == "changed", differing).alias("changed_fields"),
-        )
+        latest_per_key(listings.where(non_empty("cnpj_digits")), key, EXPORT_ORDER)
+        .join(_neighbouring_days(listings), "export_day")
+        .withColumn("before", F.when(was_listed, F.lag(after).over(company)))
+        .withColumn("is_dropped", is_dropped)
+        .withColumn("change_type", F.explode(F.array_compact(changes)))
+        .withColumn("export_day", day_of_change)
+        .select(*key, change, F.when(change == "changed", differing).alias("changed_fields"))
     )
 
 

@@ -8,7 +8,7 @@ from airledger.functions.text import digits, empty_to_null, piece
 from airledger.operators.graph.components import connected_components
 from airledger.operators.keys import distinct_keys
 from airledger.sources.tables import read_table
-from airledger.workspace import materialize
+from airledger.workspace import checkpoint
 
 
 def identity_groups(registry: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def identity_groups(registry: DataFrame) -> DataFrame:
     Companies change codes and codes pass to other companies, so neither identifies an airline
     over the years. A group is named by its smallest member.
     """
-    links = materialize(
+    links = checkpoint(
         registry.select(
             F.concat(F.lit("icao:"), piece(CODE_PAIR, 0)).alias("src"),
             F.concat(F.lit("cnpj:"), empty_to_null(digits("cnpj"))).alias("dst"),

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.times import month_parameter
-from airledger.plans.lookup.airports import load_airports, read_recorded_service
-from airledger.plans.runs.lake import Lake, restore_lake, silver_tables
+from airledger.plans.lookup.airports import load_airports
+from airledger.plans.runs.lake import Lake, silver_tables
 from airledger.plans.silver.airlines import load_airlines
 from airledger.plans.silver.flights import load_flights, read_silver_flights
 from airledger.sources import filesystem
 from airledger.sources.airport_service import AirportService
 from airledger.sources.status_log import read_log
-from airledger.workspace import work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -89,11 +88,3 @@ def _report(run: Run) -> DataFrame:
         for name, task_no, table in left_behind
     )
     return reduce(DataFrame.unionByName, sizes)
-
-
-def daily_load_run(
-    spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2022, 4, 1)
-) -> DataFrame:
-    """Run the daily load on the archived raw files, and report the tables it leaves."""
-    lake = restore_lake(spark, data_dir, work_folder(spark, "lake"))
-    return run_daily(Run(spark, lake, run_date, read_recorded_service(spark, data_dir)))

@@ -12,8 +12,8 @@ from airledger.plans.gold.movements import (
 )
 from airledger.plans.gold.routes import BEST_ROUTES_VIEW, best_routes
 from airledger.plans.registry.current import names_from_newest_file
-from airledger.plans.silver.airlines import read_silver_airlines, restore_registry_files
-from airledger.plans.silver.flights import read_silver_flights, restore_flight_files
+from airledger.plans.silver.airlines import read_silver_airlines
+from airledger.plans.silver.flights import read_silver_flights
 from airledger.sources.schemas import LANDING_TABLES
 from airledger.sources.tables import publish, read_parquet
 
@@ -56,14 +56,6 @@ class Lake:
         return f"{self.root}/gold/{view}"
 
 
-def restore_lake(spark: SparkSession, data_dir: str, root: str) -> Lake:
-    """Start a new lake from the raw files archived in ``data_dir``."""
-    lake = Lake(root)
-    restore_flight_files(spark, data_dir, lake.raw_flights)
-    restore_registry_files(spark, data_dir, lake.raw_airlines)
-    return lake
-
-
 def silver_tables(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The lake's flights, airlines and airports as last written."""
     return (

@@ -1,16 +1,12 @@
 """The full rebuild: every layer anew from the raw files, which are only read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from airledger.columns import DESTINATION, LEGAL_NAME, ORIGIN
-from airledger.plans.gold.movements import BEST_AIRLINES_VIEW, TOTAL
+from airledger.plans.gold.movements import BEST_AIRLINES_VIEW
 from airledger.plans.gold.routes import BEST_ROUTES_VIEW
-from airledger.plans.lookup.airports import read_recorded_service, today
 from airledger.plans.runs.daily import TASKS, Run
-from airledger.plans.runs.lake import Lake, publish_views, restore_lake
+from airledger.plans.runs.lake import Lake, publish_views
 from airledger.sources.tables import overwrite_table, publish
-from airledger.workspace import work_folder
 
 STORED_VIEWS = (BEST_ROUTES_VIEW, BEST_AIRLINES_VIEW)
 
@@ -28,24 +24,3 @@ def rebuild(run: Run) -> dict[str, DataFrame]:
     for task in TASKS.values():
         task(run)
     return refresh_gold(run.spark, run.lake)
-
-
-def raw_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild a lake from the archived raw files, and list the rows of both gold views."""
-    lake = restore_lake(spark, data_dir, work_folder(spark, "lake"))
-    views = rebuild(Run(spark, lake, today(), read_recorded_service(spark, data_dir)))
-    routes = views[BEST_ROUTES_VIEW].select(
-        F.lit(BEST_ROUTES_VIEW).alias("view_name"),
-        LEGAL_NAME,
-        F.col(ORIGIN).alias("icao"),
-        F.col("name_origem").alias("airport_name"),
-        F.col(DESTINATION).alias("icao_destino"),
-    )
-    airlines = views[BEST_AIRLINES_VIEW].select(
-        F.lit(BEST_AIRLINES_VIEW).alias("view_name"),
-        LEGAL_NAME,
-        "icao",
-        F.col("nome_aeroporto").alias("airport_name"),
-        TOTAL,
-    )
-    return routes.unionByName(airlines, allowMissingColumns=True)

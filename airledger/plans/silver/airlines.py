@@ -1,8 +1,8 @@
 """The silver airlines table, loaded from the registry's semicolon files.
 
 Spark's CSV reader takes one file's header for all and cannot refuse a single file, so an export
-with swapped columns would load unnoticed. The files are read as lines instead, and each is
-checked against its own header.
+with swapped columns would load unnoticed, and one line with thousands of fields ends the job.
+The files are read as lines instead, and each is checked against its own header.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +16,9 @@ from airledger.operators.cleaning import split_pair, with_dates
 from airledger.operators.joins import join_dimension
 from airledger.sources.delimited import SEPARATOR
 from airledger.sources.schemas import schema_of
-from airledger.sources.tables import (
-    accepted_path,
-    overwrite_checked,
-    read_or_empty,
-    read_table,
-    rejected_path,
-)
-from airledger.sources.text_files import first_lines, read_lines, restore_headed_files
-from airledger.workspace import materialize, work_folder
+from airledger.sources.tables import accepted_path, overwrite_checked, read_or_empty, rejected_path
+from airledger.sources.text_files import first_lines, read_lines
+from airledger.workspace import Scratch
 
 SILVER_AIRLINES = schema_of(
     [*(name for name in REGISTRY_FIELDS if name != CODE_PAIR), "icao", "iata", "source_file"],
@@ -61,7 +55,7 @@ def _file_verdicts(lines: DataFrame) -> DataFrame:
 
 def silver_rows(lines: DataFrame) -> DataFrame:
     """A typed row per good line. Any other line keeps its text and gets a ``fault``."""
-    judged = join_dimension(lines, materialize(_file_verdicts(lines)), ["file_path"], "inner")
+    judged = join_dimension(lines, _file_verdicts(lines), ["file_path"], "inner")
     is_good_header = F.col("header_ok") & (F.col("position") == F.col("header_position"))
     fault = F.when(~F.col("header_ok"), "header").when(
         F.array_size("fields") != len(REGISTRY_FIELDS), "field_count"
@@ -85,8 +79,9 @@ def silver_rows(lines: DataFrame) -> DataFrame:
 
 def load_airlines(spark: SparkSession, landing: str, folder: str) -> DataFrame:
     """Overwrite the silver airlines from all files in ``landing``; refused lines go aside."""
-    rows = silver_rows(materialize(read_lines(spark, landing)))
-    overwrite_checked(rows, folder, F.isnotnull("fault"))
+    with Scratch(spark) as scratch:
+        rows = silver_rows(scratch.save(read_lines(spark, landing)))
+        overwrite_checked(rows, folder, F.isnotnull("fault"))
     return read_silver_airlines(spark, folder)
 
 
@@ -98,15 +93,3 @@ def read_silver_airlines(spark: SparkSession, folder: str) -> DataFrame:
 def read_refused_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that :func:`load_airlines` set aside, for a wrong ``header`` or ``field_count``."""
     return read_or_empty(spark, rejected_path(folder), REFUSED_LINES)
-
-
-def restore_registry_files(spark: SparkSession, data_dir: str, landing: str) -> str:
-    """Put the archived registry exports of ``data_dir`` back into a new landing folder."""
-    return restore_headed_files(read_table(spark, data_dir, "airline_csv_lines"), landing)
-
-
-def airlines_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the registry's semicolon files into the silver airlines table."""
-    folder = work_folder(spark, "airlines-load")
-    landing = restore_registry_files(spark, data_dir, f"{folder}/landing")
-    return load_airlines(spark, landing, f"{folder}/silver").drop("source_file")

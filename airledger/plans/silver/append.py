@@ -1,17 +1,15 @@
 """Incremental load by file: only deliveries that are not loaded yet are appended."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from airledger.columns import ACTUAL_ARRIVAL, ACTUAL_DEPARTURE, CODES, TIMES
+from airledger.columns import TIMES
 from airledger.functions.times import file_month
 from airledger.operators.cleaning import with_timestamps
 from airledger.operators.joins import join_dimension
 from airledger.sources.schemas import schema_of
 from airledger.sources.snapshot import Snapshot
-from airledger.sources.tables import read_table
-from airledger.workspace import work_folder
 
 LOADED = "done"
 LOAD_LOG = schema_of(["source_file", "started_at", "status"], started_at=TimestampType())
@@ -50,17 +48,6 @@ def append_new_files(records: DataFrame, folder: str) -> DataFrame:
     new_records = unloaded_records(records, tables.read("load_log", LOAD_LOG))
     appended = tables.append("flights", _as_silver(new_records))
     files = appended.select("source_file").distinct()
-    tables.append(
-        "load_log", files.withColumns({"started_at": F.now(), "status": F.lit(LOADED)})
-    )
+    tables.append("load_log", files.withColumns({"started_at": F.now(), "status": F.lit(LOADED)}))
     tables.commit()
     return appended
-
-
-def flights_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the flight files that the load log does not list as done."""
-    records, folder = read_table(spark, data_dir, "flights_raw"), work_folder(spark, "append")
-    adopt_loaded_files(records, read_table(spark, data_dir, "load_log"), folder)
-    return append_new_files(records, folder).select(
-        "record_id", "source_file", "file_month", *CODES, ACTUAL_DEPARTURE, ACTUAL_ARRIVAL
-    )

@@ -3,7 +3,7 @@
 A record that lacks a field of the flight key cannot be matched and stands for a flight of its own.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
@@ -16,59 +16,61 @@ from airledger.columns import (
     FLIGHT_KEY,
     FLIGHT_NUMBER,
     FLIGHT_STATUS,
-    ORIGIN,
     ROUTE,
     SCHEDULED_DEPARTURE,
     TIMES,
 )
 from airledger.functions.text import non_empty
-from airledger.functions.times import month_or_unknown
+from airledger.functions.times import in_year, month_or_unknown, strict_time
 from airledger.operators.cleaning import with_timestamps
-from airledger.operators.keys import merge_latest
+from airledger.operators.keys import latest_per_key
 from airledger.operators.sequences import slice_hot_groups, with_previous
 from airledger.operators.skew import hot_keys
 from airledger.sources.schemas import schema_of
-from airledger.sources.snapshot import Snapshot, touched_parts
+from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
 from airledger.workspace import work_folder
 
 CORRECTABLE_FIELDS = tuple(name for name in FLIGHT_FIELDS if name not in FLIGHT_KEY)
 
 # Flights are matched on the scheduled departure as delivered, even where that is no valid time.
-_MERGE_KEY = (AIRLINE, FLIGHT_NUMBER, ORIGIN, "scheduled_text", "unmatched_record_id")
+MERGE_KEY = (*FLIGHT_KEY, "invalid_schedule", "unmatched_record_id")
 LATEST_FLIGHTS = schema_of(
-    ["record_id", "source_file", "received_at", *FLIGHT_FIELDS, *_MERGE_KEY[-2:]],
+    ["record_id", "source_file", "received_at", *FLIGHT_FIELDS, *MERGE_KEY[-2:]],
     **dict.fromkeys(["record_id", "unmatched_record_id"], LongType()),
     **dict.fromkeys(["received_at", *TIMES], TimestampType()),
 )
 
 
-def stage_upsert(tables: Snapshot, records: DataFrame) -> DataFrame:
-    """Stage the merge of raw records into ``flights``, rewriting only the months they touch.
-
-    Returns the records that won a place, each with the record that it ``replaced``, if any.
-    """
+def with_merge_key(records: DataFrame) -> DataFrame:
+    """Raw records with typed times, and with the further columns of ``MERGE_KEY``."""
+    is_invalid = strict_time(SCHEDULED_DEPARTURE).isNull()
+    is_matched = F.coalesce(non_empty(*FLIGHT_KEY), F.lit(False))
     keyed = records.withColumns(
         {
-            "scheduled_text": F.col(SCHEDULED_DEPARTURE),
-            "unmatched_record_id": F.when(non_empty(*FLIGHT_KEY), None).otherwise(records.record_id),
+            "invalid_schedule": F.when(is_invalid, F.col(SCHEDULED_DEPARTURE)),
+            "unmatched_record_id": F.when(~is_matched, F.col("record_id")),
         }
     )
-    incoming = with_timestamps(keyed, TIMES)
-    month = month_or_unknown(SCHEDULED_DEPARTURE)
-    months = touched_parts(incoming, month)
-    stored = tables.read("flights", LATEST_FLIGHTS, months)
-    merged = merge_latest(stored, incoming, _MERGE_KEY, DELIVERY_ORDER)
-    return tables.replace("flights", merged, month, months).where("is_new").drop("is_new")
+    return with_timestamps(keyed, TIMES)
+
+
+def scheduled_month() -> Column:
+    """The part of a table in which a flight is kept; no correction can change it."""
+    return month_or_unknown(SCHEDULED_DEPARTURE)
 
 
 def upsert_flights(records: DataFrame, folder: str) -> None:
     """Merge a batch of raw records into the table of each flight's latest record.
 
-    Batches may come in any order and more than once: an older record never replaces a newer.
+    Only the months that the batch touches are read and rewritten. Batches may come in any order
+    and more than once: an older record never replaces a newer.
     """
-    tables = Snapshot(records.sparkSession, folder)
-    stage_upsert(tables, records)
+    tables, incoming = Snapshot(records.sparkSession, folder), with_merge_key(records)
+    months = tables.touched_parts("flights", incoming, scheduled_month())
+    candidates = tables.read("flights", LATEST_FLIGHTS, months).unionByName(incoming)
+    latest = latest_per_key(candidates, MERGE_KEY, DELIVERY_ORDER)
+    tables.replace("flights", latest, scheduled_month(), months)
     tables.commit()
 
 
@@ -101,9 +103,8 @@ def revisions(records: DataFrame) -> DataFrame:
 def flights_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries, a year at a time, into a table of each flight's latest record."""
     records, folder = read_table(spark, data_dir, "flights_raw"), work_folder(spark, "latest")
-    year = F.year("received_at")
-    for batch_year in sorted(touched_parts(records, year)):
-        upsert_flights(records.where(year == batch_year), folder)
+    for year in sorted(records.agg(F.collect_set(F.year("received_at"))).first()[0]):
+        upsert_flights(records.where(in_year("received_at", year)), folder)
     return read_latest_flights(spark, folder).select(
         "record_id",
         AIRLINE,

@@ -16,15 +16,8 @@ from airledger.functions.json_text import with_json_records
 from airledger.functions.times import month_or_unknown
 from airledger.operators.cleaning import with_timestamps
 from airledger.sources.schemas import schema_of
-from airledger.sources.tables import (
-    accepted_path,
-    overwrite_checked,
-    read_or_empty,
-    read_table,
-    rejected_path,
-)
-from airledger.sources.text_files import read_lines, restore_json_files
-from airledger.workspace import work_folder
+from airledger.sources.tables import accepted_path, overwrite_checked, read_or_empty, rejected_path
+from airledger.sources.text_files import read_lines
 
 # The field names in the flight feed's JSON files.
 FEED_FIELDS = (
@@ -87,15 +80,3 @@ def read_silver_flights(spark: SparkSession, folder: str) -> DataFrame:
 def read_unreadable_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that :func:`load_flights` set aside."""
     return read_or_empty(spark, rejected_path(folder), UNREADABLE_LINES).drop(FLIGHT_MONTH)
-
-
-def restore_flight_files(spark: SparkSession, data_dir: str, landing: str) -> str:
-    """Put the archived flight files of ``data_dir`` back into a new landing folder."""
-    return restore_json_files(read_table(spark, data_dir, "flight_json_lines"), landing)
-
-
-def flights_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the flight JSON files into the silver flights table."""
-    folder = work_folder(spark, "flights-load")
-    landing = restore_flight_files(spark, data_dir, f"{folder}/landing")
-    return load_flights(spark, landing, f"{folder}/silver").select(*FLIGHT_FIELDS)

@@ -1,16 +1,13 @@
 """Reloading one month of flights, as the monthly run parameter asks."""
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.columns import ACTUAL_DEPARTURE, CODES, FLIGHT_MONTH, SCHEDULED_DEPARTURE, TIMES
+from airledger.columns import ACTUAL_DEPARTURE, FLIGHT_MONTH, SCHEDULED_DEPARTURE, TIMES
 from airledger.functions.times import month_label
 from airledger.operators.cleaning import with_timestamps
 from airledger.plans.silver.flights import flight_month
-from airledger.sources.tables import overwrite_table, read_parquet, read_table
-from airledger.workspace import work_folder
+from airledger.sources.tables import overwrite_table, read_parquet
 
 
 def _with_month(records: DataFrame) -> DataFrame:
@@ -22,8 +19,8 @@ def records_of_month(records: DataFrame, parameter: str) -> DataFrame:
     month = month_label(parameter)
     # Implied by the exact test below, but Parquet can skip row groups by a prefix of the text.
     prefix = f"{month[:4]}-{month[4:]}-"
-    near = F.col(SCHEDULED_DEPARTURE).startswith(prefix) | F.col(ACTUAL_DEPARTURE).startswith(prefix)
-    return _with_month(records.where(near)).where(F.col(FLIGHT_MONTH) == month)
+    due, left = (F.col(time).startswith(prefix) for time in (SCHEDULED_DEPARTURE, ACTUAL_DEPARTURE))
+    return _with_month(records.where(due | left)).where(F.col(FLIGHT_MONTH) == month)
 
 
 def store_by_month(records: DataFrame, path: str) -> DataFrame:
@@ -40,18 +37,3 @@ def reload_month(records: DataFrame, path: str, parameter: str) -> DataFrame:
     writer = month.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=FLIGHT_MONTH)
     return read_parquet(records.sparkSession, path, month.schema)
-
-
-def flights_month_reload(
-    spark: SparkSession,
-    data_dir: str,
-    parameter: str = "20219",
-    loaded_before: dt.date = dt.date(2021, 10, 1),
-) -> DataFrame:
-    """Load the flights received before a day, then reload one month with its late records."""
-    month_label(parameter)
-    records, path = read_table(spark, data_dir, "flights_raw"), work_folder(spark, "by-month")
-    store_by_month(records.where(F.col("received_at") < loaded_before), path)
-    return reload_month(records, path, parameter).select(
-        "record_id", FLIGHT_MONTH, *CODES, SCHEDULED_DEPARTURE, ACTUAL_DEPARTURE
-    )

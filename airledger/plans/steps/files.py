@@ -1,35 +1,16 @@
-"""Reading and writing: what the files hold before any rule applies, and the logs."""
+"""Reading and writing: Parquet tables, the status log and SQL views."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.columns import CODE_PAIR, DECISION_DATE, FLIGHT_FIELDS, LEGAL_NAME, REGISTRY_FIELDS
+from airledger.columns import CODE_PAIR, DECISION_DATE, LEGAL_NAME
 from airledger.operators.cleaning import split_pair, with_dates
 from airledger.plans.inputs import read_airline_names
-from airledger.plans.silver.airlines import restore_registry_files
-from airledger.plans.silver.flights import feed_records, restore_flight_files
-from airledger.sources.delimited import read_delimited
-from airledger.sources.schemas import schema_of
 from airledger.sources.status_log import FOUND, append_rows, read_log
 from airledger.sources.tables import overwrite_table, publish, read_table
-from airledger.sources.text_files import read_lines
 from airledger.workspace import work_folder
 
 
-def scan_csv_semicolon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry files read by position, as text, without checking headers or field counts."""
-    landing = restore_registry_files(spark, data_dir, work_folder(spark, "registry-files"))
-    schema = schema_of(REGISTRY_FIELDS)
-    return read_delimited(spark, landing, schema, quote="", recursiveFileLookup=True)
-
-
-def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the flight files with all fields as text, so that bad times can be seen."""
-    landing = restore_flight_files(spark, data_dir, work_folder(spark, "flight-files"))
-    records = feed_records(read_lines(spark, landing))
-    return records.where(F.isnull("unreadable_line")).select("source_file", *FLIGHT_FIELDS)
-
-
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed flight records as they are stored."""
     return read_table(spark, data_dir, "flights_raw")

@@ -79,7 +79,8 @@ def daily_disruption(flights: DataFrame) -> DataFrame:
 
     A day is disrupted if it has several cancellations and a multiple of the earlier rate.
     """
-    prior = Window.partitionBy("icao").orderBy(F.unix_date("flight_day")).rangeBetween(-PRIOR_DAYS, -1)
+    by_day = Window.partitionBy("icao").orderBy(F.unix_date("flight_day"))
+    prior = by_day.rangeBetween(-PRIOR_DAYS, -1)
     # Rates are compared by cross-multiplying; as decimals the products cannot overflow.
     cancelled, flown = (F.col(name).cast("decimal(18,0)") for name in ("cancelled", "flights"))
     disrupted = (

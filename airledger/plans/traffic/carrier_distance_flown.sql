@@ -5,7 +5,8 @@ WITH points AS (
 ),
 measured AS (
     SELECT icao_empresa_aerea, year(partida_real)::INTEGER AS ano,
-        sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2 AS h,
+        sin((b.lat - a.lat) / 2) ** 2
+            + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2 AS h,
         2 * 6371 * asin(sqrt(if(h > 1, 1, h))) AS km
     FROM flights
     LEFT JOIN points a ON a.icao = icao_aerodromo_origem

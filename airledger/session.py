@@ -17,6 +17,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Loops and streams repeat their stages; these let equal stages share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression more than doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # On one machine the data is small and fixed costs dominate: task counts, zeroing large memory
@@ -26,6 +31,7 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -41,6 +47,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling session with other values for some settings; ``spark`` itself stays as it is."""
+    sibling = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    for name, value in {**changed_since_start, **settings}.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

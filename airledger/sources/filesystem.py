@@ -1,6 +1,8 @@
-"""Small marker files on any storage that Spark can reach, through Hadoop's file system API."""
+"""Marker files and scratch folders on any storage that Spark can reach, through Hadoop's API."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,7 +49,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that the caller made in this run."""
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent``, and remove that folder when the block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
     storage, location = _locate(spark, folder)
-    storage.delete(location, True)
+    storage.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        storage.delete(location, True)

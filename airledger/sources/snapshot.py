@@ -42,6 +42,14 @@ class Snapshot:
         """The labels of the table's parts."""
         return sorted(self._tables.get(table, {}))
 
+    def touched_parts(self, table: str, rows: DataFrame, part: Column) -> list[str]:
+        """The labels of the stored parts that any of ``rows`` would go into."""
+        stored = self.parts(table)
+        if not stored:
+            return []
+        labels = rows.select(part.alias(_PART)).distinct().where(F.col(_PART).isin(stored))
+        return sorted(row[_PART] for row in labels.collect())
+
     def folders(self, table: str, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold the table, or the named parts of it."""
         return [
@@ -57,10 +65,18 @@ class Snapshot:
         """The table, or the named parts of it; empty if it was never written."""
         return self._read(self.folders(table, parts), schema)
 
-    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
-        """Stage more rows for a table, labelled by ``part``, and return them as written."""
+    def append(
+        self, table: str, rows: DataFrame, part: Column | None = None, gather: bool = True
+    ) -> DataFrame:
+        """Stage more rows for a table, labelled by ``part``, and return them as written.
+
+        Each part's rows are gathered into evenly sized tasks, lest every task leave a small file
+        in every part. Rows that already come part by part need no ``gather``.
+        """
         path = f"{table}/{uuid.uuid4().hex}"
         labelled = rows.withColumn(_PART, F.lit("all") if part is None else part)
+        if gather and part is not None:
+            labelled = labelled.hint("rebalance", _PART)
         labelled.write.parquet(f"{self._folder}/{path}", partitionBy=_PART)
         names = filesystem.list_names(self._spark, f"{self._folder}/{path}")
         written = [f"{path}/{name}" for name in names if name.startswith(f"{_PART}=")]
@@ -97,8 +113,3 @@ class Snapshot:
         if not folders:
             return empty_table(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*folders)
-
-
-def touched_parts(rows: DataFrame, part: Column) -> set[str]:
-    """The part labels that occur in ``rows``. Labels are months, so there are few."""
-    return {row[0] for row in rows.select(part).distinct().collect()}

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.operators.skew import shuffle_tasks
 from airledger.sources import filesystem
 from airledger.sources.delimited import read_delimited, write_delimited_partitions
 from airledger.sources.schemas import LANDING_TABLES
@@ -14,27 +15,38 @@ from airledger.sources.tables import empty_table
 FOUND = "ok"
 NOT_FOUND = "n encontrado"
 
+# A missing code is written as an empty field and an empty code as a pair of quotes. The reader
+# tells them apart only if its sign for null is something else: a Unicode noncharacter.
+_READ_OPTIONS = {"multiLine": "true", "lineSep": "\n", "nullValue": "\uffff"}
 
-def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    """All logged rows: ``icao``, ``status``, ``run_date``. A date filter reads only its file."""
+
+def read_log(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """The logged ``icao``, ``status`` and ``run_date``; with a date, only its file is opened."""
     schema = LANDING_TABLES["lookup_log"]
-    if not filesystem.exists(spark, folder):
+    path = f"{folder}/run_date={run_date}" if run_date else folder
+    if not filesystem.exists(spark, path):
         return empty_table(spark, schema)
-    return read_delimited(spark, folder, schema, multiLine=True, lineSep="\n")
+    return read_delimited(spark, path, schema, basePath=folder, **_READ_OPTIONS)
 
 
-def append_rows(rows: DataFrame, folder: str) -> None:
-    """Add dated statuses to the log.
+def _write_dates(logged: DataFrame, rows: DataFrame, folder: str) -> None:
+    """A date's file has a line per distinct code and status, which bounds its size."""
+    merged = logged.unionByName(rows.select(logged.columns)).distinct()
+    by_date = merged.repartition(shuffle_tasks(merged), "run_date")
+    write_delimited_partitions(by_date, folder, ["run_date"])
 
-    Nothing logged is lost and nothing is logged twice for a date, so a run can be repeated
-    safely. A date's file has a line per distinct code and status, which bounds its size.
+
+def append_run(outcomes: DataFrame, folder: str, run_date: dt.date) -> None:
+    """Log the ``icao`` and ``status`` of one lookup run under its date.
+
+    Nothing logged is lost and nothing is logged twice for a date, so a run can be repeated.
     """
-    logged = read_log(rows.sparkSession, folder)
-    same_dates = logged.join(rows.select("run_date").distinct(), "run_date", "left_semi")
-    merged = same_dates.unionByName(rows.select(logged.columns)).distinct()
-    write_delimited_partitions(merged.repartition("run_date"), folder, ["run_date"])
+    logged = read_log(outcomes.sparkSession, folder, run_date)
+    _write_dates(logged, outcomes.withColumn("run_date", F.lit(run_date)), folder)
 
 
-def append_run(outcomes: DataFrame, folder: str, run_date: dt.date) -> None:
-    """Log the ``icao`` and ``status`` of one lookup run under its date."""
-    append_rows(outcomes.withColumn("run_date", F.lit(run_date)), folder)
+def append_rows(rows: DataFrame, folder: str) -> None:
+    """Like :func:`append_run`, for statuses that bring their own ``run_date``."""
+    dates = rows.select("run_date").distinct()
+    logged = read_log(rows.sparkSession, folder).join(dates, "run_date", "left_semi")
+    _write_dates(logged, rows, folder)

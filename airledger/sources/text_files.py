@@ -1,4 +1,4 @@
-"""Landed text files as lines, and the way back from an archive table of lines to files.
+"""Landed text files as lines, each tagged with the name of its delivery.
 
 A landing folder holds each delivery either as a plain file or as a folder ``source_file=<name>``
 of part files, which is how Spark writes one.
@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from airledger.session import configure
 
-LINES_PER_PART = 100_000
-
 
 def _delivery_name() -> Column:
     def unescape(text: Column) -> Column:
@@ -28,19 +26,19 @@ def _line_columns() -> list[Column]:
     return [_delivery_name().alias("source_file"), F.col("value").alias("line_text")]
 
 
-def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines under a folder: ``source_file``, ``line_text``, ``file_path`` and ``position``.
 
     ``position`` orders the lines of one file. It is only meaningful within one scan, so
-    materialize the lines before using it twice. By default any usual line end is accepted.
+    materialize the lines before using it twice. Any usual line end is accepted.
     """
-    files = configure(spark).read.text(folder, lineSep=line_end, recursiveFileLookup=True)
+    files = configure(spark).read.text(folder, recursiveFileLookup=True)
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     return files.select(*_line_columns(), "_metadata.file_path", position.alias("position"))
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """The lines of the files that land in a folder, as a stream of ``source_file``, ``line_text``."""
+    """The lines of files that land in a folder, as a stream of ``source_file``, ``line_text``."""
     files = configure(spark).readStream.options(**options).text(folder, recursiveFileLookup=True)
     return files.select(*_line_columns())
 
@@ -49,40 +47,3 @@ def first_lines(lines: DataFrame, file: str, position: str) -> DataFrame:
     """The first line of each file: its position and its text, null counting as empty."""
     first = F.min(F.struct(position, F.coalesce("line_text", F.lit("")).alias("line_text")))
     return lines.groupBy(file).agg(first.alias("first")).select(file, "first.*")
-
-
-def restore_json_files(archive: DataFrame, folder: str) -> str:
-    """Write an archive of JSON lines back out as files, and return their folder.
-
-    The order of JSON lines carries no meaning, so nothing is shuffled. A line break inside an
-    archived line becomes a tab, which JSON treats the same both inside and outside strings.
-    """
-    text = F.regexp_replace("line_text", r"[\r\n]", "\t")
-    archive.select("source_file", text).write.partitionBy("source_file").text(folder)
-    return folder
-
-
-def restore_headed_files(
-    archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART
-) -> str:
-    """Write an archive of delimited lines back out as files, and return their folder.
-
-    A long file is cut into parts that each begin with its header, so no task writes all of it.
-    """
-    lines = archive.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    parts = lines.groupBy("source_file", "part").agg(F.min("line_no").alias("part_start"))
-    repeated_headers = (
-        parts.join(first_lines(archive, "source_file", "line_no"), "source_file")
-        .where(F.col("part_start") != F.col("line_no"))
-        .drop("part_start")
-    )
-    tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        lines.unionByName(repeated_headers)
-        .repartition(tasks, "part", "source_file")
-        .sortWithinPartitions("part", "source_file", "line_no")
-        .select("part", "source_file", "line_text")
-        .write.partitionBy("part", "source_file")
-        .text(folder)
-    )
-    return folder

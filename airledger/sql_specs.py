@@ -4,23 +4,18 @@ Beside most jobs lies ``<job>.sql``, which says the same in DuckDB's dialect wit
 scale. The tests hold each job to its statement.
 """
 
-from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _SHARED_TABLES = _PACKAGE / "plans" / "inputs.sql"
 
 
-@cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in _PACKAGE.rglob("*.sql") if path != _SHARED_TABLES}
+def with_shared_tables(select: str) -> str:
+    """A query that may use the tables of ``inputs.sql``, as one self-contained statement."""
+    return f"{_SHARED_TABLES.read_text('utf-8')}SELECT * FROM (\n{select})"
 
 
-def specified_jobs() -> list[str]:
-    """The names of the jobs that have a statement."""
-    return sorted(_files())
-
-
-def sql_spec(job: str) -> str:
-    """One self-contained statement over views named like the landing tables."""
-    return f"{_SHARED_TABLES.read_text('utf-8')}SELECT * FROM (\n{_files()[job].read_text('utf-8')})"
+def sql_specs(folder: Path = _PACKAGE) -> dict[str, str]:
+    """By job name, the statements under a folder; they read views named like the landing tables."""
+    files = sorted(path for path in folder.rglob("*.sql") if path != _SHARED_TABLES)
+    return {path.stem: with_shared_tables(path.read_text("utf-8")) for path in files}

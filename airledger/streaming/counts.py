@@ -12,7 +12,7 @@ from airledger.plans.gold.movements import count_directions, movements
 from airledger.plans.gold.routes import busiest_route, count_by_codes, count_by_company
 from airledger.plans.inputs import read_airline_names, read_airports
 from airledger.sources.schemas import schema_of
-from airledger.sources.snapshot import Snapshot, touched_parts
+from airledger.sources.snapshot import Snapshot
 from airledger.streaming.batches import apply_batches, read_landing_stream
 from airledger.workspace import Scratch, work_folder
 
@@ -56,7 +56,7 @@ def _upsert_hours(tables: Snapshot, flights: DataFrame) -> None:
             .groupBy("icao", F.date_trunc("hour", "time").alias("hour_start"))
             .agg(*count_directions("departures", "arrivals"))
         )
-        months = touched_parts(new, month)
+        months = tables.touched_parts("hours", new, month)
         stored = tables.read("hours", HOURLY_MOVEMENTS, months)
         tables.replace("hours", _add_up(stored, new, "departures", "arrivals"), month, months)
 

@@ -49,7 +49,8 @@ def _merge_episodes(tables: Snapshot, flights: DataFrame) -> None:
     """Episodes are stored by the month they end in; those that ended too early are left alone."""
     reach = month_of(F.min("first_departure") - dt.timedelta(seconds=MAX_GAP_S))
     with Scratch(flights.sparkSession) as scratch:
-        fragments, first_month = scratch.save_and_measure(_fragments(flights), reach)
+        fragments = scratch.save(_fragments(flights))
+        first_month = fragments.agg(reach).first()[0]
         if first_month is None:
             return
         months = [month for month in tables.parts("episodes") if month >= first_month]

@@ -3,50 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.columns import (
-    AIRLINE,
-    FLIGHT_FIELDS,
-    FLIGHT_MONTH,
-    FLIGHT_NUMBER,
-    ROUTE,
-    SCHEDULED_DEPARTURE,
-    TIMES,
-)
+from airledger.columns import FLIGHT_FIELDS, FLIGHT_MONTH, SCHEDULED_DEPARTURE, TIMES
 from airledger.functions.times import month_or_unknown, strict_time
 from airledger.operators.cleaning import with_timestamps
-from airledger.plans.silver.flights import (
-    SILVER_FLIGHTS,
-    UNREADABLE_LINES,
-    restore_flight_files,
-    silver_rows,
-)
+from airledger.plans.silver.flights import SILVER_FLIGHTS, UNREADABLE_LINES, silver_rows
 from airledger.sources.schemas import schema_of
-from airledger.sources.snapshot import Snapshot, touched_parts
+from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_parquet
 from airledger.sources.text_files import stream_lines
-from airledger.streaming.batches import (
-    BATCH_LIMIT,
-    apply_batches,
-    run_stream,
-    read_landing_stream,
-)
+from airledger.streaming.batches import BATCH_LIMIT, apply_batches, read_landing_stream, run_stream
 from airledger.workspace import work_folder
 
 _UNREADABLE = "unreadable"
 _SOURCE_FIELDS = schema_of(FLIGHT_FIELDS)
 
 
-def ingest_lines(
-    lines: DataFrame, folder: str, every: str | None = None
+def ingest_files(
+    spark: SparkSession, landing: str, folder: str, every: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Append the records in a stream of JSON lines to the silver flights, each file once.
+    """Append the JSON files that land in a folder to the silver flights, each file once.
 
     Returns the flights, and the lines that were kept aside as unreadable.
     """
     part = F.when(F.isnull("unreadable_line"), F.col(FLIGHT_MONTH)).otherwise(_UNREADABLE)
-    tables = apply_batches(
-        silver_rows(lines), folder, lambda tables, rows: tables.append("flights", rows, part), every
-    )
+
+    def update(tables: Snapshot, batch: DataFrame) -> None:
+        tables.append("flights", silver_rows(batch), part, gather=False)
+
+    tables = apply_batches(stream_lines(spark, landing, **BATCH_LIMIT), folder, update, every)
     months = set(tables.parts("flights")) - {_UNREADABLE}
     return (
         tables.read("flights", SILVER_FLIGHTS, months),
@@ -63,7 +47,7 @@ def ingest_records(records: DataFrame, folder: str, every: str | None = None) ->
 
 def _append_unseen(tables: Snapshot, records: DataFrame) -> None:
     month = month_or_unknown(strict_time(SCHEDULED_DEPARTURE))
-    seen = tables.read("flights", _SOURCE_FIELDS, touched_parts(records, month))
+    seen = tables.read("flights", _SOURCE_FIELDS, tables.touched_parts("flights", records, month))
     # As one struct the fields compare null to null, and the join reuses the shuffle of distinct.
     content = F.struct(*FLIGHT_FIELDS).alias("content")
     unseen = records.select(content).distinct().join(seen.select(content), "content", "left_anti")
@@ -75,14 +59,6 @@ def keep_distinct(records: DataFrame, folder: str, every: str | None = None) ->
     return apply_batches(records, folder, _append_unseen, every).read("flights", _SOURCE_FIELDS)
 
 
-def stream_flights_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the silver flights up to date as JSON files land, loading each file exactly once."""
-    folder = work_folder(spark, "flights-stream")
-    landing = restore_flight_files(spark, data_dir, f"{folder}/landing")
-    flights, _ = ingest_lines(stream_lines(spark, landing, **BATCH_LIMIT), f"{folder}/silver")
-    return flights.select("source_file", AIRLINE, FLIGHT_NUMBER, *ROUTE, *TIMES)
-
-
 def incremental_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the times of landed flight records and append them, each Parquet file once."""
     return ingest_records(read_landing_stream(spark, data_dir), work_folder(spark, "records"))

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from typing import Any, Self
+from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airledger.session import is_local
 from airledger.sources import filesystem
@@ -30,10 +30,18 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder; the cheapest way to use an aggregate twice."""
+    folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and read it from there.
 
-    This cuts the lineage, and Spark plans later joins from the table's real size.
+    Unlike a checkpoint it is columnar, and Spark plans later joins from the table's real size.
     """
     spark = df.sparkSession
     path = path or work_folder(spark, "step")
@@ -41,25 +49,17 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-class Scratch:
-    """Holds the intermediate tables of an iterative job in a folder of its own until the end."""
+class Scratch(ExitStack):
+    """Holds intermediate tables in a folder of its own until the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = work_folder(spark, "scratch")
-
-    def __enter__(self) -> Self:
-        return self
+        super().__init__()
+        self._folder = self.enter_context(filesystem.scratch_folder(spark, shared_folder(spark)))
 
-    def __exit__(self, *exception: object) -> None:
-        filesystem.remove_own_folder(self._spark, self._folder)
+    def new_path(self) -> str:
+        """A path in the scratch folder that nothing has used yet."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     def save(self, df: DataFrame) -> DataFrame:
-        """Materialize ``df``; the result is readable until the ``with`` block ends."""
-        return materialize(df, f"{self._folder}/{uuid.uuid4().hex}")
-
-    def save_and_measure(self, df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-        """Materialize ``df`` and evaluate one aggregate over its rows in the same pass."""
-        observation = Observation()
-        saved = self.save(df.observe(observation, aggregate.alias("value")))
-        return saved, observation.get["value"]
+        """Materialize ``df`` in the scratch folder."""
+        return materialize(df, self.new_path())

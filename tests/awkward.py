@@ -13,7 +13,8 @@ from airledger.columns import AIRPORT_FIELDS, FLIGHT_FIELDS, REGISTRY_FIELDS
 from airledger.plans.silver.flights import FEED_FIELDS
 from tests.builders import HEADER, Rows
 
-_AIRLINES = ["AAA"] * 5 + ["BBB"] * 3 + ["CCC", "DDD", "EEE", "ZZZ", "aaa", "AAA ", "XAAA", "", None]
+_RARE_AIRLINES = ["CCC", "DDD", "EEE", "ZZZ", "aaa", "AAA ", "XAAA", "", None]
+_AIRLINES = ["AAA"] * 5 + ["BBB"] * 3 + _RARE_AIRLINES
 _LISTED = ["XAAA", "XAAB", "XBBB", "XCCC", "XDDD", "XEEE"]
 _ODD_CODES = ["XNEW", "xaaa", " XAAA", "XAA", "XAAAB", "XAAC", 'X;"\\', " ", "4:X", "", None]
 _DAYS = ["2020-09-30", "2021-06-30", "2021-09-02", "2021-09-30", "2021-10-29", "2021-12-31"]

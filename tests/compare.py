@@ -9,7 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from airledger.sources.schemas import LANDING_TABLES
-from airledger.sql_specs import sql_spec
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -59,7 +58,7 @@ def assert_same_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each landing table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in LANDING_TABLES:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
@@ -67,10 +66,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_spec(df: DataFrame, job: str, data_dir: str) -> None:
-    """The DataFrame has the columns, types and rows of the job's SQL statement."""
+def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
+    """The DataFrame has the columns, types and rows of a statement over the landing tables."""
     with duck(data_dir) as connection:
-        expected = connection.sql(sql_spec(job))
+        expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
         assert dict(df.dtypes) == dict(zip(expected.columns, types))
         assert_same_rows(df.select(expected.columns), expected.fetchall())
