@@ -16,6 +16,9 @@ FLIGHT_MONTH = "flight_month"
 ROUTE = (ORIGIN, DESTINATION)
 CODES = (AIRLINE, ORIGIN, DESTINATION)
 TIMES = (SCHEDULED_DEPARTURE, ACTUAL_DEPARTURE, SCHEDULED_ARRIVAL, ACTUAL_ARRIVAL)
+SCHEDULED_TIMES = (SCHEDULED_DEPARTURE, SCHEDULED_ARRIVAL)
+ACTUAL_TIMES = (ACTUAL_DEPARTURE, ACTUAL_ARRIVAL)
+DEPARTURE_TIMES = (SCHEDULED_DEPARTURE, ACTUAL_DEPARTURE)
 FLIGHT_FIELDS = (AIRLINE, FLIGHT_NUMBER, LINE_TYPE, *ROUTE, *TIMES, FLIGHT_STATUS, REASON)
 
 # Records that agree on these fields describe one flight; later ones correct earlier ones.

@@ -18,7 +18,7 @@ _STRICT_TIME = """
 """
 _DATE_SHAPE = r"\A\d\d/\d\d/(?!0000)\d\d\d\d\z"
 _YEAR_AND_UNPADDED_MONTH = r"([0-9]{4})([1-9]|1[0-2])"
-_FLIGHT_FILE_NAME = rf"\AVRA_{_YEAR_AND_UNPADDED_MONTH}_[0-9]+\.json\z"
+_FLIGHT_FILE_NAME = rf"\AVRA_({_YEAR_AND_UNPADDED_MONTH})_[0-9]+\.json\z"
 
 
 def strict_time(name: str) -> Column:
@@ -55,8 +55,9 @@ def month_or_unknown(*times: Column | str) -> Column:
 
 def file_month(name: str) -> Column:
     """The month label in a flight file's name (``VRA_20211_3.json``: ``202101``), else null."""
-    year, month = (F.regexp_extract(name, _FLIGHT_FILE_NAME, group) for group in (1, 2))
-    return F.when(year != "", F.concat(year, F.lpad(month, 2, "0")))
+    digits = F.regexp_extract(name, _FLIGHT_FILE_NAME, 1)
+    label = F.concat(F.left(digits, F.lit(4)), F.lpad(F.substr(digits, F.lit(5)), 2, "0"))
+    return F.when(F.length(label) == 6, label)
 
 
 def month_parameter(run_date: dt.date) -> str:

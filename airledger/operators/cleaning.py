@@ -1,8 +1,9 @@
-"""Row-by-row cleaning steps; each is a single projection or filter."""
+"""Row-by-row cleaning steps; none of them shuffles."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airledger.functions.headers import NameRule, column_names
 from airledger.functions.text import piece
@@ -25,5 +26,12 @@ def with_dates(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def with_timestamps(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn ``yyyy-MM-dd HH:mm:ss`` text columns into timestamps, null where they are none."""
-    return df.withColumns({name: strict_time(name) for name in names})
+    """Turn ``yyyy-MM-dd HH:mm:ss`` text columns into timestamps, null where they are none.
+
+    Spark copies a plain expression into every later filter on its column, which would parse a
+    text many times over. Filters cannot pass the ``explode`` that makes their column, so each
+    text is parsed once, while filters on other columns still reach the scan.
+    """
+    for name in names:
+        df = df.withColumn(name, F.explode(F.array(strict_time(name))))
+    return df

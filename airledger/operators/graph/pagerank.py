@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.graph.edges import nodes_of
-from airledger.operators.graph.loop import STEPS_PER_SAVE, GraphLoop
+from airledger.operators.graph.loop import GraphLoop
 
 # Going only part of the way in each step stops scores from swinging between a hub and its spokes.
 _STEP_LENGTH = 0.8
+_STEPS_PER_CHECK = 20
 
 
 def _transitions(edges: DataFrame, damping: float) -> DataFrame:
@@ -47,7 +48,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         transitions = loop.save(_transitions(loop.save_edges(edges), damping))
         values = transitions.where("stays").select("node", F.lit(1 / (1 - damping)).alias("value"))
         while True:
-            for _ in range(STEPS_PER_SAVE):
+            for _ in range(_STEPS_PER_CHECK):
                 values = _step(values, transitions)
             values, residual = loop.save_and_measure(values, largest_residual)
             if residual is None or residual <= allowed_residual:

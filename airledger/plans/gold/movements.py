@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.columns import (
     ACTUAL_ARRIVAL,
     ACTUAL_DEPARTURE,
+    ACTUAL_TIMES,
     AIRLINE,
     DESTINATION,
     LEGAL_NAME,
@@ -107,14 +108,17 @@ def best_airlines_by_year(
 
 def airport_carrier_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures, arrivals and their total for every airport and airline."""
-    return movements_by_company(read_flights(spark, data_dir), read_airline_names(spark, data_dir))
+    flights = read_flights(spark, data_dir, *ACTUAL_TIMES)
+    return movements_by_company(flights, read_airline_names(spark, data_dir))
 
 
 def top_carrier_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view ``melhores_companhias_aereas``: each airport's most active airline."""
-    return publish(best_airlines(*read_star(spark, data_dir)), BEST_AIRLINES_VIEW)
+    star = read_star(spark, data_dir, *ACTUAL_TIMES)
+    return publish(best_airlines(*star), BEST_AIRLINES_VIEW)
 
 
 def top_carrier_per_airport_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view ``melhores_companhias_aereas_ano``; ask it for one year by ``ano``."""
-    return publish(best_airlines_by_year(*read_star(spark, data_dir)), BEST_AIRLINES_BY_YEAR_VIEW)
+    star = read_star(spark, data_dir, *ACTUAL_TIMES)
+    return publish(best_airlines_by_year(*star), BEST_AIRLINES_BY_YEAR_VIEW)

@@ -10,6 +10,7 @@ from airledger.columns import (
     ROUTE,
     SCHEDULED_ARRIVAL,
     SCHEDULED_DEPARTURE,
+    TIMES,
 )
 from airledger.functions.times import seconds_between
 from airledger.operators.joins import join_dimension
@@ -55,5 +56,5 @@ def wide_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -
 
 def flights_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide flights table with airline, airports and delays."""
-    wide = wide_flights(*read_star(spark, data_dir))
+    wide = wide_flights(*read_star(spark, data_dir, *TIMES))
     return overwrite_table(wide, work_folder(spark, "wide-flights"))

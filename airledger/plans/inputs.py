@@ -8,9 +8,13 @@ from airledger.plans.registry.current import newest_listing
 from airledger.sources.tables import read_table
 
 
-def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All delivered flight records with typed times, as in the silver flights table."""
-    return with_timestamps(read_table(spark, data_dir, "flights_raw"), TIMES)
+def read_flights(spark: SparkSession, data_dir: str, *times: str) -> DataFrame:
+    """All delivered flight records, with the named times typed as in the silver flights table.
+
+    Parsing is most of the cost of a scan, so the times that a job does not name are left out.
+    """
+    records = read_table(spark, data_dir, "flights_raw").drop(*set(TIMES).difference(times))
+    return with_timestamps(records, times)
 
 
 def read_airline_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +27,12 @@ def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "airports")
 
 
-def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_star(
+    spark: SparkSession, data_dir: str, *times: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The flights and their two dimensions: airline names and airports."""
     return (
-        read_flights(spark, data_dir),
+        read_flights(spark, data_dir, *times),
         read_airline_names(spark, data_dir),
         read_airports(spark, data_dir),
     )

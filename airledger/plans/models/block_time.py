@@ -17,6 +17,7 @@ from airledger.columns import (
     ROUTE,
     SCHEDULED_ARRIVAL,
     SCHEDULED_DEPARTURE,
+    TIMES,
 )
 from airledger.functions.times import seconds_between
 from airledger.operators.joins import join_dimension
@@ -75,4 +76,4 @@ def block_time_model(
     spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2022, 1, 1)
 ) -> DataFrame:
     """The predicted duration of each flight from the cutoff on, beside schedule and outcome."""
-    return predict_block_times(read_flights(spark, data_dir), cutoff)
+    return predict_block_times(read_flights(spark, data_dir, *TIMES), cutoff)

@@ -82,4 +82,4 @@ def airport_traffic_forecast(
     spark: SparkSession, data_dir: str, start: dt.date = dt.date(2022, 3, 1)
 ) -> DataFrame:
     """Each airport's daily departures for four weeks, forecast from its history."""
-    return forecast_departures(read_flights(spark, data_dir), start)
+    return forecast_departures(read_flights(spark, data_dir, ACTUAL_DEPARTURE), start)

@@ -19,6 +19,7 @@ from airledger.columns import (
     ROUTE,
     SCHEDULED_ARRIVAL,
     SCHEDULED_DEPARTURE,
+    SCHEDULED_TIMES,
 )
 from airledger.functions.times import seconds_between
 from airledger.plans.inputs import read_flights
@@ -84,4 +85,4 @@ def late_arrival_model(
     spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2022, 1, 1)
 ) -> DataFrame:
     """How likely each flight from the cutoff on is to arrive late, beside what happened."""
-    return score_lateness(read_flights(spark, data_dir), cutoff)
+    return score_lateness(read_flights(spark, data_dir, *SCHEDULED_TIMES, ACTUAL_ARRIVAL), cutoff)

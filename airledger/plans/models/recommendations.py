@@ -12,7 +12,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.columns import AIRLINE, DESTINATION, ORIGIN
+from airledger.columns import ACTUAL_DEPARTURE, AIRLINE, DESTINATION, ORIGIN
 from airledger.operators.graph.edges import both_ways
 from airledger.operators.keys import top_per_group
 from airledger.plans.inputs import read_airports, read_flights
@@ -101,4 +101,5 @@ def recommend_routes(
 
 def new_route_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes that each airline does not fly yet, ranked by what similar airlines fly."""
-    return recommend_routes(read_flights(spark, data_dir), read_airports(spark, data_dir))
+    flights = read_flights(spark, data_dir, ACTUAL_DEPARTURE)
+    return recommend_routes(flights, read_airports(spark, data_dir))

@@ -49,4 +49,4 @@ def segment_airports(flights: DataFrame) -> DataFrame:
 
 def airport_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports in four segments by the times of day at which their flights leave."""
-    return segment_airports(read_flights(spark, data_dir))
+    return segment_airports(read_flights(spark, data_dir, ACTUAL_DEPARTURE))

@@ -35,7 +35,8 @@ def regional_markets(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def _read_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flown_links(read_flights(spark, data_dir), read_airports(spark, data_dir))
+    flights = read_flights(spark, data_dir, ACTUAL_DEPARTURE)
+    return flown_links(flights, read_airports(spark, data_dir))
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +58,5 @@ def fewest_legs_between_airports(spark: SparkSession, data_dir: str) -> DataFram
 
 def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports grouped into regional markets that fly mostly among themselves."""
-    return regional_markets(read_flights(spark, data_dir), read_airports(spark, data_dir))
+    flights = read_flights(spark, data_dir, ACTUAL_DEPARTURE)
+    return regional_markets(flights, read_airports(spark, data_dir))

@@ -17,6 +17,7 @@ from airledger.columns import (
     REASON,
     SCHEDULED_ARRIVAL,
     SCHEDULED_DEPARTURE,
+    TIMES,
 )
 from airledger.functions.text import is_cancelled, non_empty
 from airledger.functions.times import seconds_between
@@ -80,4 +81,4 @@ def trace_delays(flights: DataFrame, late_after_s: int = ON_TIME_WITHIN_S) -> Da
 
 def delay_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late departures traced back, leg by leg, to the flight and airport where the delay began."""
-    return trace_delays(read_flights(spark, data_dir))
+    return trace_delays(read_flights(spark, data_dir, *TIMES))

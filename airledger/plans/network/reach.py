@@ -5,7 +5,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.columns import DESTINATION, ORIGIN, SCHEDULED_ARRIVAL, SCHEDULED_DEPARTURE
+from airledger.columns import (
+    DESTINATION,
+    ORIGIN,
+    SCHEDULED_ARRIVAL,
+    SCHEDULED_DEPARTURE,
+    SCHEDULED_TIMES,
+)
 from airledger.operators.graph.paths import earliest_arrivals
 from airledger.plans.inputs import read_flights
 from airledger.plans.traffic.schedule import MIN_CONNECTION_S, is_scheduled
@@ -41,4 +47,4 @@ def earliest_arrival_from_hub(
     spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2021, 7, 1, tzinfo=dt.UTC)
 ) -> DataFrame:
     """How soon a traveller who starts at the main hub could be at every other airport."""
-    return arrivals_from_hub(read_flights(spark, data_dir), start)
+    return arrivals_from_hub(read_flights(spark, data_dir, *SCHEDULED_TIMES), start)

@@ -123,7 +123,7 @@ def flights_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights reconciled with the route view, month by month."""
-    return route_view_coverage(*read_star(spark, data_dir))
+    return route_view_coverage(*read_star(spark, data_dir, SCHEDULED_DEPARTURE))
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.columns import (
     ACTUAL_DEPARTURE,
     AIRLINE,
+    DEPARTURE_TIMES,
     FLIGHT_MONTH,
     LEGAL_NAME,
     LICENCE_END,
@@ -69,20 +70,20 @@ def traffic_by_activity(flights: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _flights_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_flights(spark, data_dir), read_table(spark, data_dir, "airlines_raw")
+def _read_inputs(spark: SparkSession, data_dir: str, *times: str) -> tuple[DataFrame, DataFrame]:
+    return read_flights(spark, data_dir, *times), read_table(spark, data_dir, "airlines_raw")
 
 
 def flights_airline_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with the company that held its airline code then, rather than today."""
-    return company_at_departure(*_flights_and_registry(spark, data_dir))
+    return company_at_departure(*_read_inputs(spark, data_dir, *DEPARTURE_TIMES))
 
 
 def flights_after_licence_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airlines that kept flying after their licence ended, month by month."""
-    return unlicensed_flying(*_flights_and_registry(spark, data_dir))
+    return unlicensed_flying(*_read_inputs(spark, data_dir, ACTUAL_DEPARTURE))
 
 
 def airline_activity_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airlines and departures under each licensed activity."""
-    return traffic_by_activity(*_flights_and_registry(spark, data_dir))
+    return traffic_by_activity(*_read_inputs(spark, data_dir, ACTUAL_DEPARTURE))

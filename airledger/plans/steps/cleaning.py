@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.columns import (
-    ACTUAL_ARRIVAL,
-    ACTUAL_DEPARTURE,
+    ACTUAL_TIMES,
     CODE_PAIR,
     CODES,
     DECISION_DATE,
@@ -60,13 +59,13 @@ def parse_date_dmy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight record's four times as timestamps."""
-    return read_flights(spark, data_dir).select("record_id", *TIMES)
+    return read_flights(spark, data_dir, *TIMES).select("record_id", *TIMES)
 
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight records that have both an actual departure and an actual arrival."""
-    actual = [ACTUAL_DEPARTURE, ACTUAL_ARRIVAL]
-    return read_flights(spark, data_dir).dropna(subset=actual).select("record_id", *CODES, *actual)
+    flown = read_flights(spark, data_dir, *ACTUAL_TIMES).dropna(subset=ACTUAL_TIMES)
+    return flown.select("record_id", *CODES, *ACTUAL_TIMES)
 
 
 def dedupe_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.columns import (
     ACTUAL_ARRIVAL,
     ACTUAL_DEPARTURE,
+    ACTUAL_TIMES,
     AIRLINE,
     DESTINATION,
     LEGAL_NAME,
@@ -35,7 +36,7 @@ def join_origin_dest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _one_direction(spark: SparkSession, data_dir: str, end: str, time: str, name: str) -> DataFrame:
     airlines = read_airline_names(spark, data_dir).withColumnRenamed("icao", AIRLINE)
     return (
-        read_flights(spark, data_dir)
+        read_flights(spark, data_dir, time)
         .where(F.isnotnull(time))
         .groupBy(end, AIRLINE)
         .count()
@@ -80,7 +81,8 @@ def top1_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed_airport_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["qtd_partida", "qtd_destino"]
-    counts = movements(read_flights(spark, data_dir)).groupBy("icao").agg(*count_directions(*names))
+    flights = read_flights(spark, data_dir, *ACTUAL_TIMES)
+    counts = movements(flights).groupBy("icao").agg(*count_directions(*names))
     return read_airports(spark, data_dir).join(counts, "icao", "left").fillna(0, names)
 
 

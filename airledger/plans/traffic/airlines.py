@@ -15,6 +15,7 @@ from airledger.columns import (
     REASON,
     SCHEDULED_ARRIVAL,
     SCHEDULED_DEPARTURE,
+    SCHEDULED_TIMES,
 )
 from airledger.functions.geo import great_circle_km, on_globe
 from airledger.functions.text import empty_to_null, is_cancelled, non_empty
@@ -93,7 +94,7 @@ def yearly_distance(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def carrier_punctuality_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's cancellations, on-time arrivals and mean arrival delay per month."""
-    return monthly_punctuality(read_flights(spark, data_dir))
+    return monthly_punctuality(read_flights(spark, data_dir, *SCHEDULED_TIMES, ACTUAL_ARRIVAL))
 
 
 def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +104,5 @@ def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_distance_flown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kilometres that each airline flew per year."""
-    return yearly_distance(read_flights(spark, data_dir), read_airports(spark, data_dir))
+    flights = read_flights(spark, data_dir, ACTUAL_DEPARTURE)
+    return yearly_distance(flights, read_airports(spark, data_dir))

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.columns import ACTUAL_DEPARTURE, AIRLINE, FLIGHT_MONTH, ORIGIN, SCHEDULED_DEPARTURE
+from airledger.columns import (
+    ACTUAL_DEPARTURE,
+    ACTUAL_TIMES,
+    AIRLINE,
+    FLIGHT_MONTH,
+    ORIGIN,
+    SCHEDULED_DEPARTURE,
+)
 from airledger.functions.text import is_cancelled, non_empty
 from airledger.functions.times import month_of
 from airledger.operators.keys import top_per_group
@@ -107,14 +114,14 @@ def daily_disruption(flights: DataFrame) -> DataFrame:
 
 def airport_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each airport's traffic is per month, and when the lead changes hands."""
-    return monthly_concentration(read_flights(spark, data_dir))
+    return monthly_concentration(read_flights(spark, data_dir, ACTUAL_DEPARTURE))
 
 
 def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's busiest rolling 60 minutes of landings and take-offs."""
-    return busiest_span(read_flights(spark, data_dir))
+    return busiest_span(read_flights(spark, data_dir, *ACTUAL_TIMES))
 
 
 def airport_disruption_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which an airport cancelled far more departures than in the four weeks before."""
-    return daily_disruption(read_flights(spark, data_dir))
+    return daily_disruption(read_flights(spark, data_dir, SCHEDULED_DEPARTURE))

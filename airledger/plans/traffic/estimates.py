@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airledger.columns import (
     ACTUAL_DEPARTURE,
     AIRLINE,
+    DEPARTURE_TIMES,
     DESTINATION,
     FLIGHT_MONTH,
     FLIGHT_NUMBER,
@@ -107,13 +108,13 @@ def heavy_routes(flights: DataFrame, share: float = HEAVY_ROUTE_SHARE) -> DataFr
 
 def approx_distinct_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches, and estimate from them how many services leave each airport."""
-    sketches = monthly_service_sketches(read_flights(spark, data_dir))
+    sketches = monthly_service_sketches(read_flights(spark, data_dir, SCHEDULED_DEPARTURE))
     return service_estimates(overwrite_table(sketches, work_folder(spark, "service-sketches")))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of departure delay for each airline."""
-    return delay_quantiles(read_flights(spark, data_dir))
+    return delay_quantiles(read_flights(spark, data_dir, *DEPARTURE_TIMES))
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:

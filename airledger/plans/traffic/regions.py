@@ -63,9 +63,11 @@ def monthly_flows(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly departures, airlines and destinations per airport, state, country and overall."""
-    return yearly_rollup(read_flights(spark, data_dir), read_airports(spark, data_dir))
+    flights = read_flights(spark, data_dir, ACTUAL_DEPARTURE)
+    return yearly_rollup(flights, read_airports(spark, data_dir))
 
 
 def state_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly flights between each pair of states, with the change over a year."""
-    return monthly_flows(read_flights(spark, data_dir), read_airports(spark, data_dir))
+    flights = read_flights(spark, data_dir, ACTUAL_DEPARTURE)
+    return monthly_flows(flights, read_airports(spark, data_dir))

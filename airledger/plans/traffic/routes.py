@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.columns import ACTUAL_ARRIVAL, ACTUAL_DEPARTURE, CODES, DESTINATION, ORIGIN, ROUTE
+from airledger.columns import (
+    ACTUAL_ARRIVAL,
+    ACTUAL_DEPARTURE,
+    ACTUAL_TIMES,
+    CODES,
+    DESTINATION,
+    ORIGIN,
+    ROUTE,
+)
 from airledger.functions.text import non_empty
 from airledger.functions.times import seconds_between
 from airledger.operators.percentiles import histogram_percentiles
@@ -77,9 +85,9 @@ def routes_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of actual flight duration for each route, as a basis for schedules."""
-    return block_time_percentiles(read_flights(spark, data_dir))
+    return block_time_percentiles(read_flights(spark, data_dir, *ACTUAL_TIMES))
 
 
 def route_service_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each airline opened, suspended and resumed each route."""
-    return service_spells(read_flights(spark, data_dir))
+    return service_spells(read_flights(spark, data_dir, ACTUAL_DEPARTURE))

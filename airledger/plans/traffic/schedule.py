@@ -11,6 +11,7 @@ from airledger.columns import (
     ROUTE,
     SCHEDULED_ARRIVAL,
     SCHEDULED_DEPARTURE,
+    SCHEDULED_TIMES,
 )
 from airledger.functions.text import non_empty
 from airledger.functions.times import seconds_between
@@ -116,9 +117,9 @@ def daily_connections(flights: DataFrame) -> DataFrame:
 
 def multi_leg_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs flown under one flight number, chained into whole journeys with their stops."""
-    return journeys(read_flights(spark, data_dir))
+    return journeys(read_flights(spark, data_dir, *SCHEDULED_TIMES))
 
 
 def airport_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport measured as a hub: the onward connections that it offers each day."""
-    return daily_connections(read_flights(spark, data_dir))
+    return daily_connections(read_flights(spark, data_dir, *SCHEDULED_TIMES))

@@ -14,12 +14,12 @@ def _delivery_name() -> Column:
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    path = F.col("_metadata.file_path")
+    path, file = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     folder = F.substring_index(F.substring_index(path, "/source_file=", -1), "/", 1)
     # A folder's name is escaped twice: as a partition value, and as part of a URI.
-    return F.when(path.contains("/source_file="), unescape(unescape(folder))).otherwise(
-        unescape(F.col("_metadata.file_name"))
-    )
+    folder = F.when(folder.contains("%"), unescape(unescape(folder))).otherwise(folder)
+    file = F.when(file.contains("%"), unescape(file)).otherwise(file)
+    return F.when(path.contains("/source_file="), folder).otherwise(file)
 
 
 def _line_columns() -> list[Column]:

@@ -51,6 +51,8 @@ def apply_batches(
 
     After a stop, Spark delivers the last batch again. Its number is committed with its changes,
     so it is applied if they were lost and skipped if they were not.
+
+    Spark does not prune a stream's columns by what ``update`` uses, so select them beforehand.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:

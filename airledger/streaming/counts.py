@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from airledger.columns import CODES, LEGAL_NAME, ROUTE, TIMES
+from airledger.columns import ACTUAL_TIMES, CODES, LEGAL_NAME, ROUTE
 from airledger.functions.text import non_empty
 from airledger.functions.times import month_of
 from airledger.operators.cleaning import with_timestamps
@@ -44,7 +44,8 @@ def keep_top_routes(
         counts = tables.replace("code_counts", _add_up(stored, count_by_codes(batch), "qtd"))
         tables.replace("top_routes", busiest_route(count_by_company(counts, airlines, airports)))
 
-    return apply_batches(records, folder, update, every).read("top_routes", TOP_ROUTES)
+    tables = apply_batches(records.select(*CODES), folder, update, every)
+    return tables.read("top_routes", TOP_ROUTES)
 
 
 def _upsert_hours(tables: Snapshot, flights: DataFrame) -> None:
@@ -63,8 +64,8 @@ def _upsert_hours(tables: Snapshot, flights: DataFrame) -> None:
 
 def keep_hourly_movements(records: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Keep departures and arrivals per airport and hour; late records correct past hours."""
-    tables = apply_batches(with_timestamps(records, TIMES), folder, _upsert_hours, every)
-    return tables.read("hours", HOURLY_MOVEMENTS)
+    flights = with_timestamps(records.select(*ROUTE, *ACTUAL_TIMES), ACTUAL_TIMES)
+    return apply_batches(flights, folder, _upsert_hours, every).read("hours", HOURLY_MOVEMENTS)
 
 
 def stream_top_route(spark: SparkSession, data_dir: str) -> DataFrame:

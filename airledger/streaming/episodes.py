@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.columns import ACTUAL_DEPARTURE, SCHEDULED_DEPARTURE, TIMES
+from airledger.columns import ACTUAL_DEPARTURE, DEPARTURE_TIMES, ORIGIN, SCHEDULED_DEPARTURE
 from airledger.functions.times import month_of, seconds_between
 from airledger.operators.cleaning import with_timestamps
 from airledger.operators.time_spans import with_run_number
@@ -62,8 +62,8 @@ def _merge_episodes(tables: Snapshot, flights: DataFrame) -> None:
 
 def keep_delay_episodes(records: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Keep the table of episodes; a late record may lengthen one or join two into one."""
-    tables = apply_batches(with_timestamps(records, TIMES), folder, _merge_episodes, every)
-    return tables.read("episodes", EPISODES)
+    flights = with_timestamps(records.select(ORIGIN, *DEPARTURE_TIMES), DEPARTURE_TIMES)
+    return apply_batches(flights, folder, _merge_episodes, every).read("episodes", EPISODES)
 
 
 def stream_delay_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

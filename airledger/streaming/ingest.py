@@ -56,7 +56,8 @@ def _append_unseen(tables: Snapshot, records: DataFrame) -> None:
 
 def keep_distinct(records: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Append each distinct content of a stream of raw records once, however late a copy comes."""
-    return apply_batches(records, folder, _append_unseen, every).read("flights", _SOURCE_FIELDS)
+    tables = apply_batches(records.select(*FLIGHT_FIELDS), folder, _append_unseen, every)
+    return tables.read("flights", _SOURCE_FIELDS)
 
 
 def incremental_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.columns import AIRPORT_FIELDS
+from airledger.columns import AIRPORT_FIELDS, ROUTE
 from airledger.plans.inputs import read_airports
 from airledger.plans.lookup.airports import airport_codes, look_up, read_recorded_service
 from airledger.sources.airport_service import AirportService
@@ -28,7 +28,7 @@ def look_up_new_codes(
         new_codes = airport_codes(batch).join(known, "icao", "left_anti")
         tables.append("outcomes", look_up(new_codes, service))
 
-    return apply_batches(records, folder, update, every).read("outcomes", OUTCOMES)
+    return apply_batches(records.select(*ROUTE), folder, update, every).read("outcomes", OUTCOMES)
 
 
 def stream_new_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
