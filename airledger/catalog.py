@@ -26,3 +26,9 @@ def jobs() -> dict[str, Job]:
             members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
             found.update((name, function) for name, function in members if _is_job(function))
     return dict(sorted(found.items()))
+
+
+def job_options(job: Job) -> dict[str, object]:
+    """The parameters of a job that have a default, with their declared types."""
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.annotation for p in parameters if p.default is not p.empty}

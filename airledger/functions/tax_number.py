@@ -8,18 +8,20 @@ from airledger.functions.text import digits
 _LENGTH = 14
 
 
-def _check_digit(leading: Column) -> Column:
-    """The check digit for an array of digits, weighted 2 to 9 from the right, repeating."""
-    weighted = F.transform(F.reverse(leading), lambda digit, place: digit * (place % 8 + 2))
-    remainder = F.aggregate(weighted, F.lit(0), lambda total, term: total + term) % 11
-    return F.when(remainder < 2, 0).otherwise(11 - remainder)
+def _digit(number: Column, place: int) -> Column:
+    """The digit at ``place``, counted from 0 at the right."""
+    return F.call_function("div", number, F.lit(10**place)) % 10
+
+
+def _checks_out(number: Column, place: int) -> Column:
+    """Whether a digit checks all before it, which weigh 2 to 9 from the right, repeating."""
+    leading = range(place + 1, _LENGTH)
+    remainder = sum(_digit(number, at) * (rank % 8 + 2) for rank, at in enumerate(leading)) % 11
+    return _digit(number, place) == (11 - remainder) % 11 % 10
 
 
 def is_valid_cnpj(name: str) -> Column:
     """Whether a text has 14 digits, punctuation aside, whose last two check out. Never null."""
-    number = F.transform(F.split(digits(name), ""), lambda digit: digit.try_cast("int"))
-    checked = F.forall(
-        F.lit([_LENGTH - 2, _LENGTH - 1]),
-        lambda place: F.get(number, place) == _check_digit(F.slice(number, 1, place)),
-    )
+    number = F.array(digits(name).try_cast("long"))
+    checked = F.exists(number, lambda parsed: _checks_out(parsed, 1) & _checks_out(parsed, 0))
     return F.when(F.length(digits(name)) == _LENGTH, checked).otherwise(False)

@@ -1,6 +1,7 @@
 """Expressions on codes, labels and statuses."""
 
 import operator
+import string
 from collections.abc import Mapping
 from functools import reduce
 
@@ -25,6 +26,11 @@ def piece(text: Column | str, index: int) -> Column:
     return empty_to_null(F.split_part(text, F.lit(" "), F.lit(index + 1)))
 
 
+def tidy_code(code: Column | str) -> Column:
+    """The code without outer spaces and with its ASCII letters in upper case."""
+    return F.translate(F.trim(code), string.ascii_lowercase, string.ascii_uppercase)
+
+
 def digits(text: Column | str) -> Column:
     """Only the ASCII digits of the text."""
     return F.regexp_replace(text, "[^0-9]", "")

@@ -10,10 +10,13 @@ UNKNOWN_MONTH = "unknown"
 
 # A cast is several times faster than a pattern or a regular expression, but it also accepts
 # padding, short fields, long years, a "T", fractions and zones. None of those has this shape.
+# It is tested on the bytes, which unlike characters can be reached without decoding.
 _STRICT_TIME = """
     CASE WHEN octet_length({text}) = 19 AND {text} >= '0001'
-        AND instr({text}, '-') = 5 AND instr({text}, ' ') = 11
-        AND substr({text}, 17, 1) = ':' AND contains('0123456789', substr({text}, 19))
+        AND substr(binary({text}), 5, 1) = binary('-')
+        AND substr(binary({text}), 11, 1) = binary(' ')
+        AND substr(binary({text}), 17, 1) = binary(':')
+        AND contains(binary('0123456789'), substr(binary({text}), 19))
     THEN try_cast({text} AS timestamp_ltz) END
 """
 _DATE_SHAPE = r"\A\d\d/\d\d/(?!0000)\d\d\d\d\z"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.headers import NameRule, column_names
@@ -25,13 +25,17 @@ def with_dates(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.withColumns({name: strict_date(name) for name in names})
 
 
-def with_timestamps(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn ``yyyy-MM-dd HH:mm:ss`` text columns into timestamps, null where they are none.
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the value is computed once per row whatever is done with it.
 
-    Spark copies a plain expression into every later filter on its column, which would parse a
-    text many times over. Filters cannot pass the ``explode`` that makes their column, so each
-    text is parsed once, while filters on other columns still reach the scan.
+    Spark copies a plain expression into every later filter on its column. Filters cannot pass the
+    ``explode`` that makes their column, while filters on other columns still reach the scan.
     """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
+def with_timestamps(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn ``yyyy-MM-dd HH:mm:ss`` text columns into timestamps, null where they are none."""
     for name in names:
-        df = df.withColumn(name, F.explode(F.array(strict_time(name))))
+        df = with_costly_column(df, name, strict_time(name))
     return df

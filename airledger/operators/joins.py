@@ -10,6 +10,7 @@ from airledger.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.airledger.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+MAX_LISTED_KEYS = 5000
 _BYTES_PER_FIELD = 16
 
 
@@ -49,6 +50,17 @@ def join_dimension(
     return joined.drop("_salt", *right_keys.values())
 
 
+def keep_keys(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The facts whose ``key`` is among the wanted ones.
+
+    A short list of keys becomes a filter, by which the scan skips all other row groups.
+    """
+    listed = [row[key] for row in wanted.select(key).take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return facts.where(F.col(key).isin(listed))
+    return join_dimension(facts, wanted.select(key), [key], "left_semi")
+
+
 def join_as_of(facts: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
     """Give each fact the columns of its key's newest version at or before ``time``, else nulls.
 

@@ -66,10 +66,14 @@ def refresh_movement_counts(records: DataFrame, folder: str) -> DataFrame:
 
 
 def movements_incremental_refresh(
-    spark: SparkSession, data_dir: str, counted_before: dt.date = dt.date(2021, 10, 1)
+    spark: SparkSession,
+    data_dir: str,
+    counted_before: dt.date = dt.date(2021, 10, 1),
+    folder: str | None = None,
 ) -> DataFrame:
     """Count the deliveries received before a day, then refresh the counts from the later ones."""
-    records, folder = read_table(spark, data_dir, "flights_raw"), work_folder(spark, "movements")
+    records = read_table(spark, data_dir, "flights_raw")
+    folder = folder or work_folder(spark, "movements")
     is_early = F.col("received_at") < counted_before
     refresh_movement_counts(records.where(is_early), folder)
     return refresh_movement_counts(records.where(~is_early), folder)

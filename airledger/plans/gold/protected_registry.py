@@ -33,7 +33,7 @@ def airlines_protected_view(
 
 
 def airlines_encrypted_store(
-    spark: SparkSession, data_dir: str, key: bytes | None = None
+    spark: SparkSession, data_dir: str, key: bytes | None = None, folder: str | None = None
 ) -> DataFrame:
     """Store the registry encrypted and read it back as a key holder would.
 
@@ -42,7 +42,7 @@ def airlines_encrypted_store(
     """
     key = secrets.token_bytes(32) if key is None else key
     registry = read_table(spark, data_dir, "airlines_raw")
-    stored = store_encrypted(registry, work_folder(spark, "encrypted-registry"), key)
+    stored = store_encrypted(registry, folder or work_folder(spark, "encrypted-registry"), key)
     shown = stored.withColumn("cnpj_cipher", F.replace(F.base64("cnpj"), F.lit("\r\n")))
     return decrypt(shown, SENSITIVE_FIELDS, key).select(
         "row_id", LEGAL_NAME, "cnpj_cipher", *SENSITIVE_FIELDS

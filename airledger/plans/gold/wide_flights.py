@@ -54,7 +54,7 @@ def wide_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -
     )
 
 
-def flights_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_enriched(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the wide flights table with airline, airports and delays."""
     wide = wide_flights(*read_star(spark, data_dir, *TIMES))
-    return overwrite_table(wide, work_folder(spark, "wide-flights"))
+    return overwrite_table(wide, folder or work_folder(spark, "wide-flights"))

@@ -11,10 +11,10 @@ from airledger.columns import AIRPORT_FIELDS, AIRPORT_TEXTS, COORDINATES, ROUTE
 from airledger.functions.json_text import json_number, with_json_value
 from airledger.operators.keys import distinct_keys
 from airledger.sources.airport_service import ANSWERS, AirportService, recorded_service
-from airledger.sources.schemas import schema_of
+from airledger.sources.schemas import LANDING_TABLES, schema_of
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.status_log import FOUND, NOT_FOUND, append_run, read_log
-from airledger.sources.tables import overwrite_table, read_table
+from airledger.sources.tables import overwrite_table, read_or_empty, read_table
 from airledger.workspace import Scratch, work_folder
 
 # A variant tells a number from digits in quotes, and a null ``error`` from a missing one.
@@ -70,13 +70,26 @@ def load_airports(
     return airports
 
 
+def extend_airports(
+    flights: DataFrame, service: AirportService, path: str, log_folder: str, run_date: dt.date
+) -> None:
+    """Like :func:`load_airports`, but ask only for codes that the table lacks, and append."""
+    listed = read_or_empty(flights.sparkSession, path, LANDING_TABLES["airports"])
+    missing = airport_codes(flights).join(listed, "icao", "left_anti")
+    with Scratch(flights.sparkSession) as scratch:
+        outcomes = scratch.save(look_up(missing, service))
+        found_airports(outcomes).write.parquet(path, mode="append")
+        append_run(outcomes, log_folder, run_date)
+
+
 def land_answers(flights: DataFrame, service: AirportService, folder: str) -> DataFrame:
-    """Land the raw answer for each code that ``folder`` has no row for yet; return all landed."""
+    """Ask for each code that ``folder`` has no answer for yet, and return a raw row per code."""
     tables = Snapshot(flights.sparkSession, folder)
-    unasked = airport_codes(flights).join(tables.read("answers", ANSWERS), "icao", "left_anti")
-    tables.append("answers", service(unasked))
+    answered = tables.read("answers", ANSWERS).where(F.isnotnull("body"))
+    unanswered = airport_codes(flights).join(answered, "icao", "left_anti")
+    landed = tables.replace("answers", answered.unionByName(service(unanswered)))
     tables.commit()
-    return tables.read("answers", ANSWERS)
+    return landed
 
 
 def read_recorded_service(spark: SparkSession, data_dir: str) -> AirportService:
@@ -84,31 +97,37 @@ def read_recorded_service(spark: SparkSession, data_dir: str) -> AirportService:
     return recorded_service(read_table(spark, data_dir, "airport_responses"))
 
 
-def airports_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def airports_lookup_load(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Build the airport table from the codes that flights use, and log which were found."""
-    flights, folder = read_table(spark, data_dir, "flights_raw"), work_folder(spark, "lookup")
-    service = read_recorded_service(spark, data_dir)
+    flights = read_table(spark, data_dir, "flights_raw")
+    service, folder = read_recorded_service(spark, data_dir), folder or work_folder(spark, "lookup")
     return load_airports(flights, service, f"{folder}/airports", f"{folder}/log", today())
 
 
 def airport_responses_fetch(
-    spark: SparkSession, data_dir: str, service: AirportService | None = None
+    spark: SparkSession,
+    data_dir: str,
+    service: AirportService | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Land one raw answer per airport code; pass an ``HttpService`` or get the recorded ones."""
     flights = read_table(spark, data_dir, "flights_raw")
     service = service or read_recorded_service(spark, data_dir)
-    return land_answers(flights, service, work_folder(spark, "answers"))
+    return land_answers(flights, service, folder or work_folder(spark, "answers"))
 
 
 def lookup_status_log(
     spark: SparkSession,
     data_dir: str,
     run_dates: Sequence[dt.date] = (dt.date(2021, 7, 1), dt.date(2022, 7, 1)),
+    folder: str | None = None,
 ) -> DataFrame:
     """Backfill the status log: each run sees only what had arrived before its date."""
     flights = read_table(spark, data_dir, "flights_raw")
     responses = read_table(spark, data_dir, "airport_responses")
-    folder = work_folder(spark, "status-log")
+    folder = folder or work_folder(spark, "status-log")
     for run_date in run_dates:
         codes = airport_codes(flights.where(F.col("received_at") < run_date))
         service = recorded_service(responses.where(F.col("fetched_at") < run_date))

@@ -48,6 +48,13 @@ def codes_to_retry(flights: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def store_airports(airports: DataFrame, folder: str) -> None:
+    """Start the table that :func:`upsert_airports` maintains from a copy of an existing one."""
+    tables = Snapshot(airports.sparkSession, folder)
+    tables.replace("airports", airports)
+    tables.commit()
+
+
 def upsert_airports(airports: DataFrame, folder: str) -> DataFrame:
     """Merge airports into the stored table, which stays whole throughout; nothing is deleted.
 
@@ -107,7 +114,7 @@ def lookup_retry_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def airports_retry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up only new and not-found codes, and upsert them into a copy of the airport table."""
     folder = work_folder(spark, "retry")
-    upsert_airports(read_table(spark, data_dir, "airports"), folder)
+    store_airports(read_table(spark, data_dir, "airports"), folder)
     codes, service = lookup_retry_keys(spark, data_dir), read_recorded_service(spark, data_dir)
     return retry_lookup(codes, service, folder, f"{folder}/log", today())
 

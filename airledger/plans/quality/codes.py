@@ -1,12 +1,10 @@
 """The codes that flights use, held against the airport table and the registry."""
 
-import string
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.columns import AIRLINE, CODES, DESTINATION, ORIGIN, ROUTE
-from airledger.functions.text import non_empty
+from airledger.functions.text import non_empty, tidy_code
 from airledger.operators.near_match import within_one_edit
 from airledger.plans.inputs import read_airports, read_flights
 from airledger.plans.registry.current import coded_listings
@@ -38,20 +36,25 @@ def code_usage(flights: DataFrame, registry: DataFrame, airports: DataFrame) ->
     return usage.fillna(False, list(known))
 
 
+def airport_mentions(flights: DataFrame) -> DataFrame:
+    """Each airport ``code`` with its ``mentions`` as an origin or a destination."""
+    return (
+        flights.select(F.explode(F.array(*ROUTE)).alias("code"))
+        .where(non_empty("code"))
+        .groupBy("code")
+        .agg(F.count("*").alias("mentions"))
+    )
+
+
 def suggest_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """For each airport code that the table lacks, the listed code that was most likely meant.
 
     Case and padding are ignored. Among the codes at most one edit away the closest wins, then
     the one that flights mention most.
     """
-    mentions = checkpoint(
-        flights.select(F.explode(F.array(*ROUTE)).alias("code"))
-        .where(non_empty("code"))
-        .groupBy("code")
-        .agg(F.count("*").alias("mentions"))
-    )
+    mentions = checkpoint(airport_mentions(flights))
     unknown = mentions.join(airports, mentions.code == airports.icao, "left_anti").withColumn(
-        "cleaned", F.translate(F.trim("code"), string.ascii_lowercase, string.ascii_uppercase)
+        "cleaned", tidy_code("code")
     )
     preference = F.struct("edits", -F.coalesce("mentions", F.lit(0)), "icao")
     suggestions = (

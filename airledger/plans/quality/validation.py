@@ -23,7 +23,15 @@ from airledger.columns import (
 from airledger.functions.tax_number import is_valid_cnpj
 from airledger.functions.text import is_cancelled, names_that_apply, non_empty
 from airledger.functions.times import strict_date, strict_time
-from airledger.sources.tables import overwrite_checked, read_or_empty, read_table, rejected_path
+from airledger.operators.cleaning import with_costly_column
+from airledger.sources.schemas import LANDING_TABLES
+from airledger.sources.tables import (
+    accepted_path,
+    overwrite_checked,
+    read_or_empty,
+    read_table,
+    rejected_path,
+)
 from airledger.workspace import work_folder
 
 AIRLINE_CODE = r"\A[A-Z]{3}\z"
@@ -53,7 +61,8 @@ def with_flight_faults(records: DataFrame) -> DataFrame:
         "cancelled_but_flown": is_cancelled() & (left.isNotNull() | landed.isNotNull()),
     }
     parsed = records.withColumns({f"_{name}": strict_time(name) for name in TIMES})
-    return parsed.select(*records.columns, names_that_apply(rules).alias("faults"))
+    judged = with_costly_column(parsed, "faults", names_that_apply(rules))
+    return judged.select(*records.columns, "faults")
 
 
 def quarantine_flights(records: DataFrame, folder: str) -> DataFrame:
@@ -63,24 +72,31 @@ def quarantine_flights(records: DataFrame, folder: str) -> DataFrame:
     return read_or_empty(records.sparkSession, rejected_path(folder), judged.schema)
 
 
+def read_clean_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that :func:`quarantine_flights` passed on."""
+    return read_or_empty(spark, accepted_path(folder), LANDING_TABLES["flights_raw"])
+
+
 def with_registry_faults(registry: DataFrame) -> DataFrame:
     """The raw listings unchanged, plus ``faults``: the rules each one breaks, empty if none."""
-    dates = (DECISION_DATE, LICENCE_END)
+    date = {name: F.col(f"_{name}") for name in (DECISION_DATE, LICENCE_END)}
     rules = {
         "name": F.isnull(LEGAL_NAME) | (F.trim(LEGAL_NAME) == ""),
         "code": ~F.col(CODE_PAIR).rlike(AIRLINE_CODE_PAIR),
         "cnpj": ~is_valid_cnpj("cnpj"),
         "e_mail": ~F.col("e_mail").rlike(MAIL_ADDRESS),
-        "date": _any(F.isnotnull(name) & strict_date(name).isNull() for name in dates),
-        "date_order": strict_date(LICENCE_END) < strict_date(DECISION_DATE),
+        "date": _any(F.isnotnull(name) & date[name].isNull() for name in date),
+        "date_order": date[LICENCE_END] < date[DECISION_DATE],
     }
-    return registry.withColumn("faults", names_that_apply(rules))
+    parsed = registry.withColumns({f"_{name}": strict_date(name) for name in date})
+    judged = with_costly_column(parsed, "faults", names_that_apply(rules))
+    return judged.select(*registry.columns, "faults")
 
 
-def flights_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Pass the clean flight records on and quarantine the others with all their faults."""
     records = read_table(spark, data_dir, "flights_raw")
-    quarantined = quarantine_flights(records, work_folder(spark, "checked-flights"))
+    quarantined = quarantine_flights(records, folder or work_folder(spark, "checked-flights"))
     return quarantined.select("record_id", "source_file", "faults")
 
 

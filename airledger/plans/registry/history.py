@@ -85,10 +85,10 @@ def export_changes(registry: DataFrame) -> DataFrame:
     )
 
 
-def airline_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def airline_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the history table, with one validity interval per version of an airline."""
     versions = airline_versions(read_table(spark, data_dir, "airlines_raw"))
-    return overwrite_table(versions, work_folder(spark, "airline-history"))
+    return overwrite_table(versions, folder or work_folder(spark, "airline-history"))
 
 
 def airline_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:

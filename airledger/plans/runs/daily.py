@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.times import month_parameter
-from airledger.plans.lookup.airports import load_airports
+from airledger.plans.lookup.airports import extend_airports, load_airports
 from airledger.plans.runs.lake import Lake, silver_tables
 from airledger.plans.silver.airlines import load_airlines
 from airledger.plans.silver.flights import load_flights, read_silver_flights
 from airledger.sources import filesystem
 from airledger.sources.airport_service import AirportService
 from airledger.sources.status_log import read_log
+from airledger.streaming.ingest import ingest_files
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +34,7 @@ class Run:
 
     @property
     def date_parameter(self) -> str:
-        """The month being closed. It labels the run; the loads themselves are full refreshes."""
+        """The month being closed. It labels the run; no task selects rows by it."""
         return month_parameter(self.run_date)
 
 
@@ -49,16 +51,29 @@ def _airports_task(run: Run) -> None:
     load_airports(flights, run.service, run.lake.airports, run.lake.status_log, run.run_date)
 
 
-TASKS = {"flights": _flights_task, "airlines": _airlines_task, "airports": _airports_task}
+def _new_flights_task(run: Run) -> None:
+    ingest_files(run.spark, run.lake.raw_flights, run.lake.flights)
 
 
-def run_daily(run: Run) -> DataFrame:
-    """Do the tasks that are not yet done for the run date, and report the tables' sizes.
+def _missing_airports_task(run: Run) -> None:
+    flights = read_silver_flights(run.spark, run.lake.flights)
+    extend_airports(flights, run.service, run.lake.airports, run.lake.status_log, run.run_date)
+
+
+Tasks = Mapping[str, Callable[[Run], None]]
+
+FULL_TASKS = {"flights": _flights_task, "airlines": _airlines_task, "airports": _airports_task}
+# These parse only new flight files and ask only for missing airports, on the same tables.
+INCREMENTAL_TASKS = FULL_TASKS | {"flights": _new_flights_task, "airports": _missing_airports_task}
+
+
+def run_tasks(run: Run, tasks: Tasks) -> None:
+    """Do, in order, the tasks that are not yet done for the run date.
 
     A finished task leaves a marker, and a failure ends the run. Every task can be repeated
     without harm, so a stopped run is restarted by calling this again.
     """
-    for name, task in TASKS.items():
+    for name, task in tasks.items():
         marker = f"{run.lake.runs}/{run.run_date}/{name}.done"
         if filesystem.exists(run.spark, marker):
             logger.info("%s is already loaded for %s", name, run.run_date)
@@ -67,6 +82,11 @@ def run_daily(run: Run) -> DataFrame:
         task(run)
         note = {"task": name, "date_parameter": run.date_parameter}
         filesystem.create_text(run.spark, marker, json.dumps(note))
+
+
+def run_daily(run: Run, tasks: Tasks = FULL_TASKS) -> DataFrame:
+    """Start or resume the day's load, and report the sizes of the tables that it leaves."""
+    run_tasks(run, tasks)
     return _report(run)
 
 

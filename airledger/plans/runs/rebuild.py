@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.plans.gold.movements import BEST_AIRLINES_VIEW
 from airledger.plans.gold.routes import BEST_ROUTES_VIEW
-from airledger.plans.runs.daily import TASKS, Run
+from airledger.plans.runs.daily import FULL_TASKS, Run
 from airledger.plans.runs.lake import Lake, publish_views
 from airledger.sources.tables import overwrite_table, publish
 
@@ -21,6 +21,6 @@ def refresh_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
 
 def rebuild(run: Run) -> dict[str, DataFrame]:
     """Redo every load, whatever was done before, and return the gold views by name."""
-    for task in TASKS.values():
+    for task in FULL_TASKS.values():
         task(run)
     return refresh_gold(run.spark, run.lake)

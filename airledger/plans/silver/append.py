@@ -1,18 +1,23 @@
 """Incremental load by file: only deliveries that are not loaded yet are appended."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import LongType, TimestampType
 
-from airledger.columns import TIMES
+from airledger.columns import FLIGHT_FIELDS, TIMES
 from airledger.functions.times import file_month
 from airledger.operators.cleaning import with_timestamps
-from airledger.operators.joins import join_dimension
+from airledger.operators.joins import join_dimension, keep_keys
 from airledger.sources.schemas import schema_of
 from airledger.sources.snapshot import Snapshot
 
 LOADED = "done"
 LOAD_LOG = schema_of(["source_file", "started_at", "status"], started_at=TimestampType())
+APPENDED_FLIGHTS = schema_of(
+    ["record_id", "source_file", "received_at", *FLIGHT_FIELDS, "file_month"],
+    record_id=LongType(),
+    **dict.fromkeys(["received_at", *TIMES], TimestampType()),
+)
 
 
 def loaded_files(load_log: DataFrame) -> DataFrame:
@@ -21,8 +26,13 @@ def loaded_files(load_log: DataFrame) -> DataFrame:
 
 
 def unloaded_records(records: DataFrame, load_log: DataFrame) -> DataFrame:
-    """The records of all files that are not loaded, however old they are."""
-    return join_dimension(records, loaded_files(load_log), ["source_file"], "left_anti")
+    """The records of all files that are not loaded, however old they are.
+
+    Of the loaded files, which are nearly all, only the column of file names is read.
+    """
+    delivered = records.select("source_file").distinct()
+    pending = delivered.join(loaded_files(load_log), "source_file", "left_anti")
+    return keep_keys(records, pending, "source_file")
 
 
 def _as_silver(records: DataFrame) -> DataFrame:
@@ -51,3 +61,8 @@ def append_new_files(records: DataFrame, folder: str) -> DataFrame:
     tables.append("load_log", files.withColumns({"started_at": F.now(), "status": F.lit(LOADED)}))
     tables.commit()
     return appended
+
+
+def read_appended_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole table that :func:`append_new_files` maintains."""
+    return Snapshot(spark, folder).read("flights", APPENDED_FLIGHTS)

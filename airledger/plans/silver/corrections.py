@@ -100,9 +100,12 @@ def revisions(records: DataFrame) -> DataFrame:
     )
 
 
-def flights_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_upsert_latest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Merge the deliveries, a year at a time, into a table of each flight's latest record."""
-    records, folder = read_table(spark, data_dir, "flights_raw"), work_folder(spark, "latest")
+    records = read_table(spark, data_dir, "flights_raw")
+    folder = folder or work_folder(spark, "latest")
     for year in sorted(records.agg(F.collect_set(F.year("received_at"))).first()[0]):
         upsert_flights(records.where(in_year("received_at", year)), folder)
     return read_latest_flights(spark, folder).select(

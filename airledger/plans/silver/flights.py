@@ -1,4 +1,8 @@
-"""The silver flights table: snake-case names, typed times, one folder per flight month."""
+"""The silver flights table: snake-case names, typed times, one folder per flight month.
+
+Within a month, each load has a folder of its own. A full load is number 0 and replaces everything;
+later ones add to it, and writing one of them again replaces just its own rows.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +43,8 @@ SILVER_FLIGHTS = schema_of(
 )
 UNREADABLE_LINES = schema_of(["source_file", "unreadable_line"])
 
+FULL_LOAD = 0
+
 
 def flight_month() -> Column:
     """The month that a typed record is filed under: scheduled departure, else actual."""
@@ -61,22 +67,42 @@ def feed_records(lines: DataFrame) -> DataFrame:
 
 
 def silver_rows(lines: DataFrame) -> DataFrame:
-    """:func:`feed_records` with typed times and the flight month; works on streams too."""
+    """:func:`feed_records` with typed times and the flight month."""
     return with_timestamps(feed_records(lines), TIMES).withColumn(FLIGHT_MONTH, flight_month())
 
 
+def write_load(lines: DataFrame, folder: str, load: int) -> None:
+    """Write the records of JSON lines as the load with the given number; bad lines go aside."""
+    overwrite_checked(
+        silver_rows(lines).withColumn("load", F.lit(load)),
+        folder,
+        rejected=F.isnotnull("unreadable_line"),
+        partition_by=[FLIGHT_MONTH, "load"],
+        keep_other_partitions=load != FULL_LOAD,
+    )
+
+
 def load_flights(spark: SparkSession, landing: str, folder: str) -> DataFrame:
-    """Overwrite the silver flights from all JSON files in ``landing``; bad lines go aside."""
-    rows = silver_rows(read_lines(spark, landing))
-    overwrite_checked(rows, folder, F.isnotnull("unreadable_line"), [FLIGHT_MONTH])
+    """Overwrite the silver flights from all JSON files in ``landing``."""
+    write_load(read_lines(spark, landing), folder, FULL_LOAD)
     return read_silver_flights(spark, folder)
 
 
 def read_silver_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """The flights that :func:`load_flights` wrote."""
-    return read_or_empty(spark, accepted_path(folder), SILVER_FLIGHTS)
+    """The flights of all loads."""
+    return read_or_empty(spark, accepted_path(folder), SILVER_FLIGHTS).select(SILVER_FLIGHTS.names)
 
 
 def read_unreadable_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines that :func:`load_flights` set aside."""
-    return read_or_empty(spark, rejected_path(folder), UNREADABLE_LINES).drop(FLIGHT_MONTH)
+    """The lines that the loads set aside."""
+    lines = read_or_empty(spark, rejected_path(folder), UNREADABLE_LINES)
+    return lines.select(UNREADABLE_LINES.names)
+
+
+def files_of_full_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct ``source_file`` of all rows, good or bad, that the full load wrote."""
+    accepted, rejected = (
+        read_or_empty(spark, path, "source_file string, load bigint").select("source_file", "load")
+        for path in (accepted_path(folder), rejected_path(folder))
+    )
+    return accepted.union(rejected).where(F.col("load") == FULL_LOAD).drop("load").distinct()

@@ -106,10 +106,13 @@ def heavy_routes(flights: DataFrame, share: float = HEAVY_ROUTE_SHARE) -> DataFr
     )
 
 
-def approx_distinct_services(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_services(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store monthly sketches, and estimate from them how many services leave each airport."""
     sketches = monthly_service_sketches(read_flights(spark, data_dir, SCHEDULED_DEPARTURE))
-    return service_estimates(overwrite_table(sketches, work_folder(spark, "service-sketches")))
+    stored = overwrite_table(sketches, folder or work_folder(spark, "service-sketches"))
+    return service_estimates(stored)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

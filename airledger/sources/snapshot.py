@@ -38,6 +38,10 @@ class Snapshot:
         self.last_batch: int = state["batch"]
         self._tables: dict[str, dict[str, list[str]]] = state["tables"]
 
+    def tables(self) -> list[str]:
+        """The names of the tables."""
+        return sorted(self._tables)
+
     def parts(self, table: str) -> list[str]:
         """The labels of the table's parts."""
         return sorted(self._tables.get(table, {}))
@@ -59,6 +63,25 @@ class Snapshot:
             for path in paths
         ]
 
+    def superseded(self) -> list[str]:
+        """The paths that only older versions or stopped updates have used.
+
+        Nothing is deleted here, since a reader may still be at an older version. Their owner can
+        remove them at a time when no job works on the folder.
+        """
+
+        def inside(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in filesystem.list_names(self._spark, folder)]
+
+        unused = set(inside(f"{self._folder}/versions")) - {self._version_file()}
+        for table in self._tables:
+            writes = inside(f"{self._folder}/{table}")
+            in_force = set(self.folders(table))
+            partly_used = {path.rpartition("/")[0] for path in in_force}
+            for write in writes:
+                unused |= set(inside(write)) - in_force if write in partly_used else {write}
+        return sorted(unused)
+
     def read(
         self, table: str, schema: StructType | str, parts: Collection[str] | None = None
     ) -> DataFrame:

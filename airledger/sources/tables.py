@@ -35,7 +35,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet table by ``df`` and return it as written."""
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer = df.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return read_parquet(df.sparkSession, path, df.schema).select(df.columns)
 
 
@@ -50,14 +51,20 @@ def rejected_path(folder: str) -> str:
 
 
 def overwrite_checked(
-    df: DataFrame, folder: str, rejected: Column, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    folder: str,
+    rejected: Column,
+    partition_by: Sequence[str] = (),
+    keep_other_partitions: bool = False,
 ) -> None:
     """Replace two sibling Parquet tables, one of accepted and one of rejected rows.
 
     A single write fills both, so the input is read once and each row lands in exactly one.
     """
     routed = df.withColumn("table", F.when(rejected, "rejected").otherwise("accepted"))
-    routed.write.parquet(folder, mode="overwrite", partitionBy=["table", *partition_by])
+    scope = "dynamic" if keep_other_partitions else "static"
+    writer = routed.write.option("partitionOverwriteMode", scope)
+    writer.parquet(folder, mode="overwrite", partitionBy=["table", *partition_by])
 
 
 def publish(df: DataFrame, name: str) -> DataFrame:

@@ -68,16 +68,22 @@ def keep_hourly_movements(records: DataFrame, folder: str, every: str | None = N
     return apply_batches(flights, folder, _upsert_hours, every).read("hours", HOURLY_MOVEMENTS)
 
 
-def stream_top_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_route(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the gold table of each airline's most used route current while flights stream in."""
     return keep_top_routes(
         read_landing_stream(spark, data_dir),
         read_airline_names(spark, data_dir),
         read_airports(spark, data_dir),
-        work_folder(spark, "top-routes"),
+        folder or work_folder(spark, "top-routes"),
+        every,
     )
 
 
-def stream_hourly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_movements(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Maintain hourly departure and arrival counts per airport while flights stream in."""
-    return keep_hourly_movements(read_landing_stream(spark, data_dir), work_folder(spark, "hours"))
+    folder = folder or work_folder(spark, "hours")
+    return keep_hourly_movements(read_landing_stream(spark, data_dir), folder, every)

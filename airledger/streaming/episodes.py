@@ -66,7 +66,9 @@ def keep_delay_episodes(records: DataFrame, folder: str, every: str | None = Non
     return apply_batches(flights, folder, _merge_episodes, every).read("episodes", EPISODES)
 
 
-def stream_delay_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delay_episodes(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Detect episodes of heavily delayed departures at each airport as flights stream in."""
-    records = read_landing_stream(spark, data_dir)
-    return keep_delay_episodes(records, work_folder(spark, "episodes"))
+    folder = folder or work_folder(spark, "episodes")
+    return keep_delay_episodes(read_landing_stream(spark, data_dir), folder, every)

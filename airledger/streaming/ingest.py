@@ -3,39 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.columns import FLIGHT_FIELDS, FLIGHT_MONTH, SCHEDULED_DEPARTURE, TIMES
+from airledger.columns import FLIGHT_FIELDS, SCHEDULED_DEPARTURE, TIMES
 from airledger.functions.times import month_or_unknown, strict_time
 from airledger.operators.cleaning import with_timestamps
-from airledger.plans.silver.flights import SILVER_FLIGHTS, UNREADABLE_LINES, silver_rows
+from airledger.operators.joins import join_dimension
+from airledger.plans.silver.flights import (
+    FULL_LOAD,
+    files_of_full_load,
+    read_silver_flights,
+    write_load,
+)
 from airledger.sources.schemas import schema_of
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_parquet
 from airledger.sources.text_files import stream_lines
 from airledger.streaming.batches import BATCH_LIMIT, apply_batches, read_landing_stream, run_stream
-from airledger.workspace import work_folder
+from airledger.workspace import checkpoint, work_folder
 
-_UNREADABLE = "unreadable"
 _SOURCE_FIELDS = schema_of(FLIGHT_FIELDS)
 
 
 def ingest_files(
     spark: SparkSession, landing: str, folder: str, every: str | None = None
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """Append the JSON files that land in a folder to the silver flights, each file once.
 
-    Returns the flights, and the lines that were kept aside as unreadable.
+    A batch is written as the load of its number, so one that Spark repeats after a stop replaces
+    itself. A full load discards the stream's progress along with the table; the stream then
+    carries on with the files which that load did not see.
     """
-    part = F.when(F.isnull("unreadable_line"), F.col(FLIGHT_MONTH)).otherwise(_UNREADABLE)
+    loaded = checkpoint(files_of_full_load(spark, folder))
+    follows_full_load = not loaded.isEmpty()
 
-    def update(tables: Snapshot, batch: DataFrame) -> None:
-        tables.append("flights", silver_rows(batch), part, gather=False)
+    def append(lines: DataFrame, number: int) -> None:
+        if follows_full_load:
+            lines = join_dimension(lines, loaded, ["source_file"], "left_anti")
+        write_load(lines, folder, FULL_LOAD + 1 + number)
 
-    tables = apply_batches(stream_lines(spark, landing, **BATCH_LIMIT), folder, update, every)
-    months = set(tables.parts("flights")) - {_UNREADABLE}
-    return (
-        tables.read("flights", SILVER_FLIGHTS, months),
-        tables.read("flights", UNREADABLE_LINES, [_UNREADABLE]),
-    )
+    stream = stream_lines(spark, landing, **BATCH_LIMIT)
+    run_stream(stream.writeStream.foreachBatch(append), folder, every)
+    return read_silver_flights(spark, folder)
 
 
 def ingest_records(records: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -60,11 +67,17 @@ def keep_distinct(records: DataFrame, folder: str, every: str | None = None) ->
     return tables.read("flights", _SOURCE_FIELDS)
 
 
-def incremental_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_stream_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Type the times of landed flight records and append them, each Parquet file once."""
-    return ingest_records(read_landing_stream(spark, data_dir), work_folder(spark, "records"))
+    folder = folder or work_folder(spark, "records")
+    return ingest_records(read_landing_stream(spark, data_dir), folder, every)
 
 
-def stream_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_flights(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Drop the records that the feed delivers again, so that each reaches the table once."""
-    return keep_distinct(read_landing_stream(spark, data_dir), work_folder(spark, "distinct"))
+    folder = folder or work_folder(spark, "distinct")
+    return keep_distinct(read_landing_stream(spark, data_dir), folder, every)

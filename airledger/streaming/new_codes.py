@@ -31,12 +31,15 @@ def look_up_new_codes(
     return apply_batches(records.select(*ROUTE), folder, update, every).read("outcomes", OUTCOMES)
 
 
-def stream_new_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_airport_codes(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Look up unknown airport codes when they first appear in the flight stream."""
     outcomes = look_up_new_codes(
         read_landing_stream(spark, data_dir),
         read_airports(spark, data_dir),
         read_recorded_service(spark, data_dir),
-        work_folder(spark, "new-codes"),
+        folder or work_folder(spark, "new-codes"),
+        every,
     )
     return outcomes.select("icao", "status", "name")

@@ -1,14 +1,17 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
 import datetime as dt
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from airledger.sources.schemas import LANDING_TABLES
+from airledger.sql_specs import with_shared_tables
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -56,6 +59,13 @@ def assert_same_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each landing table in the folder."""
     connection = duckdb.connect(config={"threads": 2})
@@ -66,6 +76,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(select: str, data_dir: str) -> list[tuple]:
+    """The rows of a query over the landing tables and the tables that all statements share."""
+    with duck(data_dir) as connection:
+        return connection.sql(with_shared_tables(select)).fetchall()
+
+
 def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
     """The DataFrame has the columns, types and rows of a statement over the landing tables."""
     with duck(data_dir) as connection:

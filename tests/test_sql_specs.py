@@ -3,14 +3,39 @@
 import pytest
 
 from airledger.catalog import jobs
-from airledger.sql_specs import specified_jobs
-from tests.compare import assert_matches_spec
+from airledger.sql_specs import sql_specs
+from tests.compare import assert_matches_sql, physical_plan
 
 JOBS = jobs()
+STATEMENTS = sql_specs()
+
+# Their results are estimates, models or ciphers, which tests of their own hold to a bound.
+JOBS_WITHOUT_STATEMENT = {
+    "airlines_encrypted_store",
+    "airport_communities",
+    "airport_pagerank",
+    "airport_profile_clusters",
+    "airport_traffic_forecast",
+    "approx_delay_quantiles",
+    "approx_distinct_services",
+    "approx_heavy_routes",
+    "block_time_model",
+    "delay_root_causes",
+    "late_arrival_model",
+    "new_route_recommendations",
+}
+
+
+def test_no_job_goes_unchecked():
+    assert JOBS.keys() == STATEMENTS.keys() | JOBS_WITHOUT_STATEMENT
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
-@pytest.mark.parametrize("job", specified_jobs())
+@pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_statement(spark, request, job, data):
     data_dir = request.getfixturevalue(data)
-    assert_matches_spec(JOBS[job](spark, data_dir), job, data_dir)
+    result = JOBS[job](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[job], data_dir)
+    plan = physical_plan(result)
+    for step_that_does_not_scale in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert step_that_does_not_scale not in plan
