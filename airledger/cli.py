@@ -41,7 +41,7 @@ def _time(text: str) -> dt.datetime:
 
 
 # How the text given for a job's option becomes a value, by the option's declared type.
-_OPTION_TYPES = {
+OPTION_TYPES = {
     str: str,
     str | None: str,
     bytes | None: bytes.fromhex,
@@ -60,7 +60,7 @@ def _option_values(args: Arguments) -> dict[str, object]:
             raise ValueError(f"{args.job} has no option {name}")
         if not text:
             raise ValueError(f"no value for {name}")
-    return {name: _OPTION_TYPES[options[name]](text) for name, text in texts.items()}
+    return {name: OPTION_TYPES[options[name]](text) for name, text in texts.items()}
 
 
 def _lake_run(spark: SparkSession, args: Arguments) -> Run:

@@ -12,13 +12,20 @@ from pyspark.sql.types import ArrayType, DataType
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _closes_the_array_itself(text: Column | str) -> Column:
+    """Whether a text only seems whole because its leftovers are ``,null]`` too."""
+    suspect = F.contains(text, F.lit("]")) & F.regexp_like(text, F.lit(r"null\s*\]"))
+    longer = F.json_array_length(F.concat(F.lit("["), text, F.lit(",null,null]")))
+    return suspect & (longer == 2)
+
+
 def with_json_value(df: DataFrame, text: Column | str, shape: DataType, name: str) -> DataFrame:
-    """Add column ``name``: the text parsed as one value of the given shape, else null."""
+    """Add column ``name``: the text parsed as one struct, map or array of a shape, else null."""
     framed = F.concat(F.lit("["), text, F.lit(",null]"))
     parsed = F.col(name)
     whole = (F.array_size(parsed) == 2) & F.get(parsed, 1).isNull()
     return df.withColumn(name, F.from_json(framed, ArrayType(shape), _STANDARD_JSON)).withColumn(
-        name, F.when(whole, F.get(parsed, 0))
+        name, F.when(whole & ~_closes_the_array_itself(text), F.get(parsed, 0))
     )
 
 

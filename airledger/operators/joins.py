@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.operators.skew import hot_keys, shuffle_tasks
+from airledger.operators.skew import salts_per_key
 from airledger.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.airledger.broadcastBytes"
@@ -31,14 +31,13 @@ def join_dimension(
     """A left, inner, semi or anti join on columns of the same name and an optional SQL condition.
 
     The dimension is computed once and measured. A small one is broadcast, and the facts are not
-    shuffled. Otherwise the facts of hot keys are salted over all tasks, and only those keys'
+    shuffled. Otherwise the facts of hot keys are salted over many tasks, and only those keys'
     dimension rows are copied.
     """
     dimension, on = checkpoint(dimension), list(keys)
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
-    elif (hot := hot_keys(facts, keys)) is not None:
-        salts = F.when(hot, shuffle_tasks(facts)).otherwise(1)
+    elif (salts := salts_per_key(facts, keys)) is not None:
         facts = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
         dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         on.append("_salt")

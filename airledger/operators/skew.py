@@ -1,5 +1,13 @@
-"""Finding keys that hold too many rows for one task."""
+"""Finding keys that hold too many rows for one task.
 
+A key is hot if it alone would be half of an average task's rows. Rows are counted per hash bucket
+instead of per key, so only a few counts per task are shuffled and collected, however many keys
+there are. Ordinary keys that share a crowded bucket are treated as hot too, which costs a little
+and changes no result.
+"""
+
+import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,18 +23,32 @@ def shuffle_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _bucket_splits(df: DataFrame, keys: Sequence[str]) -> tuple[Column, list[int]]:
+    """A row's bucket, and for each bucket 1 or, if it is crowded, its size in average buckets."""
+    buckets = _BUCKETS_PER_TASK * shuffle_tasks(df)
+    min_rows = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    counted = dict(df.groupBy(bucket).count().collect())
+    average = sum(counted.values()) / buckets
+    limit = max(min_rows, average * _BUCKETS_PER_TASK / 2)
+    sizes = (counted.get(number, 0) for number in range(buckets))
+    return bucket, [math.ceil(size / average) if size > limit else 1 for size in sizes]
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on the key columns that holds for every hot key, or None if none is hot.
+    """A condition on the key columns that holds for every hot key, or None if none is hot."""
+    bucket, splits = _bucket_splits(df, keys)
+    crowded = [number for number, pieces in enumerate(splits) if pieces > 1]
+    return bucket.isin(crowded) if crowded else None
 
-    A key is hot if it alone would be half of an average task's rows. Rows are counted per hash
-    bucket instead of per key, so only a few counts per task are shuffled and collected, however
-    many keys there are. Ordinary keys that share a crowded bucket are treated as hot too, which
-    costs a little and changes no result.
+
+def salts_per_key(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces to split each key's rows, or None if no key is hot.
+
+    The pieces are in proportion to the rows, so a table that is copied once per piece of its keys
+    grows to about twice its size at most, however many keys are hot.
     """
-    tasks = shuffle_tasks(df)
-    min_rows = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * tasks))
-    sizes = dict(df.groupBy(bucket).count().collect())
-    limit = max(min_rows, sum(sizes.values()) / tasks / 2)
-    crowded = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(crowded) if crowded else None
+    bucket, splits = _bucket_splits(df, keys)
+    if max(splits) == 1:
+        return None
+    return F.get(F.from_json(F.lit(json.dumps(splits)), "array<int>"), bucket)

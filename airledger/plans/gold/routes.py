@@ -33,12 +33,13 @@ def count_by_codes(flights: DataFrame) -> DataFrame:
 
 def count_by_company(code_counts: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Code counts added up per legal name, for routes between airports that have a name."""
-    named = airports.where(F.isnotnull("name"))
+    # Spark would move a semi join ahead of the count, where every flight would pay for it.
+    named = airports.where(F.isnotnull("name")).select("icao")
     return (
         code_counts.join(airlines.withColumnRenamed("icao", AIRLINE), AIRLINE)
         .where(F.isnotnull(LEGAL_NAME))
-        .join(airports_as(named, ORIGIN), ORIGIN, "left_semi")
-        .join(airports_as(named, DESTINATION), DESTINATION, "left_semi")
+        .join(named.toDF(ORIGIN), ORIGIN)
+        .join(named.toDF(DESTINATION), DESTINATION)
         .groupBy(LEGAL_NAME, *ROUTE)
         .agg(F.sum("qtd").alias("qtd"))
     )

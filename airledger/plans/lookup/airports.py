@@ -9,13 +9,14 @@ from pyspark.sql.types import VariantType
 
 from airledger.columns import AIRPORT_FIELDS, AIRPORT_TEXTS, COORDINATES, ROUTE
 from airledger.functions.json_text import json_number, with_json_value
+from airledger.functions.text import non_empty
 from airledger.operators.keys import distinct_keys
 from airledger.sources.airport_service import ANSWERS, AirportService, recorded_service
 from airledger.sources.schemas import LANDING_TABLES, schema_of
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.status_log import FOUND, NOT_FOUND, append_run, read_log
 from airledger.sources.tables import overwrite_table, read_or_empty, read_table
-from airledger.workspace import Scratch, work_folder
+from airledger.workspace import Scratch, checkpoint, work_folder
 
 # A variant tells a number from digits in quotes, and a null ``error`` from a missing one.
 _BODY = schema_of(
@@ -92,6 +93,24 @@ def land_answers(flights: DataFrame, service: AirportService, folder: str) -> Da
     return landed
 
 
+def backfill_log(
+    records: DataFrame, responses: DataFrame, folder: str, run_dates: Sequence[dt.date]
+) -> None:
+    """Log what a run on each date would have found among the records and responses before it.
+
+    The records are read once for all dates.
+    """
+    first_seen = checkpoint(
+        records.select(F.explode(F.array(*ROUTE)).alias("icao"), "received_at")
+        .where(non_empty("icao"))
+        .groupBy("icao")
+        .agg(F.min("received_at").alias("since"))
+    )
+    for run_date in run_dates:
+        service = recorded_service(responses.where(F.col("fetched_at") < run_date))
+        append_run(look_up(first_seen.where(F.col("since") < run_date), service), folder, run_date)
+
+
 def read_recorded_service(spark: SparkSession, data_dir: str) -> AirportService:
     """The service as the landing table of recorded responses remembers it."""
     return recorded_service(read_table(spark, data_dir, "airport_responses"))
@@ -128,8 +147,5 @@ def lookup_status_log(
     flights = read_table(spark, data_dir, "flights_raw")
     responses = read_table(spark, data_dir, "airport_responses")
     folder = folder or work_folder(spark, "status-log")
-    for run_date in run_dates:
-        codes = airport_codes(flights.where(F.col("received_at") < run_date))
-        service = recorded_service(responses.where(F.col("fetched_at") < run_date))
-        append_run(look_up(codes, service), folder, run_date)
+    backfill_log(flights, responses, folder, run_dates)
     return read_log(spark, folder).select("run_date", "icao", "status")

@@ -21,8 +21,8 @@ def flown_links(flights: DataFrame, airports: DataFrame, *per: str) -> DataFrame
         flights.groupBy(*per, F.col(ORIGIN).alias("src"), F.col(DESTINATION).alias("dst"))
         .agg(F.count(ACTUAL_DEPARTURE).alias("weight"))
         .where((F.col("src") != F.col("dst")) & (F.col("weight") > 0))
-        .join(airports.select(F.col("icao").alias("dst")), "dst", "left_semi")
-        .join(airports.select(F.col("icao").alias("src")), "src", "left_semi")
+        .join(airports.select(F.col("icao").alias("dst")), "dst")
+        .join(airports.select(F.col("icao").alias("src")), "src")
     )
 
 

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.columns import (
@@ -25,8 +25,8 @@ from airledger.workspace import work_folder
 
 # 2**14 registers: at most 16 kB per sketch and a standard error of 0.8%.
 SERVICE_SKETCH_BITS = 14
-# A quantile's rank is off by at most 1/2000 of the airline's flights.
-QUANTILE_ACCURACY = 2000
+# Exact up to this many flights; beyond, a rank is off by less than 0.07% in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 4096
 DELAY_QUANTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
 # With this many counters, a route's count is off by less than 0.035% of all flights.
 ROUTE_COUNTERS = 10_000
@@ -34,6 +34,12 @@ ROUTE_COUNT_ERROR = 3.5 / ROUTE_COUNTERS
 HEAVY_ROUTE_SHARE = 0.002
 
 _SERVICE = (AIRLINE, FLIGHT_NUMBER, DESTINATION)
+_MERGE_SHARDS = 512
+
+
+def _by_shard(df: DataFrame, *keys: str) -> GroupedData:
+    """Groups for a first level of merging, lest one task get the sketches of every scan task."""
+    return df.withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS).groupBy(*keys, "shard")
 
 
 def monthly_service_sketches(flights: DataFrame) -> DataFrame:
@@ -65,16 +71,17 @@ def service_estimates(sketches: DataFrame) -> DataFrame:
 def delay_quantiles(flights: DataFrame) -> DataFrame:
     """Per airline, the estimated median and tail of its departure delay in seconds."""
     delay = seconds_between(SCHEDULED_DEPARTURE, ACTUAL_DEPARTURE)
-    quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        flights.where(non_empty(AIRLINE))
-        .withColumn("delay", delay)
-        .groupBy(AIRLINE)
-        .agg(
-            F.count("delay").alias("flights"),
-            *(quantiles[index].alias(name) for index, name in enumerate(DELAY_QUANTILES)),
-        )
-        .where(F.col("flights") > 0)
+    delays = flights.where(non_empty(AIRLINE) & delay.isNotNull())
+    shards = _by_shard(delays, AIRLINE).agg(
+        F.kll_sketch_agg_bigint(delay, QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    sketch = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    return shards.groupBy(AIRLINE).agg(
+        F.kll_sketch_get_n_bigint(sketch).alias("flights"),
+        *(
+            F.kll_sketch_get_quantile_bigint(sketch, F.lit(rank)).alias(name)
+            for name, rank in DELAY_QUANTILES.items()
+        ),
     )
 
 
@@ -89,9 +96,15 @@ def heavy_routes(flights: DataFrame, share: float = HEAVY_ROUTE_SHARE) -> DataFr
     # The sketch takes one text per route; the origin's length in front keeps the codes apart.
     route = F.concat_ws(":", F.length(ORIGIN), F.concat(*ROUTE))
     most = F.lit(math.ceil(1 / (lowest_share - ROUTE_COUNT_ERROR)))
-    summary = flights.where(non_empty(*ROUTE)).agg(
+    shards = _by_shard(flights.where(non_empty(*ROUTE))).agg(
         F.count("*").alias("records"),
-        F.call_function("approx_top_k", route, most, F.lit(ROUTE_COUNTERS)).alias("routes"),
+        F.call_function("approx_top_k_accumulate", route, F.lit(ROUTE_COUNTERS)).alias("sketch"),
+    )
+    sketch = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(ROUTE_COUNTERS))
+    # With a key to group by, no flights give no row instead of a merge of no sketches.
+    summary = shards.groupBy(F.lit("all")).agg(
+        F.sum("records").alias("records"),
+        F.call_function("approx_top_k_estimate", sketch, most).alias("routes"),
     )
     pieces = F.split("item", ":", 2)
     origin_length, codes = pieces[0].cast("int"), pieces[1]
