@@ -1,6 +1,7 @@
 """Building small tables and provoking failures."""
 
 import datetime as dt
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airledger.columns import FLIGHT_FIELDS
+from airledger.plans.silver.flights import FEED_FIELDS
+from airledger.sources.airport_service import AirportService, recorded_service
 from airledger.sources.schemas import LANDING_TABLES
 
 Rows = Sequence[Mapping[str, object]]
@@ -72,6 +75,56 @@ def record(record_id: int, day: str = "2021-09-10", **changes: object) -> dict[s
     }
 
 
+def records(spark: SparkSession, *rows: Mapping[str, object]) -> DataFrame:
+    """Raw flight records as a DataFrame."""
+    return landing_table(spark, "flights_raw", rows)
+
+
+def feed_line(day: str = "2021-09-10", **changes: object) -> str:
+    """A record like those of :func:`record`, as a line of a JSON flight file."""
+    fields = record(0, day, **changes)
+    return json.dumps({raw: fields[name] for raw, name in zip(FEED_FIELDS, FLIGHT_FIELDS)}) + "\n"
+
+
+def listing(row_id: int, name: str | None, codes: str, **changes: object) -> dict[str, object]:
+    """A raw registry row about a made-up company; later ids are exported on later days."""
+    exported = dt.datetime(2021, 1, 1) + dt.timedelta(days=row_id)
+    return {
+        "row_id": row_id,
+        "source_file": f"CIA_{exported:%Y%m%d_%H%M%S}.csv",
+        "exported_at": exported,
+        "razao_social": name,
+        "icao_iata": codes,
+        "cnpj": "11.222.333/0001-81",
+        **changes,
+    }
+
+
+def registry_line(name: str, codes: str, decided: str = "01/02/2020") -> str:
+    """A line of a registry file about a made-up company."""
+    return f"{name};{codes};11.222.333/0001-81;CARGA;RUA A;;;DESPACHO;{decided};01/01/2030\n"
+
+
+def service_knowing(spark: SparkSession, **names: str) -> AirportService:
+    """An airport service that finds just the given codes, each under the given name."""
+    fetched = dt.datetime(2021, 1, 1)
+    responses = [
+        {"response_id": at, "icao": code, "fetched_at": fetched, "body": json.dumps({"name": name})}
+        for at, (code, name) in enumerate(names.items())
+    ]
+    return recorded_service(landing_table(spark, "airport_responses", responses))
+
+
+def noting(service: AirportService, asked: list[str]) -> AirportService:
+    """The same service, adding every code that it is given to a list."""
+
+    def noted(codes: DataFrame) -> DataFrame:
+        asked.extend(sorted(row.icao for row in codes.collect()))
+        return service(codes)
+
+    return noted
+
+
 def data_files(folder: Path | str, suffix: str = "parquet") -> dict[Path, int]:
     """The data files under a folder with their modification times."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(f"*.{suffix}")}

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from airledger.plans.runs.lake import Lake
 from airledger.session import build_session
 from tests.awkward import awkward_tables
-from tests.builders import write_tables
+from tests.builders import HEADER, feed_line, registry_line, write_files, write_tables
 
 # Many short jobs run best with the quick compiler alone and a heap that is reused.
 _JVM_OPTIONS = (
@@ -29,6 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.maxMetadataStringLength": "10000",
             "spark.log.level": "OFF",
         },
     )
@@ -54,3 +56,15 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def lake(tmp_path: Path) -> Lake:
+    """A lake with only raw files: two flights of an airline that was renamed, and a bad line."""
+    lake = Lake(f"{tmp_path}/lake")
+    flights = feed_line() + feed_line(icao_aerodromo_destino="XCCC")
+    write_files(Path(lake.raw_flights), {"VRA_20219_1.json": flights, "VRA_20219_2.json": "7\n"})
+    exports = {"CIA_20210101_000000.csv": "ANTIGA", "CIA_20210201_000000.csv": "ALFA"}
+    files = {file: f"{HEADER}\n{registry_line(name, 'AAA A1')}" for file, name in exports.items()}
+    write_files(Path(lake.raw_airlines), files)
+    return lake

@@ -39,3 +39,21 @@ def test_job_matches_its_statement(spark, request, job, data):
     plan = physical_plan(result)
     for step_that_does_not_scale in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert step_that_does_not_scale not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        *sorted(JOBS_WITHOUT_STATEMENT),
+        "airports_retry_merge",
+        "earliest_arrival_from_hub",
+        "flights_upsert_latest",
+        "flights_validation",
+        "lookup_status_log",
+        "movements_incremental_refresh",
+        "route_network_components",
+        "stream_delay_episodes",
+    ],
+)
+def test_jobs_that_iterate_or_store_cope_with_empty_tables(spark, empty_dir, job):
+    assert JOBS[job](spark, empty_dir).collect() == []
