@@ -1,81 +1,82 @@
 """Looking back along ordered groups when one group may be too large for a task.
 
-A window sends each group to a single task. :func:`slice_hot_groups` cuts the hot groups into
-consecutive slices; the other functions then work slice by slice and pass one summary row from
-each slice on to the next. Without slices they are plain windows. Keys must not be null, and the
-order must have no ties within a group.
+A window sends each group to a single task, which suits ordinary groups. Hot ones are cut into
+consecutive slices; these are worked on side by side, and each passes one summary row to the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.operators.skew import shuffle_tasks
 from airledger.workspace import materialize
 
 SLICE = "_slice"
-
-
-def slice_hot_groups(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], hot: Column | None
-) -> DataFrame:
-    """Cut the groups that satisfy ``hot`` into evenly sized, consecutive slices.
-
-    The cuts come from a sample, so the sliced rows are written down once and every later step,
-    retried or not, sees the same slices.
-    """
-    if hot is None:
-        return df
-    ranges = df.where(hot).repartitionByRange(shuffle_tasks(df), *keys, *order)
-    sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-    return df.where(~hot).unionByName(sliced, allowMissingColumns=True)
-
-
-def _slices(df: DataFrame, keys: Sequence[str]) -> GroupedData:
-    return df.where(F.isnotnull(SLICE)).groupBy(*keys, SLICE)
-
-
-def with_previous(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the group's preceding row, if there is one."""
-    row = F.struct(*columns)
-    if SLICE not in df.columns:
-        return df.withColumn("previous", F.lag(row).over(Window.partitionBy(*keys).orderBy(*order)))
-    across = Window.partitionBy(*keys).orderBy(SLICE)
-    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    carried = (
-        _slices(df, keys)
-        .agg(F.max_by(row, F.struct(*order)).alias("_last"))
-        .select(*keys, SLICE, F.lag("_last").over(across).alias("_carried"))
-    )
-    return (
-        df.join(carried, [*keys, SLICE], "left")
-        .withColumn("previous", F.coalesce(F.lag(row).over(within), "_carried"))
-        .drop("_carried")
-    )
-
-
-def with_running_count(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], condition: Column, name: str
-) -> DataFrame:
-    """Add column ``name``: how many rows of the group, up to this one, satisfy ``condition``."""
-
-    def so_far(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return F.count_if(condition).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-    if SLICE not in df.columns:
-        return df.withColumn(name, so_far(*keys))
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        _slices(df, keys)
-        .agg(F.count_if(condition).alias("_count"))
-        .select(*keys, SLICE, F.sum("_count").over(earlier).alias("_carried"))
-    )
-    return (
-        df.join(carried, [*keys, SLICE], "left")
-        .withColumn(name, so_far(*keys, SLICE) + F.coalesce("_carried", F.lit(0)))
-        .drop("_carried")
-    )
+# Sorting by a hash of the keys first settles most comparisons without looking at the rows.
+_GROUP_HASH = "_group_hash"
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """Rows grouped by ``keys``, which must not be null, in an ``order`` without ties."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def apply(
+        self, df: DataFrame, work: Step, hot: Column | None, deduplicate: Step = lambda rows: rows
+    ) -> DataFrame:
+        """The result of ``work``, which may use the methods below, over all groups.
+
+        ``hot`` tells the groups to slice. ``deduplicate`` comes first and must stay within groups;
+        for ordinary groups it shares their one shuffle. Slices are cut by a sample, so they are
+        written down once and every later step, retried or not, sees the same ones.
+        """
+
+        def worked(rows: DataFrame) -> DataFrame:
+            hashed = rows.withColumn(_GROUP_HASH, F.xxhash64(*self.keys))
+            return work(hashed).drop(_GROUP_HASH, SLICE)
+
+        ordinary = df if hot is None else df.where(~hot)
+        result = worked(deduplicate(ordinary.repartition(*self.keys)))
+        if hot is None:
+            return result
+        crowded = deduplicate(df.where(hot))
+        ranges = crowded.repartitionByRange(shuffle_tasks(df), *self.keys, *self.order)
+        slices = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+        return result.unionByName(worked(slices))
+
+    def with_previous(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``previous``: a struct of ``columns`` from the group's preceding row, if any."""
+        row = F.struct(*columns)
+        previous = F.lag(row).over(self._within_slice(df))
+        if SLICE in df.columns:
+            last_row = F.max_by(row, F.struct(*self.order))
+            df = self._with_carried(df, F.lag(last_row).over(self._across_slices()))
+            previous = F.coalesce(previous, "_carried")
+        return df.withColumn("previous", previous).drop("_carried")
+
+    def with_running_count(self, df: DataFrame, condition: Column, name: str) -> DataFrame:
+        """Add column ``name``: how many rows of the group, up to this one, meet ``condition``."""
+        up_to_here = self._within_slice(df).rowsBetween(Window.unboundedPreceding, 0)
+        count = F.count_if(condition).over(up_to_here)
+        if SLICE in df.columns:
+            earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+            df = self._with_carried(df, F.sum(F.count_if(condition)).over(earlier))
+            count += F.coalesce("_carried", F.lit(0))
+        return df.withColumn(name, count).drop("_carried")
+
+    def _within_slice(self, df: DataFrame) -> WindowSpec:
+        leading = SLICE if SLICE in df.columns else _GROUP_HASH
+        return Window.partitionBy(leading, *self.keys).orderBy(*self.order)
+
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(SLICE)
+
+    def _with_carried(self, df: DataFrame, from_earlier_slices: Column) -> DataFrame:
+        carried = df.groupBy(SLICE, *self.keys).agg(from_earlier_slices.alias("_carried"))
+        return df.join(carried, [SLICE, *self.keys])

@@ -28,7 +28,7 @@ def sum_ahead(value: str, keys: Sequence[str], second: str, start: int, end: int
     It works on the output of :func:`cut_into_periods`. Taken as the difference of two running
     totals it costs one pass, whereas Spark would add up a sliding frame anew for every row.
     """
-    window = Window.partitionBy(PERIOD, *keys).orderBy(second)
+    window = Window.partitionBy(F.xxhash64(PERIOD, *keys), PERIOD, *keys).orderBy(second)
 
     def total_up_to(offset: int) -> Column:
         frame = window.rangeBetween(Window.unboundedPreceding, offset)

@@ -22,22 +22,22 @@ from airledger.columns import (
 from airledger.functions.text import is_cancelled, non_empty
 from airledger.functions.times import seconds_between
 from airledger.operators.keys import latest_per_key
-from airledger.operators.sequences import slice_hot_groups, with_previous, with_running_count
 from airledger.operators.skew import hot_keys
 from airledger.plans.inputs import read_flights
 from airledger.plans.traffic.airlines import ON_TIME_WITHIN_S
 from airledger.plans.traffic.schedule import (
     LEG_ORDER,
+    LEGS_OF_A_SERVICE,
     SERVICE,
     continues_previous_leg,
     is_scheduled,
 )
 
 
-def _latest_legs(flights: DataFrame) -> DataFrame:
-    """Each scheduled flight once, as last reported, with its delays; null ones if cancelled."""
+def _with_delays(flights: DataFrame) -> DataFrame:
+    """The records of scheduled flights with their delays; null ones if cancelled."""
     flown = ~is_cancelled()
-    records = flights.where(non_empty(*SERVICE, ORIGIN)).select(
+    return flights.where(non_empty(*SERVICE, ORIGIN) & F.isnotnull(SCHEDULED_DEPARTURE)).select(
         *DELIVERY_ORDER,
         *SERVICE,
         *LEG_ORDER,
@@ -45,33 +45,28 @@ def _latest_legs(flights: DataFrame) -> DataFrame:
         F.when(flown, seconds_between(SCHEDULED_DEPARTURE, ACTUAL_DEPARTURE)).alias("delay_s"),
         F.when(flown, seconds_between(SCHEDULED_ARRIVAL, ACTUAL_ARRIVAL)).alias("arrival_delay_s"),
     )
-    return latest_per_key(records, FLIGHT_KEY, DELIVERY_ORDER).where(is_scheduled())
 
 
-def trace_delays(flights: DataFrame, late_after_s: int = ON_TIME_WITHIN_S) -> DataFrame:
-    """Every late departure with the flight and airport at which its delay began.
+def _as_last_reported(records: DataFrame) -> DataFrame:
+    return latest_per_key(records, FLIGHT_KEY, DELIVERY_ORDER).where(is_scheduled())
 
-    A departure inherits its delay if the aircraft's previous leg arrived late. ``hops`` counts
-    the legs back to the root, 0 for a delay of its own, and ``inherited_s`` is the part of the
-    delay that the late arrival explains. The root is the first leg that ran late unprovoked.
-    """
-    hot = hot_keys(flights.where(non_empty(*SERVICE)), SERVICE)
-    legs = slice_hot_groups(_latest_legs(flights), SERVICE, LEG_ORDER, hot)
+
+def _trace_back(legs: DataFrame) -> DataFrame:
+    late, inbound_delay = F.col("delay_s") > ON_TIME_WITHIN_S, F.col("previous.arrival_delay_s")
+    inherits = late & (inbound_delay > ON_TIME_WITHIN_S) & continues_previous_leg()
+    inherited = F.when(inherits, F.least("delay_s", inbound_delay)).otherwise(0)
     inbound = [DESTINATION, SCHEDULED_ARRIVAL, "arrival_delay_s"]
-    late, inbound_delay = F.col("delay_s") > late_after_s, F.col("previous.arrival_delay_s")
-    inherits = late & (inbound_delay > late_after_s) & continues_previous_leg()
-    legs = with_previous(legs, SERVICE, LEG_ORDER, inbound).withColumn(
-        "inherited_s", F.when(inherits, F.least("delay_s", inbound_delay)).otherwise(0)
-    )
-    legs = with_running_count(legs, SERVICE, LEG_ORDER, F.col("inherited_s") == 0, "chain")
-    chain = Window.partitionBy(*SERVICE, "chain").orderBy(SCHEDULED_DEPARTURE)
+    legs = LEGS_OF_A_SERVICE.with_previous(legs, inbound)
+    legs = LEGS_OF_A_SERVICE.with_running_count(legs, inherited == 0, "chain")
+    keys = [*SERVICE, "chain"]
+    chain = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(SCHEDULED_DEPARTURE)
     return legs.select(
         "record_id",
         *SERVICE,
         F.col(ORIGIN).alias("icao"),
         SCHEDULED_DEPARTURE,
         "delay_s",
-        "inherited_s",
+        inherited.alias("inherited_s"),
         (F.row_number().over(chain) - 1).alias("hops"),
         F.first("record_id").over(chain).alias("root_record_id"),
         F.first(ORIGIN).over(chain).alias("root_icao"),
@@ -79,6 +74,17 @@ def trace_delays(flights: DataFrame, late_after_s: int = ON_TIME_WITHIN_S) -> Da
     ).where(late)
 
 
+def trace_delays(flights: DataFrame) -> DataFrame:
+    """Every late departure with the flight and airport at which its delay began.
+
+    A departure inherits its delay if the aircraft's previous leg arrived late. ``hops`` counts
+    the legs back to the root, 0 for a delay of its own, and ``inherited_s`` is the part of the
+    delay that the late arrival explains. The root is the first leg that ran late unprovoked.
+    """
+    hot = hot_keys(flights.where(non_empty(*SERVICE)), SERVICE)
+    return LEGS_OF_A_SERVICE.apply(_with_delays(flights), _trace_back, hot, _as_last_reported)
+
+
 def delay_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late departures traced back, leg by leg, to the flight and airport where the delay began."""
     return trace_delays(read_flights(spark, data_dir, *TIMES))

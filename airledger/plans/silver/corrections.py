@@ -24,7 +24,7 @@ from airledger.functions.text import non_empty
 from airledger.functions.times import in_year, month_or_unknown, strict_time
 from airledger.operators.cleaning import with_timestamps
 from airledger.operators.keys import latest_per_key
-from airledger.operators.sequences import slice_hot_groups, with_previous
+from airledger.operators.sequences import Sequences
 from airledger.operators.skew import hot_keys
 from airledger.sources.schemas import schema_of
 from airledger.sources.snapshot import Snapshot
@@ -32,6 +32,7 @@ from airledger.sources.tables import read_table
 from airledger.workspace import work_folder
 
 CORRECTABLE_FIELDS = tuple(name for name in FLIGHT_FIELDS if name not in FLIGHT_KEY)
+RECORDS_OF_A_FLIGHT = Sequences(FLIGHT_KEY, DELIVERY_ORDER)
 
 # Flights are matched on the scheduled departure as delivered, even where that is no valid time.
 MERGE_KEY = (*FLIGHT_KEY, "invalid_schedule", "unmatched_record_id")
@@ -79,11 +80,8 @@ def read_latest_flights(spark: SparkSession, folder: str) -> DataFrame:
     return Snapshot(spark, folder).read("flights", LATEST_FLIGHTS)
 
 
-def revisions(records: DataFrame) -> DataFrame:
-    """A row for every field in which a raw record differs from its flight's previous record."""
-    matched = records.where(non_empty(*FLIGHT_KEY)).select(*DELIVERY_ORDER, *FLIGHT_FIELDS)
-    sliced = slice_hot_groups(matched, FLIGHT_KEY, DELIVERY_ORDER, hot_keys(matched, FLIGHT_KEY))
-    paired = with_previous(sliced, FLIGHT_KEY, DELIVERY_ORDER, ["record_id", *CORRECTABLE_FIELDS])
+def _changed_fields(records: DataFrame) -> DataFrame:
+    paired = RECORDS_OF_A_FLIGHT.with_previous(records, ["record_id", *CORRECTABLE_FIELDS])
     comparisons = [
         F.struct(
             F.lit(name).alias("field_name"),
@@ -100,6 +98,12 @@ def revisions(records: DataFrame) -> DataFrame:
     )
 
 
+def revisions(records: DataFrame) -> DataFrame:
+    """A row for every field in which a raw record differs from its flight's previous record."""
+    matched = records.where(non_empty(*FLIGHT_KEY)).select(*DELIVERY_ORDER, *FLIGHT_FIELDS)
+    return RECORDS_OF_A_FLIGHT.apply(matched, _changed_fields, hot_keys(matched, FLIGHT_KEY))
+
+
 def flights_upsert_latest(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

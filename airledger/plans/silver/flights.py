@@ -19,9 +19,11 @@ from airledger.functions.headers import camel_name, column_names
 from airledger.functions.json_text import with_json_records
 from airledger.functions.times import month_or_unknown
 from airledger.operators.cleaning import with_timestamps
+from airledger.sources import filesystem
 from airledger.sources.schemas import schema_of
 from airledger.sources.tables import accepted_path, overwrite_checked, read_or_empty, rejected_path
 from airledger.sources.text_files import read_lines
+from airledger.workspace import checkpoint
 
 # The field names in the flight feed's JSON files.
 FEED_FIELDS = (
@@ -44,6 +46,7 @@ SILVER_FLIGHTS = schema_of(
 UNREADABLE_LINES = schema_of(["source_file", "unreadable_line"])
 
 FULL_LOAD = 0
+_FULL_LOAD_MARKER = "_full_load.done"
 
 
 def flight_month() -> Column:
@@ -85,6 +88,7 @@ def write_load(lines: DataFrame, folder: str, load: int) -> None:
 def load_flights(spark: SparkSession, landing: str, folder: str) -> DataFrame:
     """Overwrite the silver flights from all JSON files in ``landing``."""
     write_load(read_lines(spark, landing), folder, FULL_LOAD)
+    filesystem.create_text(spark, f"{folder}/{_FULL_LOAD_MARKER}", landing)
     return read_silver_flights(spark, folder)
 
 
@@ -99,10 +103,18 @@ def read_unreadable_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(UNREADABLE_LINES.names)
 
 
-def files_of_full_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct ``source_file`` of all rows, good or bad, that the full load wrote."""
+def files_of_full_load(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The distinct ``source_file`` of the full load's rows, good or bad; None if it has none.
+
+    A full load that did not finish may hold only part of a file, so it cannot be built upon.
+    """
     accepted, rejected = (
         read_or_empty(spark, path, "source_file string, load bigint").select("source_file", "load")
         for path in (accepted_path(folder), rejected_path(folder))
     )
-    return accepted.union(rejected).where(F.col("load") == FULL_LOAD).drop("load").distinct()
+    rows = accepted.union(rejected).where(F.col("load") == FULL_LOAD)
+    if rows.isEmpty():
+        return None
+    if not filesystem.exists(spark, f"{folder}/{_FULL_LOAD_MARKER}"):
+        raise RuntimeError(f"the full load into {folder} did not finish; run it again")
+    return checkpoint(rows.select("source_file").distinct())

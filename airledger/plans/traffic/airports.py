@@ -59,22 +59,21 @@ def busiest_span(flights: DataFrame, span_s: int = PEAK_SPAN_S) -> DataFrame:
     Movements are counted per second and handled a day at a time, so even a hub never puts more
     than a day's seconds into one task.
     """
+    kinds = ("departures", "arrivals")
     per_second = (
         movements(flights)
         .where(non_empty("icao"))
         .groupBy("icao", F.unix_seconds("time").alias("second"))
-        .agg(*count_directions("left", "landed"))
+        .agg(*count_directions(*kinds))
     )
     spans = (
         cut_into_periods(per_second, "second", _DAY_S, span_s - 1)
-        .withColumn("departures", sum_ahead("left", ["icao"], "second", 0, span_s - 1))
-        .withColumn("arrivals", sum_ahead("landed", ["icao"], "second", 0, span_s - 1))
+        .withColumns({kind: sum_ahead(kind, ["icao"], "second", 0, span_s - 1) for kind in kinds})
         .where(~F.col(IS_COPY))
         .select(
             "icao",
             F.timestamp_seconds("second").alias("peak_start"),
-            "departures",
-            "arrivals",
+            *kinds,
             (F.col("departures") + F.col("arrivals")).alias("movements"),
         )
     )

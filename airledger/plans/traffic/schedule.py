@@ -15,13 +15,15 @@ from airledger.columns import (
 )
 from airledger.functions.text import non_empty
 from airledger.functions.times import seconds_between
-from airledger.operators.sequences import slice_hot_groups, with_previous, with_running_count
+from airledger.operators.keys import with_sort_hash
+from airledger.operators.sequences import Sequences
 from airledger.operators.skew import hot_keys
 from airledger.operators.time_spans import IS_COPY, PERIOD, cut_into_periods, sum_ahead
 from airledger.plans.inputs import read_flights
 
 SERVICE = (AIRLINE, FLIGHT_NUMBER)
 LEG_ORDER = (SCHEDULED_DEPARTURE, SCHEDULED_ARRIVAL, *ROUTE)
+LEGS_OF_A_SERVICE = Sequences(SERVICE, LEG_ORDER)
 
 MIN_CONNECTION_S = 30 * 60
 MAX_CONNECTION_S = 180 * 60
@@ -35,9 +37,8 @@ def is_scheduled() -> Column:
 
 
 def scheduled_legs(flights: DataFrame) -> DataFrame:
-    """The distinct legs of the timetable, whether they were flown or not."""
-    legs = flights.where(non_empty(*SERVICE) & is_scheduled())
-    return legs.select(*SERVICE, *LEG_ORDER).distinct()
+    """The legs of the timetable, flown or not, as often as they were delivered."""
+    return flights.where(non_empty(*SERVICE) & is_scheduled()).select(*SERVICE, *LEG_ORDER)
 
 
 def continues_previous_leg(max_stopover_s: int = MAX_STOPOVER_S) -> Column:
@@ -47,19 +48,26 @@ def continues_previous_leg(max_stopover_s: int = MAX_STOPOVER_S) -> Column:
     return F.coalesce(same_airport & stopover.between(0, max_stopover_s), F.lit(False))
 
 
+def _chain_legs(legs: DataFrame) -> DataFrame:
+    legs = LEGS_OF_A_SERVICE.with_previous(legs, [DESTINATION, SCHEDULED_ARRIVAL])
+    legs = LEGS_OF_A_SERVICE.with_running_count(legs, ~continues_previous_leg(), "journey_no")
+    calls = F.sort_array(F.collect_list(F.struct(SCHEDULED_DEPARTURE, *ROUTE)))
+    return (
+        legs.groupBy(*with_sort_hash([*SERVICE, "journey_no"]))
+        .agg(
+            F.count("*").alias("legs"),
+            F.concat_ws("-", calls[0][ORIGIN], calls[DESTINATION]).alias("stops"),
+            F.min(SCHEDULED_DEPARTURE).alias("starts_at"),
+            F.max(SCHEDULED_ARRIVAL).alias("ends_at"),
+        )
+        .drop("_hash")
+    )
+
+
 def journeys(flights: DataFrame) -> DataFrame:
     """The legs of each flight number chained into journeys, with the airports they call at."""
     hot = hot_keys(flights.where(non_empty(*SERVICE)), SERVICE)
-    legs = slice_hot_groups(scheduled_legs(flights), SERVICE, LEG_ORDER, hot)
-    legs = with_previous(legs, SERVICE, LEG_ORDER, [DESTINATION, SCHEDULED_ARRIVAL])
-    legs = with_running_count(legs, SERVICE, LEG_ORDER, ~continues_previous_leg(), "journey_no")
-    calls = F.sort_array(F.collect_list(F.struct(SCHEDULED_DEPARTURE, *ROUTE)))
-    return legs.groupBy(*SERVICE, "journey_no").agg(
-        F.count("*").alias("legs"),
-        F.concat_ws("-", calls[0][ORIGIN], calls[DESTINATION]).alias("stops"),
-        F.min(SCHEDULED_DEPARTURE).alias("starts_at"),
-        F.max(SCHEDULED_ARRIVAL).alias("ends_at"),
-    )
+    return LEGS_OF_A_SERVICE.apply(scheduled_legs(flights), _chain_legs, hot, DataFrame.distinct)
 
 
 def _airport_events(legs: DataFrame) -> DataFrame:
@@ -90,7 +98,8 @@ def daily_connections(flights: DataFrame) -> DataFrame:
     The pairs grow with the square of a hub's traffic, so they are counted and never formed: an
     arrival connects to the departures in its time span, less those that fly straight back.
     """
-    events = _airport_events(scheduled_legs(flights).where(F.col(ORIGIN) != F.col(DESTINATION)))
+    legs = scheduled_legs(flights).where(F.col(ORIGIN) != F.col(DESTINATION)).distinct()
+    events = _airport_events(legs)
 
     def onward(*shared: str) -> Column:
         every, back = (

@@ -18,7 +18,7 @@ from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_parquet
 from airledger.sources.text_files import stream_lines
 from airledger.streaming.batches import BATCH_LIMIT, apply_batches, read_landing_stream, run_stream
-from airledger.workspace import checkpoint, work_folder
+from airledger.workspace import work_folder
 
 _SOURCE_FIELDS = schema_of(FLIGHT_FIELDS)
 
@@ -32,11 +32,10 @@ def ingest_files(
     itself. A full load discards the stream's progress along with the table; the stream then
     carries on with the files which that load did not see.
     """
-    loaded = checkpoint(files_of_full_load(spark, folder))
-    follows_full_load = not loaded.isEmpty()
+    loaded = files_of_full_load(spark, folder)
 
     def append(lines: DataFrame, number: int) -> None:
-        if follows_full_load:
+        if loaded is not None:
             lines = join_dimension(lines, loaded, ["source_file"], "left_anti")
         write_load(lines, folder, FULL_LOAD + 1 + number)
 

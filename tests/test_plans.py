@@ -62,3 +62,10 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir):
 def test_a_query_for_one_month_opens_only_its_folder(spark, lake):
     month = load_flights(spark, lake.raw_flights, lake.flights).where("flight_month = '202109'")
     assert re.search(r"PartitionFilters: .*flight_month#\d+ = 202109", physical_plan(month))
+
+
+@pytest.mark.parametrize(
+    "job", ["flight_revision_changes", "multi_leg_journeys", "delay_root_causes"]
+)
+def test_sequences_without_hot_groups_take_one_shuffle(spark, small_dir, job):
+    assert physical_plan(jobs()[job](spark, small_dir)).count("hashpartitioning") == 1

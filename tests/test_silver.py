@@ -1,9 +1,9 @@
 """The loads of the silver tables: what they set aside, leave alone and survive."""
 
 import datetime as dt
-import itertools
 
 import pytest
+from pyspark import TaskContext
 
 from airledger.columns import FLIGHT_MONTH
 from airledger.plans.quality.validation import quarantine_flights, read_clean_flights
@@ -151,4 +151,17 @@ def test_clean_and_quarantined_records_together_are_the_input(spark, awkward_dir
     delivered = read_table(spark, awkward_dir, "flights_raw")
     faulty = rows(quarantine_flights(delivered, str(tmp_path)).drop("faults"))
     clean = rows(read_clean_flights(spark, str(tmp_path)))
-    assert clean and faulty and sorted(itertools.chain(clean, faulty)) == rows(delivered)
+    assert clean and faulty and sorted(clean + faulty) == rows(delivered)
+
+
+def test_tasks_that_die_halfway_are_redone_without_doubling_rows(spark, awkward_dir, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "died").touch()
+            raise ConnectionError("executor lost")
+
+    delivered, folder = read_table(spark, awkward_dir, "flights_raw"), f"{tmp_path}/table"
+    append_new_files(delivered.mapInArrow(die_once, delivered.schema), folder)
+    assert (tmp_path / "died").exists()
+    assert rows(read_appended_flights(spark, folder), "record_id") == rows(delivered, "record_id")

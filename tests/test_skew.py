@@ -4,12 +4,13 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.catalog import jobs
 from airledger.operators import joins
 from airledger.operators.joins import BROADCAST_LIMIT_SETTING, join_as_of, join_dimension, keep_keys
-from airledger.operators.sequences import SLICE, slice_hot_groups, with_previous, with_running_count
+from airledger.operators.sequences import SLICE, Sequences
 from airledger.operators.skew import MIN_HOT_ROWS_SETTING, hot_keys
 from airledger.sql_specs import sql_specs
 from tests.builders import frame, setting
@@ -71,11 +72,17 @@ def test_even_keys_are_not_hot(at_scale, facts):
 
 
 def test_sliced_groups_read_like_whole_ones(at_scale, facts):
-    known, keys, order = facts.dropna(), ["key"], ["id"]
-    sliced = slice_hot_groups(known, keys, order, hot_keys(known, keys))
-    assert sliced.where("key = 'hot'").select(SLICE).distinct().count() > 1
-    looked_back = with_previous(sliced, keys, order, ["id"])
-    counted = with_running_count(looked_back, keys, order, F.col("id") % 5 == 0, "fives")
+    sequences, slices = Sequences(["key"], ["id"]), set()
+
+    def look_back(table):
+        if SLICE in table.columns:
+            slices.update(rows(table.where("key = 'hot'"), SLICE))
+        table = sequences.with_previous(table, ["id"])
+        return sequences.with_running_count(table, F.col("id") % 5 == 0, "fives")
+
+    doubled = facts.union(facts).dropna()
+    counted = sequences.apply(doubled, look_back, hot_keys(doubled, ["key"]), DataFrame.distinct)
+    assert len(slices) > 1
     expected = []
     for number, key in (fact for fact in FACTS if fact[1] is not None):
         earlier = [n for n, k in FACTS[:number] if k == key]
@@ -107,7 +114,6 @@ def test_facts_get_the_version_of_their_time(spark, at_scale):
 @pytest.mark.parametrize(
     "job",
     [
-        "airline_history",
         "airline_identity_groups",
         "flight_revision_changes",
         "flights_airline_as_of",

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from airledger.catalog import jobs
-from airledger.plans.silver.flights import read_unreadable_lines
+from airledger.plans.silver.flights import load_flights, read_unreadable_lines
+from airledger.sources import filesystem
 from airledger.sources.snapshot import Snapshot
 from airledger.sql_specs import sql_specs
 from airledger.streaming import ingest
@@ -94,6 +95,13 @@ def test_each_json_file_is_ingested_once(spark, tmp_path):
     assert rows(read_unreadable_lines(spark, folder)) == [("a.json", "7")]
 
 
+def test_nothing_is_added_to_a_full_load_that_did_not_finish(spark, lake):
+    with stop_at(filesystem, "create_text"):
+        load_flights(spark, lake.raw_flights, lake.flights)
+    with pytest.raises(RuntimeError, match="did not finish"):
+        ingest_files(spark, lake.raw_flights, lake.flights)
+
+
 def test_a_late_record_joins_two_episodes_across_months(spark, tmp_path):
     def delayed(number: int, left: str) -> dict:
         return record(number, partida_prevista="2021-09-30 22:00:00", partida_real=left)
