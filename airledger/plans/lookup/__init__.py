@@ -1 +1,4 @@
-"""Building the airport table by asking a service about the codes that flights use."""
+"""Building the airport table by asking a service about the codes that flights use.
+
+A job that is given no ``service`` takes its answers from the landing table of recorded responses.
+"""

@@ -117,11 +117,15 @@ def read_recorded_service(spark: SparkSession, data_dir: str) -> AirportService:
 
 
 def airports_lookup_load(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    service: AirportService | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Build the airport table from the codes that flights use, and log which were found."""
     flights = read_table(spark, data_dir, "flights_raw")
-    service, folder = read_recorded_service(spark, data_dir), folder or work_folder(spark, "lookup")
+    service = service or read_recorded_service(spark, data_dir)
+    folder = folder or work_folder(spark, "lookup")
     return load_airports(flights, service, f"{folder}/airports", f"{folder}/log", today())
 
 
@@ -131,7 +135,7 @@ def airport_responses_fetch(
     service: AirportService | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Land one raw answer per airport code; pass an ``HttpService`` or get the recorded ones."""
+    """Land the service's raw answer for each airport code that flights use."""
     flights = read_table(spark, data_dir, "flights_raw")
     service = service or read_recorded_service(spark, data_dir)
     return land_answers(flights, service, folder or work_folder(spark, "answers"))

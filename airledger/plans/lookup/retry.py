@@ -18,7 +18,7 @@ from airledger.plans.lookup.airports import (
 from airledger.sources.airport_service import AirportService
 from airledger.sources.schemas import LANDING_TABLES
 from airledger.sources.snapshot import Snapshot
-from airledger.sources.status_log import FOUND, NOT_FOUND, append_run
+from airledger.sources.status_log import FOUND, NOT_FOUND, append_run, read_log
 from airledger.sources.tables import read_table
 from airledger.workspace import Scratch, work_folder
 
@@ -111,11 +111,19 @@ def lookup_retry_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes_to_retry(flights, read_table(spark, data_dir, "lookup_log"))
 
 
-def airports_retry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def airports_retry_merge(
+    spark: SparkSession,
+    data_dir: str,
+    service: AirportService | None = None,
+    folder: str | None = None,
+) -> DataFrame:
     """Look up only new and not-found codes, and upsert them into a copy of the airport table."""
-    folder = work_folder(spark, "retry")
-    store_airports(read_table(spark, data_dir, "airports"), folder)
-    codes, service = lookup_retry_keys(spark, data_dir), read_recorded_service(spark, data_dir)
+    service = service or read_recorded_service(spark, data_dir)
+    folder = folder or work_folder(spark, "retry")
+    if not Snapshot(spark, folder).tables():
+        store_airports(read_table(spark, data_dir, "airports"), folder)
+    log = read_table(spark, data_dir, "lookup_log").unionByName(read_log(spark, f"{folder}/log"))
+    codes = codes_to_retry(read_table(spark, data_dir, "flights_raw"), log)
     return retry_lookup(codes, service, folder, f"{folder}/log", today())
 
 

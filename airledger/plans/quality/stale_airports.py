@@ -30,7 +30,9 @@ def outdated_fields(flights: DataFrame, airports: DataFrame, service: AirportSer
     )
 
 
-def airport_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_table_drift(
+    spark: SparkSession, data_dir: str, service: AirportService | None = None
+) -> DataFrame:
     """Stored airport fields that the service now answers differently, with their traffic."""
     flights, airports = read_flights(spark, data_dir), read_airports(spark, data_dir)
-    return outdated_fields(flights, airports, read_recorded_service(spark, data_dir))
+    return outdated_fields(flights, airports, service or read_recorded_service(spark, data_dir))

@@ -69,6 +69,7 @@ def publish_views(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """Publish the silver tables and the gold views over them for SQL, and return them by name."""
     flights, airlines, airports = silver_tables(spark, lake)
     star = flights, names_from_newest_file(airlines), airports
+    # The silver views go by the names that the feeds are known under.
     views = {
         "vra": flights,
         "air_cia": airlines,

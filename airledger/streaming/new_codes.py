@@ -32,13 +32,17 @@ def look_up_new_codes(
 
 
 def stream_new_airport_codes(
-    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    service: AirportService | None = None,
+    folder: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Look up unknown airport codes when they first appear in the flight stream."""
     outcomes = look_up_new_codes(
         read_landing_stream(spark, data_dir),
         read_airports(spark, data_dir),
-        read_recorded_service(spark, data_dir),
+        service or read_recorded_service(spark, data_dir),
         folder or work_folder(spark, "new-codes"),
         every,
     )

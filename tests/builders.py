@@ -20,6 +20,7 @@ from airledger.sources.schemas import LANDING_TABLES
 
 Rows = Sequence[Mapping[str, object]]
 
+# The header line of a registry file.
 HEADER = (
     "Razão Social;ICAO IATA;CNPJ;Atividades Aéreas;Endereço Sede;Telefone;E-Mail;"
     "Decisão Operacional;Data Decisão Operacional;Validade Operacional"

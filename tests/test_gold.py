@@ -1,4 +1,4 @@
-"""Published views, protected columns and stored counts. Salts and keys are made up for the tests."""
+"""Published views, protected columns and stored counts. Secrets are made up for the tests."""
 
 import base64
 import hashlib
@@ -117,7 +117,8 @@ def test_a_cipher_moved_to_another_column_does_not_decrypt(spark):
 def test_a_correction_takes_back_what_its_flight_had_counted(spark, tmp_path):
     folder, columns = str(tmp_path), ("icao", "qtd_partida", "qtd_destino", "net_change")
     refresh_movement_counts(records(spark, record(2)), folder)
-    diverted = records(spark, record(1, chegada_real=None), record(3, icao_aerodromo_destino="XCCC"))
+    outdated = record(1, chegada_real=None)
+    diverted = records(spark, outdated, record(3, icao_aerodromo_destino="XCCC"))
     with stop_at(Snapshot, "commit"):
         refresh_movement_counts(diverted, folder)
     first = [("XAAA", 1, 0, 0), ("XBBB", 0, 0, -1), ("XCCC", 0, 1, 1)]

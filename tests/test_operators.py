@@ -57,7 +57,8 @@ def test_near_matches_are_exactly_those_within_one_edit(spark):
         replaced = distance(a[1:], b[1:]) + (a[0] != b[0])
         return min(replaced, distance(a[1:], b) + 1, distance(a, b[1:]) + 1)
 
-    words = ["".join(w) for size in range(5) for w in itertools.product("A_\U0001f6eb", repeat=size)]
+    letters = "A_\U0001f6eb"
+    words = ["".join(word) for size in range(5) for word in itertools.product(letters, repeat=size)]
     known = [word for word in words if len(word) < 4]
     pairs = within_one_edit(
         frame(spark, "word string", [(word,) for word in [*words, *words, "A" * 5000, None]]),
@@ -99,7 +100,8 @@ def test_sums_ahead_reach_across_periods(spark, period, start, end):
 
 
 def test_a_long_interval_holds_a_run_together(spark):
-    intervals = [("a", 0, 50, 1), ("a", 5, 6, 1), ("a", 60, 61, 1), ("a", 72, 72, 2), ("b", 9, 9, 1)]
+    intervals = [("a", 0, 50, 1), ("a", 5, 6, 1), ("a", 60, 61, 1), ("a", 72, 72, 2)]
+    intervals.append(("b", 9, 9, 1))
     table = frame(spark, "key string, start int, end int, expected long", intervals)
     runs = with_run_number(table, ["key"], F.col("start"), F.col("end"), max_gap=10)
     assert rows(runs.drop("expected")) == intervals

@@ -120,7 +120,7 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert set(shared.iterdir()) == before
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://master.example:7077", "local-cluster[2,1,512]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://a.example:7077", "local-cluster[2,1,512]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     assert not is_local(master)

@@ -33,7 +33,8 @@ from tests.compare import assert_matches_sql, rows
 @pytest.fixture
 def data_dir(awkward_dir, tmp_path):
     """The awkward tables, with an empty folder in place of the flights."""
-    copy = shutil.copytree(awkward_dir, tmp_path / "data", ignore=lambda *_: ["flights_raw.parquet"])
+    copy = tmp_path / "data"
+    shutil.copytree(awkward_dir, copy, ignore=shutil.ignore_patterns("flights_raw.parquet"))
     (copy / "flights_raw.parquet").mkdir()
     return str(copy)
 
@@ -57,7 +58,7 @@ def file_by_file(spark, folder: Path, *files):
 
 
 @pytest.mark.parametrize("name", [name for name in jobs() if name.startswith("stream_")])
-def test_stops_before_and_after_a_commit_change_nothing(spark, data_dir, land_third, tmp_path, name):
+def test_stops_around_a_commit_change_nothing(spark, data_dir, land_third, tmp_path, name):
     def resume():
         return jobs()[name](spark, data_dir, folder=f"{tmp_path}/tables")
 
