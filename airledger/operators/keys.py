@@ -11,6 +11,12 @@ def distinct_keys(df: DataFrame, names: Sequence[str], key: str) -> DataFrame:
     return df.select(F.explode(F.array(*names)).alias(key)).where(F.col(key) != "").distinct()
 
 
+def add_up(stored: DataFrame, new: DataFrame, *counts: str) -> DataFrame:
+    """Two tables of ``counts`` summed per combination of their other columns."""
+    keys = new.drop(*counts).columns
+    return stored.unionByName(new).groupBy(keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+
 def with_sort_hash(keys: Sequence[str]) -> list[Column | str]:
     """Grouping keys led by their own hash.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.columns import ACTUAL_ARRIVAL, ACTUAL_DEPARTURE, AIRLINE, DELIVERY_ORDER, DESTINATION
 from airledger.functions.text import non_empty
-from airledger.operators.keys import merge_latest
+from airledger.operators.keys import add_up, merge_latest
 from airledger.plans.gold.movements import movements
 from airledger.plans.silver.corrections import MERGE_KEY, scheduled_month, with_merge_key
 from airledger.sources.snapshot import Snapshot
@@ -59,8 +59,7 @@ def refresh_movement_counts(records: DataFrame, folder: str) -> DataFrame:
     tables = Snapshot(records.sparkSession, folder)
     changes = _count_changes(_stage_counted_records(tables, records))
     before = tables.read("movement_counts", changes.schema).withColumn("net_change", F.lit(0))
-    sums = [F.sum(name).alias(name) for name in _MEASURES]
-    after = tables.replace("movement_counts", before.unionByName(changes).groupBy(*_KEY).agg(*sums))
+    after = tables.replace("movement_counts", add_up(before, changes, *_MEASURES))
     tables.commit()
     return after
 

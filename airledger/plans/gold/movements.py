@@ -8,6 +8,7 @@ from airledger.columns import (
     ACTUAL_DEPARTURE,
     ACTUAL_TIMES,
     AIRLINE,
+    CODES,
     DESTINATION,
     LEGAL_NAME,
     ORIGIN,
@@ -50,16 +51,29 @@ def count_directions(departures: str, arrivals: str) -> list[Column]:
     return [F.count_if(is_departure).alias(departures), F.count_if(~is_departure).alias(arrivals)]
 
 
-def movements_by_company(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+def route_traffic(flights: DataFrame) -> DataFrame:
+    """Per airline code and route, its records (``qtd``), take-offs and landings.
+
+    Both main views follow from this table, which is tiny beside the flights.
+    """
+    return flights.groupBy(*CODES).agg(
+        F.count("*").alias("qtd"),
+        F.count(ACTUAL_DEPARTURE).alias("qtd_partida"),
+        F.count(ACTUAL_ARRIVAL).alias("qtd_destino"),
+    )
+
+
+def movements_by_company(traffic: DataFrame, airlines: DataFrame) -> DataFrame:
     """Departures, arrivals and their total per airport code and legal name; either may be null."""
+    none = F.lit(0).cast("long")
+    ends = F.stack(F.lit(2), ORIGIN, "qtd_partida", none, DESTINATION, none, "qtd_destino")
     return (
-        movements(flights, AIRLINE)
-        .groupBy("icao", AIRLINE)
-        .agg(*count_directions("qtd_partida", "qtd_destino"))
+        traffic.select(AIRLINE, ends.alias("icao", "qtd_partida", "qtd_destino"))
         .join(airlines.withColumnRenamed("icao", AIRLINE), AIRLINE, "left")
         .groupBy("icao", LEGAL_NAME)
         .agg(F.sum("qtd_partida").alias("qtd_partida"), F.sum("qtd_destino").alias("qtd_destino"))
         .withColumn(TOTAL, F.col("qtd_partida") + F.col("qtd_destino"))
+        .where(F.col(TOTAL) > 0)
     )
 
 
@@ -69,9 +83,9 @@ def _leaders(counts: DataFrame, keys: list[str], airports: DataFrame) -> DataFra
     return top_per_group(known, keys, [F.desc(TOTAL), LEGAL_NAME]).join(names, "icao", "left")
 
 
-def best_airlines(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+def best_airlines(traffic: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Each airport's company with the most movements; ties go to the smaller name."""
-    leaders = _leaders(movements_by_company(flights, airlines), ["icao"], airports)
+    leaders = _leaders(movements_by_company(traffic, airlines), ["icao"], airports)
     return leaders.select("nome_aeroporto", "icao", LEGAL_NAME, "qtd_partida", "qtd_destino", TOTAL)
 
 
@@ -86,10 +100,10 @@ def best_airlines_by_year(
         flights = flights.where(in_year(ACTUAL_DEPARTURE, year) | in_year(ACTUAL_ARRIVAL, year))
     company_at_airport = ["ano", "icao", LEGAL_NAME]
     is_route = non_empty("other_end")
+    yearly = flights.groupBy(*CODES, *(F.year(time).alias(time) for time in ACTUAL_TIMES)).count()
     counts = (
-        movements(flights, AIRLINE)
-        .groupBy(F.year("time").alias("ano"), "icao", AIRLINE, "other_end", "is_departure")
-        .count()
+        movements(yearly, AIRLINE, "count")
+        .withColumnRenamed("time", "ano")
         .join(airlines.withColumnRenamed("icao", AIRLINE), AIRLINE)
         .groupBy(*company_at_airport, "other_end", "is_departure")
         .agg(F.sum("count").alias("count"))
@@ -108,14 +122,14 @@ def best_airlines_by_year(
 
 def airport_carrier_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures, arrivals and their total for every airport and airline."""
-    flights = read_flights(spark, data_dir, *ACTUAL_TIMES)
-    return movements_by_company(flights, read_airline_names(spark, data_dir))
+    traffic = route_traffic(read_flights(spark, data_dir, *ACTUAL_TIMES))
+    return movements_by_company(traffic, read_airline_names(spark, data_dir))
 
 
 def top_carrier_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view ``melhores_companhias_aereas``: each airport's most active airline."""
-    star = read_star(spark, data_dir, *ACTUAL_TIMES)
-    return publish(best_airlines(*star), BEST_AIRLINES_VIEW)
+    flights, airlines, airports = read_star(spark, data_dir, *ACTUAL_TIMES)
+    return publish(best_airlines(route_traffic(flights), airlines, airports), BEST_AIRLINES_VIEW)
 
 
 def top_carrier_per_airport_year(spark: SparkSession, data_dir: str) -> DataFrame:

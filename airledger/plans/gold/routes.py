@@ -54,10 +54,10 @@ def busiest_route(company_counts: DataFrame) -> DataFrame:
     return top_per_group(company_counts, [LEGAL_NAME], _busiest_first())
 
 
-def best_routes(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+def best_routes(code_counts: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Each company's most used route, with the name and place of both airports."""
     return (
-        busiest_route(count_by_company(count_by_codes(flights), airlines, airports))
+        busiest_route(count_by_company(code_counts, airlines, airports))
         .join(airports_as(airports, ORIGIN), ORIGIN)
         .join(airports_as(airports, DESTINATION), DESTINATION)
         .select(
@@ -72,10 +72,10 @@ def best_routes(flights: DataFrame, airlines: DataFrame, airports: DataFrame) ->
     )
 
 
-def ranked_routes(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+def ranked_routes(code_counts: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """All routes of each company with their record count, share and rank."""
     company = Window.partitionBy(LEGAL_NAME)
-    return count_by_company(count_by_codes(flights), airlines, airports).withColumns(
+    return count_by_company(code_counts, airlines, airports).withColumns(
         {
             "share": F.col("qtd") / F.sum("qtd").over(company),
             "route_rank": F.row_number().over(company.orderBy(*_busiest_first())),
@@ -85,9 +85,11 @@ def ranked_routes(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
 
 def top_route_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view ``melhores_rotas``: each airline's most used route."""
-    return publish(best_routes(*read_star(spark, data_dir)), BEST_ROUTES_VIEW)
+    flights, airlines, airports = read_star(spark, data_dir)
+    return publish(best_routes(count_by_codes(flights), airlines, airports), BEST_ROUTES_VIEW)
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All routes of each airline, counted and ranked."""
-    return ranked_routes(*read_star(spark, data_dir))
+    flights, airlines, airports = read_star(spark, data_dir)
+    return ranked_routes(count_by_codes(flights), airlines, airports)

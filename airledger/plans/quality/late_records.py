@@ -15,7 +15,7 @@ from airledger.functions.times import month_of
 from airledger.operators.cleaning import with_timestamps
 from airledger.operators.keys import latest_per_key
 from airledger.operators.percentiles import histogram_percentiles
-from airledger.plans.gold.movements import TOTAL, best_airlines
+from airledger.plans.gold.movements import TOTAL, best_airlines, route_traffic
 from airledger.plans.inputs import read_airline_names, read_airports, read_flights
 from airledger.plans.silver.corrections import MERGE_KEY, with_merge_key
 from airledger.sources.tables import read_table
@@ -45,12 +45,12 @@ def restated_leaders(records: DataFrame, airlines: DataFrame, airports: DataFram
     """The airports whose most active airline, or its total, is another once each flight counts
     only by its latest raw record. The restated side is null if no movement is left at all."""
     keyed = with_merge_key(records).select(*MERGE_KEY, *DELIVERY_ORDER, DESTINATION, *ACTUAL_TIMES)
-    latest = latest_per_key(keyed, MERGE_KEY, DELIVERY_ORDER)
+    latest = route_traffic(latest_per_key(keyed, MERGE_KEY, DELIVERY_ORDER))
     restated = best_airlines(latest, airlines, airports).select(
         "icao", F.col(LEGAL_NAME).alias("restated_leader"), F.col(TOTAL).alias("restated_total")
     )
     return (
-        best_airlines(with_timestamps(records, ACTUAL_TIMES), airlines, airports)
+        best_airlines(route_traffic(with_timestamps(records, ACTUAL_TIMES)), airlines, airports)
         .select("icao", "nome_aeroporto", LEGAL_NAME, TOTAL)
         .join(restated, "icao", "left")
         .withColumn("leader_changes", ~F.col("restated_leader").eqNullSafe(F.col(LEGAL_NAME)))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from airledger.functions.times import month_parameter
 from airledger.plans.lookup.airports import extend_airports, load_airports
 from airledger.plans.runs.lake import Lake, silver_tables
+from airledger.plans.runs.traffic import refresh_traffic
 from airledger.plans.silver.airlines import load_airlines
-from airledger.plans.silver.flights import load_flights, read_silver_flights
+from airledger.plans.silver.flights import load_flights
 from airledger.sources import filesystem
 from airledger.sources.airport_service import AirportService
 from airledger.sources.status_log import read_log
@@ -47,8 +48,8 @@ def _airlines_task(run: Run) -> None:
 
 
 def _airports_task(run: Run) -> None:
-    flights = read_silver_flights(run.spark, run.lake.flights)
-    load_airports(flights, run.service, run.lake.airports, run.lake.status_log, run.run_date)
+    routes = refresh_traffic(run.spark, run.lake.flights)
+    load_airports(routes, run.service, run.lake.airports, run.lake.status_log, run.run_date)
 
 
 def _new_flights_task(run: Run) -> None:
@@ -56,8 +57,8 @@ def _new_flights_task(run: Run) -> None:
 
 
 def _missing_airports_task(run: Run) -> None:
-    flights = read_silver_flights(run.spark, run.lake.flights)
-    extend_airports(flights, run.service, run.lake.airports, run.lake.status_log, run.run_date)
+    routes = refresh_traffic(run.spark, run.lake.flights)
+    extend_airports(routes, run.service, run.lake.airports, run.lake.status_log, run.run_date)
 
 
 Tasks = Mapping[str, Callable[[Run], None]]

@@ -9,6 +9,7 @@ from airledger.plans.gold.movements import (
     BEST_AIRLINES_VIEW,
     best_airlines,
     best_airlines_by_year,
+    route_traffic,
 )
 from airledger.plans.gold.routes import BEST_ROUTES_VIEW, best_routes
 from airledger.plans.registry.current import names_from_newest_file
@@ -56,26 +57,31 @@ class Lake:
         return f"{self.root}/gold/{view}"
 
 
+def read_lake_airports(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The airports that the lake's lookups have found."""
+    return read_parquet(spark, lake.airports, LANDING_TABLES["airports"])
+
+
 def silver_tables(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The lake's flights, airlines and airports as last written."""
     return (
         read_silver_flights(spark, lake.flights),
         read_silver_airlines(spark, lake.airlines),
-        read_parquet(spark, lake.airports, LANDING_TABLES["airports"]),
+        read_lake_airports(spark, lake),
     )
 
 
 def publish_views(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """Publish the silver tables and the gold views over them for SQL, and return them by name."""
     flights, airlines, airports = silver_tables(spark, lake)
-    star = flights, names_from_newest_file(airlines), airports
+    traffic, names = route_traffic(flights), names_from_newest_file(airlines)
     # The silver views go by the names that the feeds are known under.
     views = {
         "vra": flights,
         "air_cia": airlines,
         "aerodromos": airports,
-        BEST_ROUTES_VIEW: best_routes(*star),
-        BEST_AIRLINES_VIEW: best_airlines(*star),
-        BEST_AIRLINES_BY_YEAR_VIEW: best_airlines_by_year(*star),
+        BEST_ROUTES_VIEW: best_routes(traffic, names, airports),
+        BEST_AIRLINES_VIEW: best_airlines(traffic, names, airports),
+        BEST_AIRLINES_BY_YEAR_VIEW: best_airlines_by_year(flights, names, airports),
     }
     return {name: publish(view, name) for name, view in views.items()}

@@ -2,20 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.plans.gold.movements import BEST_AIRLINES_VIEW
-from airledger.plans.gold.routes import BEST_ROUTES_VIEW
+from airledger.plans.gold.movements import BEST_AIRLINES_VIEW, best_airlines
+from airledger.plans.gold.routes import BEST_ROUTES_VIEW, best_routes
+from airledger.plans.registry.current import names_from_newest_file
 from airledger.plans.runs.daily import FULL_TASKS, Run
-from airledger.plans.runs.lake import Lake, publish_views
+from airledger.plans.runs.lake import Lake, read_lake_airports
+from airledger.plans.runs.traffic import refresh_traffic
+from airledger.plans.silver.airlines import read_silver_airlines
 from airledger.sources.tables import overwrite_table, publish
 
-STORED_VIEWS = (BEST_ROUTES_VIEW, BEST_AIRLINES_VIEW)
+STORED_VIEWS = {BEST_ROUTES_VIEW: best_routes, BEST_AIRLINES_VIEW: best_airlines}
 
 
 def refresh_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """Compute both gold views from the written silver tables, store them and publish them."""
-    views = publish_views(spark, lake)
+    traffic, airports = refresh_traffic(spark, lake.flights), read_lake_airports(spark, lake)
+    names = names_from_newest_file(read_silver_airlines(spark, lake.airlines))
     return {
-        name: publish(overwrite_table(views[name], lake.gold(name)), name) for name in STORED_VIEWS
+        name: publish(overwrite_table(view(traffic, names, airports), lake.gold(name)), name)
+        for name, view in STORED_VIEWS.items()
     }
 
 

@@ -6,7 +6,7 @@ later ones add to it, and writing one of them again replaces just its own rows.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import LongType, TimestampType
 
 from airledger.columns import (
     ACTUAL_DEPARTURE,
@@ -41,12 +41,13 @@ FEED_FIELDS = (
 )
 
 SILVER_FLIGHTS = schema_of(
-    ["source_file", *FLIGHT_FIELDS, FLIGHT_MONTH], **dict.fromkeys(TIMES, TimestampType())
+    ["source_file", *FLIGHT_FIELDS, FLIGHT_MONTH, "load"],
+    load=LongType(),
+    **dict.fromkeys(TIMES, TimestampType()),
 )
-UNREADABLE_LINES = schema_of(["source_file", "unreadable_line"])
+UNREADABLE_LINES = schema_of(["source_file", "unreadable_line", "load"], load=LongType())
 
 FULL_LOAD = 0
-_FULL_LOAD_MARKER = "_full_load.done"
 
 
 def flight_month() -> Column:
@@ -83,24 +84,31 @@ def write_load(lines: DataFrame, folder: str, load: int) -> None:
         partition_by=[FLIGHT_MONTH, "load"],
         keep_other_partitions=load != FULL_LOAD,
     )
+    marker = f"{folder}/_loads/{load}.done"
+    if not filesystem.exists(lines.sparkSession, marker):
+        filesystem.create_text(lines.sparkSession, marker, "")
+
+
+def finished_loads(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the loads that were written to the end."""
+    names = filesystem.list_names(spark, f"{folder}/_loads")
+    return sorted(int(name.removesuffix(".done")) for name in names if name.endswith(".done"))
 
 
 def load_flights(spark: SparkSession, landing: str, folder: str) -> DataFrame:
     """Overwrite the silver flights from all JSON files in ``landing``."""
     write_load(read_lines(spark, landing), folder, FULL_LOAD)
-    filesystem.create_text(spark, f"{folder}/{_FULL_LOAD_MARKER}", landing)
     return read_silver_flights(spark, folder)
 
 
 def read_silver_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The flights of all loads."""
-    return read_or_empty(spark, accepted_path(folder), SILVER_FLIGHTS).select(SILVER_FLIGHTS.names)
+    return read_or_empty(spark, accepted_path(folder), SILVER_FLIGHTS)
 
 
 def read_unreadable_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the loads set aside."""
-    lines = read_or_empty(spark, rejected_path(folder), UNREADABLE_LINES)
-    return lines.select(UNREADABLE_LINES.names)
+    return read_or_empty(spark, rejected_path(folder), UNREADABLE_LINES).drop(FLIGHT_MONTH)
 
 
 def files_of_full_load(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -109,12 +117,12 @@ def files_of_full_load(spark: SparkSession, folder: str) -> DataFrame | None:
     A full load that did not finish may hold only part of a file, so it cannot be built upon.
     """
     accepted, rejected = (
-        read_or_empty(spark, path, "source_file string, load bigint").select("source_file", "load")
-        for path in (accepted_path(folder), rejected_path(folder))
+        read(spark, folder).select("source_file", "load")
+        for read in (read_silver_flights, read_unreadable_lines)
     )
     rows = accepted.union(rejected).where(F.col("load") == FULL_LOAD)
     if rows.isEmpty():
         return None
-    if not filesystem.exists(spark, f"{folder}/{_FULL_LOAD_MARKER}"):
+    if FULL_LOAD not in finished_loads(spark, folder):
         raise RuntimeError(f"the full load into {folder} did not finish; run it again")
     return checkpoint(rows.select("source_file").distinct())

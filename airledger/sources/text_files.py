@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from airledger.session import configure
 
+# How Spark names the folder of an empty value.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _delivery_name() -> Column:
     def unescape(text: Column) -> Column:
@@ -17,7 +20,8 @@ def _delivery_name() -> Column:
     path, file = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     folder = F.substring_index(F.substring_index(path, "/source_file=", -1), "/", 1)
     # A folder's name is escaped twice: as a partition value, and as part of a URI.
-    folder = F.when(folder.contains("%"), unescape(unescape(folder))).otherwise(folder)
+    unescaped = F.when(folder.contains("%"), unescape(unescape(folder)))
+    folder = unescaped.when(folder == _UNNAMED, "").otherwise(folder)
     file = F.when(file.contains("%"), unescape(file)).otherwise(file)
     return F.when(path.contains("/source_file="), folder).otherwise(file)
 

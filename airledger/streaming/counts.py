@@ -8,6 +8,7 @@ from airledger.columns import ACTUAL_TIMES, CODES, LEGAL_NAME, ROUTE
 from airledger.functions.text import non_empty
 from airledger.functions.times import month_of
 from airledger.operators.cleaning import with_timestamps
+from airledger.operators.keys import add_up
 from airledger.plans.gold.movements import count_directions, movements
 from airledger.plans.gold.routes import busiest_route, count_by_codes, count_by_company
 from airledger.plans.inputs import read_airline_names, read_airports
@@ -21,11 +22,6 @@ TOP_ROUTES = schema_of([LEGAL_NAME, *ROUTE, "qtd"], qtd=LongType())
 HOURLY_MOVEMENTS = "icao string, hour_start timestamp, departures bigint, arrivals bigint"
 
 
-def _add_up(stored: DataFrame, new: DataFrame, *counts: str) -> DataFrame:
-    keys = new.drop(*counts).columns
-    return stored.unionByName(new).groupBy(keys).agg(*(F.sum(name).alias(name) for name in counts))
-
-
 def keep_top_routes(
     records: DataFrame,
     airlines: DataFrame,
@@ -41,7 +37,7 @@ def keep_top_routes(
 
     def update(tables: Snapshot, batch: DataFrame) -> None:
         stored = tables.read("code_counts", CODE_COUNTS)
-        counts = tables.replace("code_counts", _add_up(stored, count_by_codes(batch), "qtd"))
+        counts = tables.replace("code_counts", add_up(stored, count_by_codes(batch), "qtd"))
         tables.replace("top_routes", busiest_route(count_by_company(counts, airlines, airports)))
 
     tables = apply_batches(records.select(*CODES), folder, update, every)
@@ -59,7 +55,7 @@ def _upsert_hours(tables: Snapshot, flights: DataFrame) -> None:
         )
         months = tables.touched_parts("hours", new, month)
         stored = tables.read("hours", HOURLY_MOVEMENTS, months)
-        tables.replace("hours", _add_up(stored, new, "departures", "arrivals"), month, months)
+        tables.replace("hours", add_up(stored, new, "departures", "arrivals"), month, months)
 
 
 def keep_hourly_movements(records: DataFrame, folder: str, every: str | None = None) -> DataFrame:

@@ -9,7 +9,11 @@ import pytest
 from airledger.plans.runs import daily
 from airledger.plans.runs.daily import INCREMENTAL_TASKS, Run, run_daily
 from airledger.plans.runs.rebuild import rebuild, refresh_gold
+from airledger.plans.runs.traffic import refresh_traffic
+from airledger.plans.silver.flights import load_flights
+from airledger.sources import filesystem
 from airledger.sources.status_log import read_log
+from airledger.streaming.ingest import ingest_files
 from tests.builders import data_files, feed_line, noting, service_knowing, stop_at, write_files
 from tests.compare import rows
 
@@ -34,7 +38,7 @@ def test_a_stopped_run_resumes_without_redoing_or_doubling(run):
         ("flights", 1, "20223", 2),
         ("status_log", 3, "20223", 3),
     ]
-    assert data_files(run.lake.flights) == flight_files
+    assert data_files(run.lake.flights) == flight_files | data_files(f"{run.lake.flights}/totals")
 
 
 def test_an_incremental_run_carries_on_from_a_rebuild_and_ends_like_one(spark, run):
@@ -59,3 +63,19 @@ def test_an_incremental_run_carries_on_from_a_rebuild_and_ends_like_one(spark, r
     refreshed = gold_rows(refresh_gold(spark, run.lake))
     assert rows(spark.table("melhores_rotas"), "name_destino") == [("Leste",)]
     assert refreshed == gold_rows(rebuild(later))
+
+
+def test_the_totals_count_each_finished_load_once(spark, lake):
+    def counted() -> int:
+        return sum(count for (count,) in rows(refresh_traffic(spark, lake.flights), "qtd"))
+
+    ingest_files(spark, lake.raw_flights, lake.flights)
+    assert counted() == 2
+    write_files(Path(lake.raw_flights), {"new.json": feed_line()})
+    with stop_at(filesystem, "create_text"):
+        ingest_files(spark, lake.raw_flights, lake.flights)
+    assert counted() == 2
+    ingest_files(spark, lake.raw_flights, lake.flights)
+    assert counted() == 3
+    load_flights(spark, lake.raw_flights, lake.flights)
+    assert counted() == 3

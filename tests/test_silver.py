@@ -49,7 +49,7 @@ def test_flight_files_load_and_bad_lines_go_aside(spark, tmp_path):
         ("a.json", "2", "202109", dt.datetime(2021, 9, 10, 10)),
         ("b.json", None, "unknown", None),
     ]
-    unreadable = [("a.json", '{"NúmeroVoo": '), ("b.json", "")]
+    unreadable = [("a.json", '{"NúmeroVoo": ', 0), ("b.json", "", 0)]
     assert rows(read_unreadable_lines(spark, folder)) == unreadable
 
 

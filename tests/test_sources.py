@@ -94,8 +94,10 @@ def test_the_status_log_has_one_file_per_date_and_no_repeats(spark, tmp_path):
 def test_lines_carry_the_name_of_their_delivery(spark, tmp_path):
     write_files(tmp_path, {"a 100%+é.csv": "\ufeffone\r\ntwo", "_SUCCESS": "ignored"})
     write_files(tmp_path / "source_file=b%3A1.csv", {"part-0.txt": "three\n"})
+    write_files(tmp_path / "source_file=__HIVE_DEFAULT_PARTITION__", {"part-0.txt": "zero\n"})
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"four\n"))
     assert rows(read_lines(spark, str(tmp_path)), "source_file", "line_text") == [
+        ("", "zero"),
         ("a 100%+é.csv", "one"),
         ("a 100%+é.csv", "two"),
         ("b:1.csv", "three"),

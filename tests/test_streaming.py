@@ -93,7 +93,7 @@ def test_each_json_file_is_ingested_once(spark, tmp_path):
             ("b.json", "202001"),
             ("b.json", "202109"),
         ]
-    assert rows(read_unreadable_lines(spark, folder)) == [("a.json", "7")]
+    assert rows(read_unreadable_lines(spark, folder)) == [("a.json", "7", 1)]
 
 
 def test_nothing_is_added_to_a_full_load_that_did_not_finish(spark, lake):
