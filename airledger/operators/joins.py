@@ -1,7 +1,9 @@
 """Joins of a large fact table, whose keys may be very uneven, with a dimension."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,22 +78,31 @@ def possible_matches(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]
     return stored.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def _with_period(df: DataFrame, time: str, first_days: Sequence[int], name: str) -> DataFrame:
+    """Add column ``name``: how many of the sorted ``first_days`` have begun by ``time``."""
+    periods = Bucketizer(splits=[-math.inf, *first_days, math.inf], inputCol="_day", outputCol=name)
+    numbered = periods.transform(df.withColumn("_day", F.unix_date(F.to_date(time))))
+    return numbered.withColumn(name, F.col(name).cast("int")).drop("_day")
+
+
 def join_as_of(facts: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
     """Give each fact the columns of its key's newest version at or before ``time``, else nulls.
 
-    ``versions`` has one row per key and ``since``. Each version is listed under the calendar days
-    on which it is in force, so a fact meets only the versions of its own day and no key's facts
-    are ever sorted together. Facts after a key's last change are matched on that change's day.
+    ``versions`` has one row per key and ``since``. Each day on which any version begins opens a
+    period, and a version is listed under the periods in which it is in force. A fact thus meets
+    only the few versions of its own period, and no key's facts are ever sorted together.
     """
+    days = versions.agg(F.collect_set(F.unix_date(F.to_date(since)))).first()[0]
+    first_days = sorted(days or [0])
     history = Window.partitionBy(key).orderBy(since)
-    spans = checkpoint(versions.withColumn("_until", F.lead(since).over(history)))
-    last_days = spans.where(F.isnull("_until")).select(key, F.to_date(since).alias("_last_day"))
-    days = F.sequence(F.to_date(since), F.to_date(F.coalesce("_until", since)))
-    dated = join_dimension(facts, last_days, [key]).withColumn(
-        "_day", F.least(F.to_date(time), "_last_day")
-    )
-    in_force = f"{since} <= {time} AND (_until IS NULL OR {time} < _until)"
+    spans = versions.withColumn("_until", F.lead(since).over(history))
+    for end, name in ((since, "_first"), ("_until", "_last")):
+        spans = _with_period(spans, end, first_days, name)
+    periods = F.sequence("_first", F.coalesce("_last", F.lit(len(first_days))))
     joined = join_dimension(
-        dated, spans.withColumn("_day", F.explode(days)), [key, "_day"], condition=in_force
+        _with_period(facts, time, first_days, "_period"),
+        spans.withColumn("_period", F.explode(periods)).drop("_first", "_last"),
+        [key, "_period"],
+        condition=f"{since} <= {time} AND (_until IS NULL OR {time} < _until)",
     )
-    return joined.drop("_day", "_last_day", "_until")
+    return joined.drop("_period", "_until")

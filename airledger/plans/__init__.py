@@ -2,5 +2,5 @@
 
 Each job comes in two forms: a function of DataFrames and folders that does the work, and a
 function of ``(spark, data_dir)`` that runs it on a folder of landing tables. A job that stores
-tables takes their ``folder`` as well, and makes a new one in the shared folder if it gets none.
+tables takes a ``folder`` to keep its own subfolder in, and uses the shared folder if it gets none.
 """

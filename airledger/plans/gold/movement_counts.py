@@ -12,7 +12,7 @@ from airledger.plans.gold.movements import movements
 from airledger.plans.silver.corrections import MERGE_KEY, scheduled_month, with_merge_key
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
-from airledger.workspace import work_folder
+from airledger.workspace import job_folder
 
 _KEY = ("icao", AIRLINE)
 _MEASURES = ("qtd_partida", "qtd_destino", "net_change")
@@ -72,7 +72,7 @@ def movements_incremental_refresh(
 ) -> DataFrame:
     """Count the deliveries received before a day, then refresh the counts from the later ones."""
     records = read_table(spark, data_dir, "flights_raw")
-    folder = folder or work_folder(spark, "movements")
+    folder = job_folder(spark, folder, "movements")
     is_early = F.col("received_at") < counted_before
     refresh_movement_counts(records.where(is_early), folder)
     return refresh_movement_counts(records.where(~is_early), folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger.columns import CODE_PAIR, LEGAL_NAME, SENSITIVE_FIELDS
 from airledger.operators.protection import decrypt, encrypt, tokenize
 from airledger.sources.tables import overwrite_table, publish, read_table
-from airledger.workspace import work_folder
+from airledger.workspace import job_folder
 
 PROTECTED_VIEW = "companhias_aereas_protegidas"
 
@@ -42,7 +42,7 @@ def airlines_encrypted_store(
     """
     key = secrets.token_bytes(32) if key is None else key
     registry = read_table(spark, data_dir, "airlines_raw")
-    stored = store_encrypted(registry, folder or work_folder(spark, "encrypted-registry"), key)
+    stored = store_encrypted(registry, job_folder(spark, folder, "encrypted-registry"), key)
     shown = stored.withColumn("cnpj_cipher", F.replace(F.base64("cnpj"), F.lit("\r\n")))
     return decrypt(shown, SENSITIVE_FIELDS, key).select(
         "row_id", LEGAL_NAME, "cnpj_cipher", *SENSITIVE_FIELDS

@@ -17,7 +17,7 @@ from airledger.operators.joins import join_dimension
 from airledger.plans.gold.routes import airports_as
 from airledger.plans.inputs import read_star
 from airledger.sources.tables import overwrite_table
-from airledger.workspace import work_folder
+from airledger.workspace import job_folder
 
 AIRPORT_LABELS = ("name_origem", "estado_uf_origem", "name_destino", "estado_uf_destino")
 
@@ -57,4 +57,4 @@ def wide_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -
 def flights_enriched(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the wide flights table with airline, airports and delays."""
     wide = wide_flights(*read_star(spark, data_dir, *TIMES))
-    return overwrite_table(wide, folder or work_folder(spark, "wide-flights"))
+    return overwrite_table(wide, job_folder(spark, folder, "wide-flights"))

@@ -16,7 +16,7 @@ from airledger.sources.schemas import LANDING_TABLES, schema_of
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.status_log import FOUND, NOT_FOUND, append_run, read_log
 from airledger.sources.tables import overwrite_table, read_or_empty, read_table
-from airledger.workspace import Scratch, checkpoint, work_folder
+from airledger.workspace import Scratch, checkpoint, job_folder
 
 # A variant tells a number from digits in quotes, and a null ``error`` from a missing one.
 _BODY = schema_of(
@@ -125,7 +125,7 @@ def airports_lookup_load(
     """Build the airport table from the codes that flights use, and log which were found."""
     flights = read_table(spark, data_dir, "flights_raw")
     service = service or read_recorded_service(spark, data_dir)
-    folder = folder or work_folder(spark, "lookup")
+    folder = job_folder(spark, folder, "lookup")
     return load_airports(flights, service, f"{folder}/airports", f"{folder}/log", today())
 
 
@@ -138,7 +138,7 @@ def airport_responses_fetch(
     """Land the service's raw answer for each airport code that flights use."""
     flights = read_table(spark, data_dir, "flights_raw")
     service = service or read_recorded_service(spark, data_dir)
-    return land_answers(flights, service, folder or work_folder(spark, "answers"))
+    return land_answers(flights, service, job_folder(spark, folder, "answers"))
 
 
 def lookup_status_log(
@@ -150,6 +150,6 @@ def lookup_status_log(
     """Backfill the status log: each run sees only what had arrived before its date."""
     flights = read_table(spark, data_dir, "flights_raw")
     responses = read_table(spark, data_dir, "airport_responses")
-    folder = folder or work_folder(spark, "status-log")
+    folder = job_folder(spark, folder, "status-log")
     backfill_log(flights, responses, folder, run_dates)
     return read_log(spark, folder).select("run_date", "icao", "status")

@@ -20,7 +20,7 @@ from airledger.sources.schemas import LANDING_TABLES
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.status_log import FOUND, NOT_FOUND, append_run, read_log
 from airledger.sources.tables import read_table
-from airledger.workspace import Scratch, work_folder
+from airledger.workspace import Scratch, job_folder
 
 
 def _daily_outcomes(log: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def airports_retry_merge(
 ) -> DataFrame:
     """Look up only new and not-found codes, and upsert them into a copy of the airport table."""
     service = service or read_recorded_service(spark, data_dir)
-    folder = folder or work_folder(spark, "retry")
+    folder = job_folder(spark, folder, "retry")
     if not Snapshot(spark, folder).tables():
         store_airports(read_table(spark, data_dir, "airports"), folder)
     log = read_table(spark, data_dir, "lookup_log").unionByName(read_log(spark, f"{folder}/log"))

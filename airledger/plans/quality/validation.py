@@ -32,7 +32,7 @@ from airledger.sources.tables import (
     read_table,
     rejected_path,
 )
-from airledger.workspace import work_folder
+from airledger.workspace import job_folder
 
 AIRLINE_CODE = r"\A[A-Z]{3}\z"
 AIRPORT_CODE = r"\A[A-Z0-9]{4}\z"
@@ -96,7 +96,7 @@ def with_registry_faults(registry: DataFrame) -> DataFrame:
 def flights_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Pass the clean flight records on and quarantine the others with all their faults."""
     records = read_table(spark, data_dir, "flights_raw")
-    quarantined = quarantine_flights(records, folder or work_folder(spark, "checked-flights"))
+    quarantined = quarantine_flights(records, job_folder(spark, folder, "checked-flights"))
     return quarantined.select("record_id", "source_file", "faults")
 
 

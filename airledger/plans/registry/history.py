@@ -8,7 +8,7 @@ from airledger.functions.text import digits, names_that_apply, non_empty
 from airledger.operators.keys import latest_per_key
 from airledger.plans.registry.current import coded_listings
 from airledger.sources.tables import overwrite_table, read_table
-from airledger.workspace import work_folder
+from airledger.workspace import job_folder
 
 VERSIONED_FIELDS = (LEGAL_NAME, "cnpj", LICENCE_END)
 COMPARED_FIELDS = tuple(name for name in REGISTRY_FIELDS if name != "cnpj")
@@ -88,7 +88,7 @@ def export_changes(registry: DataFrame) -> DataFrame:
 def airline_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the history table, with one validity interval per version of an airline."""
     versions = airline_versions(read_table(spark, data_dir, "airlines_raw"))
-    return overwrite_table(versions, folder or work_folder(spark, "airline-history"))
+    return overwrite_table(versions, job_folder(spark, folder, "airline-history"))
 
 
 def airline_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from airledger.operators.skew import hot_keys
 from airledger.sources.schemas import schema_of
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
-from airledger.workspace import work_folder
+from airledger.workspace import job_folder
 
 CORRECTABLE_FIELDS = tuple(name for name in FLIGHT_FIELDS if name not in FLIGHT_KEY)
 RECORDS_OF_A_FLIGHT = Sequences(FLIGHT_KEY, DELIVERY_ORDER)
@@ -109,7 +109,7 @@ def flights_upsert_latest(
 ) -> DataFrame:
     """Merge the deliveries, a year at a time, into a table of each flight's latest record."""
     records = read_table(spark, data_dir, "flights_raw")
-    folder = folder or work_folder(spark, "latest")
+    folder = job_folder(spark, folder, "latest")
     for year in sorted(records.agg(F.collect_set(F.year("received_at"))).first()[0]):
         upsert_flights(records.where(in_year("received_at", year)), folder)
     return read_latest_flights(spark, folder).select(

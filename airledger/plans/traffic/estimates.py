@@ -21,7 +21,7 @@ from airledger.functions.times import month_of, seconds_between
 from airledger.plans.inputs import read_flights
 from airledger.plans.traffic.airports import departures
 from airledger.sources.tables import overwrite_table
-from airledger.workspace import work_folder
+from airledger.workspace import job_folder
 
 # 2**14 registers: at most 16 kB per sketch and a standard error of 0.8%.
 SERVICE_SKETCH_BITS = 14
@@ -124,7 +124,7 @@ def approx_distinct_services(
 ) -> DataFrame:
     """Store monthly sketches, and estimate from them how many services leave each airport."""
     sketches = monthly_service_sketches(read_flights(spark, data_dir, SCHEDULED_DEPARTURE))
-    stored = overwrite_table(sketches, folder or work_folder(spark, "service-sketches"))
+    stored = overwrite_table(sketches, job_folder(spark, folder, "service-sketches"))
     return service_estimates(stored)
 
 

@@ -15,7 +15,7 @@ from airledger.plans.inputs import read_airline_names, read_airports
 from airledger.sources.schemas import schema_of
 from airledger.sources.snapshot import Snapshot
 from airledger.streaming.batches import apply_batches, read_landing_stream
-from airledger.workspace import Scratch, work_folder
+from airledger.workspace import Scratch, job_folder
 
 CODE_COUNTS = schema_of([*CODES, "qtd"], qtd=LongType())
 TOP_ROUTES = schema_of([LEGAL_NAME, *ROUTE, "qtd"], qtd=LongType())
@@ -72,7 +72,7 @@ def stream_top_route(
         read_landing_stream(spark, data_dir),
         read_airline_names(spark, data_dir),
         read_airports(spark, data_dir),
-        folder or work_folder(spark, "top-routes"),
+        job_folder(spark, folder, "top-routes"),
         every,
     )
 
@@ -81,5 +81,5 @@ def stream_hourly_movements(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Maintain hourly departure and arrival counts per airport while flights stream in."""
-    folder = folder or work_folder(spark, "hours")
+    folder = job_folder(spark, folder, "hours")
     return keep_hourly_movements(read_landing_stream(spark, data_dir), folder, every)

@@ -12,7 +12,7 @@ from airledger.operators.time_spans import with_run_number
 from airledger.plans.traffic.airports import departures
 from airledger.sources.snapshot import Snapshot
 from airledger.streaming.batches import apply_batches, read_landing_stream
-from airledger.workspace import Scratch, work_folder
+from airledger.workspace import Scratch, job_folder
 
 HEAVY_DELAY_S = 1800
 MAX_GAP_S = 3600
@@ -70,5 +70,5 @@ def stream_delay_episodes(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Detect episodes of heavily delayed departures at each airport as flights stream in."""
-    folder = folder or work_folder(spark, "episodes")
+    folder = job_folder(spark, folder, "episodes")
     return keep_delay_episodes(read_landing_stream(spark, data_dir), folder, every)

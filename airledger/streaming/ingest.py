@@ -18,7 +18,7 @@ from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_parquet
 from airledger.sources.text_files import stream_lines
 from airledger.streaming.batches import BATCH_LIMIT, apply_batches, read_landing_stream, run_stream
-from airledger.workspace import work_folder
+from airledger.workspace import job_folder
 
 _SOURCE_FIELDS = schema_of(FLIGHT_FIELDS)
 
@@ -71,7 +71,7 @@ def incremental_stream_ingest(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Type the times of landed flight records and append them, each Parquet file once."""
-    folder = folder or work_folder(spark, "records")
+    folder = job_folder(spark, folder, "records")
     return ingest_records(read_landing_stream(spark, data_dir), folder, every)
 
 
@@ -79,5 +79,5 @@ def stream_distinct_flights(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Drop the records that the feed delivers again, so that each reaches the table once."""
-    folder = folder or work_folder(spark, "distinct")
+    folder = job_folder(spark, folder, "distinct")
     return keep_distinct(read_landing_stream(spark, data_dir), folder, every)

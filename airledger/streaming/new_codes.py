@@ -9,7 +9,7 @@ from airledger.sources.airport_service import AirportService
 from airledger.sources.schemas import COORDINATE_TYPES, schema_of
 from airledger.sources.snapshot import Snapshot
 from airledger.streaming.batches import apply_batches, read_landing_stream
-from airledger.workspace import work_folder
+from airledger.workspace import job_folder
 
 OUTCOMES = schema_of([*AIRPORT_FIELDS, "status"], **COORDINATE_TYPES)
 
@@ -43,7 +43,7 @@ def stream_new_airport_codes(
         read_landing_stream(spark, data_dir),
         read_airports(spark, data_dir),
         service or read_recorded_service(spark, data_dir),
-        folder or work_folder(spark, "new-codes"),
+        job_folder(spark, folder, "new-codes"),
         every,
     )
     return outcomes.select("icao", "status", "name")

@@ -30,6 +30,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, parent: str | None, label: str) -> str:
+    """Where a job keeps its tables: ``label`` under ``parent``, or else a new work folder."""
+    return f"{parent}/{label}" if parent else work_folder(spark, label)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder; the cheapest way to use an aggregate twice."""
     folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext

@@ -22,8 +22,9 @@ _JVM_OPTIONS = (
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[2,2]",
+        "local[4,2]",
         {
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

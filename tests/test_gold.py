@@ -91,9 +91,9 @@ def test_the_protected_view_shows_neither_values_nor_salt(spark, rivals_dir):
 
 
 def test_only_the_key_gives_the_stored_registry_back(spark, awkward_dir, tmp_path):
-    columns, folder = ("row_id", *SENSITIVE_FIELDS), str(tmp_path)
+    columns, folder = ("row_id", *SENSITIVE_FIELDS), f"{tmp_path}/encrypted-registry"
     clear = rows(read_table(spark, awkward_dir, "airlines_raw"), *columns)
-    read_back = airlines_encrypted_store(spark, awkward_dir, KEY, folder)
+    read_back = airlines_encrypted_store(spark, awkward_dir, KEY, str(tmp_path))
     assert rows(read_back, *columns) == clear
 
     stored = {row["row_id"]: row for row in pq.read_table(folder).to_pylist()}

@@ -1,6 +1,9 @@
 """Every job with an exact result returns what its plain SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from airledger.catalog import jobs
 from airledger.sql_specs import sql_specs
@@ -30,13 +33,29 @@ def test_no_job_goes_unchecked():
     assert JOBS.keys() == STATEMENTS.keys() | JOBS_WITHOUT_STATEMENT
 
 
-@pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
+def compare_with_statement(spark, job: str, *data_dirs: str) -> DataFrame:
+    for data_dir in data_dirs:
+        result = JOBS[job](spark, data_dir)
+        assert_matches_sql(result, STATEMENTS[job], data_dir)
+    return result
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir):
+    """Small jobs spend most of their time on planning, so the selected ones run side by side."""
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            job: pool.submit(compare_with_statement, spark, job, small_dir, awkward_dir)
+            for job in (test.callspec.params["job"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, request, job, data):
-    data_dir = request.getfixturevalue(data)
-    result = JOBS[job](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[job], data_dir)
-    plan = physical_plan(result)
+def test_job_matches_its_statement(comparisons, job):
+    plan = physical_plan(comparisons[job].result())
+    assert "Physical Plan" in plan
     for step_that_does_not_scale in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert step_that_does_not_scale not in plan
 

@@ -70,7 +70,8 @@ def test_stops_around_a_commit_change_nothing(spark, data_dir, land_third, tmp_p
         resume()
     land_third(2)
     assert_matches_sql(resume(), sql_specs()[name], data_dir)
-    assert Snapshot(spark, f"{tmp_path}/tables").last_batch == 2
+    (folder,) = (tmp_path / "tables").iterdir()
+    assert Snapshot(spark, str(folder)).last_batch == 2
 
 
 def test_each_parquet_file_is_ingested_once(spark, data_dir, land_third, tmp_path):
