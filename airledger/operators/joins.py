@@ -14,8 +14,6 @@ BROADCAST_LIMIT_SETTING = "spark.airledger.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 MAX_LISTED_KEYS = 5000
 _BYTES_PER_FIELD = 16
-# As rows of two numbers, the bitmap of a table's keys never exceeds 32 MB.
-_BITMAP_WORDS = 2**21
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -64,20 +62,6 @@ def keep_keys(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return join_dimension(facts, wanted.select(key), [key], "left_semi")
 
 
-def possible_matches(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose keys are among the incoming ones, and a few others.
-
-    The incoming keys are hashed into a bitmap of fixed size. Testing against it needs no shuffle,
-    so the exact join of a small batch with a large table is left with little of the table.
-    """
-    hashed = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
-    bitmap = incoming.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return stored.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def _with_period(df: DataFrame, time: str, first_days: Sequence[int], name: str) -> DataFrame:
     """Add column ``name``: how many of the sorted ``first_days`` have begun by ``time``."""
     periods = Bucketizer(splits=[-math.inf, *first_days, math.inf], inputCol="_day", outputCol=name)

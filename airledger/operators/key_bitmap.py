@@ -1,0 +1,27 @@
+"""Finding the few rows of a large table that a small batch can concern, without a shuffle."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airledger.workspace import checkpoint
+
+# As rows of two numbers the bitmap never exceeds 32 MB, so it is safe to broadcast. It has 134
+# million bits; a batch with about as many keys fills it, and then rules out little.
+_WORDS = 2**21
+
+
+def split_by_keys(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share their keys with an incoming one, and those that cannot."""
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = checkpoint(incoming.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return (
+        stored.join(F.broadcast(bitmap), is_set, "left_semi"),
+        stored.join(F.broadcast(bitmap), is_set, "left_anti"),
+    )

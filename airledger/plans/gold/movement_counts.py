@@ -1,6 +1,7 @@
 """Stored movement counts per airport and airline code, kept right without a recount."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from airledger.columns import ACTUAL_ARRIVAL, ACTUAL_DEPARTURE, AIRLINE, DELIVER
 from airledger.functions.text import non_empty
 from airledger.operators.keys import add_up, merge_latest
 from airledger.plans.gold.movements import movements
-from airledger.plans.silver.corrections import MERGE_KEY, scheduled_month, with_merge_key
+from airledger.plans.silver.corrections import MERGE_KEY, merge_by_month, with_merge_key
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
 from airledger.workspace import job_folder
@@ -25,10 +26,8 @@ def _stage_counted_records(tables: Snapshot, records: DataFrame) -> DataFrame:
     Returns the records that now count, each with the record that it ``replaced``, if any.
     """
     incoming = with_merge_key(records).select(*_COUNTED_FIELDS)
-    months = tables.touched_parts("counted_records", incoming, scheduled_month())
-    stored = tables.read("counted_records", incoming.schema, months)
-    merged = merge_latest(stored, incoming, MERGE_KEY, DELIVERY_ORDER)
-    written = tables.replace("counted_records", merged, scheduled_month(), months)
+    merge = partial(merge_latest, incoming=incoming, keys=MERGE_KEY, order=DELIVERY_ORDER)
+    written = merge_by_month(tables, "counted_records", incoming, merge)
     return written.where("is_new").drop("is_new")
 
 

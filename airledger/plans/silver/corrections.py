@@ -3,6 +3,8 @@
 A record that lacks a field of the flight key cannot be matched and stands for a flight of its own.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
@@ -23,6 +25,7 @@ from airledger.columns import (
 from airledger.functions.text import non_empty
 from airledger.functions.times import in_year, month_or_unknown, strict_time
 from airledger.operators.cleaning import with_timestamps
+from airledger.operators.key_bitmap import split_by_keys
 from airledger.operators.keys import latest_per_key
 from airledger.operators.sequences import Sequences
 from airledger.operators.skew import hot_keys
@@ -41,6 +44,8 @@ LATEST_FLIGHTS = schema_of(
     **dict.fromkeys(["record_id", "unmatched_record_id"], LongType()),
     **dict.fromkeys(["received_at", *TIMES], TimestampType()),
 )
+# A batch counts as small if the months that it touches hold this many times its rows.
+SMALL_BATCH_RATIO = 4
 
 
 def with_merge_key(records: DataFrame) -> DataFrame:
@@ -56,22 +61,41 @@ def with_merge_key(records: DataFrame) -> DataFrame:
     return with_timestamps(keyed, TIMES)
 
 
-def scheduled_month() -> Column:
+def _scheduled_month() -> Column:
     """The part of a table in which a flight is kept; no correction can change it."""
     return month_or_unknown(SCHEDULED_DEPARTURE)
 
 
+def merge_by_month(
+    tables: Snapshot, table: str, incoming: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Stage what ``merge`` makes of the stored rows that a keyed batch concerns, and return it.
+
+    Only the months that the batch touches are read and rewritten. If the batch is small beside
+    them, their other flights are copied as they lie, without a shuffle.
+    """
+    month = _scheduled_month()
+    months = tables.touched_parts(table, incoming, month)
+    stored = tables.read(table, incoming.schema, months)
+    if not months or stored.count() < SMALL_BATCH_RATIO * incoming.count():
+        return tables.replace(table, merge(stored), month, months)
+    concerned, others = split_by_keys(stored, incoming, MERGE_KEY)
+    merged = tables.replace(table, merge(concerned), month, months)
+    tables.append(table, others, month, gather=False)
+    return merged
+
+
 def upsert_flights(records: DataFrame, folder: str) -> None:
     """Merge a batch of raw records into the table of each flight's latest record.
 
-    Only the months that the batch touches are read and rewritten. Batches may come in any order
-    and more than once: an older record never replaces a newer.
+    Batches may come in any order and more than once: an older record never replaces a newer.
     """
     tables, incoming = Snapshot(records.sparkSession, folder), with_merge_key(records)
-    months = tables.touched_parts("flights", incoming, scheduled_month())
-    candidates = tables.read("flights", LATEST_FLIGHTS, months).unionByName(incoming)
-    latest = latest_per_key(candidates, MERGE_KEY, DELIVERY_ORDER)
-    tables.replace("flights", latest, scheduled_month(), months)
+
+    def latest(stored: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(incoming), MERGE_KEY, DELIVERY_ORDER)
+
+    merge_by_month(tables, "flights", incoming, latest)
     tables.commit()
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from airledger.columns import FLIGHT_FIELDS, SCHEDULED_DEPARTURE, TIMES
 from airledger.functions.times import month_or_unknown, strict_time
 from airledger.operators.cleaning import with_timestamps
-from airledger.operators.joins import join_dimension, possible_matches
+from airledger.operators.joins import join_dimension
+from airledger.operators.key_bitmap import split_by_keys
 from airledger.plans.silver.flights import (
     FULL_LOAD,
     files_of_full_load,
@@ -53,11 +54,13 @@ def ingest_records(records: DataFrame, folder: str, every: str | None = None) ->
 
 def _append_unseen(tables: Snapshot, records: DataFrame) -> None:
     month = month_or_unknown(strict_time(SCHEDULED_DEPARTURE))
-    stored = tables.read("flights", _SOURCE_FIELDS, tables.touched_parts("flights", records, month))
-    seen = possible_matches(stored, records, FLIGHT_FIELDS)
     # As one struct the fields compare null to null, and the join reuses the shuffle of distinct.
     content = F.struct(*FLIGHT_FIELDS).alias("content")
-    unseen = records.select(content).distinct().join(seen.select(content), "content", "left_anti")
+    unseen = records.select(content).distinct()
+    if months := tables.touched_parts("flights", records, month):
+        stored = tables.read("flights", _SOURCE_FIELDS, months)
+        alike, _ = split_by_keys(stored, records, FLIGHT_FIELDS)
+        unseen = unseen.join(alike.select(content), "content", "left_anti")
     tables.append("flights", unseen.select("content.*"), month)
 
 

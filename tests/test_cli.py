@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,6 +39,11 @@ def test_every_job_is_listed_with_what_it_does(capsys):
     assert [name for name, _ in listed] == list(jobs())
 
 
+def test_every_job_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in guide] == []
+
+
 def test_every_option_of_a_job_can_be_given_as_text():
     declared = {kind for job in jobs().values() for kind in job_options(job).values()}
     assert declared <= cli.OPTION_TYPES.keys()

@@ -6,18 +6,25 @@ import pytest
 from pyspark import TaskContext
 
 from airledger.columns import FLIGHT_MONTH
+from airledger.plans.gold.movement_counts import movements_incremental_refresh
 from airledger.plans.quality.validation import quarantine_flights, read_clean_flights
+from airledger.plans.silver import corrections
 from airledger.plans.silver.airlines import load_airlines, read_refused_lines
 from airledger.plans.silver.append import (
     adopt_loaded_files,
     append_new_files,
     read_appended_flights,
 )
-from airledger.plans.silver.corrections import read_latest_flights, upsert_flights
+from airledger.plans.silver.corrections import (
+    flights_upsert_latest,
+    read_latest_flights,
+    upsert_flights,
+)
 from airledger.plans.silver.flights import load_flights, read_unreadable_lines
 from airledger.plans.silver.reload import reload_month, store_by_month
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
+from airledger.sql_specs import sql_specs
 from tests.builders import (
     HEADER,
     data_files,
@@ -30,7 +37,7 @@ from tests.builders import (
     stop_at,
     write_files,
 )
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
 
 
 def test_flight_files_load_and_bad_lines_go_aside(spark, tmp_path):
@@ -165,3 +172,11 @@ def test_tasks_that_die_halfway_are_redone_without_doubling_rows(spark, awkward_
     append_new_files(delivered.mapInArrow(die_once, delivered.schema), folder)
     assert (tmp_path / "died").exists()
     assert rows(read_appended_flights(spark, folder), "record_id") == rows(delivered, "record_id")
+
+
+@pytest.mark.parametrize("ratio", [0, 10**9])
+def test_small_and_large_batches_merge_alike(spark, awkward_dir, tmp_path, monkeypatch, ratio):
+    monkeypatch.setattr(corrections, "SMALL_BATCH_RATIO", ratio)
+    for job in (flights_upsert_latest, movements_incremental_refresh):
+        merged = job(spark, awkward_dir, folder=str(tmp_path))
+        assert_matches_sql(merged, sql_specs()[job.__name__], awkward_dir)
