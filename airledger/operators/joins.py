@@ -7,6 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.constants import number_array
 from airledger.operators.skew import salts_per_key
 from airledger.workspace import checkpoint
 
@@ -14,6 +15,8 @@ BROADCAST_LIMIT_SETTING = "spark.airledger.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 MAX_LISTED_KEYS = 5000
 _BYTES_PER_FIELD = 16
+_MAX_PERIODS = 4096
+_PERIODS_PER_VERSION = 4
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -62,29 +65,40 @@ def keep_keys(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return join_dimension(facts, wanted.select(key), [key], "left_semi")
 
 
-def _with_period(df: DataFrame, time: str, first_days: Sequence[int], name: str) -> DataFrame:
-    """Add column ``name``: how many of the sorted ``first_days`` have begun by ``time``."""
-    periods = Bucketizer(splits=[-math.inf, *first_days, math.inf], inputCol="_day", outputCol=name)
-    numbered = periods.transform(df.withColumn("_day", F.unix_date(F.to_date(time))))
-    return numbered.withColumn(name, F.col(name).cast("int")).drop("_day")
+def _period_starts(versions: DataFrame, key: str, since: str) -> list[int]:
+    """Seconds that cut time into periods with equally many new versions.
+
+    There are only so many periods that the average version spans a few of them.
+    """
+    shares = number_array((step / _MAX_PERIODS for step in range(_MAX_PERIODS, 0, -1)), "double")
+    quantiles = F.percentile_approx(F.unix_seconds(since), shares)
+    rows, keys, starts = versions.agg(F.count("*"), F.approx_count_distinct(key), quantiles).first()
+    if not keys:
+        return [0]
+    return sorted(set(starts[:: math.ceil(_MAX_PERIODS * keys / rows / _PERIODS_PER_VERSION)]))
+
+
+def _with_period(df: DataFrame, time: str, starts: Sequence[int], name: str) -> DataFrame:
+    """Add column ``name``: how many periods have started by ``time``."""
+    periods = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="_second", outputCol=name)
+    numbered = periods.transform(df.withColumn("_second", F.unix_seconds(time)))
+    return numbered.withColumn(name, F.col(name).cast("int")).drop("_second")
 
 
 def join_as_of(facts: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
     """Give each fact the columns of its key's newest version at or before ``time``, else nulls.
 
-    ``versions`` has one row per key and ``since``. Each day on which any version begins opens a
-    period, and a version is listed under the periods in which it is in force. A fact thus meets
-    only the few versions of its own period, and no key's facts are ever sorted together.
+    ``versions`` has one row per key and ``since``. Each is listed under the periods in which it is
+    in force, so a fact meets only the few versions of its own period, and no key's facts are ever
+    sorted together. Where the periods are cut affects the speed but never the result.
     """
-    days = versions.agg(F.collect_set(F.unix_date(F.to_date(since)))).first()[0]
-    first_days = sorted(days or [0])
-    history = Window.partitionBy(key).orderBy(since)
+    starts, history = _period_starts(versions, key, since), Window.partitionBy(key).orderBy(since)
     spans = versions.withColumn("_until", F.lead(since).over(history))
     for end, name in ((since, "_first"), ("_until", "_last")):
-        spans = _with_period(spans, end, first_days, name)
-    periods = F.sequence("_first", F.coalesce("_last", F.lit(len(first_days))))
+        spans = _with_period(spans, end, starts, name)
+    periods = F.sequence("_first", F.coalesce("_last", F.lit(len(starts))))
     joined = join_dimension(
-        _with_period(facts, time, first_days, "_period"),
+        _with_period(facts, time, starts, "_period"),
         spans.withColumn("_period", F.explode(periods)).drop("_first", "_last"),
         [key, "_period"],
         condition=f"{since} <= {time} AND (_until IS NULL OR {time} < _until)",

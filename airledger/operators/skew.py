@@ -6,13 +6,14 @@ there are. Ordinary keys that share a crowded bucket are treated as hot too, whi
 and changes no result.
 """
 
-import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.constants import number_array
+
 MIN_HOT_ROWS_SETTING = "spark.airledger.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 5000
 _BUCKETS_PER_TASK = 8
@@ -51,4 +52,4 @@ def salts_per_key(df: DataFrame, keys: Sequence[str]) -> Column | None:
     bucket, splits = _bucket_splits(df, keys)
     if max(splits) == 1:
         return None
-    return F.get(F.from_json(F.lit(json.dumps(splits)), "array<int>"), bucket)
+    return F.get(number_array(splits, "int"), bucket)
