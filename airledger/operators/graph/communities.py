@@ -110,7 +110,7 @@ def modular_communities(edges: DataFrame, seeds: DataFrame, tolerance: float = 0
     the search ends when a sweep gains no more than ``tolerance``.
     """
     with GraphLoop(edges.sparkSession) as loop:
-        undirected = loop.save_edges(both_ways(edges.where(F.col("src") != F.col("dst"))))
+        undirected = loop.save(both_ways(edges.where(F.col("src") != F.col("dst"))))
         total = undirected.agg(F.sum("weight")).first()[0]
         strengths = undirected.groupBy(F.col("src").alias("node")).agg(
             F.sum("weight").alias("strength")

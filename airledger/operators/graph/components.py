@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger.operators.graph.edges import both_ways
 from airledger.operators.graph.loop import GraphLoop
-from airledger.operators.joins import join_dimension
+from airledger.operators.joins import join_salted
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -38,7 +38,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Direction is ignored, and a node without edges is a component of its own.
     """
     with GraphLoop(nodes.sparkSession) as loop:
-        edges, steps = loop.save_edges(_proper(both_ways(edges))), []
+        edges, steps = loop.save(_proper(both_ways(edges))), []
         while not edges.isEmpty():
             leaders = loop.save(_leaders(edges, len(steps)))
             contracted = (
@@ -51,10 +51,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         last_leaders = edges.toDF("src", "leader")
         for leaders in reversed(steps):
             last_leaders = _follow(leaders, last_leaders)
-        last_leaders = loop.keep(last_leaders)
-    labels = _follow(nodes.selectExpr("node AS src", "node AS leader"), last_leaders)
+        labels = loop.keep(_follow(nodes.selectExpr("node AS src", "node AS leader"), last_leaders))
     components = labels.groupBy("leader").agg(
         F.min("src").alias("component"), F.count("*").alias("component_size")
     )
-    named = join_dimension(labels, components, ["leader"], "inner")
+    named = join_salted(labels, components, ["leader"], "inner")
     return named.select(F.col("src").alias("node"), "component", "component_size")

@@ -2,42 +2,15 @@
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from airledger.session import derive_session
 from airledger.workspace import Scratch, materialize, work_folder
 
 STEPS_PER_SAVE = 8
 
-SMALL_GRAPH_SETTING = "spark.airledger.smallGraphRows"
-DEFAULT_SMALL_GRAPH_ROWS = 200_000
-
-# Adaptive execution would give each step of a small graph one task as well, but only after
-# planning anew at every shuffle, which takes far longer than the step itself.
-_SMALL_GRAPH_PLANNING = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.shuffle.partitions": "1",
-    "spark.sql.constraintPropagation.enabled": "false",
-    "spark.sql.codegen.useIdInClassName": "false",
-}
-
 
 class GraphLoop(Scratch):
-    """The scratch space of one run of a graph algorithm, planned to suit the graph's size."""
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark)
-        self._caller = self._session = spark
-
-    def save_edges(self, edges: DataFrame, rows_per_edge: Column | int = 1) -> DataFrame:
-        """Store and measure the edges; a step sends at most ``rows_per_edge`` rows along each."""
-        path = self.new_path()
-        rows = materialize(edges, path).agg(F.count("*") * rows_per_edge).first()[0]
-        limit = int(self._caller.conf.get(SMALL_GRAPH_SETTING, str(DEFAULT_SMALL_GRAPH_ROWS)))
-        if rows <= limit and self._session is self._caller:
-            self._session = derive_session(self._caller, _SMALL_GRAPH_PLANNING)
-        return self._session.read.schema(edges.schema).parquet(path)
+    """The scratch space of one run of a graph algorithm."""
 
     def save_and_measure(self, state: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
         """Store the state, which cuts its lineage, and evaluate one aggregate over it."""
@@ -45,7 +18,5 @@ class GraphLoop(Scratch):
         return saved, saved.agg(aggregate).first()[0]
 
     def keep(self, result: DataFrame) -> DataFrame:
-        """Store a result where it outlives the loop, and hand it to the caller's session."""
-        path = work_folder(self._caller, "graph")
-        result.write.parquet(path)
-        return self._caller.read.schema(result.schema).parquet(path)
+        """Store a result where it outlives the loop."""
+        return materialize(result, work_folder(result.sparkSession, "graph"))

@@ -45,7 +45,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     allowed_residual = tolerance / (2 + tolerance)
     largest_residual = F.max(F.abs(F.col("value") - F.col("before"))) / _STEP_LENGTH
     with GraphLoop(edges.sparkSession) as loop:
-        transitions = loop.save(_transitions(loop.save_edges(edges), damping))
+        transitions = loop.save(_transitions(loop.save(edges), damping))
         values = transitions.where("stays").select("node", F.lit(1 / (1 - damping)).alias("value"))
         while True:
             for _ in range(_STEPS_PER_CHECK):

@@ -40,8 +40,7 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
     "The More the Merrier", 2014), and a level follows only the edges of newly reached nodes.
     """
     with GraphLoop(edges.sparkSession) as loop:
-        words = F.ceil(F.count_distinct("src") / _WORD_BITS)
-        edges = loop.save_edges(edges.select("src", "dst"), rows_per_edge=words)
+        edges = loop.save(edges.select("src", "dst"))
         links = loop.save(with_loops(edges))
         numbered = edges.select("src").distinct().withColumn("id", F.monotonically_increasing_id())
         sources = loop.save(
@@ -101,5 +100,5 @@ def earliest_arrivals(
                 break
             ends = reached.selectExpr("node AS end", "arrival")
             too_late = F.expr("dst = end AND arrives >= arrival")
-            links = loop.save_edges(links.join(ends, too_late, "left_anti"))
+            links = loop.save(links.join(ends, too_late, "left_anti"))
         return loop.keep(reached.where(F.col("node") != source).drop("active"))

@@ -26,7 +26,18 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
 
 
-def join_dimension(
+def _join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, condition: str | None
+) -> DataFrame:
+    right_keys = {name: f"_right_{name}" for name in keys}
+    matches = [F.col(left) == F.col(right) for left, right in right_keys.items()]
+    if condition:
+        matches.append(F.expr(condition))
+    joined = facts.join(dimension.withColumnsRenamed(right_keys), matches, how)
+    return joined.drop(*right_keys.values())
+
+
+def join_salted(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
@@ -35,23 +46,32 @@ def join_dimension(
 ) -> DataFrame:
     """A left, inner, semi or anti join on columns of the same name and an optional SQL condition.
 
-    The dimension is computed once and measured. A small one is broadcast, and the facts are not
-    shuffled. Otherwise the facts of hot keys are salted over many tasks, and only those keys'
-    dimension rows are copied.
+    The facts of hot keys are salted over many tasks, and only those keys' dimension rows are
+    copied.
     """
-    dimension, on = checkpoint(dimension), list(keys)
+    salts = salts_per_key(facts, keys)
+    if salts is None:
+        return _join(facts, dimension, keys, how, condition)
+    facts = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(facts, dimension, [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    condition: str | None = None,
+) -> DataFrame:
+    """Like :func:`join_salted`, but the dimension is first computed once and measured.
+
+    A small one is broadcast, and the facts are then not shuffled.
+    """
+    dimension = checkpoint(dimension)
     if fits_broadcast(dimension):
-        dimension = F.broadcast(dimension)
-    elif (salts := salts_per_key(facts, keys)) is not None:
-        facts = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        on.append("_salt")
-    right_keys = {name: f"_right_{name}" for name in on}
-    matches = [F.col(left) == F.col(right) for left, right in right_keys.items()]
-    if condition:
-        matches.append(F.expr(condition))
-    joined = facts.join(dimension.withColumnsRenamed(right_keys), matches, how)
-    return joined.drop("_salt", *right_keys.values())
+        return _join(facts, F.broadcast(dimension), keys, how, condition)
+    return join_salted(facts, dimension, keys, how, condition)
 
 
 def keep_keys(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

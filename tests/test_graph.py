@@ -8,10 +8,9 @@ import pytest
 
 from airledger.operators.graph.communities import modular_communities
 from airledger.operators.graph.components import connected_components
-from airledger.operators.graph.loop import SMALL_GRAPH_SETTING
 from airledger.operators.graph.pagerank import pagerank
 from airledger.operators.graph.paths import earliest_arrivals, fewest_hops
-from tests.builders import frame, setting
+from tests.builders import frame
 from tests.compare import assert_same_rows, rows
 from tests.graphs import exact_pagerank, hops_from
 
@@ -26,13 +25,7 @@ def star(spokes: int) -> list[tuple[str, str, int]]:
     return [edge for n in range(spokes) for edge in (("hub", f"s{n}", n + 1), (f"s{n}", "hub", 1))]
 
 
-@pytest.fixture
-def planned_as_large(spark):
-    with setting(spark, SMALL_GRAPH_SETTING, "0"):
-        yield
-
-
-def test_components_of_any_length(spark, planned_as_large):
+def test_components_of_any_length(spark):
     edges = [*chain("a", 60), *star(20), ("loop", "loop", 1), ("a1", "a0", 1)]
     nodes = {"alone", *(node for edge in edges for node in edge[:2])}
     undirected = edges + [(dst, src, weight) for src, dst, weight in edges]
@@ -44,7 +37,7 @@ def test_components_of_any_length(spark, planned_as_large):
     )
 
 
-def test_hops_between_more_nodes_than_a_word_has_bits(spark, planned_as_large):
+def test_hops_between_more_nodes_than_a_word_has_bits(spark):
     edges = [*chain("a", 10), *star(70), ("a10", "hub", 1), ("s3", "end", 1), *chain("b", 2)]
     expected = [
         (source, target, hops)
