@@ -62,13 +62,17 @@ class Sequences:
 
     def with_running_count(self, df: DataFrame, condition: Column, name: str) -> DataFrame:
         """Add column ``name``: how many rows of the group, up to this one, meet ``condition``."""
+        return self.with_running_sum(df, F.when(condition, 1).otherwise(0), name)
+
+    def with_running_sum(self, df: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add column ``name``: the sum of a never null ``value`` over the group up to this row."""
         up_to_here = self._within_slice(df).rowsBetween(Window.unboundedPreceding, 0)
-        count = F.count_if(condition).over(up_to_here)
+        total = F.sum(value).over(up_to_here)
         if SLICE in df.columns:
             earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-            df = self._with_carried(df, F.sum(F.count_if(condition)).over(earlier))
-            count += F.coalesce("_carried", F.lit(0))
-        return df.withColumn(name, count).drop("_carried")
+            df = self._with_carried(df, F.sum(F.sum(value)).over(earlier))
+            total += F.coalesce("_carried", F.lit(0))
+        return df.withColumn(name, total).drop("_carried")
 
     def _within_slice(self, df: DataFrame) -> WindowSpec:
         leading = SLICE if SLICE in df.columns else _GROUP_HASH

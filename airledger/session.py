@@ -1,6 +1,7 @@
 """Spark session settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting another value until the ``with`` block ends."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling session with other values for some settings; ``spark`` itself stays as it is."""
     sibling = spark.newSession()
