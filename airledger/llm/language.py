@@ -25,7 +25,9 @@ DICTIONARY_BYTES = 1 << 16
 MAX_LANGUAGES = 512
 MIN_MARGIN = 0.02
 
-_LEVEL = 3
+# Lower levels skip over matches as short as a word. Fixing the parameters for a typical size
+# keeps a document's result independent of the documents compressed before it.
+_LEVEL, _TYPICAL_BYTES = 5, 4096
 _NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -63,7 +65,11 @@ def fit_dictionaries(
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False)
+    parameters = zstandard.ZstdCompressionParameters.from_level(
+        _LEVEL, source_size=_TYPICAL_BYTES, dict_size=DICTIONARY_BYTES
+    )
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def identify_languages(
@@ -72,15 +78,15 @@ def identify_languages(
     """Per row, from its whole ``text`` alone: ``doc_id, best_lang, margin, lang``.
 
     ``best_lang`` compresses the text smallest, ties to the first in code-point order. ``margin``
-    is the share of the runner-up's size that it saves; a single language competes with no
-    dictionary at all. ``lang`` is ``best_lang``, or ``und`` if the margin is below ``min_margin``.
+    is the share of the runner-up's size that it saves; a single language competes with a blank
+    dictionary. ``lang`` is ``best_lang``, or ``und`` if the margin is below ``min_margin``.
     Both are ``und``, with margin 0, for a null text, one without a letter, or no dictionaries.
     """
     languages = sorted(dictionaries)
     contents = docs.sparkSession.sparkContext.broadcast([dictionaries[name] for name in languages])
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rivals = contents.value + [b""] * (2 - len(languages))
+        rivals = contents.value + [b" "] * (2 - len(languages))
         compressors = [_compressor(content) for content in rivals]
         for batch in batches:
             texts = pc.utf8_lower(batch["text"]).cast(pa.binary()).to_pylist()

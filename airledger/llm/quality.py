@@ -1,12 +1,13 @@
 """Quality filtering by importance resampling.
 
 Two bag-of-n-grams models are counted over hashed unigrams and bigrams, one on target documents and
-one on the whole raw corpus. A document's importance weight is the ratio of its likelihoods. Adding
-Gumbel noise to the log weights and taking the top k draws k documents without replacement in
-proportion to their weights (Xie, Santurkar, Ma and Liang, "Data selection for language models via
-importance resampling", 2023).
+one on the whole raw corpus. A document's importance weight is the ratio of its likelihoods, scaled
+to a common length. Adding Gumbel noise to the log weights and taking the top k draws k documents
+without replacement in proportion to their weights (Xie, Santurkar, Ma and Liang, "Data selection
+for language models via importance resampling", 2023).
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,11 @@ BUCKETS = 1 << 16
 MAX_TARGET_DOCUMENTS = 200_000
 # Pseudo-counts that pull each bucket's ratio towards 1, so that rare n-grams say little.
 SMOOTHING = 16.0
+# Every whole text is weighed as if it had this many n-grams; else length would decide the draw.
+COMMON_LENGTH = 512
+# The raw corpus is mostly good text too, so good documents have a ratio near 1 on either side.
+# The default size of the draw counts those whose ratio per n-gram is at least this.
+PLAUSIBLE_RATIO = 0.8
 
 _SPACE, _WORD, _SYMBOL = range(3)
 _BYTE_KINDS = np.array(
@@ -100,13 +106,14 @@ def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             row, ngrams = ngram_buckets(chunk["text"], len(log_ratios))
-            weights = np.bincount(row, log_ratios[ngrams].sum(axis=0), len(chunk))
+            totals = np.bincount(row, log_ratios[ngrams].sum(axis=0), len(chunk))
+            sizes = len(ngrams) * np.bincount(row, minlength=len(chunk))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "version": chunk["version"],
-                    "n_ngrams": len(ngrams) * np.bincount(row, minlength=len(chunk)),
-                    "log_weight": weights.astype(np.float64),
+                    "n_ngrams": sizes,
+                    "log_weight": COMMON_LENGTH * totals / np.maximum(sizes, 1),
                 }
             )
 
@@ -133,15 +140,16 @@ def resample_by_importance(
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id, version, n_ngrams, log_weight, rank, keep``.
 
-    ``k`` documents are kept; by default as many as are no likelier under the raw model than under
-    the target's, which is all of them if there is no target. Null and empty texts are never kept.
-    Repeated rows and rows without an id are judged like any other.
+    ``k`` documents are kept; by default as many as reach ``PLAUSIBLE_RATIO``, which is all of them
+    if there is no target. Null and empty texts are never kept. Repeated rows and rows without an
+    id are judged like any other.
     """
     log_ratios = fit_log_ratios(docs, target_ids)
     with Scratch(docs.sparkSession) as scratch:
         weights = scratch.save(importance_weights(docs, log_ratios))
         if k is None:
-            k = weights.where((F.col("n_ngrams") > 0) & (F.col("log_weight") >= 0)).count()
+            is_plausible = F.col("log_weight") >= COMMON_LENGTH * math.log(PLAUSIBLE_RATIO)
+            k = weights.where((F.col("n_ngrams") > 0) & is_plausible).count()
         return gumbel_top_k(weights, k, seed)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from airledger.llm.corpus import read_corpus_table
 from airledger.llm.quality import (
+    COMMON_LENGTH,
     SMOOTHING,
     fit_log_ratios,
     gumbel_top_k,
@@ -37,8 +38,8 @@ def test_ngrams_do_not_depend_on_neighbouring_texts():
 def test_weights_are_the_smoothed_likelihood_ratio(spark):
     docs = documents(spark, [(1, "good words"), (2, "bad stuff"), (3, "bad stuff"), (4, None)])
     weights = importance_weights(docs, fit_log_ratios(docs, ids(spark, [1, 1, 99])))
-    good = 4 * math.log((1 + SMOOTHING) / (1 / 3 + SMOOTHING))
-    bad = 4 * math.log(SMOOTHING / (2 / 3 + SMOOTHING))
+    good = COMMON_LENGTH * math.log((1 + SMOOTHING) / (1 / 3 + SMOOTHING))
+    bad = COMMON_LENGTH * math.log(SMOOTHING / (2 / 3 + SMOOTHING))
     assert dict(rows(weights, "doc_id", "log_weight")) == pytest.approx({1: good, 2: bad, 3: bad, 4: 0})
 
 
