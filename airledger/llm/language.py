@@ -72,6 +72,11 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
+def _words(text: bytes) -> bytes:
+    """Each word at its first use. Repeats compress alike in all languages and would blur margins."""
+    return b" " + b" ".join(dict.fromkeys(text.translate(_TO_SPACES).split())) + b" "
+
+
 def identify_languages(
     docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN
 ) -> DataFrame:
@@ -90,8 +95,7 @@ def identify_languages(
         compressors = [_compressor(content) for content in rivals]
         for batch in batches:
             texts = pc.utf8_lower(batch["text"]).cast(pa.binary()).to_pylist()
-            letters = (b" " + text.translate(_TO_SPACES) + b" " for text in texts)
-            sizes = [[len(each.compress(text)) for each in compressors] for text in letters]
+            sizes = [[len(c.compress(text)) for c in compressors] for text in map(_words, texts)]
             sizes = np.array(sizes).reshape(len(texts), len(compressors))
             rows, best = np.arange(len(texts)), sizes[:, : len(languages) or 1].argmin(axis=1)
             margin = 1 - sizes[rows, best] / np.sort(sizes, axis=1)[:, 1]
