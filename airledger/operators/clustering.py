@@ -34,17 +34,16 @@ def _centres(points: DataFrame, vector: str) -> Centres:
     return centres
 
 
-def refine_segments(
-    points: DataFrame, vector: str, segments: int, max_iterations: int = 20
-) -> DataFrame:
+def refine_segments(points: DataFrame, vector: str, segments: int) -> DataFrame:
     """Improve the ``segment`` column by Lloyd's iteration, and add each point's ``distance`` to
     the mean of its segment. The sum of squared distances never ends above the one it began with.
 
-    ``points`` is scanned once per iteration and should be stored. A segment without points is
-    started anew from the point that lies farthest from all centres.
+    It runs until the centres come to rest, scanning ``points``, which should be stored, once per
+    iteration. A segment without points is started anew from the point farthest from all centres.
     """
-    assigned, centres = points, _centres(points, vector)
-    for _ in range(max_iterations if centres else 0):
+    assigned, centres, earlier = points, _centres(points, vector), []
+    while centres and centres not in earlier:
+        earlier.append(centres)
         seeds = dict(centres)
         if unused := set(range(segments)) - set(centres):
             remoteness = F.struct(F.array_min(_distances(vector, centres))["distance"], vector)
@@ -52,8 +51,6 @@ def refine_segments(
             if distance > 1e-9:
                 seeds[min(unused)] = remotest
         assigned = points.withColumn("segment", F.array_min(_distances(vector, seeds))["segment"])
-        previous, centres = centres, _centres(assigned, vector)
-        if centres == previous:
-            break
+        centres = _centres(assigned, vector)
     own = F.filter(_distances(vector, centres), lambda to: to["segment"] == F.col("segment"))
     return assigned.withColumn("distance", own[0]["distance"])

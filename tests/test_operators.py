@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,17 @@ def test_segments_are_refined_and_an_empty_one_is_started(spark):
         blobs[segment].add(blob)
         assert distance == pytest.approx(1)
     assert sorted(map(sorted, blobs.values())) == [[0], [1], [2]]
+
+
+def test_segments_are_refined_until_no_point_moves(spark):
+    groups, iterations = [min(at, 4) for at in range(200)], 0
+    while True:
+        centres = [fmean(at for at, group in enumerate(groups) if group == n) for n in range(5)]
+        nearest = [min(range(5), key=lambda n: abs(at - centres[n])) for at in range(200)]
+        if nearest == groups:
+            break
+        groups, iterations = nearest, iterations + 1
+    points = [(at, [float(at)], min(at, 4)) for at in range(200)]
+    table = frame(spark, "id int, at array<double>, segment int", points)
+    assert iterations > 20
+    assert rows(refine_segments(table, "at", 5), "id", "segment") == list(enumerate(groups))
