@@ -26,6 +26,8 @@ AirportService = Callable[[DataFrame], DataFrame]
 
 ANSWERS = "icao string, fetched_at timestamp, body string"
 
+_PASSING_REFUSALS = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+
 # Tasks carry the client with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,7 +44,7 @@ class HttpService:
 
     ``url`` has the placeholder ``{icao}``, and ``headers`` carries the credentials. ``connections``
     tasks share ``requests_per_second``. Network errors, throttling and server errors are retried
-    with growing pauses; a code that still fails has no answer and is left to the next run.
+    with growing pauses; if they last, the lookup fails rather than call the code unknown.
     """
 
     url: str
@@ -64,9 +66,9 @@ class HttpService:
             yield pd.DataFrame(answers, columns=["icao", "fetched_at", "body"])
 
     def ask(self, code: str) -> str | None:
-        """The raw answer for one code. Refused credentials raise, lest every code count as lost."""
+        """The raw answer for one code, or None if the service rejects the code itself."""
         request = Request(self.url.format(icao=quote(code, safe="")), headers=dict(self.headers))
-        pause = self.connections / self.requests_per_second
+        pause, failure = self.connections / self.requests_per_second, "no attempts"
         for attempt in range(self.attempts):
             time.sleep(pause)
             try:
@@ -75,9 +77,10 @@ class HttpService:
             except HTTPError as refusal:
                 if refusal.code in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN):
                     raise PermissionError("the airport service refused the credentials") from None
-                if refusal.code < 500 and refusal.code != HTTPStatus.TOO_MANY_REQUESTS:
+                if refusal.code < 500 and refusal.code not in _PASSING_REFUSALS:
                     return None
-            except (OSError, HTTPException):
-                pass
+                failure = f"status {refusal.code}"
+            except (OSError, HTTPException) as error:
+                failure = type(error).__name__
             pause = max(pause, self.first_retry_s * 2**attempt)
-        return None
+        raise ConnectionError(f"the airport service did not answer for {code!r}: {failure}")

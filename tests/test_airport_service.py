@@ -37,7 +37,7 @@ def test_a_request_carries_the_escaped_code_and_the_credentials():
 
 @pytest.mark.parametrize(
     ("replies", "answer"),
-    [((429, 503, TimeoutError(), b"{}"), "{}"), ((500, 500, 500, 500), None), ((404,), None)],
+    [((429, 503, TimeoutError(), b"{}"), "{}"), ((404,), None)],
 )
 def test_only_passing_failures_are_retried(replies, answer):
     service, requests = scripted(*replies)
@@ -45,6 +45,13 @@ def test_only_passing_failures_are_retried(replies, answer):
     assert len(requests) == len(replies)
 
 
+def test_a_lasting_outage_ends_the_run():
+    service, requests = scripted(500, 429, TimeoutError(), 503)
+    with pytest.raises(ConnectionError, match="status 503"):
+        service.ask("XAAA")
+    assert len(requests) == 4
+
+
 def test_refused_credentials_end_the_run():
     with pytest.raises(PermissionError):
         scripted(401)[0].ask("XAAA")
