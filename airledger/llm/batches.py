@@ -70,7 +70,7 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 class Pieces(NamedTuple):
-    """Texts cut into pieces: text ``i`` is ``distinct[j] for j in which[offsets[i]:offsets[i+1]]``."""
+    """Cut texts: the ``distinct`` pieces, ``which`` of them each is, and the texts' ``offsets``."""
 
     distinct: list[bytes]
     which: np.ndarray

@@ -85,7 +85,7 @@ def character_offsets(token_ids: pa.Array, spellings: pa.Array) -> tuple[pa.Arra
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True) -> DataFrame:
-    """Per row: ``doc_id``, ``token_ids`` and, with ``offsets``, the tokens' ``starts`` and ``ends``.
+    """Per row: ``doc_id``, ``token_ids`` and, with ``offsets``, their ``starts`` and ``ends``.
 
     A null text has no tokens, and the strings of special tokens are ordinary text. Rows are
     encoded one by one, whatever their ids, and nothing is shuffled.

@@ -20,7 +20,7 @@ LONG_ROW_SETTINGS = {
 
 
 def tune_for_texts(spark: SparkSession) -> SparkSession:
-    """Apply those of ``LONG_ROW_SETTINGS`` that the session leaves unset; no result depends on it."""
+    """Apply the ``LONG_ROW_SETTINGS`` that the session leaves unset; no result depends on them."""
     for name, value in LONG_ROW_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -19,7 +19,7 @@ _SLACK = 1e-9
 
 @dataclass
 class Node:
-    """The ``rows`` of a block that lie within ``radius`` of ``center``, itself one of the vectors."""
+    """Some ``rows`` of a block, all within ``radius`` of ``center``, itself one of the vectors."""
 
     center: np.ndarray
     radius: float

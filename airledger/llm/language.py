@@ -73,7 +73,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _words(text: bytes) -> bytes:
-    """Each word at its first use. Repeats compress alike in all languages and would blur margins."""
+    """Each word at its first use. Repeats compress alike in all languages and blur the margins."""
     return b" " + b" ".join(dict.fromkeys(text.translate(_TO_SPACES).split())) + b" "
 
 

@@ -80,7 +80,7 @@ def _lined_up(sizes: DataFrame, seed: int) -> DataFrame:
 
 
 def _with_copies(lined_up: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add ``copies``. The last epoch takes the head of the line and the best fit for what is left."""
+    """Add ``copies``. The last epoch takes the head of the line and the best fit for the gap."""
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     quotas = sources.withColumns(
         {"epochs": epochs, "rest": F.col("target") - epochs * F.col("source_size")}

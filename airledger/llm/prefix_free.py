@@ -37,7 +37,9 @@ class Occurrences(NamedTuple):
     size: np.ndarray
 
 
-def cut_rows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int, width: int) -> np.ndarray:
+def cut_rows(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int, width: int
+) -> np.ndarray:
     """A matrix of ``width`` columns with the bytes at each start, zero beyond each size."""
     first, last = starts.min(initial=len(data)), starts.max(initial=0)
     padded = np.append(data[first : last + width], np.zeros(width, np.uint8))

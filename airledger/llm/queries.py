@@ -43,7 +43,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth embedding, the twenty others with the greatest quantised inner product."""
+    """For every twentieth embedding, the twenty others of greatest quantised inner product."""
     vectors = quantized(read_corpus_table(spark, data_dir, "embeddings"))
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     return top_k_inner_products(queries, vectors, NEIGHBOURS)

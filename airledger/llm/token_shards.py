@@ -160,7 +160,7 @@ def count_tokens(spark: SparkSession, folder: str, token_ids: Sequence[int]) ->
 
 
 def find_token(spark: SparkSession, folder: str, token_id: int) -> DataFrame:
-    """Every occurrence of an id: its ``doc_id``, ``offset`` there and ``position`` in the stream."""
+    """Each occurrence of an id: its ``doc_id``, ``offset`` there and ``position`` in the stream."""
 
     def locate(shard: _Shard) -> Iterator[dict]:
         found = shard.matrix.locate(token_id)

@@ -32,7 +32,7 @@ _MATCHES = "query_id long, vec_id long, score long"
 
 
 def quantized(embeddings: DataFrame, scale: int = 64) -> DataFrame:
-    """Each ``vec_id`` with a ``vector`` of ``floor(scale * x)`` for the components of ``embedding``.
+    """Each ``vec_id`` with a ``vector`` of ``floor(scale * x)`` for each x of its ``embedding``.
 
     Null vectors, and those with a null or non-finite component, are left out.
     """

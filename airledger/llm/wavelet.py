@@ -44,7 +44,7 @@ class BitPlane:
         return np.where(bit, ones, positions - ones)
 
     def select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
-        """Where ``bit`` occurs after that many others: the block by its count, then by bisection."""
+        """Where ``bit`` occurs after that many others: its block by counts, then by bisection."""
         starts = np.arange(len(self._blocks)) * _BLOCK_BITS
         before = self._ones_before if bit else starts - self._ones_before
         positions, step = starts[np.searchsorted(before, ranks, "right") - 1], _BLOCK_BITS

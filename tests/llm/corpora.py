@@ -4,10 +4,14 @@ import random
 from collections.abc import Sequence
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from airledger.llm.corpus import CORPUS_TABLES
 from tests.builders import frame
 
 # Null, empty, blank, multi-byte, control characters, and long with and without spaces.
@@ -24,7 +28,8 @@ ODD_TEXTS = [
 ]
 
 # Pieces around which split patterns and normalisers change their mind.
-_TRICKY_PIECES = [*" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301.,!'sSΣé中😀1a", "  ", "'ll", "<|endoftext|>"]
+_TRICKY_PIECES = [*" \n\t\r\x1c\x85\xa0 　́.,!'sSΣé中😀1a"]
+_TRICKY_PIECES += ["  ", "'ll", "<|endoftext|>"]
 TRICKY_TEXTS = st.none() | st.text() | st.lists(st.sampled_from(_TRICKY_PIECES)).map("".join)
 
 # Names that the operators use for columns of their own.
@@ -51,6 +56,15 @@ def with_clashes(df: DataFrame) -> DataFrame:
     return df.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING_COLUMNS))
 
 
+def write_corpus(folder: Path, **tables: Sequence[tuple]) -> str:
+    """Write all corpus tables to a folder; those left out are empty."""
+    for name, columns in CORPUS_TABLES.items():
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+        records = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Columns of a stored table, read without Spark."""
     read = pq.read_table(Path(data_dir, f"{table}.parquet"), columns=list(columns))

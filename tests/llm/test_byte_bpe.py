@@ -33,7 +33,7 @@ def tokenizer():
 def plain_encode():
     lines = map(bytes.split, Path(vocabulary_path(BYTE_BPE_RANKS)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    plain = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: plain.encode_ordinary(text or "")
 
 

@@ -16,7 +16,8 @@ def test_the_root_of_one_paragraph(spark):
     digest = b"hello\n"
     for level in (b"P", b"S", b"R"):
         digest = hashlib.sha256(level + digest).digest()
-    assert fingerprint_documents(documents(spark, [(1, "hello\n")])).first().tree.root == digest.hex()
+    trees = fingerprint_documents(documents(spark, [(1, "hello\n")]))
+    assert trees.first().tree.root == digest.hex()
 
 
 def test_roots_are_equal_just_for_equal_texts(spark):

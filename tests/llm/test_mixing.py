@@ -27,7 +27,8 @@ def plain_targets(sizes: dict) -> dict:
     weights, targets = {name: (5, 2, 1)[n % 3] for n, name in enumerate(names)}, {}
     while True:
         level = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        full = {name: 2 * sizes[name] for name in weights if level * weights[name] > 2 * sizes[name]}
+        caps = {name: 2 * sizes[name] for name in weights}
+        full = {name: cap for name, cap in caps.items() if level * weights[name] > cap}
         if not full:
             return targets | {name: level * weight for name, weight in weights.items()}
         targets |= full
@@ -35,13 +36,15 @@ def plain_targets(sizes: dict) -> dict:
 
 
 def check_plan(plan: list, docs: list[tuple]) -> None:
-    sizes, totals, taken = {n: len((text or "").encode().split()) for n, text, _ in docs}, {}, Counter()
+    sizes = {doc_id: len((text or "").encode().split()) for doc_id, text, _ in docs}
+    totals, taken = {}, Counter()
     for doc_id, _, source in docs:
         totals[source] = totals.get(source, 0) + sizes[doc_id]
     assert len(plan) == len(docs) and {row.doc_id: row.size for row in plan} == sizes
     targets = plain_targets(totals)
     for row in plan:
-        assert (row.source_size, row.target) == (totals[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == totals[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.copies in (0, 1, 2) and row.taken == row.copies * row.size
         taken[row.source] += row.taken
     for source, target in targets.items():

@@ -1,30 +1,17 @@
 """The corpus pipeline stage by stage, and every query on empty tables."""
 
 from collections import Counter
-from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from airledger.llm import queries
 from airledger.llm.byte_bpe import decode_text, tokenizer_from_ranks
-from airledger.llm.corpus import CORPUS_TABLES, read_corpus_table
+from airledger.llm.corpus import read_corpus_table
 from airledger.llm.words import vocabulary_path
 from airledger.workspace import materialize
 from tests.compare import rows
-from tests.llm.corpora import prose, with_clashes
-
-
-def write_corpus(folder: Path, **tables: list[tuple]) -> str:
-    for name, columns in CORPUS_TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns))
-        records = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
-    return str(folder)
+from tests.llm.corpora import prose, with_clashes, write_corpus
 
 
 def test_each_stage_takes_effect(spark, tmp_path):

@@ -40,7 +40,8 @@ def test_weights_are_the_smoothed_likelihood_ratio(spark):
     weights = importance_weights(docs, fit_log_ratios(docs, ids(spark, [1, 1, 99])))
     good = COMMON_LENGTH * math.log((1 + SMOOTHING) / (1 / 3 + SMOOTHING))
     bad = COMMON_LENGTH * math.log(SMOOTHING / (2 / 3 + SMOOTHING))
-    assert dict(rows(weights, "doc_id", "log_weight")) == pytest.approx({1: good, 2: bad, 3: bad, 4: 0})
+    expected = {1: good, 2: bad, 3: bad, 4: 0}
+    assert dict(rows(weights, "doc_id", "log_weight")) == pytest.approx(expected)
 
 
 def test_the_draw_takes_exactly_k_in_proportion_to_the_weights(spark):
@@ -72,6 +73,7 @@ def test_held_out_labels(spark, medium_dir):
     docs = read_corpus_table(spark, medium_dir, "documents")
     target = read_good_ids(spark, medium_dir).where("doc_id % 3 != 0")
     kept = dict(rows(resample_by_importance(docs, target), "doc_id", "keep"))
-    labels = [row for row in stored_rows(medium_dir, "labels", "doc_id", "quality") if row[0] % 3 == 0]
+    stored = stored_rows(medium_dir, "labels", "doc_id", "quality")
+    labels = [(doc_id, good) for doc_id, good in stored if doc_id % 3 == 0]
     assert np.mean([kept[doc_id] for doc_id, good in labels if good]) >= 0.98
     assert np.mean([kept[doc_id] for doc_id, good in labels if not good]) <= 0.1

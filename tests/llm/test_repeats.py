@@ -4,7 +4,6 @@ import hashlib
 import random
 import re
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -27,7 +26,8 @@ def plain_cuts(docs: list[tuple], window: int = 50) -> list[tuple]:
             if earliest.setdefault(text[at : at + window], doc_id) < doc_id:
                 removed[at : at + window] = b"\1" * window
         spans = [match.span() for match in re.finditer(b"\1+", removed)]
-        cuts.append((doc_id, len(text), spans, bytes(b for b, cut in zip(text, removed) if not cut)))
+        kept = bytes(byte for byte, cut in zip(text, removed) if not cut)
+        cuts.append((doc_id, len(text), spans, kept))
     return cuts
 
 
@@ -46,14 +46,16 @@ def patchwork(seed: int, count: int) -> list[tuple[int, str]]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("ab\0é", max_size=90), min_size=1, max_size=5), st.sampled_from([8, 13, 50]))
+@given(st.lists(st.text("ab\0é", max_size=90), min_size=1), st.sampled_from([8, 13, 50]))
 def test_dictionary_and_parse_combine_into_the_corpus_order(texts, window):
     parser, (data, offsets), found = Parser(window), flat_bytes(pa.array(texts)), []
     for _, start, lead, size in parser.parse(data, offsets):
-        occurrence, skip = parser.corpus_order(cut_rows(data, start, size, parser.width), lead, size)
+        phrases = cut_rows(data, start, size, parser.width)
+        occurrence, skip = parser.corpus_order(phrases, lead, size)
         found += [data[at : at + window].tobytes() for at in start[occurrence] + skip]
     encoded = [text.encode() for text in texts]
-    assert found == sorted(t[at : at + window] for t in encoded for at in range(len(t) - window + 1))
+    windows = (text[at : at + window] for text in encoded for at in range(len(text) - window + 1))
+    assert found == sorted(windows)
 
 
 @pytest.mark.parametrize(("window", "bucket"), [(50, 16_000), (50, 40), (17, 200)])
@@ -84,8 +86,9 @@ def test_odd_rows_and_the_edges_of_the_rule(spark):
 
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     shared = prose(3, 30)
-    # The neighbours of the passage share a byte with each other: the last of é and ©, the first of 中.
-    docs = [(1, f"é{shared}中"), (2, f"a©{shared}丮b"), (3, shared), (4, None), (5, ""), (None, shared)]
+    # The characters before the passage end in the same byte, and those after it begin alike.
+    docs = [(1, f"é{shared}中"), (2, f"a©{shared}丮b"), (3, shared)]
+    docs += [(4, None), (5, ""), (None, shared)]
     table = documents(spark, docs)
     kept = remove_repeats(table)
     assert kept.columns == table.columns

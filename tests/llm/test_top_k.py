@@ -28,7 +28,8 @@ def plain_top_k(queries: list[tuple], data: list[tuple], k: int) -> list[tuple]:
 def clustered(count: int, dimensions: int, spread: int, seed: int = 0) -> np.ndarray:
     chance = np.random.default_rng(seed)
     centers = chance.integers(-500, 500, (12, dimensions))
-    return centers[chance.integers(12, size=count)] + chance.integers(spread, size=(count, dimensions))
+    noise = chance.integers(spread, size=(count, dimensions))
+    return centers[chance.integers(12, size=count)] + noise
 
 
 def test_the_tree_nests_covers_and_separates():
