@@ -14,11 +14,11 @@ from airledger.catalog import job_options, jobs
 from airledger.functions.times import month_label
 from airledger.plans.lookup.airports import today
 from airledger.plans.runs.daily import FULL_TASKS, INCREMENTAL_TASKS, Run, run_daily, run_tasks
-from airledger.plans.runs.lake import Lake, publish_views
-from airledger.plans.runs.rebuild import rebuild, refresh_gold
+from airledger.plans.runs.lake import Lake
+from airledger.plans.runs.rebuild import publish_views, rebuild, refresh_gold
 from airledger.plans.silver.append import append_new_files
 from airledger.plans.silver.corrections import upsert_flights
-from airledger.plans.silver.reload import reload_month
+from airledger.plans.silver.reload import reload_month, reload_month_from_files
 from airledger.session import build_session
 from airledger.sources.airport_service import AirportService, HttpService, recorded_service
 from airledger.sources.schemas import LANDING_TABLES
@@ -27,6 +27,7 @@ from airledger.sources.tables import read_parquet
 from airledger.streaming.ingest import ingest_files
 
 HEADERS_VARIABLE = "AIRLEDGER_SERVICE_HEADERS"
+SALT_VARIABLE = "AIRLEDGER_TOKEN_SALT"
 
 Arguments = argparse.Namespace
 
@@ -89,7 +90,7 @@ def _daily(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
     """rebuild every layer of a lake from its raw files"""
-    rebuild(_lake_run(spark, args))
+    rebuild(_lake_run(spark, args), os.environ.get(SALT_VARIABLE))
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -100,7 +101,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _gold(spark: SparkSession, args: Arguments) -> None:
     """store the gold views of a lake as Parquet tables"""
-    refresh_gold(spark, Lake(args.lake))
+    refresh_gold(spark, Lake(args.lake), os.environ.get(SALT_VARIABLE))
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -115,17 +116,20 @@ def _append(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _upsert(spark: SparkSession, args: Arguments) -> None:
-    """merge records into the table of each flight's latest record"""
+    """merge records into the silver flights, keeping each flight's latest"""
     upsert_flights(_records(spark, args), args.table)
 
 
 def _reload(spark: SparkSession, args: Arguments) -> None:
-    """rewrite one month of a flights table that is stored by month"""
-    reload_month(_records(spark, args), args.table, args.month)
+    """rewrite one month of the silver flights"""
+    if args.files:
+        reload_month_from_files(spark, args.files, args.table, args.month)
+    else:
+        reload_month(_records(spark, args), args.table, args.month)
 
 
 def _folders(spark: SparkSession, args: Arguments) -> None:
-    """print the Parquet folders in force for an appended, merged or streamed table"""
+    """print the Parquet folders in force for a stored table"""
     stored = Snapshot(spark, args.table)
     in_force = [folder for table in stored.tables() for folder in stored.folders(table)]
     for path in stored.superseded() if args.superseded else in_force:
@@ -192,12 +196,15 @@ def _parser() -> argparse.ArgumentParser:
 
     reload = command(_reload)
     reload.add_argument("--month", type=_month, required=True, help="such as 20219")
-    merges = [command(_append, has_result=True), command(_upsert), reload]
+    source = reload.add_mutually_exclusive_group(required=True)
+    source.add_argument("--records", help="a Parquet table of raw records")
+    source.add_argument("--files", help="the folder of JSON files that the table was loaded from")
+    merges = [command(_append, has_result=True), command(_upsert)]
     for merge in merges:
         merge.add_argument("--records", required=True, help="a Parquet table of raw records")
     folders = command(_folders)
     folders.add_argument("--superseded", action="store_true", help="those no longer in use instead")
-    for on_table in (*merges, folders):
+    for on_table in (*merges, reload, folders):
         on_table.add_argument("--table", required=True, help="the table's folder")
     return parser
 

@@ -7,10 +7,32 @@ trailing garbage for a good one. The text is therefore parsed as the first eleme
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, VariantType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Unicode noncharacters, which are not meant to occur in exchanged text.
+_NUMBER_MARK = "\ufdd0\ufdd1\ufdd0"
+_BEFORE_FRACTION = r"""(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?\d++(?![.eE])|[^"\d-])*+"""
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*[,\]}])"
+
+
+def shield_numbers(text: Column) -> Column:
+    """JSON text with its non-integer numbers turned into marked strings.
+
+    Spark passes such a number through a double when it reads it as text, and so respells it.
+    """
+    shielded = F.regexp_replace(
+        text, rf"\G({_BEFORE_FRACTION})({_FRACTION})", f'$1"{_NUMBER_MARK}$2"'
+    )
+    return F.when(text.rlike(r"\d[.eE]"), shielded).otherwise(text)
+
+
+def unshield_numbers(value: Column) -> Column:
+    """A field of shielded JSON, read as text, with its numbers spelt as they were delivered."""
+    restored = F.regexp_replace(value, rf'\A{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
+
 
 def _closes_the_array_itself(text: Column | str) -> Column:
     """Whether a text only seems whole because its leftovers are ``,null]`` too."""
@@ -41,6 +63,26 @@ def with_json_records(df: DataFrame, text: str, record: DataType, name: str) ->
     return parsed.withColumn(name, F.when(well_formed, F.col(name)))
 
 
+def json_fields(df: DataFrame, text: str, *kept: str) -> DataFrame:
+    """A row per top-level field of each text that is one object; of a repeated name, the last.
+
+    Beside ``kept`` it has the ``field_name``, its variant ``value`` and all the object's ``names``.
+    """
+    parsed = with_json_value(df, text, MapType(StringType(), VariantType()), "fields")
+    backwards = parsed.select(
+        *kept,
+        F.reverse(F.map_keys("fields")).alias("names"),
+        F.reverse(F.map_values("fields")).alias("values"),
+    )
+
+    def last_of(name: Column) -> Column:
+        value = F.element_at("values", F.array_position("names", name).cast("int"))
+        return F.struct(name.alias("field_name"), value.alias("value"))
+
+    fields = F.transform(F.array_distinct("names"), last_of)
+    return backwards.select(*kept, "names", F.inline(fields))
+
+
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: string, number, boolean, array, object or null."""
     sql_type = F.schema_of_variant(value)

@@ -57,21 +57,31 @@ def join_salted(
     return _join(facts, dimension, [*keys, "_salt"], how, condition).drop("_salt")
 
 
-def join_dimension(
+def join_measured(
     facts: DataFrame,
-    dimension: DataFrame,
+    stored: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     condition: str | None = None,
 ) -> DataFrame:
-    """Like :func:`join_salted`, but the dimension is first computed once and measured.
+    """Like :func:`join_salted`, for a dimension that is stored and so can be measured cheaply.
 
     A small one is broadcast, and the facts are then not shuffled.
     """
-    dimension = checkpoint(dimension)
-    if fits_broadcast(dimension):
-        return _join(facts, F.broadcast(dimension), keys, how, condition)
-    return join_salted(facts, dimension, keys, how, condition)
+    if fits_broadcast(stored):
+        return _join(facts, F.broadcast(stored), keys, how, condition)
+    return join_salted(facts, stored, keys, how, condition)
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    condition: str | None = None,
+) -> DataFrame:
+    """Like :func:`join_measured`, for a dimension that has yet to be computed."""
+    return join_measured(facts, checkpoint(dimension), keys, how, condition)
 
 
 def keep_keys(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

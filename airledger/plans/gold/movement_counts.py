@@ -1,40 +1,28 @@
 """Stored movement counts per airport and airline code, kept right without a recount."""
 
 import datetime as dt
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.columns import ACTUAL_ARRIVAL, ACTUAL_DEPARTURE, AIRLINE, DELIVERY_ORDER, DESTINATION
+from airledger.columns import AIRLINE, FLIGHT_STATUS, LINE_TYPE, REASON, SCHEDULED_ARRIVAL
 from airledger.functions.text import non_empty
-from airledger.operators.keys import add_up, merge_latest
+from airledger.operators.keys import add_up
 from airledger.plans.gold.movements import movements
-from airledger.plans.silver.corrections import MERGE_KEY, merge_by_month, with_merge_key
+from airledger.plans.silver.corrections import stage_latest
+from airledger.plans.silver.table import as_silver
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
-from airledger.workspace import job_folder
+from airledger.workspace import Scratch, job_folder
 
 _KEY = ("icao", AIRLINE)
 _MEASURES = ("qtd_partida", "qtd_destino", "net_change")
-_COUNTED_FIELDS = (*MERGE_KEY, *DELIVERY_ORDER, DESTINATION, ACTUAL_DEPARTURE, ACTUAL_ARRIVAL)
+_UNCOUNTED_FIELDS = ("source_file", LINE_TYPE, SCHEDULED_ARRIVAL, FLIGHT_STATUS, REASON)
 
 
-def _stage_counted_records(tables: Snapshot, records: DataFrame) -> DataFrame:
-    """Update the note of which record counts for each flight, in the months that are touched.
-
-    Returns the records that now count, each with the record that it ``replaced``, if any.
-    """
-    incoming = with_merge_key(records).select(*_COUNTED_FIELDS)
-    merge = partial(merge_latest, incoming=incoming, keys=MERGE_KEY, order=DELIVERY_ORDER)
-    written = merge_by_month(tables, "counted_records", incoming, merge)
-    return written.where("is_new").drop("is_new")
-
-
-def _count_changes(winners: DataFrame) -> DataFrame:
+def _count_changes(added: DataFrame, removed: DataFrame) -> DataFrame:
     """Plus one for each movement of a new record, minus one for each of a replaced record."""
-    added = winners.drop("replaced").withColumn("sign", F.lit(1))
-    taken_back = winners.select("replaced.*").withColumn("sign", F.lit(-1))
+    added, taken_back = added.withColumn("sign", F.lit(1)), removed.withColumn("sign", F.lit(-1))
     sign, is_departure = F.col("sign").cast("long"), F.col("is_departure")
     return (
         movements(added.unionByName(taken_back), AIRLINE, "sign")
@@ -56,9 +44,11 @@ def refresh_movement_counts(records: DataFrame, folder: str) -> DataFrame:
     batch did to the total.
     """
     tables = Snapshot(records.sparkSession, folder)
-    changes = _count_changes(_stage_counted_records(tables, records))
-    before = tables.read("movement_counts", changes.schema).withColumn("net_change", F.lit(0))
-    after = tables.replace("movement_counts", add_up(before, changes, *_MEASURES))
+    counted = as_silver(records).drop(*_UNCOUNTED_FIELDS)
+    with Scratch(records.sparkSession) as scratch:
+        changes = _count_changes(*stage_latest(tables, "counted_records", counted, scratch))
+        before = tables.read("movement_counts", changes.schema).withColumn("net_change", F.lit(0))
+        after = tables.replace("movement_counts", add_up(before, changes, *_MEASURES))
     tables.commit()
     return after
 

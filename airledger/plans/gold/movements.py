@@ -14,10 +14,11 @@ from airledger.columns import (
     ORIGIN,
 )
 from airledger.functions.text import non_empty
-from airledger.functions.times import in_year
 from airledger.operators.keys import top_per_group
 from airledger.plans.inputs import read_airline_names, read_flights, read_star
+from airledger.sources.snapshot import overwrite_table
 from airledger.sources.tables import publish
+from airledger.workspace import job_folder
 
 BEST_AIRLINES_VIEW = "melhores_companhias_aereas"
 BEST_AIRLINES_BY_YEAR_VIEW = "melhores_companhias_aereas_ano"
@@ -63,6 +64,25 @@ def route_traffic(flights: DataFrame) -> DataFrame:
     )
 
 
+def yearly_traffic(flights: DataFrame, *keys: str) -> DataFrame:
+    """The ``count`` of records per ``keys``, airline code, route and years of the actual times."""
+    years = (F.year(time).alias(time) for time in ACTUAL_TIMES)
+    return flights.groupBy(*keys, *CODES, *years).count()
+
+
+def over_all_years(yearly: DataFrame) -> DataFrame:
+    """The :func:`route_traffic` that follows from :func:`yearly_traffic`."""
+
+    def records_with(time: str) -> Column:
+        return F.sum(F.when(F.isnotnull(time), F.col("count")).otherwise(0))
+
+    return yearly.groupBy(*CODES).agg(
+        F.sum("count").alias("qtd"),
+        records_with(ACTUAL_DEPARTURE).alias("qtd_partida"),
+        records_with(ACTUAL_ARRIVAL).alias("qtd_destino"),
+    )
+
+
 def movements_by_company(traffic: DataFrame, airlines: DataFrame) -> DataFrame:
     """Departures, arrivals and their total per airport code and legal name; either may be null."""
     none = F.lit(0).cast("long")
@@ -89,18 +109,10 @@ def best_airlines(traffic: DataFrame, airlines: DataFrame, airports: DataFrame)
     return leaders.select("nome_aeroporto", "icao", LEGAL_NAME, "qtd_partida", "qtd_destino", TOTAL)
 
 
-def best_airlines_by_year(
-    flights: DataFrame, airlines: DataFrame, airports: DataFrame, year: int | None = None
-) -> DataFrame:
-    """Per year and airport, the company with the most movements and its routes out and in.
-
-    With ``year``, the scan of a silver table skips the data of other years.
-    """
-    if year is not None:
-        flights = flights.where(in_year(ACTUAL_DEPARTURE, year) | in_year(ACTUAL_ARRIVAL, year))
+def best_airlines_by_year(yearly: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per year and airport, the company with the most movements and its routes out and in."""
     company_at_airport = ["ano", "icao", LEGAL_NAME]
     is_route = non_empty("other_end")
-    yearly = flights.groupBy(*CODES, *(F.year(time).alias(time) for time in ACTUAL_TIMES)).count()
     counts = (
         movements(yearly, AIRLINE, "count")
         .withColumnRenamed("time", "ano")
@@ -114,10 +126,9 @@ def best_airlines_by_year(
             F.sum("count").alias(TOTAL),
         )
     )
-    leaders = _leaders(counts, ["ano", "icao"], airports).select(
+    return _leaders(counts, ["ano", "icao"], airports).select(
         "ano", "icao", "nome_aeroporto", LEGAL_NAME, "qtd_rotas_partida", "qtd_rotas_destino", TOTAL
     )
-    return leaders if year is None else leaders.where(F.col("ano") == year)
 
 
 def airport_carrier_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +143,11 @@ def top_carrier_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(best_airlines(route_traffic(flights), airlines, airports), BEST_AIRLINES_VIEW)
 
 
-def top_carrier_per_airport_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the view ``melhores_companhias_aereas_ano``; ask it for one year by ``ano``."""
-    star = read_star(spark, data_dir, *ACTUAL_TIMES)
-    return publish(best_airlines_by_year(*star), BEST_AIRLINES_BY_YEAR_VIEW)
+def top_carrier_per_airport_year(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store and publish ``melhores_companhias_aereas_ano``; a filter on ``ano`` reads one year."""
+    flights, airlines, airports = read_star(spark, data_dir, *ACTUAL_TIMES)
+    leaders = best_airlines_by_year(yearly_traffic(flights), airlines, airports)
+    stored = overwrite_table(leaders, job_folder(spark, folder, "top-carriers"), ["ano"])
+    return publish(stored, BEST_AIRLINES_BY_YEAR_VIEW)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from airledger.columns import CODE_PAIR, LEGAL_NAME, SENSITIVE_FIELDS
 from airledger.operators.protection import decrypt, encrypt, tokenize
-from airledger.sources.tables import overwrite_table, publish, read_table
+from airledger.sources.snapshot import overwrite_table
+from airledger.sources.tables import publish, read_table
 from airledger.workspace import job_folder
 
 PROTECTED_VIEW = "companhias_aereas_protegidas"

@@ -16,7 +16,7 @@ from airledger.functions.times import seconds_between
 from airledger.operators.joins import join_dimension
 from airledger.plans.gold.routes import airports_as
 from airledger.plans.inputs import read_star
-from airledger.sources.tables import overwrite_table
+from airledger.sources.snapshot import overwrite_table
 from airledger.workspace import job_folder
 
 AIRPORT_LABELS = ("name_origem", "estado_uf_origem", "name_destino", "estado_uf_destino")

@@ -1,29 +1,76 @@
-"""The landing tables in the shape that most jobs want them."""
+"""The flights and their dimensions in the shape that most jobs want them.
+
+``data_dir`` is a folder of landing tables or the root of a lake, whose silver tables are then read.
+"""
+
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airledger.columns import LEGAL_NAME, TIMES
+from airledger.columns import LEGAL_NAME, SCHEDULED_DEPARTURE, TIMES
 from airledger.operators.cleaning import with_timestamps
-from airledger.plans.registry.current import newest_listing
+from airledger.plans.lookup.airports import read_stored_airports
+from airledger.plans.registry.current import names_from_newest_file, newest_listing
+from airledger.plans.runs.lake import Lake
+from airledger.plans.silver.airlines import read_silver_airlines
+from airledger.plans.silver.table import read_silver_flights
+from airledger.sources import filesystem
+from airledger.sources.schemas import LANDING_TABLES
 from airledger.sources.tables import read_table
 
 
+def _lake_at(spark: SparkSession, data_dir: str) -> Lake | None:
+    lake = Lake(data_dir)
+    return lake if filesystem.exists(spark, lake.flights) else None
+
+
+def _records(spark: SparkSession, data_dir: str, times: tuple[str, ...]) -> DataFrame:
+    if lake := _lake_at(spark, data_dir):
+        records = read_silver_flights(spark, lake.flights)
+    else:
+        records = read_table(spark, data_dir, "flights_raw")
+    return records.select(LANDING_TABLES["flights_raw"].names).drop(*set(TIMES).difference(times))
+
+
+def _typed(records: DataFrame) -> DataFrame:
+    as_text = [name for name, kind in records.dtypes if name in TIMES and kind == "string"]
+    return with_timestamps(records, as_text)
+
+
 def read_flights(spark: SparkSession, data_dir: str, *times: str) -> DataFrame:
-    """All delivered flight records, with the named times typed as in the silver flights table.
+    """All delivered flight records, with the named times typed.
 
     Parsing is most of the cost of a scan, so the times that a job does not name are left out.
     """
-    records = read_table(spark, data_dir, "flights_raw").drop(*set(TIMES).difference(times))
-    return with_timestamps(records, times)
+    return _typed(_records(spark, data_dir, times))
+
+
+def read_flights_around(
+    spark: SparkSession, data_dir: str, day: dt.date, *times: str
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`read_flights`: those scheduled before a day, and those scheduled from it on.
+
+    Valid times sort as their texts do, so the cut is also made before parsing, where the scan can
+    skip row groups by it.
+    """
+    records = _records(spark, data_dir, (SCHEDULED_DEPARTURE, *times))
+    is_before = F.col(SCHEDULED_DEPARTURE) < day.isoformat()
+    before, after = (_typed(records.where(side)).where(side) for side in (is_before, ~is_before))
+    return before, after
 
 
 def read_airline_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per airline code (``icao``) with its current legal name."""
+    if lake := _lake_at(spark, data_dir):
+        return names_from_newest_file(read_silver_airlines(spark, lake.airlines))
     return newest_listing(read_table(spark, data_dir, "airlines_raw"), LEGAL_NAME)
 
 
 def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport table, one row per ``icao``."""
+    if lake := _lake_at(spark, data_dir):
+        return read_stored_airports(spark, lake.airports).select(LANDING_TABLES["airports"].names)
     return read_table(spark, data_dir, "airports")
 
 

@@ -1,27 +1,53 @@
 """The full lookup: ask for every airport code that flights use, and keep what was found."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from airledger.columns import AIRPORT_FIELDS, AIRPORT_TEXTS, COORDINATES, ROUTE
-from airledger.functions.json_text import json_number, with_json_value
+from airledger.functions.json_text import (
+    json_fields,
+    json_number,
+    json_type,
+    shield_numbers,
+    unshield_numbers,
+    with_json_value,
+)
 from airledger.functions.text import non_empty
 from airledger.operators.keys import distinct_keys
+from airledger.plans.lookup.archive import land_run, read_archive
 from airledger.sources.airport_service import ANSWERS, AirportService, recorded_service
-from airledger.sources.schemas import LANDING_TABLES, schema_of
+from airledger.sources.schemas import COORDINATE_TYPES, schema_of
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.status_log import FOUND, NOT_FOUND, append_run, read_log
-from airledger.sources.tables import overwrite_table, read_or_empty, read_table
-from airledger.workspace import Scratch, checkpoint, job_folder
+from airledger.sources.tables import read_table
+from airledger.workspace import checkpoint, job_folder
+
+AIRPORTS = "airports"
+# ``body`` is the service's whole answer, so no field is lost, however rare.
+STORED_AIRPORTS = schema_of([*AIRPORT_FIELDS, "body"], **COORDINATE_TYPES)
+BACKFILL_DATES = (dt.date(2021, 7, 1), dt.date(2022, 7, 1))
 
 # A variant tells a number from digits in quotes, and a null ``error`` from a missing one.
-_BODY = schema_of(
-    [*AIRPORT_TEXTS, *COORDINATES, "error"], **dict.fromkeys([*COORDINATES, "error"], VariantType())
-)
+_TYPED_FIELDS = (*COORDINATES, "error")
+_TYPED = schema_of(_TYPED_FIELDS, **dict.fromkeys(_TYPED_FIELDS, VariantType()))
+
+
+class LookupFolders(NamedTuple):
+    """Where a lookup keeps its raw answers, its airport table and its status log."""
+
+    answers: str
+    airports: str
+    log: str
+
+    @classmethod
+    def under(cls, folder: str) -> Self:
+        """All three side by side in one folder."""
+        return cls(*(f"{folder}/{name}" for name in cls._fields))
 
 
 def today() -> dt.date:
@@ -35,18 +61,20 @@ def airport_codes(flights: DataFrame) -> DataFrame:
 
 
 def interpret_answers(answers: DataFrame) -> DataFrame:
-    """Replace ``body`` by a ``status`` and, for a found code, the airport's columns.
+    """Add to each ``body`` a ``status`` and, for a found code, the airport's columns.
 
     A code is found if the body is one JSON object without the key ``error``.
     """
-    body = F.col("parsed")
-    found = body.isNotNull() & body["error"].isNull()
+    parsed = with_json_value(answers, "body", _TYPED, "typed")
+    shielded = parsed.withColumn("shielded", shield_numbers(F.col("body")))
+    typed, texts = F.col("typed"), F.col("texts")
+    found = typed.isNotNull() & typed["error"].isNull()
     return (
-        with_json_value(answers, "body", _BODY, "parsed")
+        with_json_value(shielded, "shielded", schema_of(AIRPORT_TEXTS), "texts")
         .withColumn("status", F.when(found, FOUND).otherwise(NOT_FOUND))
-        .withColumns({name: F.when(found, body[name]) for name in AIRPORT_TEXTS})
-        .withColumns({name: F.when(found, json_number(body[name])) for name in COORDINATES})
-        .drop("body", "parsed")
+        .withColumns({name: F.when(found, unshield_numbers(texts[name])) for name in AIRPORT_TEXTS})
+        .withColumns({name: F.when(found, json_number(typed[name])) for name in COORDINATES})
+        .drop("typed", "shielded", "texts")
     )
 
 
@@ -57,30 +85,49 @@ def look_up(codes: DataFrame, service: AirportService) -> DataFrame:
 
 def found_airports(outcomes: DataFrame) -> DataFrame:
     """The airport rows among the outcomes of a lookup."""
-    return outcomes.where(F.col("status") == FOUND).select(*AIRPORT_FIELDS)
+    return outcomes.where(F.col("status") == FOUND).select(STORED_AIRPORTS.names)
+
+
+def open_airports(spark: SparkSession, folder: str) -> Snapshot:
+    """The table in ``folder``, to stage changes on; a folder of any other layout is refused."""
+    return Snapshot(spark, folder).holding_only(AIRPORTS)
+
+
+def store_airports(airports: DataFrame, folder: str) -> DataFrame:
+    """Replace the airport table, once the new one is complete, and return it as written."""
+    tables = open_airports(airports.sparkSession, folder)
+    written = tables.replace(AIRPORTS, airports)
+    tables.commit()
+    return written
+
+
+def read_stored_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The airport table. One that no lookup has finished is refused."""
+    return open_airports(spark, folder).loaded().read(AIRPORTS, STORED_AIRPORTS)
 
 
 def load_airports(
-    flights: DataFrame, service: AirportService, path: str, log_folder: str, run_date: dt.date
+    codes: DataFrame, service: AirportService, folders: LookupFolders, run_date: dt.date
 ) -> DataFrame:
-    """Ask once for each code of the flights, overwrite the airport table and log the statuses."""
-    with Scratch(flights.sparkSession) as scratch:
-        outcomes = scratch.save(look_up(airport_codes(flights), service))
-        airports = overwrite_table(found_airports(outcomes), path)
-        append_run(outcomes, log_folder, run_date)
+    """Land the answer for each code; from those, replace the airport table and log the statuses."""
+    outcomes = interpret_answers(land_run(codes, service, folders.answers, run_date))
+    airports = store_airports(found_airports(outcomes), folders.airports)
+    append_run(outcomes, folders.log, run_date)
     return airports
 
 
-def extend_airports(
-    flights: DataFrame, service: AirportService, path: str, log_folder: str, run_date: dt.date
-) -> None:
-    """Like :func:`load_airports`, but ask only for codes that the table lacks, and append."""
-    listed = read_or_empty(flights.sparkSession, path, LANDING_TABLES["airports"])
-    missing = airport_codes(flights).join(listed, "icao", "left_anti")
-    with Scratch(flights.sparkSession) as scratch:
-        outcomes = scratch.save(look_up(missing, service))
-        found_airports(outcomes).write.parquet(path, mode="append")
-        append_run(outcomes, log_folder, run_date)
+def airport_fields(airports: DataFrame) -> DataFrame:
+    """A row for every non-null top-level field that the service sent about a stored airport."""
+    kind, value = F.col("json_type"), F.col("value")
+    fields = json_fields(airports, "body", "icao").withColumn("json_type", json_type(value))
+    return fields.where(kind != "null").select(
+        "icao",
+        "field_name",
+        kind,
+        F.when(kind == "string", value.cast("string")).alias("text_value"),
+        json_number(value).alias("number_value"),
+        F.when(~kind.isin("string", "number"), F.to_json(value)).alias("json_value"),
+    )
 
 
 def land_answers(flights: DataFrame, service: AirportService, folder: str) -> DataFrame:
@@ -93,10 +140,10 @@ def land_answers(flights: DataFrame, service: AirportService, folder: str) -> Da
     return landed
 
 
-def backfill_log(
-    records: DataFrame, responses: DataFrame, folder: str, run_dates: Sequence[dt.date]
-) -> None:
-    """Log what a run on each date would have found among the records and responses before it.
+def past_runs(
+    records: DataFrame, responses: DataFrame, run_dates: Sequence[dt.date]
+) -> Iterator[tuple[DataFrame, AirportService, dt.date]]:
+    """For each date, the codes and the service as a run on that date would have seen them.
 
     The records are read once for all dates.
     """
@@ -106,9 +153,9 @@ def backfill_log(
         .groupBy("icao")
         .agg(F.min("received_at").alias("since"))
     )
-    for run_date in run_dates:
+    for run_date in sorted(run_dates):
         service = recorded_service(responses.where(F.col("fetched_at") < run_date))
-        append_run(look_up(first_seen.where(F.col("since") < run_date), service), folder, run_date)
+        yield first_seen.where(F.col("since") < run_date), service, run_date
 
 
 def read_recorded_service(spark: SparkSession, data_dir: str) -> AirportService:
@@ -125,8 +172,8 @@ def airports_lookup_load(
     """Build the airport table from the codes that flights use, and log which were found."""
     flights = read_table(spark, data_dir, "flights_raw")
     service = service or read_recorded_service(spark, data_dir)
-    folder = job_folder(spark, folder, "lookup")
-    return load_airports(flights, service, f"{folder}/airports", f"{folder}/log", today())
+    folders = LookupFolders.under(job_folder(spark, folder, "lookup"))
+    return load_airports(airport_codes(flights), service, folders, today()).drop("body")
 
 
 def airport_responses_fetch(
@@ -144,12 +191,35 @@ def airport_responses_fetch(
 def lookup_status_log(
     spark: SparkSession,
     data_dir: str,
-    run_dates: Sequence[dt.date] = (dt.date(2021, 7, 1), dt.date(2022, 7, 1)),
+    run_dates: Sequence[dt.date] = BACKFILL_DATES,
     folder: str | None = None,
 ) -> DataFrame:
     """Backfill the status log: each run sees only what had arrived before its date."""
     flights = read_table(spark, data_dir, "flights_raw")
     responses = read_table(spark, data_dir, "airport_responses")
     folder = job_folder(spark, folder, "status-log")
-    backfill_log(flights, responses, folder, run_dates)
+    for codes, service, run_date in past_runs(flights, responses, run_dates):
+        append_run(look_up(codes, service), folder, run_date)
     return read_log(spark, folder).select("run_date", "icao", "status")
+
+
+def airport_answers_archive(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[dt.date] = BACKFILL_DATES,
+    folder: str | None = None,
+) -> DataFrame:
+    """Backfill the archive of raw answers, and list it beside every field of the last airports."""
+    flights = read_table(spark, data_dir, "flights_raw")
+    responses = read_table(spark, data_dir, "airport_responses")
+    folders = LookupFolders.under(job_folder(spark, folder, "archive"))
+    for codes, service, run_date in past_runs(flights, responses, run_dates):
+        load_airports(codes, service, folders, run_date)
+    bronze = read_archive(spark, folders.answers).select(
+        F.lit("bronze").alias("layer"), "run_date", "icao", F.col("body").alias("text_value")
+    )
+    fields = airport_fields(read_stored_airports(spark, folders.airports))
+    dated = fields.withColumns({"layer": F.lit("airports"), "run_date": F.lit(max(run_dates))})
+    return bronze.unionByName(dated, allowMissingColumns=True).select(
+        "layer", "run_date", *fields.columns
+    )

@@ -5,22 +5,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.columns import AIRPORT_FIELDS
 from airledger.functions.text import non_empty
 from airledger.operators.keys import merge_latest
 from airledger.plans.lookup.airports import (
+    AIRPORTS,
+    STORED_AIRPORTS,
+    LookupFolders,
     airport_codes,
     found_airports,
-    look_up,
+    interpret_answers,
+    open_airports,
     read_recorded_service,
+    store_airports,
     today,
 )
+from airledger.plans.lookup.archive import land_run
 from airledger.sources.airport_service import AirportService
-from airledger.sources.schemas import LANDING_TABLES
-from airledger.sources.snapshot import Snapshot
 from airledger.sources.status_log import FOUND, NOT_FOUND, append_run, read_log
 from airledger.sources.tables import read_table
-from airledger.workspace import Scratch, job_folder
+from airledger.workspace import job_folder
 
 
 def _daily_outcomes(log: DataFrame) -> DataFrame:
@@ -48,41 +51,33 @@ def codes_to_retry(flights: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def store_airports(airports: DataFrame, folder: str) -> None:
-    """Start the table that :func:`upsert_airports` maintains from a copy of an existing one."""
-    tables = Snapshot(airports.sparkSession, folder)
-    tables.replace("airports", airports)
-    tables.commit()
-
-
 def upsert_airports(airports: DataFrame, folder: str) -> DataFrame:
     """Merge airports into the stored table, which stays whole throughout; nothing is deleted.
 
     Returns the table, with the ``action`` that the merge took on each row.
     """
-    tables = Snapshot(airports.sparkSession, folder)
-    stored = tables.read("airports", LANDING_TABLES["airports"]).withColumn("generation", F.lit(0))
+    tables = open_airports(airports.sparkSession, folder)
+    stored = tables.read(AIRPORTS, STORED_AIRPORTS).withColumn("generation", F.lit(0))
     incoming = airports.withColumn("generation", F.lit(1))
     merged = merge_latest(stored, incoming, ["icao"], ["generation"])
     action = F.when(F.isnotnull("replaced"), "updated").when(F.col("is_new"), "inserted")
     written = tables.replace(
-        "airports", merged.select(*AIRPORT_FIELDS, action.otherwise("kept").alias("action"))
+        AIRPORTS, merged.select(*STORED_AIRPORTS.names, action.otherwise("kept").alias("action"))
     )
     tables.commit()
     return written
 
 
 def retry_lookup(
-    codes: DataFrame, service: AirportService, folder: str, log_folder: str, run_date: dt.date
+    codes: DataFrame, service: AirportService, folders: LookupFolders, run_date: dt.date
 ) -> DataFrame:
-    """Ask for the codes, upsert the found ones into the airport table and log the statuses.
+    """Land the answer for each code; from those, upsert the airports and log the statuses.
 
-    The log comes last: after a stop a code may be asked again, but is never settled unstored.
+    The log comes last, so a code is never settled before its airport is stored.
     """
-    with Scratch(codes.sparkSession) as scratch:
-        outcomes = scratch.save(look_up(codes, service))
-        airports = upsert_airports(found_airports(outcomes), folder)
-        append_run(outcomes, log_folder, run_date)
+    outcomes = interpret_answers(land_run(codes, service, folders.answers, run_date))
+    airports = upsert_airports(found_airports(outcomes), folders.airports)
+    append_run(outcomes, folders.log, run_date)
     return airports
 
 
@@ -119,12 +114,12 @@ def airports_retry_merge(
 ) -> DataFrame:
     """Look up only new and not-found codes, and upsert them into a copy of the airport table."""
     service = service or read_recorded_service(spark, data_dir)
-    folder = job_folder(spark, folder, "retry")
-    if not Snapshot(spark, folder).tables():
-        store_airports(read_table(spark, data_dir, "airports"), folder)
-    log = read_table(spark, data_dir, "lookup_log").unionByName(read_log(spark, f"{folder}/log"))
+    folders = LookupFolders.under(job_folder(spark, folder, "retry"))
+    if not open_airports(spark, folders.airports).tables():
+        store_airports(read_table(spark, data_dir, "airports"), folders.airports)
+    log = read_table(spark, data_dir, "lookup_log").unionByName(read_log(spark, folders.log))
     codes = codes_to_retry(read_table(spark, data_dir, "flights_raw"), log)
-    return retry_lookup(codes, service, folder, f"{folder}/log", today())
+    return retry_lookup(codes, service, folders, today()).drop("body")
 
 
 def lookup_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from airledger.columns import (
 from airledger.functions.times import seconds_between
 from airledger.operators.joins import join_dimension
 from airledger.operators.percentiles import histogram_percentiles
-from airledger.plans.inputs import read_flights
+from airledger.plans.inputs import read_flights_around
 from airledger.workspace import checkpoint
 
 LEVELS = (ROUTE, (*ROUTE, "scheduled_s"))
@@ -38,7 +38,6 @@ def _durations(flights: DataFrame) -> DataFrame:
     return flights.select(
         "record_id",
         *ROUTE,
-        SCHEDULED_DEPARTURE,
         seconds_between(SCHEDULED_DEPARTURE, SCHEDULED_ARRIVAL).alias("scheduled_s"),
         F.when(actual_s > 0, actual_s).alias("actual_s"),
     ).where(F.col("scheduled_s") > 0)
@@ -50,16 +49,16 @@ def _median_overruns(overruns: DataFrame, keys: Sequence[str]) -> DataFrame:
     return medians.where(F.col("count") >= MIN_FLIGHTS)
 
 
-def predict_block_times(flights: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Learn from the flights scheduled before ``cutoff`` and give later ones ``predicted_s``."""
-    durations, is_past = _durations(flights), F.col(SCHEDULED_DEPARTURE) < cutoff
+def predict_block_times(past: DataFrame, later: DataFrame) -> DataFrame:
+    """Learn from the ``past`` flights, and give the ``later`` ones ``predicted_s``."""
     overruns = checkpoint(
-        durations.where(is_past & F.isnotnull("actual_s"))
+        _durations(past)
+        .where(F.isnotnull("actual_s"))
         .groupBy(*LEVELS[-1], (F.col("actual_s") - F.col("scheduled_s")).alias("overrun"))
         .count()
     )
     overall = overruns.agg(F.percentile("overrun", 0.5, F.col("count"))).first()[0] or 0.0
-    scored = durations.where(~is_past).withColumn("correction", F.lit(overall))
+    scored = _durations(later).withColumn("correction", F.lit(overall))
     trust = F.col("count") / (F.col("count") + PRIOR_FLIGHTS)
     refined = trust * F.col("median") + (1 - trust) * F.col("correction")
     for keys in LEVELS:
@@ -76,4 +75,4 @@ def block_time_model(
     spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2022, 1, 1)
 ) -> DataFrame:
     """The predicted duration of each flight from the cutoff on, beside schedule and outcome."""
-    return predict_block_times(read_flights(spark, data_dir, *TIMES), cutoff)
+    return predict_block_times(*read_flights_around(spark, data_dir, cutoff, *TIMES))

@@ -22,7 +22,7 @@ from airledger.columns import (
     SCHEDULED_TIMES,
 )
 from airledger.functions.times import seconds_between
-from airledger.plans.inputs import read_flights
+from airledger.plans.inputs import read_flights_around
 from airledger.plans.traffic.airlines import ON_TIME_WITHIN_S
 from airledger.workspace import Scratch
 
@@ -70,14 +70,13 @@ def _with_probability(training: DataFrame, scored: DataFrame, model_path: str |
     return predictions.withColumn("p_late", vector_to_array(F.col("probability"))[1])
 
 
-def score_lateness(flights: DataFrame, cutoff: dt.date, model_path: str | None = None) -> DataFrame:
-    """Learn from the flights scheduled before ``cutoff``, and give all later ones ``p_late``.
+def score_lateness(past: DataFrame, later: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Learn from the ``past`` flights, and give all ``later`` ones ``p_late``.
 
     With ``model_path``, which must be new, the fitted model is stored there as well.
     """
-    examples, is_past = _examples(flights), F.col(SCHEDULED_DEPARTURE) < cutoff
-    training = examples.where(is_past & F.isnotnull("late"))
-    scored = _with_probability(training, examples.where(~is_past), model_path)
+    training = _examples(past).where(F.isnotnull("late"))
+    scored = _with_probability(training, _examples(later), model_path)
     return scored.select("record_id", "p_late", "late")
 
 
@@ -85,4 +84,5 @@ def late_arrival_model(
     spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2022, 1, 1)
 ) -> DataFrame:
     """How likely each flight from the cutoff on is to arrive late, beside what happened."""
-    return score_lateness(read_flights(spark, data_dir, *SCHEDULED_TIMES, ACTUAL_ARRIVAL), cutoff)
+    times = (*SCHEDULED_TIMES, ACTUAL_ARRIVAL)
+    return score_lateness(*read_flights_around(spark, data_dir, cutoff, *times))

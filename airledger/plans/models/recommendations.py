@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from airledger.columns import ACTUAL_DEPARTURE, AIRLINE, DESTINATION, ORIGIN
 from airledger.operators.graph.edges import both_ways
+from airledger.operators.joins import join_dimension
 from airledger.operators.keys import top_per_group
+from airledger.operators.skew import shuffle_tasks
 from airledger.plans.inputs import read_airports, read_flights
 from airledger.plans.network.flown import flown_links
 from airledger.sources.tables import empty_table
@@ -22,6 +24,8 @@ from airledger.workspace import checkpoint
 
 ROUTES_PER_AIRLINE = 5
 FACTORS = 16
+# Twice as many find no more of the routes that are hidden from the model; a test holds it to that.
+ITERATIONS = 10
 # What an operator without any likeness still says for a route: that there is demand for it.
 BASE_SUPPORT = 0.1
 # The pull of a destination that the airline does not serve yet, on the scale of its shares.
@@ -40,20 +44,23 @@ def _presence(served: DataFrame) -> DataFrame:
     return movements.join(totals, AIRLINE).withColumn("share", F.col("movements") / F.col("total"))
 
 
-def _airline_vectors(presence: DataFrame) -> DataFrame:
+def _airline_vectors(presence: DataFrame, iterations: int) -> DataFrame:
     """A unit ``vector`` per airline, under the hash of its code as ``id``."""
     ratings = presence.select(
         F.hash(AIRLINE).alias("user"),
         F.hash("src").alias("item"),
         F.log1p("movements").alias("rating"),
     )
-    learner = ALS(rank=FACTORS, maxIter=5, implicitPrefs=True, nonnegative=True, seed=0)
+    learner = ALS(rank=FACTORS, maxIter=iterations, implicitPrefs=True, nonnegative=True, seed=0)
     factors = learner.fit(ratings).userFactors.withColumn("raw", array_to_vector("features"))
     return Normalizer(inputCol="raw", outputCol="vector").transform(factors).select("id", "vector")
 
 
 def recommend_routes(
-    flights: DataFrame, airports: DataFrame, limit: int = ROUTES_PER_AIRLINE
+    flights: DataFrame,
+    airports: DataFrame,
+    limit: int = ROUTES_PER_AIRLINE,
+    iterations: int = ITERATIONS,
 ) -> DataFrame:
     """For each airline, the best routes that it flies in neither direction.
 
@@ -68,7 +75,7 @@ def recommend_routes(
     if served.isEmpty():
         return empty_table(flights.sparkSession, RECOMMENDATIONS)
     presence = checkpoint(_presence(served))
-    vectors = checkpoint(_airline_vectors(presence))
+    vectors = checkpoint(_airline_vectors(presence, iterations))
     has_vector = F.hash(AIRLINE) == F.col("id")
     routes = (
         served.join(vectors, has_vector)
@@ -84,8 +91,10 @@ def recommend_routes(
     far_ends = presence.select(AIRLINE, "src", "share").toDF(AIRLINE, "dst", "far_share")
     products = F.zip_with("own", "theirs", lambda own, theirs: own * theirs)
     support = F.aggregate(products, BASE_SUPPORT * F.col("operators"), lambda a, b: a + b)
+    # Airports bound the routes, so they go to the airlines rather than all meeting at the hub.
+    by_airline = footholds.repartition(shuffle_tasks(footholds), AIRLINE)
     candidates = (
-        footholds.join(routes, "src")
+        join_dimension(by_airline, routes, ["src"], "inner")
         .join(served, [AIRLINE, "src", "dst"], "left_anti")
         .join(far_ends, [AIRLINE, "dst"], "left")
         .fillna(0, ["far_share"])

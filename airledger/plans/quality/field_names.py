@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
+from pyspark.sql.types import MapType, StringType
 
 from airledger.columns import REGISTRY_FIELDS
 from airledger.functions.headers import camel_name, named_by
-from airledger.functions.json_text import json_type, with_json_records, with_json_value
+from airledger.functions.json_text import json_fields, json_type, with_json_records
 from airledger.plans.silver.airlines import header_columns
 from airledger.sources.tables import read_table
 from airledger.sources.text_files import first_lines
@@ -47,23 +47,10 @@ def registry_header_report(lines: DataFrame) -> DataFrame:
 
 def answer_fields(responses: DataFrame) -> DataFrame:
     """Every top-level field and JSON type in the service's good answers, however rare."""
-    parsed = with_json_value(responses, "body", MapType(StringType(), VariantType()), "fields")
-    backwards = parsed.select(
-        "icao",
-        "fetched_at",
-        F.reverse(F.map_keys("fields")).alias("names"),
-        F.reverse(F.map_values("fields")).alias("values"),
-    )
-
-    def last_of(name: Column) -> Column:
-        value = F.element_at("values", F.array_position("names", name).cast("int"))
-        return F.struct(name.alias("field_name"), json_type(value).alias("json_type"))
-
-    fields = F.when(
-        ~F.array_contains("names", "error"), F.transform(F.array_distinct("names"), last_of)
-    )
     return (
-        backwards.select("icao", "fetched_at", F.inline(fields))
+        json_fields(responses, "body", "icao", "fetched_at")
+        .where(~F.array_contains("names", "error"))
+        .withColumn("json_type", json_type("value"))
         .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("answers"),

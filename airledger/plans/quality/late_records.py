@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger.columns import (
     ACTUAL_TIMES,
-    DELIVERY_ORDER,
-    DESTINATION,
+    CODES,
     FLIGHT_MONTH,
     LEGAL_NAME,
     SCHEDULED_DEPARTURE,
@@ -17,7 +16,8 @@ from airledger.operators.keys import latest_per_key
 from airledger.operators.percentiles import histogram_percentiles
 from airledger.plans.gold.movements import TOTAL, best_airlines, route_traffic
 from airledger.plans.inputs import read_airline_names, read_airports, read_flights
-from airledger.plans.silver.corrections import MERGE_KEY, with_merge_key
+from airledger.plans.silver.corrections import with_flight
+from airledger.plans.silver.table import as_silver
 from airledger.sources.tables import read_table
 
 COMPLETENESS_PERCENTS = {"p50_days": 50, "p95_days": 95, "p99_days": 99, "last_days": 100}
@@ -44,8 +44,8 @@ def days_until_complete(flights: DataFrame) -> DataFrame:
 def restated_leaders(records: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """The airports whose most active airline, or its total, is another once each flight counts
     only by its latest raw record. The restated side is null if no movement is left at all."""
-    keyed = with_merge_key(records).select(*MERGE_KEY, *DELIVERY_ORDER, DESTINATION, *ACTUAL_TIMES)
-    latest = route_traffic(latest_per_key(keyed, MERGE_KEY, DELIVERY_ORDER))
+    keyed = with_flight(as_silver(records)).select("flight", "recency", *CODES, *ACTUAL_TIMES)
+    latest = route_traffic(latest_per_key(keyed, ["flight"], ["recency"]))
     restated = best_airlines(latest, airlines, airports).select(
         "icao", F.col(LEGAL_NAME).alias("restated_leader"), F.col(TOTAL).alias("restated_total")
     )

@@ -25,13 +25,8 @@ from airledger.functions.text import is_cancelled, names_that_apply, non_empty
 from airledger.functions.times import strict_date, strict_time
 from airledger.operators.cleaning import with_costly_column
 from airledger.sources.schemas import LANDING_TABLES
-from airledger.sources.tables import (
-    accepted_path,
-    overwrite_checked,
-    read_or_empty,
-    read_table,
-    rejected_path,
-)
+from airledger.sources.snapshot import Snapshot
+from airledger.sources.tables import read_table
 from airledger.workspace import job_folder
 
 AIRLINE_CODE = r"\A[A-Z]{3}\z"
@@ -68,13 +63,18 @@ def with_flight_faults(records: DataFrame) -> DataFrame:
 def quarantine_flights(records: DataFrame, folder: str) -> DataFrame:
     """Write the clean records to one table and the faulty ones to another, which is returned."""
     judged = with_flight_faults(records)
-    overwrite_checked(judged, folder, rejected=non_empty("faults"))
-    return read_or_empty(records.sparkSession, rejected_path(folder), judged.schema)
+    tables = Snapshot(records.sparkSession, folder).holding_only("records")
+    verdict = F.when(non_empty("faults"), "quarantined").otherwise("clean")
+    tables.clear()
+    tables.append("records", judged, verdict, gather=False)
+    tables.commit()
+    return tables.read("records", judged.schema, ["quarantined"])
 
 
 def read_clean_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The records that :func:`quarantine_flights` passed on."""
-    return read_or_empty(spark, accepted_path(folder), LANDING_TABLES["flights_raw"])
+    tables = Snapshot(spark, folder).loaded()
+    return tables.read("records", LANDING_TABLES["flights_raw"], ["clean"])
 
 
 def with_registry_faults(registry: DataFrame) -> DataFrame:

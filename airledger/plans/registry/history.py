@@ -7,7 +7,8 @@ from airledger.columns import EXPORT_ORDER, LEGAL_NAME, LICENCE_END, REGISTRY_FI
 from airledger.functions.text import digits, names_that_apply, non_empty
 from airledger.operators.keys import latest_per_key
 from airledger.plans.registry.current import coded_listings
-from airledger.sources.tables import overwrite_table, read_table
+from airledger.sources.snapshot import overwrite_table
+from airledger.sources.tables import read_table
 from airledger.workspace import job_folder
 
 VERSIONED_FIELDS = (LEGAL_NAME, "cnpj", LICENCE_END)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.times import month_parameter
-from airledger.plans.lookup.airports import extend_airports, load_airports
+from airledger.plans.lookup.airports import airport_codes, load_airports
+from airledger.plans.lookup.retry import codes_to_retry, retry_lookup
 from airledger.plans.runs.lake import Lake, silver_tables
 from airledger.plans.runs.traffic import refresh_traffic
 from airledger.plans.silver.airlines import load_airlines
@@ -19,7 +20,7 @@ from airledger.plans.silver.flights import load_flights
 from airledger.sources import filesystem
 from airledger.sources.airport_service import AirportService
 from airledger.sources.status_log import read_log
-from airledger.streaming.ingest import ingest_files
+from airledger.streaming.ingest import ingest_exports, ingest_files
 
 logger = logging.getLogger(__name__)
 
@@ -49,23 +50,32 @@ def _airlines_task(run: Run) -> None:
 
 def _airports_task(run: Run) -> None:
     routes = refresh_traffic(run.spark, run.lake.flights)
-    load_airports(routes, run.service, run.lake.airports, run.lake.status_log, run.run_date)
+    load_airports(airport_codes(routes), run.service, run.lake.lookup, run.run_date)
 
 
 def _new_flights_task(run: Run) -> None:
     ingest_files(run.spark, run.lake.raw_flights, run.lake.flights)
 
 
+def _new_airlines_task(run: Run) -> None:
+    ingest_exports(run.spark, run.lake.raw_airlines, run.lake.airlines)
+
+
 def _missing_airports_task(run: Run) -> None:
     routes = refresh_traffic(run.spark, run.lake.flights)
-    extend_airports(routes, run.service, run.lake.airports, run.lake.status_log, run.run_date)
+    codes = codes_to_retry(routes, read_log(run.spark, run.lake.status_log))
+    retry_lookup(codes, run.service, run.lake.lookup, run.run_date)
 
 
 Tasks = Mapping[str, Callable[[Run], None]]
 
 FULL_TASKS = {"flights": _flights_task, "airlines": _airlines_task, "airports": _airports_task}
-# These parse only new flight files and ask only for missing airports, on the same tables.
-INCREMENTAL_TASKS = FULL_TASKS | {"flights": _new_flights_task, "airports": _missing_airports_task}
+# These parse only new files and ask only for missing airports, on the same tables.
+INCREMENTAL_TASKS = {
+    "flights": _new_flights_task,
+    "airlines": _new_airlines_task,
+    "airports": _missing_airports_task,
+}
 
 
 def run_tasks(run: Run, tasks: Tasks) -> None:

@@ -1,22 +1,12 @@
-"""Where the layers of a lake lie, and the SQL views over them."""
+"""Where the layers of a lake lie."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.plans.gold.movements import (
-    BEST_AIRLINES_BY_YEAR_VIEW,
-    BEST_AIRLINES_VIEW,
-    best_airlines,
-    best_airlines_by_year,
-    route_traffic,
-)
-from airledger.plans.gold.routes import BEST_ROUTES_VIEW, best_routes
-from airledger.plans.registry.current import names_from_newest_file
+from airledger.plans.lookup.airports import LookupFolders, read_stored_airports
 from airledger.plans.silver.airlines import read_silver_airlines
-from airledger.plans.silver.flights import read_silver_flights
-from airledger.sources.schemas import LANDING_TABLES
-from airledger.sources.tables import publish, read_parquet
+from airledger.plans.silver.table import read_silver_flights
 
 
 @dataclass(frozen=True)
@@ -33,6 +23,10 @@ class Lake:
     def raw_airlines(self) -> str:
         return f"{self.root}/bronze/airlines"
 
+    @property
+    def answers(self) -> str:
+        return f"{self.root}/bronze/airports"
+
     @property
     def flights(self) -> str:
         return f"{self.root}/silver/flights"
@@ -45,6 +39,10 @@ class Lake:
     def airports(self) -> str:
         return f"{self.root}/silver/airports"
 
+    @property
+    def gold(self) -> str:
+        return f"{self.root}/gold"
+
     @property
     def status_log(self) -> str:
         return f"{self.root}/logs/lookup"
@@ -53,35 +51,15 @@ class Lake:
     def runs(self) -> str:
         return f"{self.root}/logs/runs"
 
-    def gold(self, view: str) -> str:
-        return f"{self.root}/gold/{view}"
-
-
-def read_lake_airports(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The airports that the lake's lookups have found."""
-    return read_parquet(spark, lake.airports, LANDING_TABLES["airports"])
+    @property
+    def lookup(self) -> LookupFolders:
+        return LookupFolders(self.answers, self.airports, self.status_log)
 
 
 def silver_tables(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The lake's flights, airlines and airports as last written."""
+    """The lake's flights, airlines and airports as last written; each must have been loaded."""
     return (
         read_silver_flights(spark, lake.flights),
         read_silver_airlines(spark, lake.airlines),
-        read_lake_airports(spark, lake),
+        read_stored_airports(spark, lake.airports),
     )
-
-
-def publish_views(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
-    """Publish the silver tables and the gold views over them for SQL, and return them by name."""
-    flights, airlines, airports = silver_tables(spark, lake)
-    traffic, names = route_traffic(flights), names_from_newest_file(airlines)
-    # The silver views go by the names that the feeds are known under.
-    views = {
-        "vra": flights,
-        "air_cia": airlines,
-        "aerodromos": airports,
-        BEST_ROUTES_VIEW: best_routes(traffic, names, airports),
-        BEST_AIRLINES_VIEW: best_airlines(traffic, names, airports),
-        BEST_AIRLINES_BY_YEAR_VIEW: best_airlines_by_year(flights, names, airports),
-    }
-    return {name: publish(view, name) for name, view in views.items()}

@@ -1,31 +1,104 @@
-"""The full rebuild: every layer anew from the raw files, which are only read."""
+"""The gold layer of a lake, and the full rebuild of every layer from the raw files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType
 
-from airledger.plans.gold.movements import BEST_AIRLINES_VIEW, best_airlines
+from airledger.columns import DESTINATION, LEGAL_NAME, ORIGIN, SENSITIVE_FIELDS
+from airledger.operators.protection import tokenize
+from airledger.plans.gold.movements import (
+    BEST_AIRLINES_BY_YEAR_VIEW,
+    BEST_AIRLINES_VIEW,
+    TOTAL,
+    best_airlines,
+    best_airlines_by_year,
+    over_all_years,
+)
+from airledger.plans.gold.protected_registry import PROTECTED_VIEW
 from airledger.plans.gold.routes import BEST_ROUTES_VIEW, best_routes
+from airledger.plans.lookup.airports import read_stored_airports
 from airledger.plans.registry.current import names_from_newest_file
 from airledger.plans.runs.daily import FULL_TASKS, Run
-from airledger.plans.runs.lake import Lake, read_lake_airports
+from airledger.plans.runs.lake import Lake, silver_tables
 from airledger.plans.runs.traffic import refresh_traffic
 from airledger.plans.silver.airlines import read_silver_airlines
-from airledger.sources.tables import overwrite_table, publish
+from airledger.sources.schemas import schema_of
+from airledger.sources.snapshot import Snapshot
+from airledger.sources.tables import publish
 
-STORED_VIEWS = {BEST_ROUTES_VIEW: best_routes, BEST_AIRLINES_VIEW: best_airlines}
+_MOVEMENTS = ("qtd_partida", "qtd_destino", TOTAL)
+_ROUTES = ("qtd_rotas_partida", "qtd_rotas_destino", TOTAL)
+_TYPES = {"ano": IntegerType(), **dict.fromkeys([*_MOVEMENTS, *_ROUTES], LongType())}
 
+GOLD_COLUMNS = {
+    BEST_ROUTES_VIEW: [
+        LEGAL_NAME,
+        *("name_origem", ORIGIN, "estado_uf_origem"),
+        *("name_destino", DESTINATION, "estado_uf_destino"),
+    ],
+    BEST_AIRLINES_VIEW: ["nome_aeroporto", "icao", LEGAL_NAME, *_MOVEMENTS],
+    BEST_AIRLINES_BY_YEAR_VIEW: ["ano", "icao", "nome_aeroporto", LEGAL_NAME, *_ROUTES],
+    PROTECTED_VIEW: [LEGAL_NAME, "icao", "iata", *(f"{name}_token" for name in SENSITIVE_FIELDS)],
+}
 
-def refresh_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
-    """Compute both gold views from the written silver tables, store them and publish them."""
-    traffic, airports = refresh_traffic(spark, lake.flights), read_lake_airports(spark, lake)
-    names = names_from_newest_file(read_silver_airlines(spark, lake.airlines))
-    return {
-        name: publish(overwrite_table(view(traffic, names, airports), lake.gold(name)), name)
-        for name, view in STORED_VIEWS.items()
+
+def store_gold(
+    traffic: DataFrame,
+    names: DataFrame,
+    airports: DataFrame,
+    folder: str,
+    protected: DataFrame | None = None,
+) -> None:
+    """Replace the gold tables, all together or not at all; the yearly one is stored by ``ano``."""
+    routes = over_all_years(traffic)
+    views = {
+        BEST_ROUTES_VIEW: best_routes(routes, names, airports),
+        BEST_AIRLINES_VIEW: best_airlines(routes, names, airports),
+        BEST_AIRLINES_BY_YEAR_VIEW: best_airlines_by_year(traffic, names, airports),
     }
+    if protected is not None:
+        views[PROTECTED_VIEW] = protected
+    tables = Snapshot(traffic.sparkSession, folder).holding_only(*GOLD_COLUMNS)
+    for name, view in views.items():
+        tables.retire(name, tables.folders(name))
+        by_year = ["ano"] if "ano" in view.columns else []
+        tables.append(name, view.select(GOLD_COLUMNS[name]), partition_by=by_year)
+    tables.commit()
+
+
+def publish_gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Publish the stored gold tables as SQL views, and return them by name."""
+    tables, views = Snapshot(spark, folder), {}
+    for name in tables.tables():
+        stored = tables.read(name, schema_of(GOLD_COLUMNS[name], **_TYPES))
+        views[name] = publish(stored.select(GOLD_COLUMNS[name]), name)
+    return views
+
+
+def refresh_gold(spark: SparkSession, lake: Lake, salt: str | None = None) -> dict[str, DataFrame]:
+    """Compute gold from the written silver tables, store it and publish it.
+
+    With a ``salt``, which is stored nowhere, that includes the registry with tokens in place of
+    its sensitive columns.
+    """
+    traffic = refresh_traffic(spark, lake.flights)
+    airlines = read_silver_airlines(spark, lake.airlines)
+    airports = read_stored_airports(spark, lake.airports)
+    protected = tokenize(airlines, SENSITIVE_FIELDS, salt) if salt else None
+    store_gold(traffic, names_from_newest_file(airlines), airports, lake.gold, protected)
+    return publish_gold(spark, lake.gold)
+
+
+def publish_views(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
+    """Publish silver and stored gold for SQL users, who never see a sensitive column in clear."""
+    flights, airlines, airports = silver_tables(spark, lake)
+    # The silver views go by the names that the feeds are known under.
+    silver = {"vra": flights, "air_cia": airlines.drop(*SENSITIVE_FIELDS), "aerodromos": airports}
+    published = {name: publish(table, name) for name, table in silver.items()}
+    return published | publish_gold(spark, lake.gold)
 
 
-def rebuild(run: Run) -> dict[str, DataFrame]:
-    """Redo every load, whatever was done before, and return the gold views by name."""
+def rebuild(run: Run, salt: str | None = None) -> dict[str, DataFrame]:
+    """Redo every load from the raw files, which are only read, and return the gold views."""
     for task in FULL_TASKS.values():
         task(run)
-    return refresh_gold(run.spark, run.lake)
+    return refresh_gold(run.spark, run.lake, salt)

@@ -2,29 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegerType, LongType
 
-from airledger.columns import CODES
-from airledger.operators.keys import add_up
-from airledger.plans.gold.movements import route_traffic
-from airledger.plans.silver.flights import finished_loads, read_silver_flights
+from airledger.columns import ACTUAL_TIMES, CODES
+from airledger.plans.gold.movements import yearly_traffic
+from airledger.plans.silver.table import SILVER_FLIGHTS, flight_folders, open_flights
 from airledger.sources.schemas import schema_of
-from airledger.sources.snapshot import Snapshot
+from airledger.sources.snapshot import Snapshot, folder_key, folder_of_row
 
-_COUNTS = ("qtd", "qtd_partida", "qtd_destino")
-_TRAFFIC = schema_of([*CODES, *_COUNTS], **dict.fromkeys(_COUNTS, LongType()))
+_TOTALS = schema_of(
+    ["folder", *CODES, *ACTUAL_TIMES, "count"],
+    count=LongType(),
+    **dict.fromkeys(ACTUAL_TIMES, IntegerType()),
+)
 
 
 def refresh_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the loads that are not counted yet to the stored route traffic, and return it.
+    """The yearly traffic of the silver flights in ``folder``, which must have been loaded.
 
-    The totals lie inside the flights' ``folder``, so a full load discards them with the flights.
+    The flights' folders never change once written, so each is counted once. The counts of those
+    that a reload or a correction has retired drop out.
     """
-    tables = Snapshot(spark, f"{folder}/totals")
-    new_loads = [load for load in finished_loads(spark, folder) if load > tables.last_batch]
-    if new_loads:
-        flights = read_silver_flights(spark, folder).where(F.col("load").isin(new_loads))
-        stored = tables.read("traffic", _TRAFFIC)
-        tables.replace("traffic", add_up(stored, route_traffic(flights), *_COUNTS))
-        tables.commit(batch=max(new_loads))
-    return tables.read("traffic", _TRAFFIC)
+    flights, totals = open_flights(spark, folder).loaded(), Snapshot(spark, f"{folder}/totals")
+    in_force = {folder_key(path): path for path in flight_folders(flights)}
+    stored = totals.read("traffic", _TOTALS)
+    counted = {row.folder for row in stored.select("folder").distinct().collect()}
+    if counted == in_force.keys():
+        return stored
+    new = flights.read_folders([in_force[key] for key in in_force.keys() - counted], SILVER_FLIGHTS)
+    kept = stored.where(~F.col("folder").isin(list(counted - in_force.keys())))
+    if in_force.keys() - counted:
+        kept = kept.unionByName(yearly_traffic(new.withColumn("folder", folder_of_row()), "folder"))
+    refreshed = totals.replace("traffic", kept)
+    totals.commit()
+    return refreshed

@@ -5,6 +5,8 @@ with swapped columns would load unnoticed, and one line with thousands of fields
 The files are read as lines instead, and each is checked against its own header.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -13,12 +15,15 @@ from airledger.columns import CODE_PAIR, DECISION_DATE, REGISTRY_FIELDS
 from airledger.functions.headers import label_name, named_by
 from airledger.functions.text import empty_to_null
 from airledger.operators.cleaning import split_pair, with_dates
-from airledger.operators.joins import join_dimension
+from airledger.operators.joins import join_measured
 from airledger.sources.delimited import SEPARATOR
+from airledger.sources.loaded_files import LOADED_FILES, note_loaded_files
 from airledger.sources.schemas import schema_of
-from airledger.sources.tables import accepted_path, overwrite_checked, read_or_empty, rejected_path
-from airledger.sources.text_files import first_lines, read_lines
-from airledger.workspace import Scratch
+from airledger.sources.snapshot import Snapshot
+from airledger.sources.text_files import first_lines, read_lines, with_position
+from airledger.workspace import Scratch, materialize
+
+_LISTINGS, _ACCEPTED, _REFUSED = "listings", "accepted", "refused"
 
 SILVER_AIRLINES = schema_of(
     [*(name for name in REGISTRY_FIELDS if name != CODE_PAIR), "icao", "iata", "source_file"],
@@ -39,24 +44,38 @@ def header_columns(headers: DataFrame, file: str) -> DataFrame:
     )
 
 
-def _file_verdicts(lines: DataFrame) -> DataFrame:
-    """Per file, where its header is and whether it names exactly the expected columns."""
+def _with_header(lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each line with the normalised ``names`` of its file's header, and if it ``is_header``."""
+    lines = store(with_position(lines))
     headers = first_lines(lines, "file_path", "position").select(
         F.struct("file_path", F.col("position").alias("header_position")).alias("file"), "line_text"
     )
-    as_expected = F.every(F.col("column_name").eqNullSafe(F.col("expected_name")))
-    return (
-        header_columns(headers, "file")
-        .groupBy("file")
-        .agg((as_expected & (F.count("*") == len(REGISTRY_FIELDS))).alias("header_ok"))
-        .select("file.*", "header_ok")
-    )
+    names = F.sort_array(F.collect_list(F.struct("column_no", "column_name")))["column_name"]
+    files = header_columns(headers, "file").groupBy("file").agg(names.alias("names"))
+    joined = join_measured(lines, store(files.select("file.*", "names")), ["file_path"], "inner")
+    return joined.withColumn("is_header", F.col("position") == F.col("header_position"))
+
+
+def scan_exports(spark: SparkSession, landing: str) -> DataFrame:
+    """The non-blank lines of all files as text fields, each under the name in its file's header.
 
+    Unlike a load it refuses nothing. A field is null if it is empty, if the line is too short, or
+    if the header lacks its name or has it twice.
+    """
+    lines = _with_header(read_lines(spark, landing), materialize)
+    rows = lines.where(~F.col("is_header") & (F.trim("line_text") != ""))
+    fields = []
+    for name in REGISTRY_FIELDS:
+        is_unique = F.array_size("names") - F.array_size(F.array_remove("names", name)) == 1
+        value = F.get("fields", F.array_position("names", name).cast("int") - 1)
+        fields.append(F.when(is_unique, empty_to_null(value)).alias(name))
+    return rows.withColumn("fields", F.split("line_text", SEPARATOR)).select(fields)
 
-def silver_rows(lines: DataFrame) -> DataFrame:
+
+def _silver_rows(lines: DataFrame) -> DataFrame:
     """A typed row per good line. Any other line keeps its text and gets a ``fault``."""
-    judged = join_dimension(lines, _file_verdicts(lines), ["file_path"], "inner")
-    is_good_header = F.col("header_ok") & (F.col("position") == F.col("header_position"))
+    judged = lines.withColumn("header_ok", F.col("names") == F.lit(list(REGISTRY_FIELDS)))
+    is_good_header = F.col("header_ok") & F.col("is_header")
     fault = F.when(~F.col("header_ok"), "header").when(
         F.array_size("fields") != len(REGISTRY_FIELDS), "field_count"
     )
@@ -70,6 +89,7 @@ def silver_rows(lines: DataFrame) -> DataFrame:
                 for index, name in enumerate(REGISTRY_FIELDS)
             ),
             "source_file",
+            "file_name",
             "fault",
             F.when(F.isnotnull("fault"), F.col("line_text")).alias("refused_line"),
         )
@@ -77,19 +97,33 @@ def silver_rows(lines: DataFrame) -> DataFrame:
     return with_dates(split_pair(rows, CODE_PAIR, "icao", "iata"), [DECISION_DATE])
 
 
+def open_airlines(spark: SparkSession, folder: str) -> Snapshot:
+    """The table in ``folder``, to stage changes on; a folder of any other layout is refused."""
+    return Snapshot(spark, folder).holding_only(_LISTINGS, LOADED_FILES, "streams")
+
+
+def stage_registry_lines(tables: Snapshot, lines: DataFrame) -> None:
+    """Stage the listings in whole files' lines, the refused lines, and the note of the files."""
+    with Scratch(lines.sparkSession) as scratch:
+        rows = _silver_rows(_with_header(lines, scratch.save))
+        part = F.when(F.isnull("fault"), _ACCEPTED).otherwise(_REFUSED)
+        note_loaded_files(tables, tables.append(_LISTINGS, rows, part, gather=False))
+
+
 def load_airlines(spark: SparkSession, landing: str, folder: str) -> DataFrame:
-    """Overwrite the silver airlines from all files in ``landing``; refused lines go aside."""
-    with Scratch(spark) as scratch:
-        rows = silver_rows(scratch.save(read_lines(spark, landing)))
-        overwrite_checked(rows, folder, F.isnotnull("fault"))
+    """Replace the silver airlines by the listings of all files in ``landing``."""
+    tables = open_airlines(spark, folder)
+    tables.clear()
+    stage_registry_lines(tables, read_lines(spark, landing))
+    tables.commit()
     return read_silver_airlines(spark, folder)
 
 
 def read_silver_airlines(spark: SparkSession, folder: str) -> DataFrame:
-    """The listings that :func:`load_airlines` wrote."""
-    return read_or_empty(spark, accepted_path(folder), SILVER_AIRLINES)
+    """The loaded listings. A table that no load has finished is refused."""
+    return open_airlines(spark, folder).loaded().read(_LISTINGS, SILVER_AIRLINES, [_ACCEPTED])
 
 
 def read_refused_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines that :func:`load_airlines` set aside, for a wrong ``header`` or ``field_count``."""
-    return read_or_empty(spark, rejected_path(folder), REFUSED_LINES)
+    """The lines that the loads set aside, for a wrong ``header`` or ``field_count``."""
+    return open_airlines(spark, folder).read(_LISTINGS, REFUSED_LINES, [_REFUSED])

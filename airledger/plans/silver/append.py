@@ -1,68 +1,71 @@
-"""Incremental load by file: only deliveries that are not loaded yet are appended."""
+"""Loading raw records into the silver flights: all anew, or only what is not there yet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampType
 
-from airledger.columns import FLIGHT_FIELDS, TIMES
-from airledger.functions.times import file_month
-from airledger.operators.cleaning import with_timestamps
-from airledger.operators.joins import join_dimension, keep_keys
-from airledger.sources.schemas import schema_of
+from airledger.operators.joins import join_measured, keep_keys
+from airledger.plans.silver.table import FLIGHTS, as_silver, flight_part, open_flights
+from airledger.sources.loaded_files import note_loaded_files, read_loaded_files
 from airledger.sources.snapshot import Snapshot
+from airledger.workspace import Scratch
 
 LOADED = "done"
-LOAD_LOG = schema_of(["source_file", "started_at", "status"], started_at=TimestampType())
-APPENDED_FLIGHTS = schema_of(
-    ["record_id", "source_file", "received_at", *FLIGHT_FIELDS, "file_month"],
-    record_id=LongType(),
-    **dict.fromkeys(["received_at", *TIMES], TimestampType()),
-)
 
 
-def loaded_files(load_log: DataFrame) -> DataFrame:
+def finished_files(load_log: DataFrame) -> DataFrame:
     """The files that some attempt finished; a later failure undoes nothing."""
     return load_log.where(F.col("status") == LOADED).select("source_file").distinct()
 
 
-def unloaded_records(records: DataFrame, load_log: DataFrame) -> DataFrame:
+def unloaded_records(records: DataFrame, loaded_files: DataFrame) -> DataFrame:
     """The records of all files that are not loaded, however old they are.
 
     Of the loaded files, which are nearly all, only the column of file names is read.
     """
     delivered = records.select("source_file").distinct()
-    pending = delivered.join(loaded_files(load_log), "source_file", "left_anti")
+    pending = delivered.join(loaded_files, "source_file", "left_anti")
     return keep_keys(records, pending, "source_file")
 
 
-def _as_silver(records: DataFrame) -> DataFrame:
-    return with_timestamps(records, TIMES).withColumn("file_month", file_month("source_file"))
+def load_records(records: DataFrame, folder: str, load_log: DataFrame | None = None) -> None:
+    """Replace the table by raw records; with a ``load_log``, by those of its finished files."""
+    tables = open_flights(records.sparkSession, folder)
+    tables.clear()
+    if load_log is not None:
+        records = keep_keys(records, finished_files(load_log), "source_file")
+    written = tables.append(FLIGHTS, as_silver(records), flight_part())
+    note_loaded_files(tables, written if load_log is None else finished_files(load_log))
+    tables.commit()
 
 
-def adopt_loaded_files(records: DataFrame, load_log: DataFrame, folder: str) -> None:
-    """Start the tables in ``folder`` from an existing load log and the files it calls loaded."""
-    loaded = join_dimension(records, loaded_files(load_log), ["source_file"], "left_semi")
-    tables = Snapshot(records.sparkSession, folder)
-    tables.replace("flights", _as_silver(loaded))
-    tables.replace("load_log", load_log.select(LOAD_LOG.names))
-    tables.commit()
+def stage_missing_records(tables: Snapshot, records: DataFrame) -> DataFrame:
+    """Stage the raw records whose ``record_id`` is not stored, and return them as written.
+
+    A month reload may have brought part of a file already. Only the ids of the months concerned
+    are read, and nothing stored is rewritten.
+    """
+    with Scratch(records.sparkSession) as scratch:
+        incoming = scratch.save(as_silver(records))
+        parts = tables.touched_parts(FLIGHTS, incoming, flight_part())
+        stored = tables.read(FLIGHTS, "record_id long", parts)
+        known = join_measured(stored, incoming.select("record_id"), ["record_id"], "left_semi")
+        note_loaded_files(tables, incoming)
+        return tables.append(FLIGHTS, incoming.join(known, "record_id", "left_anti"), flight_part())
 
 
-def append_new_files(records: DataFrame, folder: str) -> DataFrame:
-    """Append the records of unloaded files to ``flights`` and return them as written.
+def append_missing_records(records: DataFrame, folder: str) -> DataFrame:
+    """Append the raw records that the table lacks, and return them as written.
 
-    The records and their entries in ``load_log`` become visible together, so a run that stops
+    They become visible together with the note that their files are loaded, so a run that stops
     at any point can simply be started again.
     """
-    tables = Snapshot(records.sparkSession, folder)
-    new_records = unloaded_records(records, tables.read("load_log", LOAD_LOG))
-    appended = tables.append("flights", _as_silver(new_records))
-    files = appended.select("source_file").distinct()
-    tables.append("load_log", files.withColumns({"started_at": F.now(), "status": F.lit(LOADED)}))
+    tables = open_flights(records.sparkSession, folder)
+    appended = stage_missing_records(tables, records)
     tables.commit()
     return appended
 
 
-def read_appended_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole table that :func:`append_new_files` maintains."""
-    return Snapshot(spark, folder).read("flights", APPENDED_FLIGHTS)
+def append_new_files(records: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`append_missing_records`, but the files noted as loaded are not looked into."""
+    loaded = read_loaded_files(open_flights(records.sparkSession, folder))
+    return append_missing_records(unloaded_records(records, loaded), folder)

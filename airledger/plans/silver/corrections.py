@@ -3,11 +3,8 @@
 A record that lacks a field of the flight key cannot be matched and stands for a flight of its own.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampType
 
 from airledger.columns import (
     ACTUAL_ARRIVAL,
@@ -18,92 +15,97 @@ from airledger.columns import (
     FLIGHT_KEY,
     FLIGHT_NUMBER,
     FLIGHT_STATUS,
+    ORIGIN,
     ROUTE,
     SCHEDULED_DEPARTURE,
-    TIMES,
 )
 from airledger.functions.text import non_empty
-from airledger.functions.times import in_year, month_or_unknown, strict_time
-from airledger.operators.cleaning import with_timestamps
-from airledger.operators.key_bitmap import split_by_keys
+from airledger.functions.times import in_year
+from airledger.operators.joins import join_measured
 from airledger.operators.keys import latest_per_key
 from airledger.operators.sequences import Sequences
 from airledger.operators.skew import hot_keys
-from airledger.sources.schemas import schema_of
-from airledger.sources.snapshot import Snapshot
+from airledger.plans.silver.table import (
+    FLIGHTS,
+    INVALID_SCHEDULE_SUFFIX,
+    as_silver,
+    flight_part,
+    open_flights,
+    read_silver_flights,
+)
+from airledger.sources.loaded_files import note_loaded_files
+from airledger.sources.snapshot import Snapshot, folder_key, folder_of_row
 from airledger.sources.tables import read_table
-from airledger.workspace import job_folder
+from airledger.workspace import Scratch, job_folder
 
 CORRECTABLE_FIELDS = tuple(name for name in FLIGHT_FIELDS if name not in FLIGHT_KEY)
 RECORDS_OF_A_FLIGHT = Sequences(FLIGHT_KEY, DELIVERY_ORDER)
 
-# Flights are matched on the scheduled departure as delivered, even where that is no valid time.
-MERGE_KEY = (*FLIGHT_KEY, "invalid_schedule", "unmatched_record_id")
-LATEST_FLIGHTS = schema_of(
-    ["record_id", "source_file", "received_at", *FLIGHT_FIELDS, *MERGE_KEY[-2:]],
-    **dict.fromkeys(["record_id", "unmatched_record_id"], LongType()),
-    **dict.fromkeys(["received_at", *TIMES], TimestampType()),
-)
-# A batch counts as small if the months that it touches hold this many times its rows.
-SMALL_BATCH_RATIO = 4
-
-
-def with_merge_key(records: DataFrame) -> DataFrame:
-    """Raw records with typed times, and with the further columns of ``MERGE_KEY``."""
-    is_invalid = strict_time(SCHEDULED_DEPARTURE).isNull()
-    is_matched = F.coalesce(non_empty(*FLIGHT_KEY), F.lit(False))
-    keyed = records.withColumns(
-        {
-            "invalid_schedule": F.when(is_invalid, F.col(SCHEDULED_DEPARTURE)),
-            "unmatched_record_id": F.when(~is_matched, F.col("record_id")),
-        }
-    )
-    return with_timestamps(keyed, TIMES)
 
+def with_flight(rows: DataFrame) -> DataFrame:
+    """Add to silver rows the ``flight`` that they describe, and their ``recency`` within it."""
+    has_schedule = F.isnotnull(SCHEDULED_DEPARTURE) | F.isnotnull("invalid_schedule")
+    is_matched = non_empty(AIRLINE, FLIGHT_NUMBER, ORIGIN) & has_schedule
+    alone = F.when(is_matched, None).otherwise(F.col("record_id")).alias("alone")
+    flight = F.struct(*FLIGHT_KEY, "invalid_schedule", alone)
+    return rows.withColumns({"flight": flight, "recency": F.struct(*DELIVERY_ORDER)})
 
-def _scheduled_month() -> Column:
-    """The part of a table in which a flight is kept; no correction can change it."""
-    return month_or_unknown(SCHEDULED_DEPARTURE)
 
+def _folders_with_rivals(tables: Snapshot, table: str, batch: DataFrame) -> list[str]:
+    """The folders that may hold another record of one of the batch's flights."""
+    parts = tables.touched_parts(table, batch, flight_part())
+    movable = [part for part in tables.parts(table) if part.endswith(INVALID_SCHEDULE_SUFFIX)]
+    if movable and not batch.where(F.isnotnull("invalid_schedule")).isEmpty():
+        parts += movable
+    return tables.folders(table, parts)
 
-def merge_by_month(
-    tables: Snapshot, table: str, incoming: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Stage what ``merge`` makes of the stored rows that a keyed batch concerns, and return it.
 
-    Only the months that the batch touches are read and rewritten. If the batch is small beside
-    them, their other flights are copied as they lie, without a shuffle.
+def stage_latest(
+    tables: Snapshot, table: str, rows: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Stage a merge of silver rows that leaves only the latest record of each of their flights.
+
+    Returns the rows that it adds and the stored rows that it removes, the latter in ``scratch``.
+    Stored rows are read only in the months concerned, and only a folder that loses a row is
+    rewritten, so a batch of new flights is a plain append.
     """
-    month = _scheduled_month()
-    months = tables.touched_parts(table, incoming, month)
-    stored = tables.read(table, incoming.schema, months)
-    if not months or stored.count() < SMALL_BATCH_RATIO * incoming.count():
-        return tables.replace(table, merge(stored), month, months)
-    concerned, others = split_by_keys(stored, incoming, MERGE_KEY)
-    merged = tables.replace(table, merge(concerned), month, months)
-    tables.append(table, others, month, gather=False)
-    return merged
+    batch = scratch.save(latest_per_key(with_flight(rows), ["flight"], ["recency"]))
+    folders = _folders_with_rivals(tables, table, batch)
+    if not folders:
+        return tables.append(table, batch.select(rows.columns), flight_part()), rows.limit(0)
+
+    def read(folders: list[str]) -> DataFrame:
+        stored = tables.read_folders(folders, rows.schema)
+        return with_flight(stored.withColumn("folder", folder_of_row()))
+
+    rivals = join_measured(read(folders), batch.select("flight"), ["flight"], "left_semi")
+    rivals, shared = scratch.save(rivals), ["flight", "recency"]
+    contest = rivals.select(shared).union(batch.select(shared)).groupBy("flight")
+    winners = scratch.save(contest.agg(F.max("recency").alias("best")))
+    beaten = "recency < best"
+    removed = join_measured(rivals, winners, ["flight"], "left_semi", beaten)
+    changed = {row.folder for row in removed.select("folder").distinct().collect()}
+    if folders := [folder for folder in folders if folder_key(folder) in changed]:
+        survivors = join_measured(read(folders), winners, ["flight"], "left_anti", beaten)
+        tables.retire(table, folders)
+        tables.append(table, survivors.select(rows.columns), flight_part(), gather=False)
+    won = batch.join(winners.toDF(*shared), shared).join(rivals, shared, "left_anti")
+    added = tables.append(table, won.select(rows.columns), flight_part())
+    return added, removed.select(rows.columns)
 
 
 def upsert_flights(records: DataFrame, folder: str) -> None:
-    """Merge a batch of raw records into the table of each flight's latest record.
+    """Merge raw records into the silver flights, leaving one record for each of their flights.
 
     Batches may come in any order and more than once: an older record never replaces a newer.
     """
-    tables, incoming = Snapshot(records.sparkSession, folder), with_merge_key(records)
-
-    def latest(stored: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(incoming), MERGE_KEY, DELIVERY_ORDER)
-
-    merge_by_month(tables, "flights", incoming, latest)
+    tables = open_flights(records.sparkSession, folder)
+    with Scratch(records.sparkSession) as scratch:
+        stage_latest(tables, FLIGHTS, as_silver(records), scratch)
+    note_loaded_files(tables, records)
     tables.commit()
 
 
-def read_latest_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that :func:`upsert_flights` maintains."""
-    return Snapshot(spark, folder).read("flights", LATEST_FLIGHTS)
-
-
 def _changed_fields(records: DataFrame) -> DataFrame:
     paired = RECORDS_OF_A_FLIGHT.with_previous(records, ["record_id", *CORRECTABLE_FIELDS])
     comparisons = [
@@ -134,9 +136,10 @@ def flights_upsert_latest(
     """Merge the deliveries, a year at a time, into a table of each flight's latest record."""
     records = read_table(spark, data_dir, "flights_raw")
     folder = job_folder(spark, folder, "latest")
-    for year in sorted(records.agg(F.collect_set(F.year("received_at"))).first()[0]):
-        upsert_flights(records.where(in_year("received_at", year)), folder)
-    return read_latest_flights(spark, folder).select(
+    years = sorted(records.agg(F.collect_set(F.year("received_at"))).first()[0])
+    for batch in [records.where(in_year("received_at", year)) for year in years] or [records]:
+        upsert_flights(batch, folder)
+    return read_silver_flights(spark, folder).select(
         "record_id",
         AIRLINE,
         FLIGHT_NUMBER,

@@ -1,29 +1,23 @@
-"""The silver flights table: snake-case names, typed times, one folder per flight month.
+"""Loading the flight feed's JSON files into the silver flights."""
 
-Within a month, each load has a folder of its own. A full load is number 0 and replaces everything;
-later ones add to it, and writing one of them again replaces just its own rows.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampType
 
-from airledger.columns import (
-    ACTUAL_DEPARTURE,
-    FLIGHT_FIELDS,
-    FLIGHT_MONTH,
-    SCHEDULED_DEPARTURE,
-    TIMES,
-)
 from airledger.functions.headers import camel_name, column_names
-from airledger.functions.json_text import with_json_records
-from airledger.functions.times import month_or_unknown
-from airledger.operators.cleaning import with_timestamps
-from airledger.sources import filesystem
+from airledger.functions.json_text import shield_numbers, unshield_numbers, with_json_records
+from airledger.operators.cleaning import with_costly_column
+from airledger.plans.silver.table import (
+    FLIGHTS,
+    UNREADABLE,
+    as_silver,
+    flight_part,
+    open_flights,
+    read_silver_flights,
+)
+from airledger.sources.loaded_files import note_loaded_files
 from airledger.sources.schemas import schema_of
-from airledger.sources.tables import accepted_path, overwrite_checked, read_or_empty, rejected_path
+from airledger.sources.snapshot import Snapshot
 from airledger.sources.text_files import read_lines
-from airledger.workspace import checkpoint
 
 # The field names in the flight feed's JSON files.
 FEED_FIELDS = (
@@ -40,19 +34,7 @@ FEED_FIELDS = (
     "CódigoJustificativa",
 )
 
-SILVER_FLIGHTS = schema_of(
-    ["source_file", *FLIGHT_FIELDS, FLIGHT_MONTH, "load"],
-    load=LongType(),
-    **dict.fromkeys(TIMES, TimestampType()),
-)
-UNREADABLE_LINES = schema_of(["source_file", "unreadable_line", "load"], load=LongType())
-
-FULL_LOAD = 0
-
-
-def flight_month() -> Column:
-    """The month that a typed record is filed under: scheduled departure, else actual."""
-    return month_or_unknown(SCHEDULED_DEPARTURE, ACTUAL_DEPARTURE)
+UNREADABLE_LINES = schema_of(["source_file", "unreadable_line"])
 
 
 def feed_records(lines: DataFrame) -> DataFrame:
@@ -61,68 +43,35 @@ def feed_records(lines: DataFrame) -> DataFrame:
     A line that cannot be read gives one row with its text in ``unreadable_line`` instead, so
     each line is parsed once whatever becomes of it.
     """
-    parsed = with_json_records(lines, "line_text", schema_of(FEED_FIELDS), "records")
+    names, file = column_names(FEED_FIELDS, camel_name), ["source_file", "file_name"]
+    shielded = with_costly_column(lines, "json", shield_numbers(F.col("line_text")))
+    parsed = with_json_records(shielded, "json", schema_of(FEED_FIELDS), "records")
     unreadable = F.when(F.isnull("records"), F.coalesce("line_text", F.lit("")))
-    marked = parsed.select("source_file", unreadable.alias("unreadable_line"), "records")
+    marked = parsed.select(*file, unreadable.alias("unreadable_line"), "records")
     records = F.inline(F.coalesce("records", F.array(F.lit(None))))
-    return marked.select(
-        "source_file", records.alias(*column_names(FEED_FIELDS, camel_name)), "unreadable_line"
-    )
-
-
-def silver_rows(lines: DataFrame) -> DataFrame:
-    """:func:`feed_records` with typed times and the flight month."""
-    return with_timestamps(feed_records(lines), TIMES).withColumn(FLIGHT_MONTH, flight_month())
+    fields = marked.select(*file, records.alias(*names), "unreadable_line")
+    return fields.withColumns({name: unshield_numbers(F.col(name)) for name in names})
 
 
-def write_load(lines: DataFrame, folder: str, load: int) -> None:
-    """Write the records of JSON lines as the load with the given number; bad lines go aside."""
-    overwrite_checked(
-        silver_rows(lines).withColumn("load", F.lit(load)),
-        folder,
-        rejected=F.isnotnull("unreadable_line"),
-        partition_by=[FLIGHT_MONTH, "load"],
-        keep_other_partitions=load != FULL_LOAD,
-    )
-    marker = f"{folder}/_loads/{load}.done"
-    if not filesystem.exists(lines.sparkSession, marker):
-        filesystem.create_text(lines.sparkSession, marker, "")
+def stage_flight_lines(tables: Snapshot, lines: DataFrame) -> None:
+    """Stage the records of JSON lines, their bad lines, and the note that the files are loaded.
 
-
-def finished_loads(spark: SparkSession, folder: str) -> list[int]:
-    """The numbers of the loads that were written to the end."""
-    names = filesystem.list_names(spark, f"{folder}/_loads")
-    return sorted(int(name.removesuffix(".done")) for name in names if name.endswith(".done"))
+    A file holds about one month, so nothing needs to be shuffled.
+    """
+    part = F.when(F.isnull("unreadable_line"), flight_part()).otherwise(UNREADABLE)
+    written = tables.append(FLIGHTS, as_silver(feed_records(lines)), part, gather=False)
+    note_loaded_files(tables, written)
 
 
 def load_flights(spark: SparkSession, landing: str, folder: str) -> DataFrame:
-    """Overwrite the silver flights from all JSON files in ``landing``."""
-    write_load(read_lines(spark, landing), folder, FULL_LOAD)
+    """Replace the silver flights by the records of all JSON files in ``landing``."""
+    tables = open_flights(spark, folder)
+    tables.clear()
+    stage_flight_lines(tables, read_lines(spark, landing))
+    tables.commit()
     return read_silver_flights(spark, folder)
 
 
-def read_silver_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """The flights of all loads."""
-    return read_or_empty(spark, accepted_path(folder), SILVER_FLIGHTS)
-
-
 def read_unreadable_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the loads set aside."""
-    return read_or_empty(spark, rejected_path(folder), UNREADABLE_LINES).drop(FLIGHT_MONTH)
-
-
-def files_of_full_load(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The distinct ``source_file`` of the full load's rows, good or bad; None if it has none.
-
-    A full load that did not finish may hold only part of a file, so it cannot be built upon.
-    """
-    accepted, rejected = (
-        read(spark, folder).select("source_file", "load")
-        for read in (read_silver_flights, read_unreadable_lines)
-    )
-    rows = accepted.union(rejected).where(F.col("load") == FULL_LOAD)
-    if rows.isEmpty():
-        return None
-    if FULL_LOAD not in finished_loads(spark, folder):
-        raise RuntimeError(f"the full load into {folder} did not finish; run it again")
-    return checkpoint(rows.select("source_file").distinct())
+    return open_flights(spark, folder).read(FLIGHTS, UNREADABLE_LINES, [UNREADABLE])

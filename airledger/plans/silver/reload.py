@@ -1,39 +1,46 @@
-"""Reloading one month of flights, as the monthly run parameter asks."""
+"""Reloading one month of the silver flights, as the monthly run parameter asks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.columns import ACTUAL_DEPARTURE, FLIGHT_MONTH, SCHEDULED_DEPARTURE, TIMES
+from airledger.columns import ACTUAL_DEPARTURE, FLIGHT_MONTH, SCHEDULED_DEPARTURE
 from airledger.functions.times import month_label
-from airledger.operators.cleaning import with_timestamps
-from airledger.plans.silver.flights import flight_month
-from airledger.sources.tables import overwrite_table, read_parquet
-
-
-def _with_month(records: DataFrame) -> DataFrame:
-    return with_timestamps(records, TIMES).withColumn(FLIGHT_MONTH, flight_month())
+from airledger.plans.silver.flights import feed_records
+from airledger.plans.silver.table import (
+    FLIGHTS,
+    as_silver,
+    flight_part,
+    month_parts,
+    open_flights,
+    read_silver_flights,
+)
+from airledger.sources.loaded_files import loaded_lines
+from airledger.sources.text_files import read_lines
 
 
 def records_of_month(records: DataFrame, parameter: str) -> DataFrame:
-    """The typed records of the month named by a parameter such as ``20219``."""
+    """The silver rows of the month named by a parameter such as ``20219``."""
     month = month_label(parameter)
     # Implied by the exact test below, but Parquet can skip row groups by a prefix of the text.
     prefix = f"{month[:4]}-{month[4:]}-"
     due, left = (F.col(time).startswith(prefix) for time in (SCHEDULED_DEPARTURE, ACTUAL_DEPARTURE))
-    return _with_month(records.where(due | left)).where(F.col(FLIGHT_MONTH) == month)
-
-
-def store_by_month(records: DataFrame, path: str) -> DataFrame:
-    """Overwrite a table with the typed records, one partition per flight month."""
-    return overwrite_table(_with_month(records), path, [FLIGHT_MONTH])
+    return as_silver(records.where(due | left)).where(F.col(FLIGHT_MONTH) == month)
 
 
-def reload_month(records: DataFrame, path: str, parameter: str) -> DataFrame:
-    """Rewrite one month's partition from all records, however late, and return the whole table.
+def reload_month(records: DataFrame, folder: str, parameter: str) -> DataFrame:
+    """Replace one month by all its raw records, however late, and return the whole table.
 
-    The old partition stays until the new one is complete. A month without records is left alone.
+    The old month stays in force until the new one is complete.
     """
-    month = records_of_month(records, parameter)
-    writer = month.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=FLIGHT_MONTH)
-    return read_parquet(records.sparkSession, path, month.schema)
+    month, tables = records_of_month(records, parameter), open_flights(records.sparkSession, folder)
+    tables.replace(FLIGHTS, month, flight_part(), month_parts(month_label(parameter)))
+    tables.commit()
+    return read_silver_flights(records.sparkSession, folder)
+
+
+def reload_month_from_files(
+    spark: SparkSession, landing: str, folder: str, parameter: str
+) -> DataFrame:
+    """Like :func:`reload_month`, from the loaded JSON files; new ones are left to the next load."""
+    lines = loaded_lines(open_flights(spark, folder).loaded(), read_lines(spark, landing))
+    return reload_month(feed_records(lines), folder, parameter)

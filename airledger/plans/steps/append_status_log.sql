@@ -1 +1 @@
-SELECT DISTINCT * FROM lookup_log
+SELECT * FROM lookup_log

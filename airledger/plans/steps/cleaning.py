@@ -21,7 +21,7 @@ from airledger.operators.protection import tokenize
 from airledger.plans.inputs import read_flights
 from airledger.plans.registry.current import newest_listing
 from airledger.plans.silver.airlines import header_columns
-from airledger.plans.silver.append import unloaded_records
+from airledger.plans.silver.append import finished_files, unloaded_records
 from airledger.plans.silver.flights import FEED_FIELDS
 from airledger.plans.silver.reload import records_of_month
 from airledger.sources.schemas import schema_of
@@ -82,10 +82,11 @@ def protect_columns(spark: SparkSession, data_dir: str, salt: str = "example-sal
 
 def month_slice(spark: SparkSession, data_dir: str, parameter: str = "20219") -> DataFrame:
     """The records that a reload of the named month would write."""
-    return records_of_month(read_table(spark, data_dir, "flights_raw"), parameter)
+    month = records_of_month(read_table(spark, data_dir, "flights_raw"), parameter)
+    return month.drop("invalid_schedule")
 
 
 def incremental_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that the next incremental load would append."""
     records = read_table(spark, data_dir, "flights_raw")
-    return unloaded_records(records, read_table(spark, data_dir, "load_log"))
+    return unloaded_records(records, finished_files(read_table(spark, data_dir, "load_log")))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from airledger.columns import CODE_PAIR, DECISION_DATE, LEGAL_NAME
 from airledger.operators.cleaning import split_pair, with_dates
 from airledger.plans.inputs import read_airline_names
+from airledger.sources.snapshot import overwrite_table
 from airledger.sources.status_log import FOUND, append_rows, read_log
-from airledger.sources.tables import overwrite_table, publish, read_table
-from airledger.workspace import work_folder
+from airledger.sources.tables import publish, read_table
+from airledger.workspace import job_folder
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,15 +17,18 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flights_raw")
 
 
-def write_parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_parquet_overwrite(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Refresh a Parquet table of all registry listings, cleaned, and return it as written."""
     listings = split_pair(read_table(spark, data_dir, "airlines_raw"), CODE_PAIR, "icao", "iata")
-    return overwrite_table(with_dates(listings, [DECISION_DATE]), work_folder(spark, "listings"))
+    cleaned = with_dates(listings, [DECISION_DATE])
+    return overwrite_table(cleaned, job_folder(spark, folder, "listings"))
 
 
-def append_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the table of past lookup statuses over into the dated semicolon log."""
-    folder = work_folder(spark, "status-log")
+def append_status_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Append every row of the table of past lookup statuses to the dated semicolon log."""
+    folder = job_folder(spark, folder, "status-log")
     append_rows(read_table(spark, data_dir, "lookup_log"), folder)
     return read_log(spark, folder)
 

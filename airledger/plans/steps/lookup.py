@@ -29,10 +29,10 @@ def rows_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded answer about a code that flights use, old ones too, as a typed row."""
     responses = read_table(spark, data_dir, "airport_responses")
     codes = airport_codes(read_flights(spark, data_dir))
-    return interpret_answers(responses.join(codes, "icao", "left_semi"))
+    return interpret_answers(responses.join(codes, "icao", "left_semi")).drop("body")
 
 
 def lookup_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports that a full lookup would store, without storing or logging anything."""
     codes = airport_codes(read_flights(spark, data_dir))
-    return found_airports(look_up(codes, read_recorded_service(spark, data_dir)))
+    return found_airports(look_up(codes, read_recorded_service(spark, data_dir))).drop("body")

@@ -1,3 +1,3 @@
 SELECT run_date, count(*) AS lines, count(*) FILTER (status = 'ok') AS found
-FROM (SELECT DISTINCT * FROM lookup_log)
+FROM lookup_log
 GROUP BY run_date

@@ -20,7 +20,7 @@ from airledger.functions.text import non_empty
 from airledger.functions.times import month_of, seconds_between
 from airledger.plans.inputs import read_flights
 from airledger.plans.traffic.airports import departures
-from airledger.sources.tables import overwrite_table
+from airledger.sources.snapshot import overwrite_table
 from airledger.workspace import job_folder
 
 # 2**14 registers: at most 16 kB per sketch and a standard error of 0.8%.

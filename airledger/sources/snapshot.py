@@ -7,7 +7,8 @@ folders now in force. Until then, readers and restarted jobs see the previous ve
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,17 @@ from airledger.sources import filesystem
 from airledger.sources.tables import empty_table
 
 _PART = "part"
+_ONLY_TABLE = "rows"
+
+
+def folder_of_row() -> Column:
+    """The :func:`folder_key` of the folder from which a row is read."""
+    return F.regexp_extract("_metadata.file_path", f"([^/]+/{_PART}=[^/]+)/[^/]+$", 1)
+
+
+def folder_key(folder: str) -> str:
+    """What tells one of a table's folders from the others, wherever the table lies."""
+    return "/".join(folder.split("/")[-2:])
 
 
 class Snapshot:
@@ -36,8 +48,25 @@ class Snapshot:
         if self._version:
             state = json.loads(filesystem.read_text(spark, self._version_file()))
         self.last_batch: int = state["batch"]
+        self.generation: int = state.get("generation", 0)
         self._tables: dict[str, dict[str, list[str]]] = state["tables"]
 
+    def is_loaded(self) -> bool:
+        """Whether any update has finished."""
+        return self._version > 0
+
+    def loaded(self) -> Self:
+        """The same tables, unless no update has ever finished: that must not pass for no rows."""
+        if not self.is_loaded():
+            raise RuntimeError(f"no load into {self._folder} has finished")
+        return self
+
+    def holding_only(self, *names: str) -> Self:
+        """The same tables, unless the folder holds something else than tables of these names."""
+        if foreign := set(filesystem.list_names(self._spark, self._folder)) - {"versions", *names}:
+            raise ValueError(f"{self._folder} has another layout: it holds {min(foreign)}")
+        return self
+
     def tables(self) -> list[str]:
         """The names of the tables."""
         return sorted(self._tables)
@@ -86,27 +115,40 @@ class Snapshot:
         self, table: str, schema: StructType | str, parts: Collection[str] | None = None
     ) -> DataFrame:
         """The table, or the named parts of it; empty if it was never written."""
-        return self._read(self.folders(table, parts), schema)
+        return self.read_folders(self.folders(table, parts), schema)
+
+    def read_folders(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+        """The rows in some of a table's folders."""
+        if not folders:
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*folders)
 
     def append(
-        self, table: str, rows: DataFrame, part: Column | None = None, gather: bool = True
+        self,
+        table: str,
+        rows: DataFrame,
+        part: Column | None = None,
+        gather: bool = True,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Stage more rows for a table, labelled by ``part``, and return them as written.
 
         Each part's rows are gathered into evenly sized tasks, lest every task leave a small file
-        in every part. Rows that already come part by part need no ``gather``.
+        in every part. Rows that already come part by part need no ``gather``. A table that is
+        always written whole may instead have Spark's own partitions, by ``partition_by``.
         """
         path = f"{table}/{uuid.uuid4().hex}"
         labelled = rows.withColumn(_PART, F.lit("all") if part is None else part)
         if gather and part is not None:
             labelled = labelled.hint("rebalance", _PART)
-        labelled.write.parquet(f"{self._folder}/{path}", partitionBy=_PART)
+        labelled.write.parquet(f"{self._folder}/{path}", partitionBy=[_PART, *partition_by])
         names = filesystem.list_names(self._spark, f"{self._folder}/{path}")
         written = [f"{path}/{name}" for name in names if name.startswith(f"{_PART}=")]
         stored = self._tables.setdefault(table, {})
         for part_path in written:
             stored.setdefault(part_path.rpartition("=")[2], []).append(part_path)
-        return self._read([f"{self._folder}/{part_path}" for part_path in written], rows.schema)
+        folders = [f"{self._folder}/{part_path}" for part_path in written]
+        return self.read_folders(folders, rows.schema).select(rows.columns)
 
     def replace(
         self,
@@ -116,23 +158,44 @@ class Snapshot:
         parts: Collection[str] | None = None,
     ) -> DataFrame:
         """Stage rows in place of the table, or of the named parts, and return them as written."""
-        for label in self.parts(table):
-            if parts is None or label in parts:
-                del self._tables[table][label]
+        self.retire(table, self.folders(table, parts))
         return self.append(table, rows, part)
 
+    def retire(self, table: str, folders: Collection[str]) -> None:
+        """Stage that some folders no longer belong to a table; their files stay where they are."""
+        retired = set(map(folder_key, folders))
+        self._tables[table] = {
+            label: left
+            for label, paths in self._tables.get(table, {}).items()
+            if (left := [path for path in paths if folder_key(path) not in retired])
+        }
+
+    def clear(self) -> None:
+        """Stage that all tables start anew, as the next ``generation``."""
+        self.generation += 1
+        self._tables = {table: {} for table in self._tables}
+
     def commit(self, batch: int | None = None) -> None:
         """Make all staged changes visible at once, noting the stream batch they came from."""
         if batch is not None:
             self.last_batch = batch
         self._version += 1
-        state = {"batch": self.last_batch, "tables": self._tables}
+        state = {"batch": self.last_batch, "generation": self.generation, "tables": self._tables}
         filesystem.create_text(self._spark, self._version_file(), json.dumps(state))
 
     def _version_file(self) -> str:
         return f"{self._folder}/versions/{self._version:010d}.json"
 
-    def _read(self, folders: list[str], schema: StructType | str) -> DataFrame:
-        if not folders:
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*folders)
+
+def overwrite_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a folder's only table and return it as written. If that fails, the old one stays."""
+    tables = Snapshot(df.sparkSession, folder).holding_only(_ONLY_TABLE)
+    tables.clear()
+    written = tables.append(_ONLY_TABLE, df, partition_by=partition_by)
+    tables.commit()
+    return written
+
+
+def read_stored_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """What :func:`overwrite_table` last wrote to a folder."""
+    return Snapshot(spark, folder).loaded().read(_ONLY_TABLE, schema)

@@ -30,8 +30,8 @@ def read_log(spark: SparkSession, folder: str, run_date: dt.date | None = None)
 
 
 def _write_dates(logged: DataFrame, rows: DataFrame, folder: str) -> None:
-    """A date's file has a line per distinct code and status, which bounds its size."""
-    merged = logged.unionByName(rows.select(logged.columns)).distinct()
+    """A date has one file, which is swapped for a longer one once that is complete."""
+    merged = logged.unionByName(rows.select(logged.columns))
     by_date = merged.repartition(shuffle_tasks(merged), "run_date")
     write_delimited_partitions(by_date, folder, ["run_date"])
 
@@ -39,14 +39,16 @@ def _write_dates(logged: DataFrame, rows: DataFrame, folder: str) -> None:
 def append_run(outcomes: DataFrame, folder: str, run_date: dt.date) -> None:
     """Log the ``icao`` and ``status`` of one lookup run under its date.
 
-    Nothing logged is lost and nothing is logged twice for a date, so a run can be repeated.
+    A code that the date has already keeps its line and gets no other, so a run can be repeated.
     """
     logged = read_log(outcomes.sparkSession, folder, run_date)
-    _write_dates(logged, outcomes.withColumn("run_date", F.lit(run_date)), folder)
+    codes = logged.selectExpr("icao AS logged")
+    new = outcomes.join(codes, F.col("icao").eqNullSafe(F.col("logged")), "left_anti")
+    _write_dates(logged, new.withColumn("run_date", F.lit(run_date)), folder)
 
 
 def append_rows(rows: DataFrame, folder: str) -> None:
-    """Like :func:`append_run`, for statuses that bring their own ``run_date``."""
+    """Add every row, repeated or not, to the file of its ``run_date``."""
     dates = rows.select("run_date").distinct()
     logged = read_log(rows.sparkSession, folder).join(dates, "run_date", "left_semi")
     _write_dates(logged, rows, folder)

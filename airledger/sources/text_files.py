@@ -11,6 +11,7 @@ from airledger.session import configure
 
 # How Spark names the folder of an empty value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+_READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
 def _delivery_name() -> Column:
@@ -26,25 +27,37 @@ def _delivery_name() -> Column:
     return F.when(path.contains("/source_file="), folder).otherwise(file)
 
 
-def _line_columns() -> list[Column]:
-    return [_delivery_name().alias("source_file"), F.col("value").alias("line_text")]
+def _lines(files: DataFrame) -> DataFrame:
+    text = F.col("value")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return files.select(
+        _delivery_name().alias("source_file"),
+        without_return.alias("line_text"),
+        *(f"_metadata.{name}" for name in ("file_name", "file_path", "file_block_start")),
+    )
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines under a folder: ``source_file``, ``line_text``, ``file_path`` and ``position``.
+    """All lines under a folder: ``source_file``, ``line_text`` and columns that tell the file.
 
-    ``position`` orders the lines of one file. It is only meaningful within one scan, so
-    materialize the lines before using it twice. Any usual line end is accepted.
+    Lines end in LF or CR LF; any other carriage return is text. A byte-order mark at the very
+    start of a file names its encoding and is no part of the first line.
     """
-    files = configure(spark).read.text(folder, recursiveFileLookup=True)
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return files.select(*_line_columns(), "_metadata.file_path", position.alias("position"))
+    return _lines(configure(spark).read.options(**_READ_OPTIONS).text(folder))
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """The lines of files that land in a folder, as a stream of ``source_file``, ``line_text``."""
-    files = configure(spark).readStream.options(**options).text(folder, recursiveFileLookup=True)
-    return files.select(*_line_columns())
+    """Like :func:`read_lines`, as a stream of the files that land in the folder."""
+    return _lines(configure(spark).readStream.options(**_READ_OPTIONS, **options).text(folder))
+
+
+def with_position(lines: DataFrame) -> DataFrame:
+    """Add ``position``, which orders the freshly read lines of one file.
+
+    It is only meaningful within one scan, so materialize the lines before using it twice.
+    """
+    row = F.monotonically_increasing_id().alias("row")
+    return lines.withColumn("position", F.struct("file_block_start", row))
 
 
 def first_lines(lines: DataFrame, file: str, position: str) -> DataFrame:

@@ -1,67 +1,101 @@
-"""Streams that add flights to a table."""
+"""Streams that add flights or registry listings to a table.
 
-from pyspark.sql import DataFrame, SparkSession
+A stream's progress only spares it reading old files: what rules out doubles is the table itself.
+After a full load the stream starts anew, and so picks up whatever that load left out.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.columns import FLIGHT_FIELDS, SCHEDULED_DEPARTURE, TIMES
-from airledger.functions.times import month_or_unknown, strict_time
-from airledger.operators.cleaning import with_timestamps
-from airledger.operators.joins import join_dimension
-from airledger.operators.key_bitmap import split_by_keys
-from airledger.plans.silver.flights import (
-    FULL_LOAD,
-    files_of_full_load,
-    read_silver_flights,
-    write_load,
-)
-from airledger.sources.schemas import schema_of
+from airledger.columns import FLIGHT_FIELDS, TIMES
+from airledger.functions.times import month_of, strict_time
+from airledger.operators.joins import join_measured
+from airledger.plans.silver.airlines import open_airlines, stage_registry_lines
+from airledger.plans.silver.append import stage_missing_records
+from airledger.plans.silver.flights import stage_flight_lines
+from airledger.plans.silver.table import open_flights, read_silver_flights
+from airledger.sources.loaded_files import unloaded_lines
+from airledger.sources.schemas import LANDING_TABLES, schema_of
 from airledger.sources.snapshot import Snapshot
-from airledger.sources.tables import read_parquet
 from airledger.sources.text_files import stream_lines
-from airledger.streaming.batches import BATCH_LIMIT, apply_batches, read_landing_stream, run_stream
-from airledger.workspace import job_folder
+from airledger.streaming.batches import (
+    BATCH_LIMIT,
+    BatchUpdate,
+    apply_batches,
+    read_landing_stream,
+    run_stream,
+)
+from airledger.workspace import Scratch, job_folder
 
 _SOURCE_FIELDS = schema_of(FLIGHT_FIELDS)
+_UNDATED_PARTS = 16
+
+
+def _stream_into(
+    stream: DataFrame,
+    folder: str,
+    open_tables: Callable[[SparkSession, str], Snapshot],
+    stage: BatchUpdate,
+    source: str,
+    every: str | None,
+) -> None:
+    def append(batch: DataFrame, _: int) -> None:
+        tables = open_tables(batch.sparkSession, folder)
+        stage(tables, batch)
+        tables.commit()
+
+    progress = f"{folder}/streams/{source}-{open_tables(stream.sparkSession, folder).generation}"
+    run_stream(stream.writeStream.foreachBatch(append), progress, every)
+    # Finding nothing to load is a finished load too.
+    if not (tables := open_tables(stream.sparkSession, folder)).is_loaded():
+        tables.commit()
+
+
+def _of_new_files(stage: BatchUpdate) -> BatchUpdate:
+    return lambda tables, lines: stage(tables, unloaded_lines(tables, lines))
 
 
 def ingest_files(
     spark: SparkSession, landing: str, folder: str, every: str | None = None
 ) -> DataFrame:
-    """Append the JSON files that land in a folder to the silver flights, each file once.
-
-    A batch is written as the load of its number, so one that Spark repeats after a stop replaces
-    itself. A full load discards the stream's progress along with the table; the stream then
-    carries on with the files which that load did not see.
-    """
-    loaded = files_of_full_load(spark, folder)
+    """Append the JSON files that land in a folder to the silver flights, each file once."""
+    lines = stream_lines(spark, landing, **BATCH_LIMIT)
+    _stream_into(lines, folder, open_flights, _of_new_files(stage_flight_lines), "files", every)
+    return read_silver_flights(spark, folder)
 
-    def append(lines: DataFrame, number: int) -> None:
-        if loaded is not None:
-            lines = join_dimension(lines, loaded, ["source_file"], "left_anti")
-        write_load(lines, folder, FULL_LOAD + 1 + number)
 
-    stream = stream_lines(spark, landing, **BATCH_LIMIT)
-    run_stream(stream.writeStream.foreachBatch(append), folder, every)
-    return read_silver_flights(spark, folder)
+def ingest_exports(
+    spark: SparkSession, landing: str, folder: str, every: str | None = None
+) -> None:
+    """Append the registry files that land in a folder to the silver airlines, each file once."""
+    lines = stream_lines(spark, landing, **BATCH_LIMIT)
+    _stream_into(lines, folder, open_airlines, _of_new_files(stage_registry_lines), "files", every)
 
 
 def ingest_records(records: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Append a stream of raw records, with typed times, to a table through Spark's file sink."""
-    typed, path = with_timestamps(records, TIMES), f"{folder}/flights"
-    run_stream(typed.writeStream.format("parquet").option("path", path), folder, every)
-    return read_parquet(records.sparkSession, path, typed.schema)
+    """Append a stream of raw records to the silver flights, each ``record_id`` once."""
+    _stream_into(records, folder, open_flights, stage_missing_records, "records", every)
+    return read_silver_flights(records.sparkSession, folder)
+
+
+def _content_part() -> Column:
+    """Where a content is kept: under the month of its first valid time, else by its hash."""
+    undated = F.concat(F.lit("undated-"), F.pmod(F.hash(*FLIGHT_FIELDS), F.lit(_UNDATED_PARTS)))
+    return F.coalesce(month_of(F.coalesce(*map(strict_time, TIMES))), undated)
 
 
 def _append_unseen(tables: Snapshot, records: DataFrame) -> None:
-    month = month_or_unknown(strict_time(SCHEDULED_DEPARTURE))
-    # As one struct the fields compare null to null, and the join reuses the shuffle of distinct.
-    content = F.struct(*FLIGHT_FIELDS).alias("content")
-    unseen = records.select(content).distinct()
-    if months := tables.touched_parts("flights", records, month):
-        stored = tables.read("flights", _SOURCE_FIELDS, months)
-        alike, _ = split_by_keys(stored, records, FLIGHT_FIELDS)
-        unseen = unseen.join(alike.select(content), "content", "left_anti")
-    tables.append("flights", unseen.select("content.*"), month)
+    # As one struct the fields compare null to null.
+    content, part = F.struct(*FLIGHT_FIELDS).alias("content"), _content_part()
+    with Scratch(records.sparkSession) as scratch:
+        batch = scratch.save(records.distinct())
+        parts = tables.touched_parts("flights", batch, part)
+        stored = tables.read("flights", _SOURCE_FIELDS, parts).select(content)
+        seen = join_measured(stored, batch.select(content), ["content"], "left_semi")
+        unseen = batch.select(content).join(seen, "content", "left_anti")
+        tables.append("flights", unseen.select("content.*"), part)
 
 
 def keep_distinct(records: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -73,9 +107,10 @@ def keep_distinct(records: DataFrame, folder: str, every: str | None = None) ->
 def incremental_stream_ingest(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Type the times of landed flight records and append them, each Parquet file once."""
+    """Append landed flight records to the silver flights as they come, each once."""
     folder = job_folder(spark, folder, "records")
-    return ingest_records(read_landing_stream(spark, data_dir), folder, every)
+    flights = ingest_records(read_landing_stream(spark, data_dir), folder, every)
+    return flights.select(LANDING_TABLES["flights_raw"].names)
 
 
 def stream_distinct_flights(

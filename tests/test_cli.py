@@ -80,7 +80,7 @@ def test_a_lake_is_loaded_task_by_task_and_queried(lake, data_dir, capsys):
     for task in ("airlines", "airports"):
         main(["daily", *on_lake, "--responses", responses, "--only", task])
     main(["gold", *on_lake])
-    assert column(lake.gold("melhores_rotas"), "razao_social") == ["ALFA"]
+    assert column(f"{lake.gold}/melhores_rotas", "razao_social") == ["ALFA"]
     main(["sql", *on_lake, "SELECT 'flights: ' || count(*) FROM vra"])
     assert "flights: 2" in capsys.readouterr().out
 
@@ -91,5 +91,5 @@ def test_a_merged_table_tells_where_its_rows_lie(data_dir, tmp_path, capsys, com
     main([command, "--records", f"{data_dir}/flights_raw.parquet", *table])
     capsys.readouterr()
     main(["folders", *table])
-    folders = [path for path in capsys.readouterr().out.split() if "/table/flights/" in path]
+    folders = [path for path in capsys.readouterr().out.split() if "/typed_flights/" in path]
     assert sorted(number for path in folders for number in column(path, "record_id")) == kept

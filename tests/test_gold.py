@@ -7,21 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.columns import ACTUAL_TIMES, SENSITIVE_FIELDS
+from airledger.columns import SENSITIVE_FIELDS
 from airledger.operators.protection import decrypt, encrypt
 from airledger.plans.gold.movement_counts import refresh_movement_counts
-from airledger.plans.gold.movements import (
-    best_airlines_by_year,
-    top_carrier_per_airport,
-    top_carrier_per_airport_year,
-)
+from airledger.plans.gold.movements import top_carrier_per_airport, top_carrier_per_airport_year
 from airledger.plans.gold.protected_registry import (
     PROTECTED_VIEW,
     airlines_encrypted_store,
     airlines_protected_view,
 )
 from airledger.plans.gold.routes import top_route_per_carrier
-from airledger.plans.inputs import read_star
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
 from tests.builders import listing, record, records, stop_at, write_tables
@@ -73,8 +68,7 @@ def test_a_flight_over_new_year_counts_in_both_years(spark, rivals_dir):
     top_carrier_per_airport_year(spark, rivals_dir)
     one_year = "SELECT * FROM melhores_companhias_aereas_ano WHERE ano = 2020"
     assert rows(spark.sql(one_year)) == [(2020, "XAAA", "Norte", "BETA", 1, 0, 1)]
-    star = read_star(spark, rivals_dir, *ACTUAL_TIMES)
-    assert rows(best_airlines_by_year(*star, year=2021)) == [
+    assert rows(spark.sql(one_year.replace("2020", "2021"))) == [
         (2021, "XAAA", "Norte", "ALFA", 1, 1, 2),
         (2021, "XBBB", "Sul", "BETA", 1, 1, 3),
     ]
@@ -91,7 +85,7 @@ def test_the_protected_view_shows_neither_values_nor_salt(spark, rivals_dir):
 
 
 def test_only_the_key_gives_the_stored_registry_back(spark, awkward_dir, tmp_path):
-    columns, folder = ("row_id", *SENSITIVE_FIELDS), f"{tmp_path}/encrypted-registry"
+    columns, folder = ("row_id", *SENSITIVE_FIELDS), f"{tmp_path}/encrypted-registry/rows"
     clear = rows(read_table(spark, awkward_dir, "airlines_raw"), *columns)
     read_back = airlines_encrypted_store(spark, awkward_dir, KEY, str(tmp_path))
     assert rows(read_back, *columns) == clear
@@ -103,7 +97,8 @@ def test_only_the_key_gives_the_stored_registry_back(spark, awkward_dir, tmp_pat
             assert cipher is None if value is None else len(cipher) > len(value.encode())
     for row_id, shown in rows(read_back, "row_id", "cnpj_cipher"):
         assert (shown and base64.b64decode(shown, validate=True)) == stored[row_id]["cnpj"]
-    misread = decrypt(spark.read.parquet(folder), SENSITIVE_FIELDS, OTHER_KEY)
+    files = spark.read.parquet(folder, recursiveFileLookup=True)
+    misread = decrypt(files, SENSITIVE_FIELDS, OTHER_KEY)
     assert set(rows(misread, *SENSITIVE_FIELDS)) == {(None,) * 4}
 
 

@@ -5,8 +5,16 @@ import datetime as dt
 import pytest
 
 from airledger.plans.lookup import retry
-from airledger.plans.lookup.airports import land_answers, load_airports, look_up
-from airledger.plans.lookup.retry import codes_to_retry, retry_lookup, store_airports
+from airledger.plans.lookup.airports import (
+    LookupFolders,
+    airport_codes,
+    airport_fields,
+    land_answers,
+    load_airports,
+    look_up,
+    store_airports,
+)
+from airledger.plans.lookup.retry import codes_to_retry, retry_lookup
 from airledger.sources.airport_service import recorded_service
 from airledger.sources.schemas import LANDING_TABLES
 from airledger.sources.snapshot import Snapshot
@@ -31,6 +39,7 @@ def test_only_the_newest_answer_counts(spark):
         ("lost", '{"name": "B"}'),
         ("lost", '{"name": "B"} <html>'),
         ("nested", '{"extra": {"error": 1}}'),
+        ("numbers", '{"name": 0.0001, "latitude": 0.0001}'),
         ("refused", '{"name": "C", "error": null}'),
     ]
     responses = [
@@ -43,6 +52,7 @@ def test_only_the_newest_answer_counts(spark):
         ("fixed", "ok", '{"pt":"A"}', 1.0, None),
         ("lost", "n encontrado", None, None, None),
         ("nested", "ok", None, None, None),
+        ("numbers", "ok", "0.0001", 0.0001, None),
         ("refused", "n encontrado", None, None, None),
         ("silent", "n encontrado", None, None, None),
     ]
@@ -51,7 +61,8 @@ def test_only_the_newest_answer_counts(spark):
 def test_a_load_asks_once_per_airport_code_and_logs_each(spark, flights, tmp_path):
     asked, log = [], f"{tmp_path}/log"
     service = noting(service_knowing(spark, XAAA="Alfa", AAA="an airline"), asked)
-    airports = load_airports(flights, service, f"{tmp_path}/airports", log, RUN_DATE)
+    folders = LookupFolders.under(tmp_path)
+    airports = load_airports(airport_codes(flights), service, folders, RUN_DATE)
     assert asked == ["XAAA", "XBBB", "xaaa"]
     assert rows(airports, "icao", "name") == [("XAAA", "Alfa")]
     assert rows(read_log(spark, log)) == [
@@ -61,6 +72,16 @@ def test_a_load_asks_once_per_airport_code_and_logs_each(spark, flights, tmp_pat
     ]
 
 
+def test_every_field_of_an_answer_can_be_listed(spark):
+    body = '{"a": 1, "a": "x\\n", "b": 2.5, "c": null, "d": {"e": [1]}, "f": false}'
+    assert rows(airport_fields(frame(spark, "icao string, body string", [("X", body)]))) == [
+        ("X", "a", "string", "x\n", None, None),
+        ("X", "b", "number", None, 2.5, None),
+        ("X", "d", "object", None, None, '{"e":[1]}'),
+        ("X", "f", "boolean", None, None, "false"),
+    ]
+
+
 def test_a_second_fetch_asks_only_for_what_went_unanswered(spark, flights, tmp_path):
     land_answers(flights, service_knowing(spark, XAAA="first"), str(tmp_path))
     asked = []
@@ -81,7 +102,7 @@ def test_a_stopped_retry_never_settles_a_code_that_is_not_stored(spark, flights,
 
     def attempt():
         codes = codes_to_retry(flights, read_log(spark, log))
-        return retry_lookup(codes, service, folder, log, RUN_DATE)
+        return retry_lookup(codes, service, LookupFolders.under(tmp_path), RUN_DATE)
 
     def stored_names():
         return rows(Snapshot(spark, folder).read("airports", LANDING_TABLES["airports"]), "name")

@@ -1,12 +1,18 @@
 """What keeps the jobs cheap on large tables: single scans, few columns, filters at the source."""
 
+import datetime as dt
 import re
+from pathlib import Path
 
 import pytest
 
 from airledger.catalog import jobs
 from airledger.columns import ACTUAL_TIMES, CODES, ROUTE, SCHEDULED_TIMES
+from airledger.plans.gold.movements import best_airlines_by_year, yearly_traffic
+from airledger.plans.inputs import read_flights_around, read_star
 from airledger.plans.silver.flights import load_flights
+from airledger.plans.silver.table import read_silver_flights
+from tests.builders import feed_line, write_files
 from tests.compare import physical_plan
 
 
@@ -19,7 +25,6 @@ def flight_scans(df) -> list[str]:
     [
         ("top_route_per_carrier", CODES),
         ("top_carrier_per_airport", (*CODES, *ACTUAL_TIMES)),
-        ("top_carrier_per_airport_year", (*CODES, *ACTUAL_TIMES)),
         ("route_counts", CODES),
         ("routes_per_airport", ROUTE),
         ("lookup_retry_keys", ROUTE),
@@ -60,8 +65,30 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir):
 
 
 def test_a_query_for_one_month_opens_only_its_folder(spark, lake):
-    month = load_flights(spark, lake.raw_flights, lake.flights).where("flight_month = '202109'")
-    assert re.search(r"PartitionFilters: .*flight_month#\d+ = 202109", physical_plan(month))
+    write_files(Path(lake.raw_flights), {"earlier.json": feed_line("2021-01-01")})
+    load_flights(spark, lake.raw_flights, lake.flights)
+    (file,) = read_silver_flights(spark, lake.flights, ["202109"]).inputFiles()
+    assert "=202109/" in file
+
+
+def test_yearly_traffic_is_counted_from_one_narrow_scan(spark, small_dir):
+    flights, *dimensions = read_star(spark, small_dir, *ACTUAL_TIMES)
+    (scan,) = flight_scans(best_airlines_by_year(yearly_traffic(flights), *dimensions))
+    assert set(re.findall(r"(\w+):string", scan)) == {*CODES, *ACTUAL_TIMES}
+
+
+def test_the_cutoff_of_the_models_reaches_the_scan(spark, small_dir):
+    past, _ = read_flights_around(spark, small_dir, dt.date(2022, 1, 1))
+    assert "LessThan(partida_prevista,2022-01-01)" in flight_scans(past)[0]
+    for job in ("block_time_model", "late_arrival_model"):
+        (scan,) = flight_scans(jobs()[job](spark, small_dir))
+        assert "GreaterThanOrEqual(partida_prevista,2022-01-01)" in scan
+
+
+def test_route_candidates_are_formed_by_airline_and_not_at_the_hub(spark, small_dir):
+    plan = physical_plan(jobs()["new_route_recommendations"](spark, small_dir))
+    assert re.search(r"hashpartitioning\(icao_empresa_aerea#\d+, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\((_right_)?src#\d+, \d+\)", plan)
 
 
 @pytest.mark.parametrize(

@@ -1,21 +1,40 @@
 """Whole runs over a lake: daily, incremental and from scratch."""
 
 import datetime as dt
+import hashlib
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from airledger.columns import FLIGHT_FIELDS, SENSITIVE_FIELDS
+from airledger.plans.lookup import airports, retry
+from airledger.plans.lookup.airports import read_stored_airports
+from airledger.plans.lookup.archive import read_archive
 from airledger.plans.runs import daily
-from airledger.plans.runs.daily import INCREMENTAL_TASKS, Run, run_daily
-from airledger.plans.runs.rebuild import rebuild, refresh_gold
+from airledger.plans.runs.daily import FULL_TASKS, INCREMENTAL_TASKS, Run, run_daily, run_tasks
+from airledger.plans.runs.rebuild import publish_views, rebuild, refresh_gold
 from airledger.plans.runs.traffic import refresh_traffic
+from airledger.plans.silver.append import append_new_files
 from airledger.plans.silver.flights import load_flights
+from airledger.plans.silver.reload import reload_month_from_files
+from airledger.plans.traffic.airlines import carrier_punctuality_monthly
 from airledger.sources import filesystem
+from airledger.sources.airport_service import HttpService
 from airledger.sources.status_log import read_log
 from airledger.streaming.ingest import ingest_files
-from tests.builders import data_files, feed_line, noting, service_knowing, stop_at, write_files
-from tests.compare import rows
+from tests.builders import (
+    data_files,
+    feed_line,
+    noting,
+    record,
+    records,
+    service_knowing,
+    stop_at,
+    write_files,
+)
+from tests.compare import physical_plan, rows
 
 FIRST_DAY, NEXT_DAY = dt.date(2022, 4, 1), dt.date(2022, 4, 2)
 
@@ -67,7 +86,7 @@ def test_an_incremental_run_carries_on_from_a_rebuild_and_ends_like_one(spark, r
 
 def test_the_totals_count_each_finished_load_once(spark, lake):
     def counted() -> int:
-        return sum(count for (count,) in rows(refresh_traffic(spark, lake.flights), "qtd"))
+        return sum(count for (count,) in rows(refresh_traffic(spark, lake.flights), "count"))
 
     ingest_files(spark, lake.raw_flights, lake.flights)
     assert counted() == 2
@@ -79,3 +98,89 @@ def test_the_totals_count_each_finished_load_once(spark, lake):
     assert counted() == 3
     load_flights(spark, lake.raw_flights, lake.flights)
     assert counted() == 3
+
+
+def published_rows(run: Run) -> dict[str, list]:
+    views = publish_views(run.spark, run.lake)
+    views["vra"] = views["vra"].select(*FLIGHT_FIELDS)
+    return {name: rows(view) for name, view in views.items()}
+
+
+def test_failed_loads_leave_no_marker_and_every_table_as_it_was(run):
+    def unreachable(request, timeout):
+        raise TimeoutError
+
+    rebuild(run)
+    before, markers = published_rows(run), Path(run.lake.runs)
+    down = HttpService("https://airports.example/{icao}", {}, 1, 1e9, 1, opener=unreachable)
+    later = replace(run, run_date=NEXT_DAY, service=down)
+    with pytest.raises(Exception, match="did not answer"):
+        run_tasks(later, {"airports": FULL_TASKS["airports"]})
+    for task, landing in (("flights", run.lake.raw_flights), ("airlines", run.lake.raw_airlines)):
+        write_files(Path(landing), {"broken.gz": "made up, and not compressed at all"})
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            run_tasks(later, {task: FULL_TASKS[task]})
+    refresh_gold(run.spark, run.lake)
+    assert published_rows(run) == before and all(before.values()) and not markers.exists()
+
+
+def test_gold_refuses_flights_that_were_never_loaded(spark, lake):
+    with stop_at(filesystem, "create_text"):
+        load_flights(spark, lake.raw_flights, lake.flights)
+    with pytest.raises(RuntimeError, match="no load .* has finished"):
+        refresh_gold(spark, lake)
+
+
+@pytest.mark.parametrize(
+    ("tasks", "module", "table_write"),
+    [(FULL_TASKS, airports, "store_airports"), (INCREMENTAL_TASKS, retry, "upsert_airports")],
+)
+def test_a_lookup_stopped_after_each_write_logs_each_code_once(run, tasks, module, table_write):
+    asked = []
+    changed = replace(run, service=noting(service_knowing(run.spark, XCCC="Leste"), asked))
+    for attempt, write in ((run, "land_run"), (changed, table_write), (changed, "append_run")):
+        with stop_at(module, write, after=True):
+            run_tasks(attempt, tasks)
+    run_tasks(changed, tasks)
+    logged = rows(read_log(run.spark, run.lake.status_log), "icao", "status")
+    assert logged == [("XAAA", "ok"), ("XBBB", "ok"), ("XCCC", "n encontrado")] and not asked
+    stored = read_stored_airports(run.spark, run.lake.airports)
+    assert rows(stored, "name") == [("Norte",), ("Sul",)]
+    archived = rows(read_archive(run.spark, run.lake.answers), "body")
+    assert archived == [(None,), ('{"name": "Norte"}',), ('{"name": "Sul"}',)]
+
+
+def test_all_kinds_of_load_share_one_table_and_end_like_a_rebuild(spark, run):
+    lake, landing = run.lake, Path(run.lake.raw_flights)
+    back = {"icao_aerodromo_origem": "XBBB", "icao_aerodromo_destino": "XAAA"}
+    rebuild(run)
+    appended = record(1, "2020-05-05", source_file="appended.json", **back)
+    append_new_files(records(spark, appended), lake.flights)
+    files = {"appended.json": feed_line("2020-05-05", **back), "streamed.json": feed_line(**back)}
+    write_files(landing, files)
+    ingest_files(spark, lake.raw_flights, lake.flights)
+    write_files(landing, {"VRA_20219_2.json": feed_line(situacao_voo="CANCELADO", **back)})
+    reload_month_from_files(spark, lake.raw_flights, lake.flights, "20219")
+    refresh_gold(spark, lake)
+
+    piecemeal = published_rows(run)
+    assert rows(spark.table("melhores_rotas"), "name_origem") == [("Sul",)]
+    report = carrier_punctuality_monthly(spark, lake.root)
+    assert rows(report) == [("AAA", "202005", 1, 0, 1, 1, 300), ("AAA", "202109", 4, 1, 3, 3, 300)]
+    rebuild(run)
+    assert published_rows(run) == piecemeal
+
+
+def test_gold_is_stored_by_year_and_shows_nothing_sensitive(spark, run):
+    # The salt and the tax number are made up for the test.
+    salt, tax_number = "pepper", "11.222.333/0001-81"
+    assert len(rebuild(run, salt)) == 4
+    for view in publish_views(spark, run.lake).values():
+        assert not set(view.columns) & set(SENSITIVE_FIELDS)
+        assert tax_number not in str(rows(view)) and "RUA A" not in str(rows(view))
+    token = hashlib.sha256(f"{salt}{tax_number}".encode()).hexdigest()
+    protected = spark.table("companhias_aereas_protegidas")
+    assert rows(protected, "cnpj_token", "e_mail_token") == [(token, None)] * 2
+    year = spark.sql("SELECT * FROM melhores_companhias_aereas_ano WHERE ano = 2021")
+    assert re.search(r"PartitionFilters: .*ano#\d+ = 2021", physical_plan(year))
+    assert year.count() == 3

@@ -1,30 +1,23 @@
 """The loads of the silver tables: what they set aside, leave alone and survive."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
 from airledger.columns import FLIGHT_MONTH
-from airledger.plans.gold.movement_counts import movements_incremental_refresh
+from airledger.functions.times import file_month
 from airledger.plans.quality.validation import quarantine_flights, read_clean_flights
-from airledger.plans.silver import corrections
-from airledger.plans.silver.airlines import load_airlines, read_refused_lines
-from airledger.plans.silver.append import (
-    adopt_loaded_files,
-    append_new_files,
-    read_appended_flights,
-)
-from airledger.plans.silver.corrections import (
-    flights_upsert_latest,
-    read_latest_flights,
-    upsert_flights,
-)
+from airledger.plans.silver.airlines import load_airlines, read_refused_lines, scan_exports
+from airledger.plans.silver.append import append_new_files, load_records
+from airledger.plans.silver.corrections import upsert_flights
 from airledger.plans.silver.flights import load_flights, read_unreadable_lines
-from airledger.plans.silver.reload import reload_month, store_by_month
+from airledger.plans.silver.reload import reload_month
+from airledger.plans.silver.table import FLIGHTS, read_silver_flights
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
-from airledger.sql_specs import sql_specs
+from airledger.streaming.ingest import ingest_files
 from tests.builders import (
     HEADER,
     data_files,
@@ -37,7 +30,7 @@ from tests.builders import (
     stop_at,
     write_files,
 )
-from tests.compare import assert_matches_sql, rows
+from tests.compare import rows
 
 
 def test_flight_files_load_and_bad_lines_go_aside(spark, tmp_path):
@@ -56,7 +49,7 @@ def test_flight_files_load_and_bad_lines_go_aside(spark, tmp_path):
         ("a.json", "2", "202109", dt.datetime(2021, 9, 10, 10)),
         ("b.json", None, "unknown", None),
     ]
-    unreadable = [("a.json", '{"NúmeroVoo": ', 0), ("b.json", "", 0)]
+    unreadable = [("a.json", '{"NúmeroVoo": '), ("b.json", "")]
     assert rows(read_unreadable_lines(spark, folder)) == unreadable
 
 
@@ -94,15 +87,15 @@ def test_an_append_survives_a_stop_and_rewrites_nothing(spark, tmp_path):
     delivered = records(spark, *(record(at, source_file=file) for at, file in enumerate(files)))
     attempts = [(files[0], "done"), (files[0], "failed"), (files[1], "started")]
     log = landing_table(spark, "load_log", [{"source_file": f, "status": s} for f, s in attempts])
-    adopt_loaded_files(delivered, log, folder)
+    load_records(delivered, folder, log)
     adopted = data_files(folder)
     with stop_at(Snapshot, "commit"):
         append_new_files(delivered, folder)
-    assert rows(read_appended_flights(spark, folder), "record_id") == [(0,)]
+    assert rows(read_silver_flights(spark, folder), "record_id") == [(0,)]
     appended = append_new_files(delivered, folder)
-    assert rows(appended, "record_id", "file_month") == [(1, "202109"), (2, None)]
+    assert rows(appended, "record_id", file_month("source_file")) == [(1, "202109"), (2, None)]
     assert rows(append_new_files(delivered, folder)) == []
-    assert rows(read_appended_flights(spark, folder), "record_id") == [(0,), (1,), (2,)]
+    assert rows(read_silver_flights(spark, folder), "record_id") == [(0,), (1,), (2,)]
     assert adopted.items() <= data_files(folder).items()
 
 
@@ -110,7 +103,7 @@ def test_a_reload_touches_only_its_month(spark, tmp_path):
     early = [record(1), record(2, "2021-08-31"), record(3, "never")]
     late = [record(4), record(5, "2021-08-31"), record(6, partida_prevista="2021-08-32 10:00:00")]
     spilling = record(7, partida_prevista="2021-08-31 23:59:59")
-    store_by_month(records(spark, *early), str(tmp_path))
+    load_records(records(spark, *early), str(tmp_path))
     others = {file: at for file, at in data_files(tmp_path).items() if "=202109" not in str(file)}
     for _ in range(2):
         table = reload_month(records(spark, *early, *late, spilling), str(tmp_path), "20219")
@@ -138,20 +131,20 @@ def test_upserts_end_the_same_in_any_order(spark, tmp_path, order):
     ]
     for number in order:
         upsert_flights(records(spark, *batches[number]), str(tmp_path))
-    latest = dict(rows(read_latest_flights(spark, str(tmp_path)), "record_id", "partida_real"))
+    latest = dict(rows(read_silver_flights(spark, str(tmp_path)), "record_id", "partida_real"))
     assert list(latest) == [2, 3, 4, 5, 6] and latest[4] is None
 
 
 def test_an_upsert_survives_a_stop_and_leaves_other_months_alone(spark, tmp_path):
     folder = str(tmp_path)
     upsert_flights(records(spark, record(1), record(2, "2021-01-01")), folder)
-    january = Snapshot(spark, folder).folders("flights", ["202101"])
+    january = Snapshot(spark, folder).folders(FLIGHTS, ["202101"])
     with stop_at(Snapshot, "commit"):
         upsert_flights(records(spark, record(3)), folder)
-    assert rows(read_latest_flights(spark, folder), "record_id") == [(1,), (2,)]
+    assert rows(read_silver_flights(spark, folder), "record_id") == [(1,), (2,)]
     upsert_flights(records(spark, record(3)), folder)
-    assert rows(read_latest_flights(spark, folder), "record_id") == [(2,), (3,)]
-    assert Snapshot(spark, folder).folders("flights", ["202101"]) == january
+    assert rows(read_silver_flights(spark, folder), "record_id") == [(2,), (3,)]
+    assert Snapshot(spark, folder).folders(FLIGHTS, ["202101"]) == january
 
 
 def test_clean_and_quarantined_records_together_are_the_input(spark, awkward_dir, tmp_path):
@@ -171,12 +164,80 @@ def test_tasks_that_die_halfway_are_redone_without_doubling_rows(spark, awkward_
     delivered, folder = read_table(spark, awkward_dir, "flights_raw"), f"{tmp_path}/table"
     append_new_files(delivered.mapInArrow(die_once, delivered.schema), folder)
     assert (tmp_path / "died").exists()
-    assert rows(read_appended_flights(spark, folder), "record_id") == rows(delivered, "record_id")
+    assert rows(read_silver_flights(spark, folder), "record_id") == rows(delivered, "record_id")
+
+
+def test_a_small_batch_rewrites_only_the_folder_of_the_flight_that_it_corrects(spark, tmp_path):
+    def in_force() -> set[str]:
+        return set(Snapshot(spark, folder).folders(FLIGHTS))
+
+    folder, shared = str(tmp_path), Path(spark.conf.get("spark.checkpoint.dir"))
+    keyless = {"partida_prevista": None, "partida_real": None}
+    history = [record(1), record(2, "2021-01-01"), record(3, **keyless), record(4, "never")]
+    upsert_flights(records(spark, *history), folder)
+    first, leftovers = in_force(), set(shared.rglob("*"))
+    upsert_flights(records(spark, record(5, numero_voo="9"), record(6, **keyless)), folder)
+    second = in_force()
+    upsert_flights(records(spark, record(7, numero_voo="9")), folder)
+    assert first < second and first < in_force() and len(second - in_force()) == 1
+    stored = rows(read_silver_flights(spark, folder), "record_id")
+    assert stored == [(1,), (2,), (3,), (4,), (6,), (7,)]
+    assert set(shared.rglob("*")) <= leftovers
+
+
+def test_a_correction_can_move_a_flight_without_a_valid_schedule_to_another_month(spark, tmp_path):
+    for number, day in enumerate(["2021-01-01", "2021-09-10"]):
+        upsert_flights(records(spark, record(number, day, partida_prevista="N/D")), str(tmp_path))
+    stored = read_silver_flights(spark, str(tmp_path))
+    assert rows(stored, "record_id", FLIGHT_MONTH) == [(1, "202109")]
+
+
+def test_a_folder_of_another_layout_is_refused_before_any_write(spark, lake, tmp_path):
+    folder, delivered = f"{tmp_path}/other", records(spark, record(1))
+    delivered.write.parquet(folder, partitionBy="source_file")
+    before = set(Path(folder).rglob("*"))
+    for load in (
+        lambda: load_flights(spark, lake.raw_flights, folder),
+        lambda: ingest_files(spark, lake.raw_flights, folder),
+        lambda: append_new_files(delivered, folder),
+        lambda: reload_month(delivered, folder, "20219"),
+        lambda: upsert_flights(delivered, folder),
+    ):
+        with pytest.raises(ValueError, match="another layout"):
+            load()
+    assert set(Path(folder).rglob("*")) == before
+
+
+def test_numbers_keep_their_spelling(spark, tmp_path):
+    numbers = ["0.0001", "12345678.5", "0.12345678901234567890123", "1e400", "-1.50", "1.0", "7"]
+    expected = {number: number for number in numbers} | {
+        '[ 1.10, {"a": 2E+3, "b": "4.50"} ]': '[1.10,{"a":2E+3,"b":"4.50"}]',
+        '"say \\"1.50\\", 2.50]"': 'say "1.50", 2.50]',
+    }
+    # The last three are made up to be broken.
+    values = [*expected, "01.5", "1.", "{1.5: 2}"]
+    lines = "".join(f'{{"NúmeroVoo": {value}}}\n' for value in values)
+    flights = load_flights(spark, write_files(tmp_path / "in", {"a": lines}), f"{tmp_path}/silver")
+    assert rows(flights, "numero_voo") == sorted((text,) for text in expected.values())
+
+
+def test_only_line_feeds_end_a_registry_line(spark, tmp_path):
+    line = registry_line("X\rcrname", "AAA").replace("RUA A", "RUA\rA").replace("\n", "\r\n")
+    landing = write_files(tmp_path / "in", {"a.csv": f"{HEADER}\r\n{line}"})
+    airlines = load_airlines(spark, landing, f"{tmp_path}/silver")
+    assert rows(airlines, "razao_social", "endereco_sede", "validade_operacional") == [
+        ("X\rcrname", "RUA\rA", "01/01/2030")
+    ]
 
 
-@pytest.mark.parametrize("ratio", [0, 10**9])
-def test_small_and_large_batches_merge_alike(spark, awkward_dir, tmp_path, monkeypatch, ratio):
-    monkeypatch.setattr(corrections, "SMALL_BATCH_RATIO", ratio)
-    for job in (flights_upsert_latest, movements_incremental_refresh):
-        merged = job(spark, awkward_dir, folder=str(tmp_path))
-        assert_matches_sql(merged, sql_specs()[job.__name__], awkward_dir)
+def test_a_scan_binds_fields_by_each_header_and_survives_any_line(spark, tmp_path):
+    files = {
+        "a.csv": f"{HEADER}\nALFA;;;;;555;a@mail.example\n \nLONG{';' * 21_000}\n",
+        "b.csv": "E-Mail;Telefone;Razão Social;CNPJ;cnpj\nb@mail.example;556;BETA;1;2\n",
+    }
+    scanned = scan_exports(spark, write_files(tmp_path, files))
+    assert rows(scanned, "razao_social", "telefone", "e_mail", "cnpj") == [
+        ("ALFA", "555", "a@mail.example", None),
+        ("BETA", "556", "b@mail.example", None),
+        ("LONG", None, None, None),
+    ]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from airledger.catalog import jobs
 from airledger.operators import joins
 from airledger.operators.joins import BROADCAST_LIMIT_SETTING, join_as_of, join_dimension, keep_keys
-from airledger.operators.key_bitmap import split_by_keys
 from airledger.operators.sequences import SLICE, Sequences
 from airledger.operators.skew import MIN_HOT_ROWS_SETTING, hot_keys
 from airledger.sql_specs import sql_specs
@@ -68,14 +67,6 @@ def test_wanted_keys_are_kept_whether_listed_or_joined(monkeypatch, facts, label
     assert_same_rows(keep_keys(facts, labels, "key"), [f for f in FACTS if f[1] in LABELS])
 
 
-def test_a_small_batch_leaves_little_of_a_large_table_but_every_match(spark):
-    stored = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("id"))
-    incoming = stored.where("id IS NULL OR id % 100 = 0")
-    candidates, others = map(rows, split_by_keys(stored, incoming, ["id"]))
-    assert len(set(candidates + others)) == len(candidates + others) == 100_000
-    assert set(rows(incoming)) <= set(candidates) and len(candidates) < 1020
-
-
 def test_even_keys_are_not_hot(at_scale, facts):
     assert hot_keys(facts, ["id"]) is None
 

@@ -8,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from airledger.plans.steps.files import append_status_log, write_parquet_overwrite
 from airledger.session import derive_session, is_local
 from airledger.sources import filesystem
-from airledger.sources.snapshot import Snapshot
+from airledger.sources.snapshot import Snapshot, overwrite_table, read_stored_table
 from airledger.sources.status_log import append_run, read_log
-from airledger.sources.tables import overwrite_table, read_table
+from airledger.sources.tables import read_table
 from airledger.sources.text_files import read_lines
 from airledger.workspace import Scratch, checkpoint, shared_folder
 from tests.builders import data_files, frame, setting, write_files
@@ -72,6 +73,23 @@ def test_an_overwrite_leaves_nothing_of_the_old_table(spark, tmp_path):
     assert rows(written) == [("02", 2)]
 
 
+def test_a_failed_overwrite_leaves_the_old_table(spark, tmp_path):
+    items = frame(spark, ITEMS, [("01", 1)])
+    overwrite_table(items, str(tmp_path))
+    with pytest.raises(Exception, match="no space"):
+        overwrite_table(items.where(F.isnull(F.raise_error("no space"))), str(tmp_path))
+    assert rows(read_stored_table(spark, str(tmp_path), ITEMS)) == [("01", 1)]
+
+
+def test_a_second_run_replaces_a_table_but_adds_to_the_log(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        listings = write_parquet_overwrite(spark, awkward_dir, str(tmp_path))
+        log = append_status_log(spark, awkward_dir, str(tmp_path))
+    stored = read_stored_table(spark, f"{tmp_path}/listings", listings.schema)
+    assert rows(stored, "row_id") == rows(read_table(spark, awkward_dir, "airlines_raw"), "row_id")
+    assert_same_rows(log, rows(read_table(spark, awkward_dir, "lookup_log")) * 2)
+
+
 def test_the_status_log_returns_odd_codes_unchanged(spark, tmp_path):
     codes = [" XA ", "a;b", 'q"q', "\\", "two\nlines", "cr\r", "#", "icao", "ç\U0001f6eb", "", None]
     append_run(frame(spark, STATUSES, [(code, "ok") for code in codes]), str(tmp_path), MONDAY)

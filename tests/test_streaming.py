@@ -12,7 +12,6 @@ from airledger.plans.silver.flights import load_flights, read_unreadable_lines
 from airledger.sources import filesystem
 from airledger.sources.snapshot import Snapshot
 from airledger.sql_specs import sql_specs
-from airledger.streaming import ingest
 from airledger.streaming.batches import stream_records
 from airledger.streaming.episodes import keep_delay_episodes
 from airledger.streaming.ingest import incremental_stream_ingest, ingest_files, keep_distinct
@@ -84,7 +83,7 @@ def test_each_parquet_file_is_ingested_once(spark, data_dir, land_third, tmp_pat
 def test_each_json_file_is_ingested_once(spark, tmp_path):
     landing, folder = tmp_path / "landing", f"{tmp_path}/silver"
     write_files(landing, {"a.json": feed_line() * 2 + "7\n"})
-    with stop_at(ingest, "write_load", after=True):
+    with stop_at(Snapshot, "commit", after=True):
         ingest_files(spark, str(landing), folder)
     write_files(landing, {"b.json": feed_line() + feed_line("2020-01-01")})
     for _ in range(2):
@@ -94,14 +93,13 @@ def test_each_json_file_is_ingested_once(spark, tmp_path):
             ("b.json", "202001"),
             ("b.json", "202109"),
         ]
-    assert rows(read_unreadable_lines(spark, folder)) == [("a.json", "7", 1)]
+    assert rows(read_unreadable_lines(spark, folder)) == [("a.json", "7")]
 
 
-def test_nothing_is_added_to_a_full_load_that_did_not_finish(spark, lake):
+def test_a_full_load_that_did_not_finish_counts_for_nothing(spark, lake):
     with stop_at(filesystem, "create_text"):
         load_flights(spark, lake.raw_flights, lake.flights)
-    with pytest.raises(RuntimeError, match="did not finish"):
-        ingest_files(spark, lake.raw_flights, lake.flights)
+    assert ingest_files(spark, lake.raw_flights, lake.flights).count() == 2
 
 
 def test_a_late_record_joins_two_episodes_across_months(spark, tmp_path):
