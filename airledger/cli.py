@@ -17,6 +17,7 @@ from airledger.plans.runs.daily import FULL_TASKS, INCREMENTAL_TASKS, Run, run_d
 from airledger.plans.runs.lake import Lake
 from airledger.plans.runs.rebuild import publish_views, rebuild, refresh_gold
 from airledger.plans.silver.append import append_new_files
+from airledger.plans.silver.compaction import compact_flights
 from airledger.plans.silver.corrections import upsert_flights
 from airledger.plans.silver.reload import reload_month, reload_month_from_files
 from airledger.session import build_session
@@ -96,7 +97,7 @@ def _rebuild(spark: SparkSession, args: Arguments) -> None:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """load a lake's flight files as they land, each exactly once"""
     lake = Lake(args.lake)
-    ingest_files(spark, lake.raw_flights, lake.flights, args.every)
+    ingest_files(spark, lake.raw_flights, lake.flights, args.every, args.all_fields)
 
 
 def _gold(spark: SparkSession, args: Arguments) -> None:
@@ -128,6 +129,11 @@ def _reload(spark: SparkSession, args: Arguments) -> None:
         reload_month(_records(spark, args), args.table, args.month)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """merge the small files that appends and streams leave in the silver flights"""
+    compact_flights(spark, args.table)
+
+
 def _folders(spark: SparkSession, args: Arguments) -> None:
     """print the Parquet folders in force for a stored table"""
     stored = Snapshot(spark, args.table)
@@ -189,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
         service.add_argument("--responses", help="a Parquet table of recorded answers")
     ingest = command(_ingest)
     ingest.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    ingest.add_argument("--all-fields", action="store_true", help="add a column for each new field")
     sql = command(_sql, has_result=True)
     sql.add_argument("statement")
     for on_lake in (*loads, ingest, sql, command(_gold)):
@@ -204,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
         merge.add_argument("--records", required=True, help="a Parquet table of raw records")
     folders = command(_folders)
     folders.add_argument("--superseded", action="store_true", help="those no longer in use instead")
-    for on_table in (*merges, reload, folders):
+    for on_table in (*merges, reload, command(_compact), folders):
         on_table.add_argument("--table", required=True, help="the table's folder")
     return parser
 

@@ -46,7 +46,8 @@ def refresh_movement_counts(records: DataFrame, folder: str) -> DataFrame:
     tables = Snapshot(records.sparkSession, folder)
     counted = as_silver(records).drop(*_UNCOUNTED_FIELDS)
     with Scratch(records.sparkSession) as scratch:
-        changes = _count_changes(*stage_latest(tables, "counted_records", counted, scratch))
+        added, removed = stage_latest(tables, "counted_records", counted.schema, counted, scratch)
+        changes = _count_changes(added, removed)
         before = tables.read("movement_counts", changes.schema).withColumn("net_change", F.lit(0))
         after = tables.replace("movement_counts", add_up(before, changes, *_MEASURES))
     tables.commit()

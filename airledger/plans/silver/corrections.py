@@ -5,6 +5,7 @@ A record that lacks a field of the flight key cannot be matched and stands for a
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airledger.columns import (
     ACTUAL_ARRIVAL,
@@ -32,6 +33,7 @@ from airledger.plans.silver.table import (
     flight_part,
     open_flights,
     read_silver_flights,
+    stored_schema,
 )
 from airledger.sources.loaded_files import note_loaded_files
 from airledger.sources.snapshot import Snapshot, folder_key, folder_of_row
@@ -61,13 +63,13 @@ def _folders_with_rivals(tables: Snapshot, table: str, batch: DataFrame) -> list
 
 
 def stage_latest(
-    tables: Snapshot, table: str, rows: DataFrame, scratch: Scratch
+    tables: Snapshot, table: str, schema: StructType, rows: DataFrame, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
     """Stage a merge of silver rows that leaves only the latest record of each of their flights.
 
     Returns the rows that it adds and the stored rows that it removes, the latter in ``scratch``.
     Stored rows are read only in the months concerned, and only a folder that loses a row is
-    rewritten, so a batch of new flights is a plain append.
+    rewritten, with all of ``schema``; a batch of new flights is a plain append.
     """
     batch = scratch.save(latest_per_key(with_flight(rows), ["flight"], ["recency"]))
     folders = _folders_with_rivals(tables, table, batch)
@@ -75,7 +77,7 @@ def stage_latest(
         return tables.append(table, batch.select(rows.columns), flight_part()), rows.limit(0)
 
     def read(folders: list[str]) -> DataFrame:
-        stored = tables.read_folders(folders, rows.schema)
+        stored = tables.read_folders(folders, schema)
         return with_flight(stored.withColumn("folder", folder_of_row()))
 
     rivals = join_measured(read(folders), batch.select("flight"), ["flight"], "left_semi")
@@ -88,7 +90,7 @@ def stage_latest(
     if folders := [folder for folder in folders if folder_key(folder) in changed]:
         survivors = join_measured(read(folders), winners, ["flight"], "left_anti", beaten)
         tables.retire(table, folders)
-        tables.append(table, survivors.select(rows.columns), flight_part(), gather=False)
+        tables.append(table, survivors.select(schema.names), flight_part(), gather=False)
     won = batch.join(winners.toDF(*shared), shared).join(rivals, shared, "left_anti")
     added = tables.append(table, won.select(rows.columns), flight_part())
     return added, removed.select(rows.columns)
@@ -101,7 +103,7 @@ def upsert_flights(records: DataFrame, folder: str) -> None:
     """
     tables = open_flights(records.sparkSession, folder)
     with Scratch(records.sparkSession) as scratch:
-        stage_latest(tables, FLIGHTS, as_silver(records), scratch)
+        stage_latest(tables, FLIGHTS, stored_schema(tables), as_silver(records), scratch)
     note_loaded_files(tables, records)
     tables.commit()
 

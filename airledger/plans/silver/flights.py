@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from airledger.functions.headers import camel_name, column_names
 from airledger.functions.json_text import shield_numbers, unshield_numbers, with_json_records
@@ -34,33 +35,44 @@ FEED_FIELDS = (
     "CódigoJustificativa",
 )
 
+FILE_COLUMNS = ("source_file", "file_name")
 UNREADABLE_LINES = schema_of(["source_file", "unreadable_line"])
 
 
-def feed_records(lines: DataFrame) -> DataFrame:
-    """A row per record in the JSON lines, with its fields as text under snake-case names.
+def json_records(lines: DataFrame, shape: DataType) -> DataFrame:
+    """A row per ``record`` in the JSON lines, parsed to a shape whose numbers are still shielded.
 
     A line that cannot be read gives one row with its text in ``unreadable_line`` instead, so
     each line is parsed once whatever becomes of it.
     """
-    names, file = column_names(FEED_FIELDS, camel_name), ["source_file", "file_name"]
     shielded = with_costly_column(lines, "json", shield_numbers(F.col("line_text")))
-    parsed = with_json_records(shielded, "json", schema_of(FEED_FIELDS), "records")
+    parsed = with_json_records(shielded, "json", shape, "records")
     unreadable = F.when(F.isnull("records"), F.coalesce("line_text", F.lit("")))
-    marked = parsed.select(*file, unreadable.alias("unreadable_line"), "records")
-    records = F.inline(F.coalesce("records", F.array(F.lit(None))))
-    fields = marked.select(*file, records.alias(*names), "unreadable_line")
-    return fields.withColumns({name: unshield_numbers(F.col(name)) for name in names})
+    marked = parsed.select(*FILE_COLUMNS, unreadable.alias("unreadable_line"), "records")
+    record = F.explode(F.coalesce("records", F.array(F.lit(None))))
+    return marked.select(*FILE_COLUMNS, "unreadable_line", record.alias("record"))
 
 
-def stage_flight_lines(tables: Snapshot, lines: DataFrame) -> None:
-    """Stage the records of JSON lines, their bad lines, and the note that the files are loaded.
+def feed_records(lines: DataFrame) -> DataFrame:
+    """:func:`json_records` with the feed's known fields as text under snake-case names."""
+    names = zip(FEED_FIELDS, column_names(FEED_FIELDS, camel_name))
+    fields = (unshield_numbers(F.col("record")[raw]).alias(name) for raw, name in names)
+    records = json_records(lines, schema_of(FEED_FIELDS))
+    return records.select(*FILE_COLUMNS, *fields, "unreadable_line")
+
+
+def stage_feed_records(tables: Snapshot, records: DataFrame) -> None:
+    """Stage the records of JSON files, their bad lines, and the note that the files are loaded.
 
     A file holds about one month, so nothing needs to be shuffled.
     """
     part = F.when(F.isnull("unreadable_line"), flight_part()).otherwise(UNREADABLE)
-    written = tables.append(FLIGHTS, as_silver(feed_records(lines)), part, gather=False)
-    note_loaded_files(tables, written)
+    note_loaded_files(tables, tables.append(FLIGHTS, as_silver(records), part, gather=False))
+
+
+def stage_flight_lines(tables: Snapshot, lines: DataFrame) -> None:
+    """Stage the known fields of the records in JSON lines."""
+    stage_feed_records(tables, feed_records(lines))
 
 
 def load_flights(spark: SparkSession, landing: str, folder: str) -> DataFrame:

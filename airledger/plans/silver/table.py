@@ -9,7 +9,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampType
+from pyspark.sql.types import LongType, StructType, TimestampType
 
 from airledger.columns import (
     ACTUAL_DEPARTURE,
@@ -26,6 +26,7 @@ from airledger.sources.schemas import schema_of
 from airledger.sources.snapshot import Snapshot
 
 FLIGHTS = "typed_flights"
+EXTRA_COLUMNS = "extra_columns"
 # The part for lines that gave no record. It shares the table so that one write fills both.
 UNREADABLE = "unreadable"
 INVALID_SCHEDULE_SUFFIX = "-invalid"
@@ -64,7 +65,22 @@ def month_parts(month: str) -> list[str]:
 
 def open_flights(spark: SparkSession, folder: str) -> Snapshot:
     """The table in ``folder``, to stage changes on; a folder of any other layout is refused."""
-    return Snapshot(spark, folder).holding_only(FLIGHTS, LOADED_FILES, "totals", "streams")
+    tables = Snapshot(spark, folder)
+    return tables.holding_only(FLIGHTS, EXTRA_COLUMNS, LOADED_FILES, "totals", "streams")
+
+
+def extra_columns(tables: Snapshot) -> list[str]:
+    """The names of the columns that the table has gained from new fields of the feed."""
+    if not tables.parts(EXTRA_COLUMNS):
+        return []
+    return sorted(row.name for row in tables.read(EXTRA_COLUMNS, "name string").collect())
+
+
+def stored_schema(tables: Snapshot) -> StructType:
+    """All that the table holds about a record, which whatever rewrites a record must carry over."""
+    set_aside = StructType.fromDDL("set_aside array<struct<key: string, value: string>>")
+    schema = StructType([*SILVER_FLIGHTS, *set_aside])
+    return schema.add("extra", schema_of(names)) if (names := extra_columns(tables)) else schema
 
 
 def flight_folders(tables: Snapshot, months: Collection[str] | None = None) -> list[str]:

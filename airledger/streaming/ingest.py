@@ -14,6 +14,7 @@ from airledger.functions.times import month_of, strict_time
 from airledger.operators.joins import join_measured
 from airledger.plans.silver.airlines import open_airlines, stage_registry_lines
 from airledger.plans.silver.append import stage_missing_records
+from airledger.plans.silver.evolution import stage_all_fields
 from airledger.plans.silver.flights import stage_flight_lines
 from airledger.plans.silver.table import open_flights, read_silver_flights
 from airledger.sources.loaded_files import unloaded_lines
@@ -58,11 +59,19 @@ def _of_new_files(stage: BatchUpdate) -> BatchUpdate:
 
 
 def ingest_files(
-    spark: SparkSession, landing: str, folder: str, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    every: str | None = None,
+    all_fields: bool = False,
 ) -> DataFrame:
-    """Append the JSON files that land in a folder to the silver flights, each file once."""
+    """Append the JSON files that land in a folder to the silver flights, each file once.
+
+    With ``all_fields``, the table gains a column for each field that it does not know.
+    """
+    stage = stage_all_fields if all_fields else stage_flight_lines
     lines = stream_lines(spark, landing, **BATCH_LIMIT)
-    _stream_into(lines, folder, open_flights, _of_new_files(stage_flight_lines), "files", every)
+    _stream_into(lines, folder, open_flights, _of_new_files(stage), "files", every)
     return read_silver_flights(spark, folder)
 
 

@@ -11,10 +11,12 @@ from airledger.functions.times import file_month
 from airledger.plans.quality.validation import quarantine_flights, read_clean_flights
 from airledger.plans.silver.airlines import load_airlines, read_refused_lines, scan_exports
 from airledger.plans.silver.append import append_new_files, load_records
+from airledger.plans.silver.compaction import compact_flights
 from airledger.plans.silver.corrections import upsert_flights
+from airledger.plans.silver.evolution import read_all_fields
 from airledger.plans.silver.flights import load_flights, read_unreadable_lines
 from airledger.plans.silver.reload import reload_month
-from airledger.plans.silver.table import FLIGHTS, read_silver_flights
+from airledger.plans.silver.table import FLIGHTS, read_silver_flights, stored_schema
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
 from airledger.streaming.ingest import ingest_files
@@ -208,6 +210,42 @@ def test_a_folder_of_another_layout_is_refused_before_any_write(spark, lake, tmp
     assert set(Path(folder).rglob("*")) == before
 
 
+def test_compaction_rewrites_only_what_misses_the_target(spark, tmp_path):
+    def files(month: str) -> list[str]:
+        return read_silver_flights(spark, folder, [month]).inputFiles()
+
+    folder = str(tmp_path)
+    first = [record(0), record(1, "2021-01-01"), *(record(n, "2021-02-01") for n in range(10, 30))]
+    deliveries = [first, [record(2, source_file="b")], [record(3, source_file="c")]]
+    for delivery in deliveries:
+        append_new_files(records(spark, *delivery), folder)
+    before, january = rows(read_silver_flights(spark, folder)), files("202101")
+    with stop_at(Snapshot, "commit"):
+        compact_flights(spark, folder, records_per_file=3)
+    assert compact_flights(spark, folder, records_per_file=3) == ["202102", "202109"]
+    assert compact_flights(spark, folder, records_per_file=3) == []
+    assert rows(read_silver_flights(spark, folder)) == before
+    assert files("202101") == january and len(files("202109")) == 1
+    assert rows(append_new_files(records(spark, *first), folder)) == []
+
+
+def test_new_fields_become_columns_and_outlast_merges_and_compaction(spark, tmp_path):
+    landing, folder = tmp_path / "landing", f"{tmp_path}/silver"
+    load_flights(spark, write_files(landing, {"a": feed_line(numero_voo="7")}), folder)
+    more = '"Portão": 1.50, "FlightMonth": "x", "Nota": "a", "Nóta": "b", "CNPJ": 5, "Vazio": null}'
+    write_files(landing, {"b": feed_line() + feed_line(numero_voo="8").replace("}", f", {more}")})
+    ingest_files(spark, str(landing), folder, all_fields=True)
+    upsert_flights(records(spark, record(1)), folder)
+    compact_flights(spark, folder)
+    flights = read_all_fields(spark, folder)
+    assert flights.columns[12:] == ["flight_month", "portao"]
+    expected = [("1", None, None), ("7", None, None), ("8", "x", "1.50")]
+    assert rows(flights, "numero_voo", "flight_month", "portao") == expected
+    tables = Snapshot(spark, folder)
+    odd = tables.read(FLIGHTS, stored_schema(tables)).where("numero_voo = '8'").first()
+    assert dict(map(tuple, odd.set_aside)) == {"Nota": "a", "Nóta": "b", "CNPJ": "5"}
+
+
 def test_numbers_keep_their_spelling(spark, tmp_path):
     numbers = ["0.0001", "12345678.5", "0.12345678901234567890123", "1e400", "-1.50", "1.0", "7"]
     expected = {number: number for number in numbers} | {
