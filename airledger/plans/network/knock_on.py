@@ -1,7 +1,7 @@
 """Where delays begin and how far they travel.
 
-The feed names no aircraft. The legs of one flight number that follow each other at the same
-airport are flown by the same one, so these journeys stand in for rotations.
+A rotation is the flown legs of one aircraft in scheduled order. Where no aircraft is recorded, the
+legs of one flight number stand in for it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,55 +10,61 @@ from pyspark.sql import functions as F
 from airledger.columns import (
     ACTUAL_ARRIVAL,
     ACTUAL_DEPARTURE,
+    ACTUAL_TIMES,
+    AIRLINE,
     DELIVERY_ORDER,
     DESTINATION,
     FLIGHT_KEY,
+    FLIGHT_NUMBER,
     ORIGIN,
     REASON,
     SCHEDULED_ARRIVAL,
     SCHEDULED_DEPARTURE,
     TIMES,
 )
-from airledger.functions.text import is_cancelled, non_empty
+from airledger.functions.text import empty_to_null, is_cancelled, non_empty
 from airledger.functions.times import seconds_between
 from airledger.operators.keys import latest_per_key
+from airledger.operators.sequences import Sequences
 from airledger.operators.skew import hot_keys
 from airledger.plans.inputs import read_flights
 from airledger.plans.traffic.airlines import ON_TIME_WITHIN_S
-from airledger.plans.traffic.schedule import (
-    LEG_ORDER,
-    LEGS_OF_A_SERVICE,
-    SERVICE,
-    continues_previous_leg,
-    is_scheduled,
-)
+from airledger.plans.traffic.schedule import LEG_ORDER, SERVICE, is_scheduled
+from airledger.sources.tables import read_table
+from airledger.workspace import materialize
+
+MIN_TURNAROUND_S = 20 * 60
+
+_ROTATION = Sequences([AIRLINE, "aircraft"], [*LEG_ORDER, FLIGHT_NUMBER])
 
 
-def _with_delays(flights: DataFrame) -> DataFrame:
-    """The records of scheduled flights with their delays; null ones if cancelled."""
-    flown = ~is_cancelled()
-    return flights.where(non_empty(*SERVICE, ORIGIN) & F.isnotnull(SCHEDULED_DEPARTURE)).select(
+def _with_delays(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """The records of scheduled flights with their ``aircraft`` and, unless cancelled, delays."""
+    mark = empty_to_null(F.upper(F.regexp_replace("registration", "[^A-Za-z0-9]", "")))
+    delay = F.when(~is_cancelled(), seconds_between(SCHEDULED_DEPARTURE, ACTUAL_DEPARTURE))
+    scheduled = flights.where(non_empty(*SERVICE, ORIGIN) & F.isnotnull(SCHEDULED_DEPARTURE))
+    return scheduled.join(aircraft, "record_id", "left").select(
         *DELIVERY_ORDER,
         *SERVICE,
         *LEG_ORDER,
+        *ACTUAL_TIMES,
         REASON,
-        F.when(flown, seconds_between(SCHEDULED_DEPARTURE, ACTUAL_DEPARTURE)).alias("delay_s"),
-        F.when(flown, seconds_between(SCHEDULED_ARRIVAL, ACTUAL_ARRIVAL)).alias("arrival_delay_s"),
+        F.coalesce(mark, F.concat(F.lit("flight "), FLIGHT_NUMBER)).alias("aircraft"),
+        delay.alias("delay_s"),
+        seconds_between(SCHEDULED_ARRIVAL, ACTUAL_ARRIVAL).alias("arrival_delay_s"),
     )
 
 
-def _as_last_reported(records: DataFrame) -> DataFrame:
-    return latest_per_key(records, FLIGHT_KEY, DELIVERY_ORDER).where(is_scheduled())
-
-
 def _trace_back(legs: DataFrame) -> DataFrame:
-    late, inbound_delay = F.col("delay_s") > ON_TIME_WITHIN_S, F.col("previous.arrival_delay_s")
-    inherits = late & (inbound_delay > ON_TIME_WITHIN_S) & continues_previous_leg()
-    inherited = F.when(inherits, F.least("delay_s", inbound_delay)).otherwise(0)
-    inbound = [DESTINATION, SCHEDULED_ARRIVAL, "arrival_delay_s"]
-    legs = LEGS_OF_A_SERVICE.with_previous(legs, inbound)
-    legs = LEGS_OF_A_SERVICE.with_running_count(legs, inherited == 0, "chain")
-    keys = [*SERVICE, "chain"]
+    late, landed = F.col("delay_s") > ON_TIME_WITHIN_S, F.col(f"previous.{ACTUAL_ARRIVAL}")
+    wait = seconds_between(SCHEDULED_DEPARTURE, landed) + MIN_TURNAROUND_S
+    explained = F.least("delay_s", "previous.arrival_delay_s", wait)
+    same_airport = F.col(f"previous.{DESTINATION}") == F.col(ORIGIN)
+    came_in = same_airport & (landed <= F.col(ACTUAL_DEPARTURE))
+    inherited = F.when(late & came_in & (explained > 0), explained).otherwise(0)
+    legs = _ROTATION.with_previous(legs, [DESTINATION, ACTUAL_ARRIVAL, "arrival_delay_s"])
+    legs = _ROTATION.with_running_count(legs, inherited == 0, "chain")
+    keys = [*_ROTATION.keys, "chain"]
     chain = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(SCHEDULED_DEPARTURE)
     return legs.select(
         "record_id",
@@ -74,17 +80,19 @@ def _trace_back(legs: DataFrame) -> DataFrame:
     ).where(late)
 
 
-def trace_delays(flights: DataFrame) -> DataFrame:
+def trace_delays(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Every late departure with the flight and airport at which its delay began.
 
-    A departure inherits its delay if the aircraft's previous leg arrived late. ``hops`` counts
-    the legs back to the root, 0 for a delay of its own, and ``inherited_s`` is the part of the
-    delay that the late arrival explains. The root is the first leg that ran late unprovoked.
+    A departure inherits its delay if its aircraft landed there too late to turn around in time.
+    ``hops`` counts the legs back to the root, 0 for a delay of its own, and ``inherited_s`` is the
+    part of the delay that the late landing explains. Each flight counts by its latest record.
     """
-    hot = hot_keys(flights.where(non_empty(*SERVICE)), SERVICE)
-    return LEGS_OF_A_SERVICE.apply(_with_delays(flights), _trace_back, hot, _as_last_reported)
+    latest = latest_per_key(_with_delays(flights, aircraft), FLIGHT_KEY, DELIVERY_ORDER)
+    legs = materialize(latest.where(is_scheduled() & F.isnotnull("delay_s")))
+    return _ROTATION.apply(legs, _trace_back, hot_keys(legs, _ROTATION.keys))
 
 
 def delay_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late departures traced back, leg by leg, to the flight and airport where the delay began."""
-    return trace_delays(read_flights(spark, data_dir, *TIMES))
+    aircraft = read_table(spark, data_dir, "flight_aircraft")
+    return trace_delays(read_flights(spark, data_dir, *TIMES), aircraft)

@@ -40,6 +40,7 @@ LANDING_TABLES = {
         exported_at=TimestampType(),
     ),
     "airline_csv_lines": schema_of(["source_file", "line_no", "line_text"], line_no=LongType()),
+    "flight_aircraft": schema_of(["record_id", "registration"], record_id=LongType()),
     "airports": schema_of(AIRPORT_FIELDS, **COORDINATE_TYPES),
     "airport_responses": schema_of(
         ["response_id", "icao", "fetched_at", "body"],

@@ -10,7 +10,7 @@ from airledger.operators.cleaning import with_timestamps
 from airledger.operators.skew import MIN_HOT_ROWS_SETTING
 from airledger.plans.network.flown import airport_communities, airport_pagerank
 from airledger.plans.network.knock_on import delay_root_causes, trace_delays
-from tests.builders import record, records, setting
+from tests.builders import frame, record, records, setting
 from tests.compare import assert_same_rows, rows, sql_rows
 from tests.graphs import exact_pagerank, modularity
 
@@ -18,18 +18,22 @@ WEIGHTED_LINKS = """
     SELECT src, dst, count(*) FROM links JOIN movements ON (src, dst) = (icao, other_end)
     WHERE is_departure GROUP BY ALL
 """
-LATEST_LEGS = """
-    SELECT record_id, (icao_empresa_aerea, numero_voo), icao_aerodromo_origem,
-        icao_aerodromo_destino, epoch(partida_prevista), epoch(chegada_prevista),
-        coalesce(if(is_cancelled, 0, epoch(partida_real - partida_prevista)), 0)::BIGINT,
-        coalesce(if(is_cancelled, 0, epoch(chegada_real - chegada_prevista)), 0)::BIGINT
-    FROM flights
+LEGS = """
+    SELECT [
+            icao_empresa_aerea,
+            coalesce(nullif(upper(regexp_replace(registration, '[ -]', '', 'g')), ''), numero_voo)
+        ],
+        epoch(partida_prevista), epoch(chegada_prevista), icao_aerodromo_origem,
+        icao_aerodromo_destino, numero_voo, record_id, epoch(partida_real), epoch(chegada_real)
+    FROM flights LEFT JOIN flight_aircraft USING (record_id)
     WHERE icao_empresa_aerea <> '' AND numero_voo <> '' AND icao_aerodromo_origem <> ''
-    QUALIFY icao_aerodromo_destino <> '' AND chegada_prevista > partida_prevista
-        AND 1 = row_number() OVER (
+    QUALIFY row_number() OVER (
             PARTITION BY icao_empresa_aerea, numero_voo, icao_aerodromo_origem, partida_prevista
             ORDER BY received_at DESC, record_id DESC
-        )
+        ) = 1
+        AND icao_aerodromo_destino <> '' AND chegada_prevista > partida_prevista
+        AND partida_real IS NOT NULL AND NOT is_cancelled
+    ORDER BY ALL
 """
 TRACE = ("record_id", "delay_s", "inherited_s", "hops", "root_record_id", "root_icao")
 
@@ -57,22 +61,25 @@ def test_markets_are_at_least_as_modular_as_states(spark, request, data):
 
 def test_a_delay_is_traced_until_the_aircraft_catches_up(spark):
     def leg(number: int, route: str, hour: int, left_late: int, arrived_late: int) -> dict:
-        minutes = (0, left_late, 60, 60 + arrived_late)
+        minutes = (0, left_late, 90, 90 + arrived_late)
         times = (str(dt.datetime(2021, 9, 1, hour) + dt.timedelta(minutes=m)) for m in minutes)
-        return record(number, **dict(zip(ROUTE, route)), **dict(zip(TIMES, times)))
+        fields = dict(zip([*ROUTE, *TIMES], [*route, *times]))
+        return record(number, numero_voo=str(hour), **fields)
 
     day = [
         leg(0, "AB", 0, 0, 0),
         leg(1, "AB", 0, 60, 50),
         leg(2, "BC", 2, 70, 40),
-        leg(3, "CD", 4, 20, 15),
+        leg(3, "CD", 4, 20, 10),
         leg(4, "DE", 6, 30, 30),
         leg(5, "XY", 8, 30, 30),
-        leg(6, "YZ", 13, 30, 30),
+        leg(6, "YZ", 10, 30, 30),
     ]
-    assert rows(trace_delays(with_timestamps(records(spark, *day), TIMES)), *TRACE) == [
+    marks = [*["XA-A"] * 2, " xaa ", *["XA-A"] * 3, "XA-B"]
+    aircraft = frame(spark, "record_id long, registration string", list(enumerate(marks)))
+    assert rows(trace_delays(with_timestamps(records(spark, *day), TIMES), aircraft), *TRACE) == [
         (1, 3600, 0, 0, 1, "A"),
-        (2, 4200, 3000, 1, 1, "A"),
+        (2, 4200, 2400, 1, 1, "A"),
         (3, 1200, 1200, 2, 1, "A"),
         (4, 1800, 0, 0, 4, "D"),
         (5, 1800, 0, 0, 5, "X"),
@@ -83,16 +90,15 @@ def test_a_delay_is_traced_until_the_aircraft_catches_up(spark):
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
 def test_root_causes_match_a_walk_along_the_legs(spark, request, data):
     data_dir, expected, inbound = request.getfixturevalue(data), [], None
-    legs = sorted(sql_rows(LATEST_LEGS, data_dir), key=lambda leg: (leg[1], *leg[4:6], *leg[2:4]))
-    for record_id, service, origin, destination, departs, arrives, delay, arrival_delay in legs:
-        follows = inbound and inbound[0] == (service, origin) and 0 <= departs - inbound[1] <= 10800
-        if follows and min(delay, inbound[2]) > 900:
-            _, hops, *root = inbound[3]
-            trace = (min(delay, inbound[2]), hops + 1, *root)
-        else:
-            trace = (0, 0, record_id, origin)
+    for aircraft, departs, arrives, origin, destination, _, *flown in sql_rows(LEGS, data_dir):
+        record_id, left, landed = flown
+        delay, trace = left - departs, (0, 0, record_id, origin)
+        if delay > 900 and inbound and inbound[0] == (aircraft, origin) and inbound[1] <= left:
+            _, came, came_late, (_, hops, *root) = inbound
+            if (explained := min(delay, came_late, came + 1200 - departs)) > 0:
+                trace = (explained, hops + 1, *root)
         if delay > 900:
             expected.append((record_id, delay, *trace))
-        inbound = (service, destination), arrives, arrival_delay, trace
+        inbound = landed and ((aircraft, destination), landed, landed - arrives, trace)
     with setting(spark, MIN_HOT_ROWS_SETTING, "1"):
         assert_same_rows(delay_root_causes(spark, data_dir).select(*TRACE), expected)
