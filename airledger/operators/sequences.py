@@ -22,7 +22,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by ``keys``, which must not be null, in an ``order`` without ties."""
+    """Rows grouped by ``keys``, null like any value, in an ``order`` in which only copies tie."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -33,22 +33,22 @@ class Sequences:
         """The result of ``work``, which may use the methods below, over all groups.
 
         ``hot`` tells the groups to slice. ``deduplicate`` comes first and must stay within groups;
-        for ordinary groups it shares their one shuffle. Slices are cut by a sample, so they are
-        written down once and every later step, retried or not, sees the same ones.
+        for ordinary groups it shares their one shuffle.
         """
-
-        def worked(rows: DataFrame) -> DataFrame:
-            hashed = rows.withColumn(_GROUP_HASH, F.xxhash64(*self.keys))
-            return work(hashed).drop(_GROUP_HASH, SLICE)
-
-        ordinary = df if hot is None else df.where(~hot)
-        result = worked(deduplicate(ordinary.repartition(*self.keys)))
+        ordinary = deduplicate((df if hot is None else df.where(~hot)).repartition(*self.keys))
+        result = work(ordinary.withColumn(_GROUP_HASH, F.xxhash64(*self.keys))).drop(_GROUP_HASH)
         if hot is None:
             return result
-        crowded = deduplicate(df.where(hot))
-        ranges = crowded.repartitionByRange(shuffle_tasks(df), *self.keys, *self.order)
-        slices = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-        return result.unionByName(worked(slices))
+        return result.unionByName(self.apply_in_slices(deduplicate(df.where(hot)), work))
+
+    def apply_in_slices(self, df: DataFrame, work: Step) -> DataFrame:
+        """Like :meth:`apply` with every group hot.
+
+        Slices are cut by a sample, so they are written down once and every later step, retried or
+        not, sees the same ones. The result reads them and no longer needs ``df``.
+        """
+        ranges = df.repartitionByRange(shuffle_tasks(df), *self.keys, *self.order)
+        return work(materialize(ranges.withColumn(SLICE, F.spark_partition_id()))).drop(SLICE)
 
     def with_previous(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``previous``: a struct of ``columns`` from the group's preceding row, if any."""
@@ -83,4 +83,6 @@ class Sequences:
 
     def _with_carried(self, df: DataFrame, from_earlier_slices: Column) -> DataFrame:
         carried = df.groupBy(SLICE, *self.keys).agg(from_earlier_slices.alias("_carried"))
-        return df.join(carried, [SLICE, *self.keys])
+        theirs = {name: f"_carried_{name}" for name in (SLICE, *self.keys)}
+        same = [F.col(own).eqNullSafe(F.col(other)) for own, other in theirs.items()]
+        return df.join(carried.withColumnsRenamed(theirs), same).drop(*theirs.values())
