@@ -8,10 +8,9 @@ from airledger.operators.sequences import Sequences
 
 def with_rank(df: DataFrame, *order: str) -> DataFrame:
     """Add ``rank``, from 1 in ascending ``order``. Ranges of rows are numbered side by side."""
-    table, always = Sequences(["_table"], order), F.lit(True)
-    ranked = table.apply(
+    table = Sequences(["_table"], order)
+    ranked = table.apply_in_slices(
         df.withColumn("_table", F.lit(0)),
-        lambda rows: table.with_running_count(rows, always, "rank"),
-        hot=always,
+        lambda rows: table.with_running_count(rows, F.lit(True), "rank"),
     )
     return ranked.drop("_table")
