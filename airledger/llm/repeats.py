@@ -3,7 +3,7 @@
 The corpus is parsed into prefix-free phrases (see ``prefix_free``), and its suffix array is built
 in independent pieces, one per bucket of triggers:
 
-1. Triggers are counted. One that occurs once starts no repeated window, and its phrase stays home.
+1. Triggers are counted. The phrases of one that only a single document has stay home.
 2. The other phrases travel, with what follows them, to the bucket of their closing trigger.
 3. Each bucket combines the suffix arrays of its dictionary and its parse into corpus order. Equal
    windows are neighbours there, and all but those of the smallest ``doc_id`` are marked.
@@ -47,9 +47,10 @@ MAX_CROWDED_TRIGGERS = 1 << 20
 _BUCKETS_PER_TASK = 4
 _FREE_SHUFFLES_AT_ONCE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A trigger at a place. With count 0 it is known to be shared, and is only passing through.
-_SIGHTING = np.dtype([("key", "<u4"), ("at", "<i4"), ("count", "<u4"), ("doc_id", "<i8")])
-_SHARED = "doc_id long, triggers array<int>, crowded_key long, count long"
+# A trigger in a document. One sighting carries the counts of all those read together with it;
+# the others, with no ``documents``, are known to be shared and are only passing through.
+_SIGHTING = np.dtype([("key", "<i4"), ("documents", "<i4"), ("count", "<i4"), ("doc_id", "<i8")])
+_SHARED = "doc_id long, triggers array<int>, crowded_key int, count long"
 _MARKS = "doc_id long, version int, start int, end int"
 
 
@@ -66,38 +67,46 @@ def _buckets(df: DataFrame, needed: float) -> int:
     return max(math.ceil(needed), _BUCKETS_PER_TASK * shuffle_tasks(df))
 
 
+def _has_key_in(hashes: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
+    keys = hashes.astype(np.int32)
+    return np.searchsorted(sorted_keys, keys) != np.searchsorted(sorted_keys, keys, "right")
+
+
 def _by_document(records: np.ndarray) -> np.ndarray:
     return scramble(records["doc_id"].astype(np.uint64))
 
 
-def _sight_triggers(chunk: pa.RecordBatch, parser: Parser, buckets: int) -> Iterator[pa.RecordBatch]:
+def _sight_triggers(
+    chunk: pa.RecordBatch, parser: Parser, buckets: int
+) -> Iterator[pa.RecordBatch]:
     data, offsets = flat_bytes(chunk["text"])
     for found in parser.parse(data, offsets):
-        at = found.start + found.lead
-        hashes = parser.trigger_hashes(data, at)
-        sightings = np.zeros(len(at), _SIGHTING)
-        sightings["doc_id"] = chunk["doc_id"].to_numpy()[found.row]
-        sightings["at"] = at - offsets[found.row]
-        order = np.argsort(hashes)
-        runs = np.flatnonzero(run_starts(hashes[order]))
-        sightings["key"][order[runs]] = hashes[order[runs]]
-        sightings["count"][order[runs]] = np.diff(runs, append=len(order))
-        routes = np.where(sightings["count"] > 0, hashes, _by_document(sightings))
+        hashes = parser.trigger_hashes(data, found.start + found.lead)
+        order = np.argsort(hashes, kind="stable")
+        hashes, doc_ids = hashes[order], chunk["doc_id"].to_numpy()[found.row[order]]
+        pairs = np.flatnonzero(run_starts(hashes) | run_starts(doc_ids))
+        sightings, hashes = np.zeros(len(pairs), _SIGHTING), hashes[pairs]
+        sightings["key"], sightings["doc_id"] = hashes, doc_ids[pairs]
+        firsts = np.flatnonzero(run_starts(hashes))
+        sightings["documents"][firsts] = np.diff(firsts, append=len(pairs))
+        sightings["count"][firsts] = np.diff(pairs[firsts], append=len(order))
+        routes = np.where(sightings["documents"] > 0, hashes, _by_document(sightings))
         yield deal(sightings, routes, buckets)
 
 
 def _keep_shared(sightings: np.ndarray, crowded_above: int) -> pa.Table:
-    """Per document the places of its shared ``triggers``, and a row for each crowded trigger."""
+    """Per document the keys of its shared ``triggers``, and a row for each crowded trigger."""
     keys, trigger = np.unique(sightings["key"], return_inverse=True)
     counts = np.bincount(trigger, sightings["count"]).astype(np.int64)
-    shared = sightings[(counts[trigger] > 1) | (sightings["count"] == 0)]
+    documents = np.bincount(trigger, sightings["documents"])
+    shared = sightings[(documents[trigger] > 1) | (sightings["documents"] == 0)]
     shared = shared.take(np.argsort(shared["doc_id"]))
     starts = np.flatnonzero(run_starts(shared["doc_id"]))
-    places = list_array(shared["at"].copy(), np.append(starts, len(shared)))
-    documents = pa.table({"doc_id": shared["doc_id"][starts], "triggers": places})
+    triggers = list_array(shared["key"].copy(), np.append(starts, len(shared)))
+    listed = pa.table({"doc_id": shared["doc_id"][starts], "triggers": triggers})
     is_crowded = counts > crowded_above
-    crowded = pa.table({"crowded_key": keys[is_crowded].astype("i8"), "count": counts[is_crowded]})
-    return pa.concat_tables([documents, crowded], promote_options="default")
+    crowded = pa.table({"crowded_key": keys[is_crowded], "count": counts[is_crowded]})
+    return pa.concat_tables([listed, crowded], promote_options="default")
 
 
 def _shared_triggers(texts: DataFrame, parser: Parser, crowded_above: int) -> DataFrame:
@@ -113,13 +122,11 @@ def _shared_triggers(texts: DataFrame, parser: Parser, crowded_above: int) -> Da
 
 
 def _shared_phrases(chunk: pa.RecordBatch, parser: Parser) -> Iterator[np.ndarray]:
-    """The occurrences whose closing trigger is among their document's ``triggers``."""
+    """The occurrences whose closing trigger is among the chunk's ``triggers``."""
     data, offsets = flat_bytes(chunk["text"])
-    places, lists = flat_lists(chunk["triggers"])
-    is_shared = np.zeros(len(data) + 1, bool)
-    is_shared.put(np.repeat(offsets[:-1], np.diff(lists)) + places, True, mode="clip")
+    shared = np.unique(flat_lists(chunk["triggers"])[0])
     for found in parser.parse(data, offsets):
-        wanted = is_shared[found.start + found.lead]
+        wanted = _has_key_in(parser.trigger_hashes(data, found.start + found.lead), shared)
         row, start, lead, size = (part[wanted] for part in found)
         phrases = np.zeros(len(row), _phrase_type(parser))
         for name in ("doc_id", "version"):
@@ -168,12 +175,13 @@ def _single_suffixes(phrases: np.ndarray, parser: Parser) -> np.ndarray:
     return singles
 
 
-def _route(phrases: np.ndarray, parser: Parser, crowded: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _route(
+    phrases: np.ndarray, parser: Parser, crowded: np.ndarray, buckets: int
+) -> pa.RecordBatch:
     copies, phrases = _settle_copies(phrases, parser.window)
     at = np.arange(len(phrases)) * parser.width + phrases["lead"]
     triggers = parser.trigger_hashes(phrases["text"].ravel(), at)
-    keys = triggers.astype(np.uint32)
-    is_crowded = np.searchsorted(crowded, keys) != np.searchsorted(crowded, keys, "right")
+    is_crowded = _has_key_in(triggers, crowded)
     singles = _single_suffixes(phrases[is_crowded], parser)
     single_copies, singles = _settle_copies(singles, parser.window)
     copies = np.concatenate([copies, single_copies])
@@ -190,7 +198,8 @@ def _mark_repeats(phrases: np.ndarray, parser: Parser) -> pa.Table:
 
     texts = phrases["text"][searched]
     occurrence, skip = parser.corpus_order(texts, leads[searched], sizes[searched])
-    windows = cut_rows(texts.ravel(), occurrence * parser.width + skip, parser.window, parser.window)
+    starts = occurrence * parser.width + skip
+    windows = cut_rows(texts.ravel(), starts, parser.window, parser.window)
     is_new = run_starts(windows.view(f"S{parser.window}").ravel())
     doc_ids = phrases["doc_id"][searched][occurrence]
     earliest = np.minimum.reduceat(doc_ids, np.flatnonzero(is_new))
@@ -211,9 +220,9 @@ def _mark_repeats(phrases: np.ndarray, parser: Parser) -> pa.Table:
 def _marks(texts: DataFrame, shared: DataFrame, parser: Parser, bucket_size: int) -> DataFrame:
     most_crowded = shared.where(F.isnotnull("crowded_key")).orderBy(F.desc("count"))
     keys = most_crowded.limit(MAX_CROWDED_TRIGGERS).select("crowded_key").toArrow()[0].to_numpy()
-    crowded = texts.sparkSession.sparkContext.broadcast(np.sort(keys.astype(np.uint32)))
-    places = shared.where(F.isnotnull("doc_id"))
-    total = places.agg(F.sum(F.array_size("triggers"))).first()[0] or 0
+    crowded = texts.sparkSession.sparkContext.broadcast(np.sort(keys))
+    listed = shared.where(F.isnotnull("doc_id"))
+    total = listed.agg(F.sum(F.array_size("triggers"))).first()[0] or 0
     buckets = _buckets(texts, total / bucket_size)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,8 +230,8 @@ def _marks(texts: DataFrame, shared: DataFrame, parser: Parser, bucket_size: int
             for phrases in _shared_phrases(chunk, parser):
                 yield _route(phrases, parser, crowded.value, buckets)
 
-    places = places.groupBy("doc_id").agg(F.flatten(F.collect_list("triggers")).alias("triggers"))
-    blocks = texts.join(places, "doc_id").mapInArrow(send, BLOCKS)
+    listed = listed.groupBy("doc_id").agg(F.flatten(F.collect_list("triggers")).alias("triggers"))
+    blocks = texts.join(listed, "doc_id").mapInArrow(send, BLOCKS)
     return per_bucket(blocks, _phrase_type(parser), lambda got: _mark_repeats(got, parser), _MARKS)
 
 
@@ -291,7 +300,7 @@ def _outside_spans(whole_characters: bool) -> Column:
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes``, the ``spans`` of :func:`repeated_spans`, and what is ``kept``.
+    """Per row: ``doc_id``, ``n_bytes``, the ``spans`` of :func:`repeated_spans`, and ``kept``.
 
     ``kept`` is binary, since a span may begin or end inside a character. A null text is empty.
     """
@@ -304,7 +313,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """The rows of ``docs`` with the repeated spans, and any character they split, cut from ``text``.
+    """The rows with the repeated spans, and any character that these split, cut from ``text``.
 
     A document that loses all its text is dropped. Those without a repeat stay as they are.
     """
