@@ -64,9 +64,9 @@ def quarantine_flights(records: DataFrame, folder: str) -> DataFrame:
     """Write the clean records to one table and the faulty ones to another, which is returned."""
     judged = with_flight_faults(records)
     tables = Snapshot(records.sparkSession, folder).holding_only("records")
-    verdict = F.when(non_empty("faults"), "quarantined").otherwise("clean")
+    outcome = F.when(non_empty("faults"), "quarantined").otherwise("clean")
     tables.clear()
-    tables.append("records", judged, verdict, gather=False)
+    tables.append("records", judged, outcome, gather=False)
     tables.commit()
     return tables.read("records", judged.schema, ["quarantined"])
 

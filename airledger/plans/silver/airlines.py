@@ -17,7 +17,7 @@ from airledger.functions.text import empty_to_null
 from airledger.operators.cleaning import split_pair, with_dates
 from airledger.operators.joins import join_measured
 from airledger.sources.delimited import SEPARATOR
-from airledger.sources.loaded_files import LOADED_FILES, note_loaded_files
+from airledger.sources.loaded_files import LOADED_FILES, note_loaded_files, unloaded_lines
 from airledger.sources.schemas import schema_of
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.text_files import first_lines, read_lines, with_position
@@ -46,7 +46,7 @@ def header_columns(headers: DataFrame, file: str) -> DataFrame:
 
 def _with_header(lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each line with the normalised ``names`` of its file's header, and if it ``is_header``."""
-    lines = store(with_position(lines))
+    lines = store(lines)
     headers = first_lines(lines, "file_path", "position").select(
         F.struct("file_path", F.col("position").alias("header_position")).alias("file"), "line_text"
     )
@@ -62,7 +62,7 @@ def scan_exports(spark: SparkSession, landing: str) -> DataFrame:
     Unlike a load it refuses nothing. A field is null if it is empty, if the line is too short, or
     if the header lacks its name or has it twice.
     """
-    lines = _with_header(read_lines(spark, landing), materialize)
+    lines = _with_header(with_position(read_lines(spark, landing)), materialize)
     rows = lines.where(~F.col("is_header") & (F.trim("line_text") != ""))
     fields = []
     for name in REGISTRY_FIELDS:
@@ -103,9 +103,10 @@ def open_airlines(spark: SparkSession, folder: str) -> Snapshot:
 
 
 def stage_registry_lines(tables: Snapshot, lines: DataFrame) -> None:
-    """Stage the listings in whole files' lines, the refused lines, and the note of the files."""
+    """Stage the listings and refused lines of the files that are not loaded, and note these."""
+    new_lines = unloaded_lines(tables, with_position(lines))
     with Scratch(lines.sparkSession) as scratch:
-        rows = _silver_rows(_with_header(lines, scratch.save))
+        rows = _silver_rows(_with_header(new_lines, scratch.save))
         part = F.when(F.isnull("fault"), _ACCEPTED).otherwise(_REFUSED)
         note_loaded_files(tables, tables.append(_LISTINGS, rows, part, gather=False))
 

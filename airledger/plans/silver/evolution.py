@@ -88,14 +88,14 @@ def _as_columns(records: DataFrame, spellings: Mapping[str, Sequence[str]]) -> D
 
 
 def stage_all_fields(tables: Snapshot, lines: DataFrame) -> None:
-    """Stage the records of JSON lines with all their fields, and the names of new columns.
+    """Stage the records of unloaded JSON files with all their fields, and the names of new columns.
 
     A field whose name would be empty, ``source_file``, or that of another field of its record is
     kept in ``set_aside`` under its raw name.
     """
     spark = lines.sparkSession
     with Scratch(spark) as scratch:
-        records = scratch.save(_with_fields(lines))
+        records = scratch.save(_with_fields(unloaded_lines(tables, lines)))
         rows = _as_columns(records, _spellings(records))
         stage_feed_records(tables, rows)
     if "extra" in rows.columns:
@@ -106,7 +106,7 @@ def stage_all_fields(tables: Snapshot, lines: DataFrame) -> None:
 def append_all_fields(lines: DataFrame, folder: str) -> None:
     """Append the lines of files that are not loaded yet, as :func:`stage_all_fields` does."""
     tables = open_flights(lines.sparkSession, folder)
-    stage_all_fields(tables, unloaded_lines(tables, lines))
+    stage_all_fields(tables, lines)
     tables.commit()
 
 

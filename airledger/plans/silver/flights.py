@@ -15,7 +15,7 @@ from airledger.plans.silver.table import (
     open_flights,
     read_silver_flights,
 )
-from airledger.sources.loaded_files import note_loaded_files
+from airledger.sources.loaded_files import note_loaded_files, unloaded_lines
 from airledger.sources.schemas import schema_of
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.text_files import read_lines
@@ -71,8 +71,8 @@ def stage_feed_records(tables: Snapshot, records: DataFrame) -> None:
 
 
 def stage_flight_lines(tables: Snapshot, lines: DataFrame) -> None:
-    """Stage the known fields of the records in JSON lines."""
-    stage_feed_records(tables, feed_records(lines))
+    """Stage the known fields of the records in those JSON files that are not loaded yet."""
+    stage_feed_records(tables, feed_records(unloaded_lines(tables, lines)))
 
 
 def load_flights(spark: SparkSession, landing: str, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from airledger.functions.geo import great_circle_km, on_globe
 from airledger.functions.text import empty_to_null, is_cancelled, non_empty
 from airledger.functions.times import month_of, seconds_between
 from airledger.plans.inputs import read_airports, read_flights
+from airledger.workspace import checkpoint
 
 ON_TIME_WITHIN_S = 900
 NO_REASON = "(none)"
@@ -51,7 +52,7 @@ def ranked_reasons(flights: DataFrame) -> DataFrame:
     worked out on the few distinct counts and joined back.
     """
     reason = F.coalesce(empty_to_null(F.trim(REASON)), F.lit(NO_REASON))
-    counts = (
+    counts = checkpoint(
         flights.where(non_empty(AIRLINE) & is_cancelled())
         .groupBy(AIRLINE, reason.alias("reason"))
         .agg(F.count("*").alias("cancellations"))

@@ -31,4 +31,6 @@ def loaded_lines(tables: Snapshot, lines: DataFrame) -> DataFrame:
 
 def unloaded_lines(tables: Snapshot, lines: DataFrame) -> DataFrame:
     """The lines of all other files."""
+    if not tables.parts(LOADED_FILES):
+        return lines
     return join_measured(lines, read_loaded_files(tables), ["source_file"], "left_anti", _SAME_FILE)

@@ -17,7 +17,6 @@ from airledger.plans.silver.append import stage_missing_records
 from airledger.plans.silver.evolution import stage_all_fields
 from airledger.plans.silver.flights import stage_flight_lines
 from airledger.plans.silver.table import open_flights, read_silver_flights
-from airledger.sources.loaded_files import unloaded_lines
 from airledger.sources.schemas import LANDING_TABLES, schema_of
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.text_files import stream_lines
@@ -54,10 +53,6 @@ def _stream_into(
         tables.commit()
 
 
-def _of_new_files(stage: BatchUpdate) -> BatchUpdate:
-    return lambda tables, lines: stage(tables, unloaded_lines(tables, lines))
-
-
 def ingest_files(
     spark: SparkSession,
     landing: str,
@@ -71,7 +66,7 @@ def ingest_files(
     """
     stage = stage_all_fields if all_fields else stage_flight_lines
     lines = stream_lines(spark, landing, **BATCH_LIMIT)
-    _stream_into(lines, folder, open_flights, _of_new_files(stage), "files", every)
+    _stream_into(lines, folder, open_flights, stage, "files", every)
     return read_silver_flights(spark, folder)
 
 
@@ -80,7 +75,7 @@ def ingest_exports(
 ) -> None:
     """Append the registry files that land in a folder to the silver airlines, each file once."""
     lines = stream_lines(spark, landing, **BATCH_LIMIT)
-    _stream_into(lines, folder, open_airlines, _of_new_files(stage_registry_lines), "files", every)
+    _stream_into(lines, folder, open_airlines, stage_registry_lines, "files", every)
 
 
 def ingest_records(records: DataFrame, folder: str, every: str | None = None) -> DataFrame:

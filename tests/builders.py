@@ -131,20 +131,6 @@ def data_files(folder: Path | str, suffix: str = "parquet") -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(f"*.{suffix}")}
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Run a block under another value of a session setting."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 @contextmanager
 def stop_at(owner: object, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
     """Expect the block to die just before, or just after, the given call of a function."""

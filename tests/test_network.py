@@ -10,7 +10,8 @@ from airledger.operators.cleaning import with_timestamps
 from airledger.operators.skew import MIN_HOT_ROWS_SETTING
 from airledger.plans.network.flown import airport_communities, airport_pagerank
 from airledger.plans.network.knock_on import delay_root_causes, trace_delays
-from tests.builders import frame, record, records, setting
+from airledger.session import temporary_setting
+from tests.builders import frame, record, records
 from tests.compare import assert_same_rows, rows, sql_rows
 from tests.graphs import exact_pagerank, modularity
 
@@ -100,5 +101,5 @@ def test_root_causes_match_a_walk_along_the_legs(spark, request, data):
         if delay > 900:
             expected.append((record_id, delay, *trace))
         inbound = landed and ((aircraft, destination), landed, landed - arrives, trace)
-    with setting(spark, MIN_HOT_ROWS_SETTING, "1"):
+    with temporary_setting(spark, MIN_HOT_ROWS_SETTING, "1"):
         assert_same_rows(delay_root_causes(spark, data_dir).select(*TRACE), expected)

@@ -17,6 +17,7 @@ from airledger.plans.silver.evolution import read_all_fields
 from airledger.plans.silver.flights import load_flights, read_unreadable_lines
 from airledger.plans.silver.reload import reload_month
 from airledger.plans.silver.table import FLIGHTS, read_silver_flights, stored_schema
+from airledger.session import temporary_setting
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
 from airledger.streaming.ingest import ingest_files
@@ -28,7 +29,6 @@ from tests.builders import (
     record,
     records,
     registry_line,
-    setting,
     stop_at,
     write_files,
 )
@@ -79,7 +79,7 @@ def test_a_registry_file_that_many_tasks_read_has_one_header(spark, tmp_path):
     names = [f"COMPANY {number:03d}" for number in range(200)]
     text = f"{HEADER}\n" + "".join(registry_line(name, "AAA") for name in names)
     landing = write_files(tmp_path / "landing", {"long.csv": text})
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "4000"):
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "4000"):
         airlines = load_airlines(spark, landing, f"{tmp_path}/silver")
     assert rows(airlines, "razao_social") == [(name,) for name in names]
 

@@ -12,8 +12,9 @@ from airledger.operators import joins
 from airledger.operators.joins import BROADCAST_LIMIT_SETTING, join_as_of, join_dimension, keep_keys
 from airledger.operators.sequences import SLICE, Sequences
 from airledger.operators.skew import MIN_HOT_ROWS_SETTING, hot_keys
+from airledger.session import temporary_setting
 from airledger.sql_specs import sql_specs
-from tests.builders import frame, setting
+from tests.builders import frame
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows
 
 FACTS = [(n, "hot" if n % 3 else [None, "", "unknown", f"k{n}"][n % 4]) for n in range(900)]
@@ -23,10 +24,10 @@ LABELS = {"hot": "H", "": "empty", "k3": "K", "unused": "U"}
 @pytest.fixture
 def at_scale(spark):
     with (
-        setting(spark, BROADCAST_LIMIT_SETTING, "0"),
-        setting(spark, MIN_HOT_ROWS_SETTING, "1"),
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        temporary_setting(spark, BROADCAST_LIMIT_SETTING, "0"),
+        temporary_setting(spark, MIN_HOT_ROWS_SETTING, "1"),
+        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
         yield
 
@@ -42,7 +43,7 @@ def labels(spark):
 
 
 def test_a_small_dimension_is_broadcast(spark, facts, labels):
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = physical_plan(join_dimension(facts, labels, ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 

@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.plans.steps.files import append_status_log, write_parquet_overwrite
-from airledger.session import derive_session, is_local
+from airledger.session import derive_session, is_local, temporary_setting
 from airledger.sources import filesystem
 from airledger.sources.snapshot import Snapshot, overwrite_table, read_stored_table
 from airledger.sources.status_log import append_run, read_log
 from airledger.sources.tables import read_table
 from airledger.sources.text_files import read_lines
 from airledger.workspace import Scratch, checkpoint, shared_folder
-from tests.builders import data_files, frame, setting, write_files
+from tests.builders import data_files, frame, write_files
 from tests.compare import assert_same_rows, rows
 
 ITEMS = "month string, value int"
@@ -67,7 +67,7 @@ def test_superseded_paths_are_all_that_is_not_in_force(spark, tmp_path, stored):
 
 
 def test_an_overwrite_leaves_nothing_of_the_old_table(spark, tmp_path):
-    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with temporary_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         overwrite_table(frame(spark, ITEMS, [("01", 1)]), str(tmp_path), ["month"])
         written = overwrite_table(frame(spark, ITEMS, [("02", 2)]), str(tmp_path), ["month"])
     assert rows(written) == [("02", 2)]

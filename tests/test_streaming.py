@@ -8,20 +8,31 @@ import pyarrow.parquet as pq
 import pytest
 
 from airledger.catalog import jobs
+from airledger.operators.joins import BROADCAST_LIMIT_SETTING
+from airledger.plans.silver.airlines import load_airlines, read_silver_airlines
 from airledger.plans.silver.flights import load_flights, read_unreadable_lines
+from airledger.session import temporary_setting
 from airledger.sources import filesystem
 from airledger.sources.snapshot import Snapshot
 from airledger.sql_specs import sql_specs
 from airledger.streaming.batches import stream_records
 from airledger.streaming.episodes import keep_delay_episodes
-from airledger.streaming.ingest import incremental_stream_ingest, ingest_files, keep_distinct
+from airledger.streaming.ingest import (
+    incremental_stream_ingest,
+    ingest_exports,
+    ingest_files,
+    keep_distinct,
+)
 from airledger.streaming.new_codes import look_up_new_codes
 from tests.builders import (
+    HEADER,
     arrow_table,
+    data_files,
     feed_line,
     landing_table,
     noting,
     record,
+    registry_line,
     service_knowing,
     stop_at,
     write_files,
@@ -96,6 +107,18 @@ def test_each_json_file_is_ingested_once(spark, tmp_path):
     assert rows(read_unreadable_lines(spark, folder)) == [("a.json", "7")]
 
 
+def test_only_new_registry_exports_are_loaded(spark, lake):
+    load_airlines(spark, lake.raw_airlines, lake.airlines)
+    loaded = data_files(lake.airlines)
+    lines = "".join(registry_line(f"NOVA {number}", "BBB") for number in range(30))
+    write_files(Path(lake.raw_airlines), {"CIA_20210301_000000.csv": f"{HEADER}\n{lines}"})
+    with temporary_setting(spark, BROADCAST_LIMIT_SETTING, "0"):
+        for _ in range(2):
+            ingest_exports(spark, lake.raw_airlines, lake.airlines)
+    assert read_silver_airlines(spark, lake.airlines).count() == 32
+    assert loaded.items() < data_files(lake.airlines).items()
+
+
 def test_a_full_load_that_did_not_finish_counts_for_nothing(spark, lake):
     with stop_at(filesystem, "create_text"):
         load_flights(spark, lake.raw_flights, lake.flights)
