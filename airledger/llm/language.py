@@ -99,8 +99,8 @@ def identify_languages(
             sizes = np.array(sizes).reshape(len(texts), len(compressors))
             rows, best = np.arange(len(texts)), sizes[:, : len(languages) or 1].argmin(axis=1)
             margin = 1 - sizes[rows, best] / np.sort(sizes, axis=1)[:, 1]
-            verdicts = {"best": best.astype(np.int32), "margin": margin}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "known": batch["known"], **verdicts})
+            guesses = {"best": best.astype(np.int32), "margin": margin}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "known": batch["known"], **guesses})
 
     known = text_or_empty().rlike(r"\p{L}") & F.lit(bool(languages))
     texts = docs.select(F.col("doc_id").cast("long"), known.alias("known"), text_or_empty())
