@@ -21,8 +21,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from airledger.llm.batches import expand, offsets_of, scramble
 
+BLOCK_BYTES = 1 << 19
 _GRAM = 4
-_BLOCK_BYTES = 1 << 19
 
 
 class Occurrences(NamedTuple):
@@ -106,8 +106,8 @@ class Parser:
 
     def parse(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[Occurrences]:
         """The phrases of flat texts, block by block; each window starts in the lead of just one."""
-        for first in range(0, len(data) - self.window + 1, _BLOCK_BYTES):
-            block = data[first : first + _BLOCK_BYTES + self.window - 1]
+        for first in range(0, len(data) - self.window + 1, BLOCK_BYTES):
+            block = data[first : first + BLOCK_BYTES + self.window - 1]
             bounds = np.clip(offsets, first, first + len(block))
             at = first + self.find_triggers(block)
             row = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(at, bounds)))

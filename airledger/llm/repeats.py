@@ -9,13 +9,13 @@ in independent pieces, one per bucket of triggers:
    windows are neighbours there, and all but those of the smallest ``doc_id`` are marked.
 4. The marks are merged into spans per document and cut from its text.
 
-Hashes only route phrases; bytes decide equality. Copies of a phrase are settled where they are
-read, and only the earliest travels. A trigger that still crowds its bucket has its suffixes dealt
-out singly by their whole window, so boilerplate in any share of the corpus spreads evenly.
+Hashes only route phrases; bytes decide equality. Copies of a phrase are settled by the task that
+reads them, and only the earliest travels. A trigger that still crowds its bucket has its suffixes
+dealt out singly by their whole window, so boilerplate in any share of the corpus spreads evenly.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,22 +76,43 @@ def _by_document(records: np.ndarray) -> np.ndarray:
     return scramble(records["doc_id"].astype(np.uint64))
 
 
-def _sight_triggers(
-    chunk: pa.RecordBatch, parser: Parser, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    data, offsets = flat_bytes(chunk["text"])
-    for found in parser.parse(data, offsets):
-        hashes = parser.trigger_hashes(data, found.start + found.lead)
+def _sightings(
+    batches: Iterable[pa.RecordBatch], parser: Parser
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, a sighting of every trigger, and the triggers' hashes."""
+    for chunk in text_chunks(batches):
+        data, offsets = flat_bytes(chunk["text"])
+        for found in parser.parse(data, offsets):
+            hashes = parser.trigger_hashes(data, found.start + found.lead)
+            seen = np.ones(len(hashes), _SIGHTING)
+            seen["key"], seen["doc_id"] = hashes, chunk["doc_id"].to_numpy()[found.row]
+            yield seen, hashes
+
+
+def _tally(
+    blocks: Iterable[tuple[np.ndarray, np.ndarray]],
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """One sighting per trigger and document, with each trigger's counts on the first.
+
+    That one is held back while the trigger keeps recurring, so a task sends a hot key once.
+    """
+    held = np.empty(0, _SIGHTING), np.empty(0, np.uint64)
+    for block in blocks:
+        seen, hashes = map(np.concatenate, zip(held, block))
         order = np.argsort(hashes, kind="stable")
-        hashes, doc_ids = hashes[order], chunk["doc_id"].to_numpy()[found.row[order]]
-        pairs = np.flatnonzero(run_starts(hashes) | run_starts(doc_ids))
-        sightings, hashes = np.zeros(len(pairs), _SIGHTING), hashes[pairs]
-        sightings["key"], sightings["doc_id"] = hashes, doc_ids[pairs]
+        seen, hashes = seen.take(order), hashes[order]
+        counts = np.add.reduceat(seen["count"], np.flatnonzero(run_starts(hashes)))
+        pairs = np.flatnonzero(run_starts(hashes) | run_starts(seen["doc_id"]))
+        seen, hashes = seen.take(pairs), hashes[pairs]
         firsts = np.flatnonzero(run_starts(hashes))
-        sightings["documents"][firsts] = np.diff(firsts, append=len(pairs))
-        sightings["count"][firsts] = np.diff(pairs[firsts], append=len(order))
-        routes = np.where(sightings["documents"] > 0, hashes, _by_document(sightings))
-        yield deal(sightings, routes, buckets)
+        documents = np.add.reduceat(seen["documents"], firsts)
+        seen["documents"] = seen["count"] = 0
+        seen["documents"][firsts], seen["count"][firsts] = documents, counts
+        recurs = np.zeros(len(seen), bool)
+        recurs[firsts] = np.diff(firsts, append=len(seen)) > 1
+        held = seen.compress(recurs), hashes[recurs]
+        yield seen.compress(~recurs), hashes[~recurs]
+    yield held
 
 
 def _keep_shared(sightings: np.ndarray, crowded_above: int) -> pa.Table:
@@ -114,8 +135,8 @@ def _shared_triggers(texts: DataFrame, parser: Parser, crowded_above: int) -> Da
     buckets = _buckets(texts, size / TEXT_BYTES_PER_BUCKET)
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            yield from _sight_triggers(chunk, parser, buckets)
+        for seen, hashes in _tally(_sightings(batches, parser)):
+            yield deal(seen, np.where(seen["documents"] > 0, hashes, _by_document(seen)), buckets)
 
     blocks = texts.select("doc_id", "text").mapInArrow(sight, BLOCKS)
     return per_bucket(blocks, _SIGHTING, lambda seen: _keep_shared(seen, crowded_above), _SHARED)
@@ -136,58 +157,57 @@ def _shared_phrases(chunk: pa.RecordBatch, parser: Parser) -> Iterator[np.ndarra
         yield phrases
 
 
-def _settle_copies(phrases: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Split occurrences into those that an earlier document here has too, and the open ones.
+def _settle_copies(blocks: Iterable[np.ndarray], parser: Parser) -> Iterator[np.ndarray]:
+    """The occurrences again, with lead 0 for those that an earlier document nearby has too.
 
-    Equal occurrences at most a window apart, as in a long run of one character, become one.
+    The earliest is held back while copies keep coming, so a task sends a hot phrase once. Equal
+    occurrences at most a window apart, as in a long run of one character, become one.
     """
-    if not len(phrases):
-        return phrases, phrases
-    keys = (phrases["start"], phrases["version"], phrases["doc_id"], hash_rows(phrases["text"]))
-    phrases = phrases.take(np.lexsort(keys))
-    is_new = run_starts(phrases["size"])
-    is_new[1:] |= (phrases["text"][1:] != phrases["text"][:-1]).any(axis=1)
-    earliest = np.minimum.reduceat(phrases["doc_id"], np.flatnonzero(is_new))
-    is_copy = phrases["doc_id"] > earliest[np.cumsum(is_new) - 1]
-
-    gap = np.diff(phrases["start"], prepend=0)
-    elsewhere = run_starts(phrases["doc_id"]) | run_starts(phrases["version"]) | (gap > window)
-    firsts = np.flatnonzero(is_new | elsewhere)
-    lasts = np.append(firsts[1:], len(phrases)) - 1
-    phrases["extent"][firsts] = (phrases["start"] + phrases["extent"])[lasts]
-    phrases, is_copy = phrases.take(firsts), is_copy[firsts]
-    phrases["extent"] -= phrases["start"]
-
-    copies = phrases[is_copy]
-    copies["lead"], copies["text"] = 0, 0
-    return copies, phrases[~is_copy]
-
-
-def _single_suffixes(phrases: np.ndarray, parser: Parser) -> np.ndarray:
-    """The same windows, each as an occurrence of its own."""
-    owner, skip = expand(phrases["size"] - parser.window + 1)
+    held = np.empty(0, _phrase_type(parser))
+    for block in blocks:
+        phrases = np.concatenate([held, block.compress(block["lead"] > 0)])
+        keys = (phrases["start"], phrases["version"], phrases["doc_id"], hash_rows(phrases["text"]))
+        phrases = phrases.take(np.lexsort(keys))
+        is_new = run_starts(phrases["size"])
+        is_new[1:] |= (phrases["text"][1:] != phrases["text"][:-1]).any(axis=1)
+        group, group_starts = np.cumsum(is_new) - 1, np.flatnonzero(is_new)
+        is_copy = phrases["doc_id"] > np.minimum.reduceat(phrases["doc_id"], group_starts)[group]
+        is_held = is_new & ~is_copy & np.logical_or.reduceat(is_copy, group_starts)[group]
+        phrases["lead"][is_copy] = phrases["text"][is_copy] = 0
+
+        is_far = np.diff(phrases["start"], prepend=0) > parser.window
+        elsewhere = run_starts(phrases["doc_id"]) | run_starts(phrases["version"]) | is_far
+        firsts = np.flatnonzero(is_new | elsewhere)
+        last_starts = np.maximum.reduceat(phrases["start"] + phrases["extent"], firsts)
+        phrases, is_held = phrases.take(firsts), is_held[firsts]
+        phrases["extent"] = last_starts - phrases["start"]
+        held = phrases.compress(is_held)
+        yield np.concatenate([block.compress(block["lead"] == 0), phrases.compress(~is_held)])
+    yield held
+
+
+def _closing_triggers(phrases: np.ndarray, parser: Parser) -> np.ndarray:
+    starts = np.arange(len(phrases)) * parser.width + phrases["lead"]
+    return parser.trigger_hashes(phrases["text"].ravel(), starts)
+
+
+def _split_crowded(phrases: np.ndarray, parser: Parser, crowded: np.ndarray) -> np.ndarray:
+    """The same windows, each as an occurrence of its own where the trigger is crowded."""
+    is_crowded = (phrases["lead"] > 0) & _has_key_in(_closing_triggers(phrases, parser), crowded)
+    owner, skip = expand((phrases["size"] - parser.window + 1) * is_crowded)
     singles = phrases.take(owner)
     singles["start"] += skip
     singles["lead"] -= skip
     singles["size"] = parser.window
     starts = owner * parser.width + skip
     singles["text"] = cut_rows(phrases["text"].ravel(), starts, parser.window, parser.width)
-    return singles
+    return np.concatenate([phrases.compress(~is_crowded), singles])
 
 
-def _route(
-    phrases: np.ndarray, parser: Parser, crowded: np.ndarray, buckets: int
-) -> pa.RecordBatch:
-    copies, phrases = _settle_copies(phrases, parser.window)
-    at = np.arange(len(phrases)) * parser.width + phrases["lead"]
-    triggers = parser.trigger_hashes(phrases["text"].ravel(), at)
-    is_crowded = _has_key_in(triggers, crowded)
-    singles = _single_suffixes(phrases[is_crowded], parser)
-    single_copies, singles = _settle_copies(singles, parser.window)
-    copies = np.concatenate([copies, single_copies])
-    routes = [_by_document(copies), triggers[~is_crowded], hash_rows(singles["text"])]
-    records = [copies, phrases[~is_crowded], singles]
-    return deal(np.concatenate(records), np.concatenate(routes), buckets)
+def _routes(phrases: np.ndarray, parser: Parser, crowded: np.ndarray) -> np.ndarray:
+    triggers = _closing_triggers(phrases, parser)
+    by_content = np.where(_has_key_in(triggers, crowded), hash_rows(phrases["text"]), triggers)
+    return np.where(phrases["lead"] > 0, by_content, _by_document(phrases))
 
 
 def _mark_repeats(phrases: np.ndarray, parser: Parser) -> pa.Table:
@@ -226,9 +246,11 @@ def _marks(texts: DataFrame, shared: DataFrame, parser: Parser, bucket_size: int
     buckets = _buckets(texts, total / bucket_size)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            for phrases in _shared_phrases(chunk, parser):
-                yield _route(phrases, parser, crowded.value, buckets)
+        found = (each for chunk in text_chunks(batches) for each in _shared_phrases(chunk, parser))
+        settled = _settle_copies(found, parser)
+        split = (_split_crowded(block, parser, crowded.value) for block in settled)
+        for phrases in _settle_copies(split, parser):
+            yield deal(phrases, _routes(phrases, parser, crowded.value), buckets)
 
     listed = listed.groupBy("doc_id").agg(F.flatten(F.collect_list("triggers")).alias("triggers"))
     blocks = texts.join(listed, "doc_id").mapInArrow(send, BLOCKS)

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from airledger.llm import prefix_free
 from airledger.llm.batches import flat_bytes
 from airledger.llm.prefix_free import Parser, cut_rows
 from airledger.llm.queries import repeated_passages
@@ -66,6 +67,15 @@ def test_spans_are_exact_with_and_without_crowded_triggers(spark, window, bucket
     assert {row.doc_id: list(map(tuple, row.spans)) for row in found} == expected
 
 
+def test_what_a_task_holds_back_between_blocks_is_not_lost(spark, monkeypatch):
+    monkeypatch.setattr(prefix_free, "BLOCK_BYTES", 700)
+    banner = "the same short line in every document\n"
+    docs = [(doc_id, f"{text[:70]}{banner}{text[70:]}") for doc_id, text in patchwork(5, 90)]
+    found = repeated_spans(documents(spark, docs + docs[:9]), phrases_per_bucket=60).collect()
+    expected = {doc_id: spans for doc_id, _, spans, _ in plain_cuts(docs) if spans}
+    assert {row.doc_id: list(map(tuple, row.spans)) for row in found} == expected
+
+
 def test_odd_rows_and_the_edges_of_the_rule(spark):
     text, long = prose(1, 40), prose(2, 90_000)
     docs = [
