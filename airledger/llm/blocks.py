@@ -1,24 +1,43 @@
-"""Shuffling very many tiny records as blocks, one Spark row per bucket and batch."""
+"""Shuffling very many tiny records as compressed blocks, instead of as a Spark row each."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
-from airledger.llm.batches import binary_array, flat_bytes, run_starts
+from airledger.llm.batches import run_starts
 
 BLOCKS = "bucket long, block binary"
+# A task gathers this much before it deals, so that blocks are few and compress well.
+_GATHERED_BYTES = 32 << 20
 
+Routed = tuple[np.ndarray, np.ndarray]
 
-def deal(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Rows of ``BLOCKS`` for structured records, each in the bucket that its hash names."""
+
+def _blocks(gathered: list[Routed], buckets: int) -> pa.RecordBatch:
+    records, hashes = map(np.concatenate, zip(*gathered))
     bucket = ((hashes >> 32) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     starts = np.flatnonzero(run_starts(bucket[order]))
-    offsets = np.append(starts, len(records)) * records.itemsize
-    blocks = binary_array(records.take(order).view(np.uint8), offsets)
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), "block": blocks})
+    compress = zstandard.ZstdCompressor().compress
+    blocks = [compress(records.take(rows).tobytes()) for rows in np.split(order, starts)[1:]]
+    numbers = bucket[order[starts]].astype(np.int64)
+    return pa.record_batch({"bucket": numbers, "block": pa.array(blocks, pa.binary())})
+
+
+def deal(routed: Iterable[Routed], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``BLOCKS`` for arrays of structured records, each in the bucket of its hash."""
+    gathered, size = [], 0
+    for records, hashes in routed:
+        gathered.append((records, hashes))
+        size += records.nbytes + hashes.nbytes
+        if size >= _GATHERED_BYTES:
+            yield _blocks(gathered, buckets)
+            gathered, size = [], 0
+    if gathered:
+        yield _blocks(gathered, buckets)
 
 
 def per_bucket(
@@ -27,6 +46,7 @@ def per_bucket(
     """What ``work`` makes of the records of each bucket."""
 
     def unpack(bucket: pa.Table) -> pa.Table:
-        return work(flat_bytes(bucket["block"].combine_chunks())[0].view(dtype))
+        decompress = zstandard.ZstdDecompressor().decompress
+        return work(np.frombuffer(b"".join(map(decompress, bucket["block"].to_pylist())), dtype))
 
     return blocks.groupBy("bucket").applyInArrow(unpack, schema)

@@ -31,7 +31,7 @@ from airledger.llm.batches import (
     scramble,
     text_chunks,
 )
-from airledger.llm.blocks import BLOCKS, deal, per_bucket
+from airledger.llm.blocks import BLOCKS, Routed, deal, per_bucket
 from airledger.llm.corpus import packed, text_version
 from airledger.llm.prefix_free import Parser, cut_rows, hash_rows
 from airledger.operators.skew import shuffle_tasks
@@ -76,9 +76,7 @@ def _by_document(records: np.ndarray) -> np.ndarray:
     return scramble(records["doc_id"].astype(np.uint64))
 
 
-def _sightings(
-    batches: Iterable[pa.RecordBatch], parser: Parser
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sightings(batches: Iterable[pa.RecordBatch], parser: Parser) -> Iterator[Routed]:
     """Block by block, a sighting of every trigger, and the triggers' hashes."""
     for chunk in text_chunks(batches):
         data, offsets = flat_bytes(chunk["text"])
@@ -89,9 +87,7 @@ def _sightings(
             yield seen, hashes
 
 
-def _tally(
-    blocks: Iterable[tuple[np.ndarray, np.ndarray]],
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _tally(blocks: Iterable[Routed]) -> Iterator[Routed]:
     """One sighting per trigger and document, with each trigger's counts on the first.
 
     That one is held back while the trigger keeps recurring, so a task sends a hot key once.
@@ -135,8 +131,11 @@ def _shared_triggers(texts: DataFrame, parser: Parser, crowded_above: int) -> Da
     buckets = _buckets(texts, size / TEXT_BYTES_PER_BUCKET)
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seen, hashes in _tally(_sightings(batches, parser)):
-            yield deal(seen, np.where(seen["documents"] > 0, hashes, _by_document(seen)), buckets)
+        routed = (
+            (seen, np.where(seen["documents"] > 0, hashes, _by_document(seen)))
+            for seen, hashes in _tally(_sightings(batches, parser))
+        )
+        return deal(routed, buckets)
 
     blocks = texts.select("doc_id", "text").mapInArrow(sight, BLOCKS)
     return per_bucket(blocks, _SIGHTING, lambda seen: _keep_shared(seen, crowded_above), _SHARED)
@@ -249,8 +248,8 @@ def _marks(texts: DataFrame, shared: DataFrame, parser: Parser, bucket_size: int
         found = (each for chunk in text_chunks(batches) for each in _shared_phrases(chunk, parser))
         settled = _settle_copies(found, parser)
         split = (_split_crowded(block, parser, crowded.value) for block in settled)
-        for phrases in _settle_copies(split, parser):
-            yield deal(phrases, _routes(phrases, parser, crowded.value), buckets)
+        ready = _settle_copies(split, parser)
+        return deal(((block, _routes(block, parser, crowded.value)) for block in ready), buckets)
 
     listed = listed.groupBy("doc_id").agg(F.flatten(F.collect_list("triggers")).alias("triggers"))
     blocks = texts.join(listed, "doc_id").mapInArrow(send, BLOCKS)
