@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from airledger.functions.constants import number_array
 from airledger.llm.batches import expand, flat_lists, list_array, offsets_of
 from airledger.llm.cover_tree import NO_SCORE, DualTreeSearch, lengths, score_bound
+from airledger.operators.joins import join_measured
 from airledger.operators.keys import top_per_group
 from airledger.workspace import Scratch, materialize
 
@@ -28,6 +29,7 @@ BLOCK_ROWS = 8192
 MAX_CELLS = 1024
 SAMPLE_PER_CELL = 16
 
+_VISITOR = ("id", "vector", "floor")
 _MATCHES = "query_id long, vec_id long, score long"
 
 
@@ -139,7 +141,7 @@ def _search_blocks(
     turns = materialize(turns)
     turn = F.pmod(F.xxhash64("block", "id"), "turns").alias("turn")
     every_turn = F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn")
-    visitors = visits.join(turns, "block").select("block", turn, "id", "vector", "floor")
+    visitors = join_measured(visits, turns, ["block"]).select("block", turn, *_VISITOR)
     visited = data.join(turns, "block").select("block", every_turn, "id", "vector")
     meetings = visitors.groupBy("block", "turn").cogroup(visited.groupBy("block", "turn"))
     return meetings.applyInArrow(search, _MATCHES)
