@@ -96,7 +96,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            token_ids = encode_texts(chunk["text"], *shared.value)
+            token_ids = encode_texts(chunk["text"], shared.value)
             places = character_offsets(token_ids, spellings) if offsets else ()
             yield pa.record_batch([chunk["doc_id"], token_ids, *places], ["doc_id", *lists])
 

@@ -96,7 +96,7 @@ def write_shards(
     shared = share_tokenizer(spark, tokenizer)
 
     def encode(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        token_ids = encode_texts(chunk["text"], *shared.value)
+        token_ids = encode_texts(chunk["text"], shared.value)
         return chunk.drop_columns("text").append_column("token_ids", token_ids)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

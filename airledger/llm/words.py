@@ -1,7 +1,10 @@
 """Tokenising Arrow batches word by word, so that a frequent word is encoded once per worker."""
 
 import os
+import re
 import string
+from array import array
+from collections.abc import Iterator
 from itertools import filterfalse
 
 import numpy as np
@@ -15,15 +18,15 @@ from airledger.llm.batches import cut_into_pieces, flat_bytes, list_array
 MEMO_WORDS = 600_000
 _MEMO_WORD_BYTES = 48
 
-
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_LETTER = _byte_set(string.ascii_letters.encode())
-_STOP = _byte_set(b".,;:!?\n")
+_LETTERS = string.ascii_letters.encode()
+_STOPS = b".,;:!?"
 # The bytes with which a white-space character can begin in UTF-8.
-_MAYBE_SPACE = _byte_set(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
+_MAYBE_SPACE = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
+# Latin, Greek and Cyrillic end here. Their letters never combine with one another.
+_END_OF_ALPHABETS = 0x500
+
+# Plain data, since a broadcast does not carry classes to the workers.
+WordEncoder = tuple[Tokenizer, dict[str, str], dict[bytes, bytes]]
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -31,34 +34,78 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def word_encoder(tokenizer: Tokenizer) -> WordEncoder:
+    """The tokenizer, what it makes of single characters, and an empty memo of words."""
+    return tokenizer, _prepared_characters(tokenizer), {}
+
+
 def share_tokenizer(spark: SparkSession, tokenizer: Tokenizer) -> Broadcast:
-    """Send a tokenizer to the workers, each of which keeps its own memo of words beside it."""
-    return spark.sparkContext.broadcast((tokenizer, {}))
+    """Send a :func:`word_encoder` to the workers, each of which then fills its own memo."""
+    return spark.sparkContext.broadcast(word_encoder(tokenizer))
 
 
-def encode_texts(texts: pa.Array, tokenizer: Tokenizer, memo: dict[bytes, bytes]) -> pa.Array:
-    """Each text's token ids, without special tokens around them; a null text has none.
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where no match of the usual BPE split patterns crosses or looks beyond.
 
-    Texts are cut before a space that precedes a visible character, and between a letter and a
-    stop. No match of the usual BPE split patterns crosses such a cut or looks beyond it, so the
-    ids are those of the whole text. Other tokenizers must respect these cuts too.
+    That is before a space that precedes a visible character, between a letter and a stop or line
+    break, and before a letter that follows a stop and one line break.
     """
-    data, offsets = flat_bytes(texts)
+    content = data.tobytes()
+
+    def among(members: bytes) -> np.ndarray:
+        return np.frombuffer(content.translate(bytes(b in members for b in range(256))), bool)
+
+    letter, stop, line_break = among(_LETTERS), among(_STOPS), data == ord("\n")
     cuts = data == ord(" ")
-    cuts[:-1] &= ~_MAYBE_SPACE[data[1:]]
+    cuts[:-1] &= ~among(_MAYBE_SPACE)[1:]
     cuts[offsets[offsets > 0] - 1] = False
-    cuts[1:] |= _STOP[data[1:]] & _LETTER[data[:-1]]
-    words = cut_into_pieces(data, offsets, cuts)
+    cuts[1:] |= letter[:-1] & (stop | line_break)[1:]
+    cuts[2:] |= stop[:-2] & line_break[1:-1] & letter[2:]
+    return cuts
+
 
+def _prepared_characters(tokenizer: Tokenizer) -> dict[str, str]:
+    """What normalising and splitting make of a leading space, and of letters within one word."""
+
+    def prepare(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    letters = filter(str.isalpha, map(chr, range(_END_OF_ALPHABETS)))
+    probes = {character: prepare(f"{character}a") for character in [" ", *letters]}
+    return {character: words[0][:-1] for character, words in probes.items() if len(words) == 1}
+
+
+def _encode_words(
+    words: list[bytes], tokenizer: Tokenizer, prepared: dict[str, str]
+) -> Iterator[bytes]:
+    """Each word's packed ids. Plain words go straight to the model, which is much faster."""
+    space, letters = " ?" * (" " in prepared), "".join(prepared).strip()
+    is_plain, table = re.compile(f"{space}[{letters}]+").fullmatch, str.maketrans(prepared)
+    merge = tokenizer.model.tokenize
+    for word in words:
+        text = word.decode(errors="replace")
+        if is_plain(text):
+            ids = [token.id for token in merge(text.translate(table))]
+        else:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        yield array("i", ids).tobytes()
+
+
+def encode_texts(texts: pa.Array, encoder: WordEncoder) -> pa.Array:
+    """Each text's token ids, without special tokens around them; a null text has none.
+
+    The ids are those of the whole text for any tokenizer that splits at :func:`_safe_cuts`.
+    """
+    tokenizer, prepared, memo = encoder
+    data, offsets = flat_bytes(texts)
+    words = cut_into_pieces(data, offsets, _safe_cuts(data, offsets))
     new = list(filterfalse(memo.__contains__, words.distinct))
-    encodings = tokenizer.encode_batch_fast(
-        [word.decode(errors="replace") for word in new], add_special_tokens=False
-    )
-    memo.update(zip(new, (np.array(each.ids, "<i4").tobytes() for each in encodings)))
+    memo.update(zip(new, _encode_words(new, tokenizer, prepared)))
     packed = pa.array(list(map(memo.__getitem__, words.distinct)), pa.large_binary())
     for word in new:
         if len(memo) > MEMO_WORDS or len(word) > _MEMO_WORD_BYTES:
             del memo[word]
 
     ids, word_offsets = flat_bytes(packed.take(words.which))
-    return list_array(ids.view("<i4"), word_offsets[words.offsets] // 4)
+    return list_array(ids.view(np.int32), word_offsets[words.offsets] // 4)

@@ -29,8 +29,13 @@ ODD_TEXTS = [
 
 # Pieces around which split patterns and normalisers change their mind.
 _TRICKY_PIECES = [*" \n\t\r\x1c\x85\xa0 　́.,!'sSΣé中😀1a"]
-_TRICKY_PIECES += ["  ", "'ll", "<|endoftext|>"]
-TRICKY_TEXTS = st.none() | st.text() | st.lists(st.sampled_from(_TRICKY_PIECES)).map("".join)
+_TRICKY_PIECES += ["  ", ".\n", "'ll", "<|endoftext|>"]
+TRICKY_TEXTS = st.one_of(
+    st.none(),
+    st.text(),
+    st.text(st.just(" ") | st.characters(max_codepoint=0x600)),
+    st.lists(st.sampled_from(_TRICKY_PIECES)).map("".join),
+)
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (

@@ -19,7 +19,7 @@ from airledger.llm.byte_bpe import (
     tokenizer_from_ranks,
 )
 from airledger.llm.queries import BYTE_BPE_RANKS, token_round_trip
-from airledger.llm.words import encode_texts, vocabulary_path
+from airledger.llm.words import encode_texts, vocabulary_path, word_encoder
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import ODD_TEXTS, TRICKY_TEXTS, documents, stored_rows
 
@@ -37,10 +37,15 @@ def plain_encode():
     return lambda text: plain.encode_ordinary(text or "")
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return word_encoder(tokenizer)
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(TRICKY_TEXTS, max_size=4))
-def test_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, plain_encode, texts):
-    encoded = encode_texts(pa.array(texts, pa.string()), tokenizer, {})
+def test_word_by_word_gives_the_ids_of_the_whole_text(encoder, plain_encode, texts):
+    encoded = encode_texts(pa.array(texts, pa.string()), encoder)
     assert encoded.to_pylist() == list(map(plain_encode, texts))
 
 

@@ -20,7 +20,7 @@ from airledger.llm.token_shards import (
     write_shards,
 )
 from airledger.llm.wavelet import WaveletMatrix
-from airledger.llm.words import encode_texts, vocabulary_path
+from airledger.llm.words import encode_texts, vocabulary_path, word_encoder
 from tests.builders import data_files
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import ODD_TEXTS, TRICKY_TEXTS, documents, prose, stored_rows
@@ -31,6 +31,11 @@ def tokenizer():
     return Tokenizer.from_file(vocabulary_path(SHARD_VOCABULARY))
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return word_encoder(tokenizer)
+
+
 def plain_stream(docs: list[tuple], tokenizer: Tokenizer) -> list[tuple[int, int, list[int]]]:
     stream, start = [], 0
     for doc_id, text in sorted((n, text or "") for n, text in docs if n is not None):
@@ -57,9 +62,9 @@ def test_the_matrix_answers_like_the_list(length, alphabet):
 
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(TRICKY_TEXTS, max_size=4))
-def test_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, texts):
+def test_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert encode_texts(pa.array(texts, pa.string()), tokenizer, {}).to_pylist() == expected
+    assert encode_texts(pa.array(texts, pa.string()), encoder).to_pylist() == expected
 
 
 def test_shards_of_odd_rows_are_read_and_searched(spark, tokenizer, tmp_path):
