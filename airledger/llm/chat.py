@@ -16,7 +16,7 @@ from airledger.llm.corpus import text_or_empty
 from airledger.operators.sequences import Sequences
 from airledger.operators.skew import hot_keys
 
-_TURNS = Sequences(["conversation"], ["unnumbered", "turn", "role", "text"])
+_TURNS = Sequences(["conv_id"], ["unnumbered", "turn", "role", "text"])
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFram
     on from that turn's role.
     """
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         F.isnull("turn").alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
@@ -121,7 +121,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFram
         return _TURNS.with_running_count(after_previous, F.lit(True), "position")
 
     return _TURNS.apply(rows, step, hot_keys(rows, _TURNS.keys)).select(
-        "conversation.conv_id",
+        "conv_id",
         "position",
         "role",
         template.allows(F.col("previous.role"), F.col("role")).alias("in_order"),
