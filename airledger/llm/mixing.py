@@ -16,7 +16,6 @@ from airledger.llm.ranking import with_rank
 from airledger.operators.joins import join_dimension
 from airledger.operators.keys import top_per_group
 from airledger.operators.sequences import Sequences
-from airledger.operators.skew import hot_keys
 from airledger.workspace import Scratch, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -72,10 +71,8 @@ def _identity() -> Column:
 def _lined_up(sizes: DataFrame, seed: int) -> DataFrame:
     """Add ``reached``: the words of a source's documents up to this one, in a seeded order."""
     drawn = sizes.withColumn("draw", uniform_draw(seed, "identity.doc_id"))
-    return _DRAWS.apply(
-        drawn,
-        lambda rows: _DRAWS.with_running_sum(rows, F.col("size"), "reached"),
-        hot_keys(sizes, _DRAWS.keys),
+    return _DRAWS.apply_in_slices(
+        drawn, lambda rows: _DRAWS.with_running_sum(rows, F.col("size"), "reached")
     )
 
 

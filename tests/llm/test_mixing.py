@@ -12,7 +12,6 @@ from airledger.llm.mixing import (
     water_fill,
 )
 from airledger.llm.queries import source_mix
-from airledger.operators.skew import MIN_HOT_ROWS_SETTING
 from airledger.session import temporary_setting
 from tests.builders import frame
 from tests.compare import physical_plan, rows
@@ -69,7 +68,7 @@ def test_odd_rows_and_a_hot_source_give_the_same_plan_however_it_is_split(spark)
     table = with_clashes(frame(spark, SOURCED, [*docs, docs[1]]))
     plan = plan_mix(table, CYCLE, 1.5, 2).drop("identity")
     check_plan(plan.collect(), docs)
-    with temporary_setting(spark, MIN_HOT_ROWS_SETTING, "10"):
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", "11"):
         assert rows(plan_mix(table.repartition(4), CYCLE, 1.5, 2).drop("identity")) == rows(plan)
 
 
