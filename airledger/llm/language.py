@@ -28,6 +28,7 @@ MIN_MARGIN = 0.02
 # Lower levels skip over matches as short as a word. Fixing the parameters for a typical size
 # keeps a document's result independent of the documents compressed before it.
 _LEVEL, _TYPICAL_BYTES = 5, 4096
+_SLOTS_PER_DOCUMENT = 16
 _NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -45,7 +46,10 @@ def fit_dictionaries(
     texts = labelled.select(F.xxhash64("doc_id").alias("draw"), "lang", "text").where(
         F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
     )
-    drawn = top_per_group(texts.select("lang", "draw"), ["lang"], ["draw"], sample_documents)
+    # Only the best draw of each slot goes on, so no task sees all the ids of a large language.
+    slot = F.pmod("draw", F.lit(_SLOTS_PER_DOCUMENT * sample_documents))
+    finalists = texts.groupBy("lang", slot).agg(F.min("draw").alias("draw")).select("lang", "draw")
+    drawn = top_per_group(finalists, ["lang"], ["draw"], sample_documents)
     sample = join_dimension(texts, drawn, ["lang", "draw"], "left_semi")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]{1,64}"), 0))
     counts = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
