@@ -287,7 +287,8 @@ def repeated_spans(
     texts = docs.select(F.col("doc_id").cast("long"), text_version(), "text").dropna()
     with Scratch(spark) as scratch, temporary_setting(spark, _FREE_SHUFFLES_AT_ONCE, "true"):
         shared = scratch.save(_shared_triggers(texts, parser, phrases_per_bucket // 2))
-        return materialize(_merge(_marks(texts, shared, parser, phrases_per_bucket)))
+        marks = scratch.save(_marks(texts, shared, parser, phrases_per_bucket))
+        return materialize(_merge(marks))
 
 
 def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
