@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees: paragraphs under sections under one root.
 
 Equal roots mean equal texts. Where roots differ, only the sections whose hashes differ are opened,
-and the paragraphs that differ in those are the edits.
+and in those only the paragraphs that differ. Each paragraph carries short hashes of its sentences,
+which narrow an edit down further, so that a long text without line breaks can be compared too.
 
 A paragraph is a line with the line breaks after it. A section ends at a blank line, or after a
 paragraph whose hash says so, one in four. Boundaries thus depend on content alone, and inserting
@@ -9,20 +10,26 @@ a paragraph leaves all other sections as they were.
 """
 
 import re
+import struct
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh3_64_intdigest
 
 _PARAGRAPH = re.compile(r"[^\n]*\n(?:\r?\n)*|[^\n]+")
 _PARAGRAPHS_PER_SECTION = 4
+_SENTENCE = re.compile(r"[^.!?。]+[.!?。]*\s*|[.!?。]+\s*")
+# A sentence's hash and length. They stay packed until their paragraph turns out to differ.
+_PACKED_SENTENCE = "<QI"
 
 _SPAN = [("start", pa.int32()), ("end", pa.int32())]
-_PARAGRAPHS = pa.list_(pa.struct([("hash", pa.binary()), *_SPAN]))
+_PARAGRAPHS = pa.list_(pa.struct([("hash", pa.binary()), *_SPAN, ("sentences", pa.binary())]))
 _SECTIONS = pa.list_(pa.struct([("hash", pa.binary()), ("paragraphs", _PARAGRAPHS)]))
 _TREE = pa.struct([("root", pa.string()), ("n_chars", pa.int64()), ("sections", _SECTIONS)])
 _SPANS = pa.list_(pa.struct(_SPAN))
@@ -34,13 +41,24 @@ def _hash(level: bytes, parts: Iterable[bytes]) -> bytes:
     return sha256(level + b"".join(parts)).digest()
 
 
+def _leaf(paragraph: re.Match) -> dict:
+    sentences = _SENTENCE.findall(paragraph[0])
+    hashes = map(xxh3_64_intdigest, map(str.encode, sentences))
+    packed = map(struct.pack, repeat(_PACKED_SENTENCE), hashes, map(len, sentences))
+    return {
+        "hash": _hash(b"P", [paragraph[0].encode()]),
+        "start": paragraph.start(),
+        "end": paragraph.end(),
+        "sentences": b"".join(packed),
+    }
+
+
 def _build(text: str | None) -> dict:
     text, sections, paragraphs = text or "", [], []
     for match in _PARAGRAPH.finditer(text):
-        leaf = _hash(b"P", [match[0].encode()])
-        paragraphs.append({"hash": leaf, "start": match.start(), "end": match.end()})
+        paragraphs.append(leaf := _leaf(match))
         is_last = match.end() == len(text) or match[0].count("\n") > 1
-        if is_last or leaf[0] % _PARAGRAPHS_PER_SECTION == 0:
+        if is_last or leaf["hash"][0] % _PARAGRAPHS_PER_SECTION == 0:
             branch = _hash(b"S", (paragraph["hash"] for paragraph in paragraphs))
             sections.append({"hash": branch, "paragraphs": paragraphs})
             paragraphs = []
@@ -52,19 +70,31 @@ def _unmatched(nodes: list[dict], others: list[dict]) -> list[dict]:
     """The nodes left over when each of ``others`` has cancelled one of the same hash."""
     available, left_over = Counter(node["hash"] for node in others), []
     for node in nodes:
-        available[node["hash"]] -= 1
-        if available[node["hash"]] < 0:
+        if available.get(node["hash"]):
+            available[node["hash"]] -= 1
+        else:
             left_over.append(node)
     return left_over
 
 
-def _spans(paragraphs: list[dict]) -> list[dict]:
+def _paragraphs(section: dict) -> list[dict]:
+    return section["paragraphs"]
+
+
+def _sentences(paragraph: dict) -> Iterator[dict]:
+    start = paragraph["start"]
+    for digest, length in struct.iter_unpack(_PACKED_SENTENCE, paragraph["sentences"]):
+        yield {"hash": digest, "start": start, "end": start + length}
+        start += length
+
+
+def _spans(sentences: list[dict]) -> list[dict]:
     spans = []
-    for paragraph in paragraphs:
-        if spans and spans[-1]["end"] == paragraph["start"]:
-            spans[-1]["end"] = paragraph["end"]
+    for sentence in sentences:
+        if spans and spans[-1]["end"] == sentence["start"]:
+            spans[-1]["end"] = sentence["end"]
         else:
-            spans.append({"start": paragraph["start"], "end": paragraph["end"]})
+            spans.append({"start": sentence["start"], "end": sentence["end"]})
     return spans
 
 
@@ -73,10 +103,12 @@ def _compare(old: dict | None, new: dict | None) -> dict | None:
         return None
     if old["root"] == new["root"]:
         return {"likeness": 1.0, "removed": [], "added": []}
-    before, after = (
-        [leaf for section in _unmatched(own, other) for leaf in section["paragraphs"]]
-        for own, other in ((old["sections"], new["sections"]), (new["sections"], old["sections"]))
-    )
+    before, after = old["sections"], new["sections"]
+    for children in (_paragraphs, _sentences):
+        before, after = (
+            [child for node in _unmatched(own, other) for child in children(node)]
+            for own, other in ((before, after), (after, before))
+        )
     removed, added = _spans(_unmatched(before, after)), _spans(_unmatched(after, before))
     edited = sum(span["end"] - span["start"] for span in removed + added)
     likeness = 1 - edited / (old["n_chars"] + new["n_chars"])
@@ -99,14 +131,19 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
     """What changed between two trees, without the texts; null if either tree is.
 
     ``removed`` and ``added`` are the spans of code points, from 0 and without their end, whose
-    paragraphs the other text lacks. ``likeness`` is the share of both texts outside these spans,
-    so it is 1 for equal texts and for paragraphs that only moved.
+    sentences the other text lacks. ``likeness`` is the share of both texts outside these spans,
+    so it is 1 for equal texts and for sentences that only moved. A sentence ends with its
+    paragraph, or after a run of stops and the white space that follows.
     """
     return _over_batches(_compare, _COMPARISON, old, new)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and ``tree``: store it to tell later what changed in a document."""
+    """Each row's ``doc_id`` and ``tree``: store it to tell later what changed in a document.
+
+    Null and empty texts share one root and have no sections. Repeated rows and rows without an id
+    all stay, and other columns are ignored.
+    """
     return docs.select("doc_id", merkle_tree("text").alias("tree"))
 
 

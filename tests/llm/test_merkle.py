@@ -42,6 +42,16 @@ def test_edits_are_located_to_the_paragraph(spark):
     assert edit.likeness == pytest.approx(2 * shared / (len(old) + len(new)))
 
 
+def test_edits_within_one_long_paragraph_are_located_to_the_sentence(spark):
+    sentences = [f"Né {n} 😀{'.!?。'[n % 4]} " for n in range(20_000)]
+    old, new = "".join(sentences), "".join([*sentences[:777], "Other... ", *sentences[778:]])
+    before, after = (fingerprint_documents(documents(spark, [(1, text)])) for text in (old, new))
+    (edit,) = locate_edits(before, after).collect()
+    assert [old[start:end] for start, end in edit.removed] == [sentences[777]]
+    assert [new[start:end] for start, end in edit.added] == ["Other... "]
+    assert edit.likeness == pytest.approx(2 * (len(old) - len(sentences[777])) / len(old + new))
+
+
 def test_an_inserted_paragraph_leaves_other_sections_alone(spark):
     texts = ["".join(LINES), "".join(["new\n", *LINES])]
     trees = fingerprint_documents(documents(spark, list(enumerate(texts))))
@@ -51,6 +61,7 @@ def test_an_inserted_paragraph_leaves_other_sections_alone(spark):
 
 def test_likeness_at_the_extremes(spark):
     cases = [(None, "", 1.0), ("a", "", 0.0), ("a\n", "b\n", 0.0), ("a\na\na\n", "a\n", 0.5)]
+    cases += [("a. b.", "a. c.", 0.6), ("?! a", "?! b", 0.75), ("...", "..", 0.0)]
     table = frame(spark, "old string, new string, expected double", cases)
     likeness = compare_trees(merkle_tree("old"), merkle_tree("new"))["likeness"]
     assert all(got == wanted for got, wanted in table.select(likeness, "expected").collect())
