@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import join_measured, keep_keys
-from airledger.plans.silver.table import FLIGHTS, as_silver, flight_part, open_flights
+from airledger.plans.silver.table import (
+    FLIGHTS,
+    as_silver,
+    flight_part,
+    open_flights,
+    touched_months,
+)
 from airledger.sources.loaded_files import note_loaded_files, read_loaded_files
 from airledger.sources.snapshot import Snapshot
 from airledger.workspace import Scratch
@@ -46,8 +52,7 @@ def stage_missing_records(tables: Snapshot, records: DataFrame) -> DataFrame:
     """
     with Scratch(records.sparkSession) as scratch:
         incoming = scratch.save(as_silver(records))
-        parts = tables.touched_parts(FLIGHTS, incoming, flight_part())
-        stored = tables.read(FLIGHTS, "record_id long", parts)
+        stored = tables.read(FLIGHTS, "record_id long", touched_months(tables, FLIGHTS, incoming))
         known = join_measured(stored, incoming.select("record_id"), ["record_id"], "left_semi")
         note_loaded_files(tables, incoming)
         return tables.append(FLIGHTS, incoming.join(known, "record_id", "left_anti"), flight_part())

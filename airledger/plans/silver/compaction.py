@@ -1,13 +1,16 @@
 """Merging the many small files that appends and streams leave in the silver flights."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.columns import FLIGHT_MONTH
 from airledger.operators.skew import shuffle_tasks
 from airledger.plans.silver.table import (
     FLIGHTS,
     flight_folders,
     flight_part,
+    invalid_part,
+    month_parts,
     open_flights,
     stored_schema,
 )
@@ -16,29 +19,52 @@ from airledger.session import temporary_setting
 RECORDS_PER_FILE = 1_000_000
 
 
+def _scattered_months(flights: DataFrame, records_per_file: int) -> list[Row]:
+    """Each ``month`` that misses the target, with its ``records`` and ``invalid`` schedules."""
+    files = flights.groupBy(F.col(FLIGHT_MONTH).alias("month"), "_metadata.file_path").agg(
+        F.count("*").alias("held"), F.count("invalid_schedule").alias("invalid")
+    )
+    needed = F.ceil(F.sum("held") / records_per_file)
+    months = files.groupBy("month").agg(
+        F.sum("held").alias("records"),
+        F.sum("invalid").alias("invalid"),
+        ((F.count("*") >= 2 * needed) | (F.max("held") > records_per_file)).alias("misses"),
+    )
+    return months.where("misses").drop("misses").collect()
+
+
 def compact_flights(
     spark: SparkSession, folder: str, records_per_file: int = RECORDS_PER_FILE
 ) -> list[str]:
-    """Rewrite the parts with twice the files they need or with too large a file, and name them.
+    """Rewrite the months with twice the files they need or with too large a file, and name them.
 
-    No record changes, and a second run finds nothing to do. The replaced files are superseded.
+    No record changes, and a second run finds nothing to do. The old files stay in force until all
+    new ones are complete, and are then listed as superseded.
     """
     tables = open_flights(spark, folder).loaded()
     if not (folders := flight_folders(tables)):
         return []
-    schema, part = stored_schema(tables), flight_part()
-    files = tables.read_folders(folders, schema).groupBy(part.alias("label"), "_metadata.file_path")
-    needed = F.ceil(F.sum("count") / records_per_file)
-    misses = (F.count("*") >= 2 * needed) | (F.max("count") > records_per_file)
-    parts = files.count().groupBy("label").agg(F.when(misses, needed).alias("needed")).dropna()
-    if not (wanted := dict(parts.collect())):
+    schema = stored_schema(tables)
+    if not (scattered := _scattered_months(tables.read_folders(folders, schema), records_per_file)):
         return []
-    # Each piece may end in one short file, so there must be fewer pieces than files needed.
-    counts = (F.lit(item) for label, n in wanted.items() for item in (label, max(1, n // 2)))
-    piece = F.pmod(F.xxhash64(*schema.names), F.create_map(*counts)[part])
-    rows = tables.read(FLIGHTS, schema, wanted)
-    tables.retire(FLIGHTS, tables.folders(FLIGHTS, wanted))
+
+    # A month's only file must lie where merges look for invalid schedules, if it holds any.
+    mixed = [row.month for row in scattered if row.invalid and row.records <= records_per_file]
+    part = F.when(F.col(FLIGHT_MONTH).isin(mixed), invalid_part()).otherwise(flight_part())
+    # Each piece may end in one short file, so there must be no more pieces than files needed.
+    pieces = [
+        F.lit(item)
+        for month, records, invalid in scattered
+        for label, size in zip(month_parts(month), (records - invalid, invalid))
+        for item in (label, max(1, size // (2 * records_per_file)))
+    ]
+    piece = F.pmod(F.xxhash64(*schema.names), F.create_map(*pieces)[part])
+
+    months = sorted(row.month for row in scattered)
+    replaced = flight_folders(tables, months)
+    rows = tables.read_folders(replaced, schema)
+    tables.retire(FLIGHTS, replaced)
     with temporary_setting(spark, "spark.sql.files.maxRecordsPerFile", str(records_per_file)):
         tables.append(FLIGHTS, rows.repartition(shuffle_tasks(rows), part, piece), part, False)
     tables.commit()
-    return sorted(wanted)
+    return months

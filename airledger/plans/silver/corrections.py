@@ -34,6 +34,7 @@ from airledger.plans.silver.table import (
     open_flights,
     read_silver_flights,
     stored_schema,
+    touched_months,
 )
 from airledger.sources.loaded_files import note_loaded_files
 from airledger.sources.snapshot import Snapshot, folder_key, folder_of_row
@@ -55,7 +56,7 @@ def with_flight(rows: DataFrame) -> DataFrame:
 
 def _folders_with_rivals(tables: Snapshot, table: str, batch: DataFrame) -> list[str]:
     """The folders that may hold another record of one of the batch's flights."""
-    parts = tables.touched_parts(table, batch, flight_part())
+    parts = touched_months(tables, table, batch)
     movable = [part for part in tables.parts(table) if part.endswith(INVALID_SCHEDULE_SUFFIX)]
     if movable and not batch.where(F.isnotnull("invalid_schedule")).isEmpty():
         parts += movable

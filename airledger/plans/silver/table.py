@@ -3,6 +3,7 @@
 Full loads, appends, streams, month reloads and corrections all change it through a snapshot, so a
 load that fails leaves it as it was. It is cut into parts by flight month. The few flights whose
 schedule is no valid time lie in parts of their own, since a correction can change their month.
+Only where compaction leaves a month in a single file do its other flights lie with them.
 """
 
 from collections.abc import Collection
@@ -52,10 +53,14 @@ def as_silver(records: DataFrame) -> DataFrame:
     return typed.withColumns({"invalid_schedule": invalid, FLIGHT_MONTH: month})
 
 
+def invalid_part() -> Column:
+    """The label of the part that holds the invalid schedules of a silver row's month."""
+    return F.concat(FLIGHT_MONTH, F.lit(INVALID_SCHEDULE_SUFFIX))
+
+
 def flight_part() -> Column:
-    """The label of the part that holds a silver row."""
-    suffix = F.when(F.isnotnull("invalid_schedule"), INVALID_SCHEDULE_SUFFIX)
-    return F.concat_ws("", FLIGHT_MONTH, suffix)
+    """The label of the part that a silver row is loaded into."""
+    return F.when(F.isnull("invalid_schedule"), F.col(FLIGHT_MONTH)).otherwise(invalid_part())
 
 
 def month_parts(month: str) -> list[str]:
@@ -63,6 +68,11 @@ def month_parts(month: str) -> list[str]:
     return [month, month + INVALID_SCHEDULE_SUFFIX]
 
 
+def touched_months(tables: Snapshot, table: str, rows: DataFrame) -> list[str]:
+    """The labels of all stored parts of the months that silver ``rows`` fall in."""
+    return tables.touched_parts(table, rows, F.explode(F.array(FLIGHT_MONTH, invalid_part())))
+
+
 def open_flights(spark: SparkSession, folder: str) -> Snapshot:
     """The table in ``folder``, to stage changes on; a folder of any other layout is refused."""
     tables = Snapshot(spark, folder)

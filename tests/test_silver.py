@@ -1,6 +1,7 @@
 """The loads of the silver tables: what they set aside, leave alone and survive."""
 
 import datetime as dt
+import math
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from airledger.columns import FLIGHT_MONTH
 from airledger.functions.times import file_month
 from airledger.plans.quality.validation import quarantine_flights, read_clean_flights
 from airledger.plans.silver.airlines import load_airlines, read_refused_lines, scan_exports
-from airledger.plans.silver.append import append_new_files, load_records
+from airledger.plans.silver.append import append_missing_records, append_new_files, load_records
 from airledger.plans.silver.compaction import compact_flights
 from airledger.plans.silver.corrections import upsert_flights
 from airledger.plans.silver.evolution import read_all_fields
@@ -229,6 +230,27 @@ def test_compaction_rewrites_only_what_misses_the_target(spark, tmp_path):
     assert rows(append_new_files(records(spark, *first), folder)) == []
 
 
+@pytest.mark.parametrize("records_per_file, rewritten", [(2, []), (4, ["202109"]), (5, ["202109"])])
+def test_compacted_months_meet_the_target_and_still_take_merges(
+    spark, tmp_path, records_per_file, rewritten
+):
+    folder, invalid = str(tmp_path), {"partida_prevista": "soon"}
+    stored = [*(record(n, numero_voo=str(n)) for n in range(4)), record(4, **invalid)]
+    for delivery in (stored[:1], stored[1:2], stored[2:]):
+        append_missing_records(records(spark, *delivery), folder)
+    assert compact_flights(spark, folder, records_per_file) == rewritten
+    assert compact_flights(spark, folder, records_per_file) == []
+    files = read_silver_flights(spark, folder).groupBy("_metadata.file_path").count()
+    sizes = [size for (size,) in rows(files, "count")]
+    assert sum(sizes) == 5 and max(sizes) <= records_per_file
+    assert len(sizes) < 2 * math.ceil(5 / records_per_file)
+
+    assert rows(append_missing_records(records(spark, stored[0]), folder)) == []
+    upsert_flights(records(spark, record(5, numero_voo="0")), folder)
+    upsert_flights(records(spark, record(6, "2021-11-01", **invalid)), folder)
+    assert rows(read_silver_flights(spark, folder), "record_id") == [(1,), (2,), (3,), (5,), (6,)]
+
+
 def test_new_fields_become_columns_and_outlast_merges_and_compaction(spark, tmp_path):
     landing, folder = tmp_path / "landing", f"{tmp_path}/silver"
     load_flights(spark, write_files(landing, {"a": feed_line(numero_voo="7")}), folder)
