@@ -6,125 +6,177 @@ which narrow an edit down further, so that a long text without line breaks can b
 
 A paragraph is a line with the line breaks after it. A section ends at a blank line, or after a
 paragraph whose hash says so, one in four. Boundaries thus depend on content alone, and inserting
-a paragraph leaves all other sections as they were.
+a paragraph leaves all other sections as they were. Trees are built and compared a level at a time
+for a whole batch of texts.
 """
 
-import re
-import struct
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
-from itertools import repeat
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
-_PARAGRAPH = re.compile(r"[^\n]*\n(?:\r?\n)*|[^\n]+")
+from airledger.llm.batches import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    run_starts,
+    scramble,
+)
+
 _PARAGRAPHS_PER_SECTION = 4
-_SENTENCE = re.compile(r"[^.!?。]+[.!?。]*\s*|[.!?。]+\s*")
-# A sentence's hash and length. They stay packed until their paragraph turns out to differ.
-_PACKED_SENTENCE = "<QI"
-
-_SPAN = [("start", pa.int32()), ("end", pa.int32())]
-_PARAGRAPHS = pa.list_(pa.struct([("hash", pa.binary()), *_SPAN, ("sentences", pa.binary())]))
-_SECTIONS = pa.list_(pa.struct([("hash", pa.binary()), ("paragraphs", _PARAGRAPHS)]))
-_TREE = pa.struct([("root", pa.string()), ("n_chars", pa.int64()), ("sections", _SECTIONS)])
-_SPANS = pa.list_(pa.struct(_SPAN))
-_COMPARISON = pa.struct([("likeness", pa.float64()), ("removed", _SPANS), ("added", _SPANS)])
-
-
-def _hash(level: bytes, parts: Iterable[bytes]) -> bytes:
-    """Each level has its own prefix, so that no text can pose as an inner node."""
-    return sha256(level + b"".join(parts)).digest()
-
-
-def _leaf(paragraph: re.Match) -> dict:
-    sentences = _SENTENCE.findall(paragraph[0])
-    hashes = map(xxh3_64_intdigest, map(str.encode, sentences))
-    packed = map(struct.pack, repeat(_PACKED_SENTENCE), hashes, map(len, sentences))
-    return {
-        "hash": _hash(b"P", [paragraph[0].encode()]),
-        "start": paragraph.start(),
-        "end": paragraph.end(),
-        "sentences": b"".join(packed),
-    }
-
-
-def _build(text: str | None) -> dict:
-    text, sections, paragraphs = text or "", [], []
-    for match in _PARAGRAPH.finditer(text):
-        paragraphs.append(leaf := _leaf(match))
-        is_last = match.end() == len(text) or match[0].count("\n") > 1
-        if is_last or leaf["hash"][0] % _PARAGRAPHS_PER_SECTION == 0:
-            branch = _hash(b"S", (paragraph["hash"] for paragraph in paragraphs))
-            sections.append({"hash": branch, "paragraphs": paragraphs})
-            paragraphs = []
-    root = _hash(b"R", (section["hash"] for section in sections))
-    return {"root": root.hex(), "n_chars": len(text), "sections": sections}
-
-
-def _unmatched(nodes: list[dict], others: list[dict]) -> list[dict]:
-    """The nodes left over when each of ``others`` has cancelled one of the same hash."""
-    available, left_over = Counter(node["hash"] for node in others), []
-    for node in nodes:
-        if available.get(node["hash"]):
-            available[node["hash"]] -= 1
-        else:
-            left_over.append(node)
-    return left_over
-
-
-def _paragraphs(section: dict) -> list[dict]:
-    return section["paragraphs"]
-
-
-def _sentences(paragraph: dict) -> Iterator[dict]:
-    start = paragraph["start"]
-    for digest, length in struct.iter_unpack(_PACKED_SENTENCE, paragraph["sentences"]):
-        yield {"hash": digest, "start": start, "end": start + length}
-        start += length
-
-
-def _spans(sentences: list[dict]) -> list[dict]:
-    spans = []
-    for sentence in sentences:
-        if spans and spans[-1]["end"] == sentence["start"]:
-            spans[-1]["end"] = sentence["end"]
-        else:
-            spans.append({"start": sentence["start"], "end": sentence["end"]})
-    return spans
-
-
-def _compare(old: dict | None, new: dict | None) -> dict | None:
-    if old is None or new is None:
-        return None
-    if old["root"] == new["root"]:
-        return {"likeness": 1.0, "removed": [], "added": []}
-    before, after = old["sections"], new["sections"]
-    for children in (_paragraphs, _sentences):
-        before, after = (
-            [child for node in _unmatched(own, other) for child in children(node)]
-            for own, other in ((before, after), (after, before))
-        )
-    removed, added = _spans(_unmatched(before, after)), _spans(_unmatched(after, before))
-    edited = sum(span["end"] - span["start"] for span in removed + added)
-    likeness = 1 - edited / (old["n_chars"] + new["n_chars"])
-    return {"likeness": likeness, "removed": removed, "added": added}
-
-
-def _over_batches(function: Callable, result: pa.DataType, *columns: Column | str) -> Column:
-    def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(array.to_pylist() for array in arrays))), result)
-
-    return F.arrow_udf(apply, from_arrow_type(result))(*columns)
+_HASH_BYTES = sha256().digest_size
+_IDEOGRAPHIC_STOP = "。".encode()
+
+# Sentences stay packed as bytes until their paragraph turns out to differ.
+_SENTENCE = np.dtype([("hash", "<u8"), ("start", "<i4"), ("end", "<i4")])
+_PARAGRAPH = "struct<hash: binary, start: int, end: int, sentences: binary>"
+_SECTION = f"struct<hash: binary, paragraphs: array<{_PARAGRAPH}>>"
+_TREE = f"struct<root: string, n_chars: long, sections: array<{_SECTION}>>"
+_SPANS = "array<struct<start: int, end: int>>"
+_COMPARISON = f"struct<likeness: double, removed: {_SPANS}, added: {_SPANS}>"
+
+
+def _structs(mask: pa.Array | None = None, **fields: pa.Array | np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=mask)
+
+
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte offsets of the paragraphs of flat texts, and those of their sentences."""
+
+    def after(is_mark: np.ndarray) -> np.ndarray:
+        is_mark[offsets[offsets > 0] - 1] = False
+        return np.flatnonzero(is_mark) + 1
+
+    def merged(*cuts: np.ndarray) -> np.ndarray:
+        ordered = np.sort(np.concatenate(cuts))
+        return ordered[run_starts(ordered)]
+
+    lines = after(data == ord("\n"))
+    paragraphs = merged(offsets, lines[~np.isin(data[lines], list(b"\r\n"))])
+    stops = after((data == ord(".")) | (data == ord("!")) | (data == ord("?")))
+    first, second, third = _IDEOGRAPHIC_STOP
+    wide = after(data == third)
+    wide = wide[(data[wide - 3] == first) & (data[wide - 2] == second)]
+    return paragraphs, merged(paragraphs, stops[data[stops] == ord(" ")] + 1, wide)
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    return binary_array(data, offsets).to_numpy(zero_copy_only=False).tolist()
+
+
+def _hashes(level: bytes, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The pieces' hashes end to end. Each level has a prefix, lest a text pose as an inner node."""
+    digests = [sha256(level + piece).digest() for piece in _pieces(data, offsets)]
+    return np.frombuffer(b"".join(digests), np.uint8)
+
+
+def _hash_array(hashes: np.ndarray) -> pa.Array:
+    return binary_array(hashes, np.arange(0, len(hashes) + 1, _HASH_BYTES))
+
+
+def _build(texts: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(texts)
+    paragraph_cuts, sentence_cuts = _cuts(data, offsets)
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+
+    def characters(cuts: np.ndarray) -> np.ndarray:
+        return cuts - np.searchsorted(continuations, cuts)
+
+    def spans(cuts: np.ndarray) -> np.ndarray:
+        origins = characters(offsets)[np.searchsorted(offsets, cuts[:-1], "right") - 1]
+        places = characters(cuts)
+        return (np.stack([places[:-1], places[1:]]) - origins).astype(np.int32)
+
+    sentences = np.empty(len(sentence_cuts) - 1, _SENTENCE)
+    sentences["hash"] = np.fromiter(map(xxh3_64_intdigest, _pieces(data, sentence_cuts)), np.uint64)
+    sentences["start"], sentences["end"] = spans(sentence_cuts)
+    packs = _SENTENCE.itemsize * np.searchsorted(sentence_cuts, paragraph_cuts)
+    packed = binary_array(sentences.view(np.uint8), packs)
+
+    leaves, (start, end) = _hashes(b"P", data, paragraph_cuts), spans(paragraph_cuts)
+    paragraphs = _structs(hash=_hash_array(leaves), start=start, end=end, sentences=packed)
+
+    line_breaks = np.diff(np.searchsorted(np.flatnonzero(data == ord("\n")), paragraph_cuts))
+    is_last = np.isin(paragraph_cuts[1:], offsets) | (line_breaks > 1)
+    is_drawn = leaves[::_HASH_BYTES] % _PARAGRAPHS_PER_SECTION == 0
+    section_cuts = np.append(0, np.flatnonzero(is_last | is_drawn) + 1)
+    branches = _hashes(b"S", leaves, _HASH_BYTES * section_cuts)
+    sections = _structs(hash=_hash_array(branches), paragraphs=list_array(paragraphs, section_cuts))
+
+    text_cuts = np.searchsorted(paragraph_cuts[section_cuts], offsets)
+    roots = _hash_array(_hashes(b"R", branches, _HASH_BYTES * text_cuts))
+    return _structs(
+        root=pa.array(map(bytes.hex, roots.to_pylist()), pa.string()),
+        n_chars=np.diff(characters(offsets)),
+        sections=list_array(sections, text_cuts),
+    )
+
+
+class _Level(NamedTuple):
+    """Some ``nodes`` of one depth, the ``rows`` of their trees and 64 bits of their ``hashes``."""
+
+    nodes: pa.Array | np.ndarray
+    rows: np.ndarray
+    hashes: np.ndarray
+
+    def children(self, name: str) -> "_Level":
+        lists = self.nodes.field(name)
+        nodes, rows = lists.flatten(), np.repeat(self.rows, lists.value_lengths().to_numpy())
+        hashes, _ = flat_bytes(nodes.field("hash"))
+        return _Level(nodes, rows, hashes.view(np.uint64)[:: _HASH_BYTES // 8])
+
+    def sentences(self) -> "_Level":
+        data, offsets = flat_bytes(self.nodes.field("sentences"))
+        nodes, counts = data.view(_SENTENCE), np.diff(offsets) // _SENTENCE.itemsize
+        return _Level(nodes, np.repeat(self.rows, counts), nodes["hash"])
+
+    def keys(self) -> np.ndarray:
+        return self.hashes ^ scramble(self.rows.astype(np.uint64))
+
+    def without(self, other: "_Level") -> "_Level":
+        """The nodes left over when each of the other's has cancelled one of its row and hash."""
+        keys, others = self.keys(), np.sort(other.keys())
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        earlier_copies = np.arange(len(keys)) - np.searchsorted(keys, keys)
+        available = np.searchsorted(others, keys, "right") - np.searchsorted(others, keys)
+        left_over = np.sort(order[earlier_copies >= available])
+        return _Level(*(column.take(left_over) for column in self))
+
+
+def _edited_spans(sentences: _Level, trees: int) -> tuple[pa.Array, np.ndarray]:
+    """Per tree, the runs of adjacent sentences and their total length."""
+    rows, start, end = sentences.rows, sentences.nodes["start"], sentences.nodes["end"]
+    opens = run_starts(rows) | (start != np.roll(end, 1))
+    spans = _structs(start=start[opens], end=end[np.roll(opens, -1)])
+    offsets = offsets_of(np.bincount(rows[opens], minlength=trees))
+    return list_array(spans, offsets), np.bincount(rows, end - start, trees)
+
+
+def _compare(old: pa.Array, new: pa.Array) -> pa.Array:
+    differs = pc.not_equal(pc.struct_field(old, "root"), pc.struct_field(new, "root"))
+    rows = np.flatnonzero(differs.fill_null(False).to_numpy(zero_copy_only=False))
+    before, after = (_Level(trees.take(rows), rows, np.empty(0)) for trees in (old, new))
+    for name in ("sections", "paragraphs"):
+        before, after = before.children(name), after.children(name)
+        before, after = before.without(after), after.without(before)
+    before, after = before.sentences(), after.sentences()
+    removed, lost = _edited_spans(before.without(after), len(old))
+    added, gained = _edited_spans(after.without(before), len(old))
+    sizes = pc.add(old.field("n_chars"), new.field("n_chars")).fill_null(0).to_numpy()
+    likeness = 1 - (lost + gained) / np.maximum(sizes, 1)
+    return _structs(differs.is_null(), likeness=likeness, removed=removed, added=added)
 
 
 def merkle_tree(text: Column | str) -> Column:
     """A text's tree: its ``root`` in hex, ``n_chars`` and ``sections``. Null counts as empty."""
-    return _over_batches(_build, _TREE, text)
+    return F.arrow_udf(_build, _TREE)(text)
 
 
 def compare_trees(old: Column | str, new: Column | str) -> Column:
@@ -133,9 +185,9 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
     ``removed`` and ``added`` are the spans of code points, from 0 and without their end, whose
     sentences the other text lacks. ``likeness`` is the share of both texts outside these spans,
     so it is 1 for equal texts and for sentences that only moved. A sentence ends with its
-    paragraph, or after a run of stops and the white space that follows.
+    paragraph, after one of ``.!?`` and a space, or after an ideographic full stop.
     """
-    return _over_batches(_compare, _COMPARISON, old, new)
+    return F.arrow_udf(_compare, _COMPARISON)(old, new)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.llm.merkle import compare_trees, fingerprint_documents, locate_edits, merkle_tree
 from tests.builders import frame
@@ -67,6 +68,20 @@ def test_likeness_at_the_extremes(spark):
     assert all(got == wanted for got, wanted in table.select(likeness, "expected").collect())
 
 
+def test_a_tree_does_not_depend_on_the_texts_beside_it(spark):
+    edges = ["a.", " b", "c\n", "\nd", "\r", "", "é。", "。x. y"]
+    texts = [text for first in edges for second in edges for text in (first, second)]
+    table = documents(spark, list(enumerate(texts))).coalesce(1)
+    assert table.select("text", merkle_tree("text")).distinct().count() == len(edges)
+
+
+def test_a_missing_tree_gives_no_comparison(spark):
+    tree = merkle_tree("text")
+    comparison = compare_trees(tree, F.when(F.col("doc_id") == 1, tree))
+    table = documents(spark, [(1, "a"), (2, "a")]).select("doc_id", comparison["likeness"])
+    assert rows(table) == [(1, 1.0), (2, None)]
+
+
 def test_no_documents(spark):
     trees = fingerprint_documents(documents(spark, []))
     assert locate_edits(trees, trees).collect() == []
