@@ -81,14 +81,24 @@ def _words(text: bytes) -> bytes:
     return b" " + b" ".join(dict.fromkeys(text.translate(_TO_SPACES).split())) + b" "
 
 
+def _compressed_size(words: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    """The total size of consecutive pieces, each compressed as a frame of its own.
+
+    A long frame soon refers to itself instead of the dictionary, so only its opening would count.
+    """
+    starts = range(0, len(words), _TYPICAL_BYTES)
+    return sum(len(compressor.compress(words[start : start + _TYPICAL_BYTES])) for start in starts)
+
+
 def identify_languages(
     docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN
 ) -> DataFrame:
     """Per row, from its whole ``text`` alone: ``doc_id, best_lang, margin, lang``.
 
-    ``best_lang`` compresses the text smallest, ties to the first in code-point order. ``margin``
-    is the share of the runner-up's size that it saves; a single language competes with a blank
-    dictionary. ``lang`` is ``best_lang``, or ``und`` if the margin is below ``min_margin``.
+    ``best_lang`` compresses the text's distinct words smallest, wherever in the text they stand;
+    ties go to the first in code-point order. ``margin`` is the share of the runner-up's size that
+    it saves; a single language competes with a blank dictionary. ``lang`` is ``best_lang``, or
+    ``und`` if the margin is below ``min_margin``.
     Both are ``und``, with margin 0, for a null text, one without a letter, or no dictionaries.
     """
     languages = sorted(dictionaries)
@@ -99,7 +109,7 @@ def identify_languages(
         compressors = [_compressor(content) for content in rivals]
         for batch in batches:
             texts = pc.utf8_lower(batch["text"]).cast(pa.binary()).to_pylist()
-            sizes = [[len(c.compress(text)) for c in compressors] for text in map(_words, texts)]
+            sizes = [[_compressed_size(w, c) for c in compressors] for w in map(_words, texts)]
             sizes = np.array(sizes).reshape(len(texts), len(compressors))
             rows, best = np.arange(len(texts)), sizes[:, : len(languages) or 1].argmin(axis=1)
             margin = 1 - sizes[rows, best] / np.sort(sizes, axis=1)[:, 1]

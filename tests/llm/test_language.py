@@ -1,9 +1,11 @@
 """Language identification on invented languages and on held-out documents."""
 
 import zlib
+from itertools import permutations
 
 import pytest
 
+from airledger.llm.corpus import read_corpus_table
 from airledger.llm.language import fit_dictionaries, identify_languages
 from airledger.llm.queries import language_predictions
 from tests.builders import frame
@@ -34,6 +36,24 @@ def test_the_whole_text_counts_whatever_its_case(spark, dictionaries):
     assert rows(found, "doc_id", "lang") == [(None, "bb"), (1, "cc"), (2, "bb"), (2, "bb")]
 
 
+def test_a_long_body_outweighs_a_foreign_opening_and_keeps_its_margin(spark, medium_dir):
+    dictionaries = fit_dictionaries(read_corpus_table(spark, medium_dir, "documents"))
+    stored = stored_rows(medium_dir, "documents", "lang", "text")
+    texts = {lang: " ".join(t for of, t in stored if of == lang and t) for lang in dictionaries}
+    cases = [(texts[a][:10_000] + " " + texts[b][:700_000], b) for a, b in permutations(texts, 2)]
+    cases += [(text, lang) for lang, text in texts.items()]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    found = identify_languages(docs, dictionaries)
+    assert rows(found, "doc_id", "lang") == [(n, lang) for n, (_, lang) in enumerate(cases)]
+
+
+def test_a_long_body_without_spaces_counts_to_its_end(spark, dictionaries):
+    opening = "".join(filter(str.isalpha, prose(73, 30_000, SYLLABLES["aa"])))
+    body = "".join(filter(str.isalpha, prose(74, 200_000, SYLLABLES["bb"])))
+    found = identify_languages(documents(spark, [(1, opening + body)]), dictionaries)
+    assert found.first().best_lang == "bb"
+
+
 def test_narrow_margins_are_rejected(spark, dictionaries):
     foreign = documents(spark, [(1, prose(1, 300, "αβ γδ εζ ηθ"))])
     found = identify_languages(foreign, dictionaries).first()
