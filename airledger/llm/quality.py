@@ -5,6 +5,9 @@ one on the whole raw corpus. A document's importance weight is the ratio of its
 to a common length. Adding Gumbel noise to the log weights and taking the top k draws k documents
 without replacement in proportion to their weights (Xie, Santurkar, Ma and Liang, "Data selection
 for language models via importance resampling", 2023).
+
+Both models count each distinct text once. Else a text with many copies would fill the raw model
+with its own n-grams, and look unlike the target for that reason alone.
 """
 
 import math
@@ -19,7 +22,8 @@ from xxhash import xxh3_64_intdigest
 from airledger.llm.batches import cut_into_pieces, flat_bytes, run_starts, scramble, text_chunks
 from airledger.llm.corpus import packed, text_version, uniform_draw
 from airledger.llm.ranking import with_rank
-from airledger.workspace import Scratch
+from airledger.operators.joins import fits_broadcast
+from airledger.workspace import Scratch, checkpoint
 
 BUCKETS = 1 << 16
 MAX_TARGET_DOCUMENTS = 200_000
@@ -59,6 +63,24 @@ def ngram_buckets(texts: pa.Array, buckets: int = BUCKETS) -> tuple[np.ndarray,
     return row, (np.stack([tokens, scramble(previous) ^ tokens]) % buckets).astype(np.intp)
 
 
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each ``text`` once, with ``is_target`` if any of its rows has it.
+
+    While the checksums that repeat fit a broadcast, only their texts are shuffled to be compared.
+    """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("text").agg(F.max("is_target").alias("is_target"))
+
+    checksums = texts.groupBy(F.xxhash64("text").alias("checksum")).count()
+    repeated = checkpoint(checksums.where(F.col("count") > 1).select("checksum"))
+    if not fits_broadcast(repeated):
+        return merged(texts)
+    repeats = F.xxhash64("text") == F.col("checksum")
+    single = texts.join(F.broadcast(repeated), repeats, "left_anti")
+    return single.unionByName(merged(texts.join(F.broadcast(repeated), repeats, "left_semi")))
+
+
 def fit_log_ratios(
     docs: DataFrame,
     target_ids: DataFrame,
@@ -67,9 +89,9 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """Per bucket, the log of its probability under the target model over that under the raw one.
 
-    The raw model counts all of ``docs``. The target model counts those whose ``doc_id`` is among
-    ``target_ids``, or among a fixed sample of ``max_target_documents`` of them. Both come from one
-    scan, and no text is shuffled. Without any target text, all ratios are 0.
+    The raw model counts every distinct text of ``docs`` once. The target model counts those that
+    have a ``doc_id`` among ``target_ids``, or among a fixed sample of ``max_target_documents`` of
+    them. Without any target text, all ratios are 0.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,10 +106,13 @@ def fit_log_ratios(
 
     ids = target_ids.select(F.col("doc_id").alias("target_id")).distinct()
     sample = ids.orderBy(F.xxhash64("target_id")).limit(max_target_documents)
-    counts = (
+    texts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), F.col("doc_id") == F.col("target_id"), "left")
         .select("text", F.isnotnull("target_id").alias("is_target"))
+    )
+    counts = (
+        _distinct_texts(texts)
         .mapInArrow(count, "bucket long, raw long, target long")
         .groupBy("bucket")
         .agg(F.sum("raw"), F.sum("target"))

@@ -18,6 +18,8 @@ from airledger.llm.quality import (
     resample_by_importance,
 )
 from airledger.llm.queries import read_good_ids
+from airledger.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
+from airledger.session import temporary_setting
 from tests.builders import frame
 from tests.compare import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows
@@ -36,11 +38,13 @@ def test_ngrams_do_not_depend_on_neighbouring_texts():
 
 
 def test_weights_are_the_smoothed_likelihood_ratio(spark):
-    docs = documents(spark, [(1, "good words"), (2, "bad stuff"), (3, "bad stuff"), (4, None)])
+    # Text 3 is a copy and adds nothing; text 5 is another text with the same n-grams.
+    texts = [(1, "good words"), (2, "bad stuff"), (3, "bad stuff"), (4, None), (5, "bad  stuff")]
+    docs = documents(spark, texts)
     weights = importance_weights(docs, fit_log_ratios(docs, ids(spark, [1, 1, 99])))
     good = COMMON_LENGTH * math.log((1 + SMOOTHING) / (1 / 3 + SMOOTHING))
     bad = COMMON_LENGTH * math.log(SMOOTHING / (2 / 3 + SMOOTHING))
-    expected = {1: good, 2: bad, 3: bad, 4: 0}
+    expected = {1: good, 2: bad, 3: bad, 4: 0, 5: bad}
     assert dict(rows(weights, "doc_id", "log_weight")) == pytest.approx(expected)
 
 
@@ -64,6 +68,23 @@ def test_junk_and_empty_rows_go_and_others_stay_whole(spark):
     assert rows(kept, "doc_id") == [(None,), *sorted((n,) for n in [1, *range(60)])]
 
 
+def test_a_clean_text_stays_with_all_its_unlabelled_copies(spark):
+    clean = [(n, prose(n, 200)) for n in range(60)]
+    copies = [(n, clean[0][1]) for n in range(100, 1100)]
+    kept = keep_resampled(documents(spark, [*clean, *copies]), ids(spark, range(0, 60, 2)))
+    assert rows(kept, "doc_id") == [(n,) for n, _ in [*clean, *copies]]
+
+
+@pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_copies_change_neither_model_whichever_is_labelled(spark, broadcast_limit):
+    texts = [(n, prose(n, 50)) for n in range(6)]
+    expected = fit_log_ratios(documents(spark, texts), ids(spark, [0, 1, 2]))
+    copies = [texts[0], (10, texts[0][1]), (11, texts[1][1]), (None, texts[3][1])]
+    docs = documents(spark, [*texts, *copies, (12, None), (13, None)])
+    with temporary_setting(spark, BROADCAST_LIMIT_SETTING, str(broadcast_limit)):
+        assert np.array_equal(fit_log_ratios(docs, ids(spark, [0, 10, 11, 2])), expected)
+
+
 def test_without_a_target_every_text_stays(spark):
     decisions = resample_by_importance(documents(spark, list(enumerate(ODD_TEXTS))), ids(spark, []))
     assert rows(decisions, "doc_id", "keep") == list(enumerate(map(bool, ODD_TEXTS)))
