@@ -16,6 +16,8 @@ from airledger.functions.constants import number_array
 
 MIN_HOT_ROWS_SETTING = "spark.airledger.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 5000
+ROWS_PER_TASK_SETTING = "spark.airledger.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
 _BUCKETS_PER_TASK = 8
 
 
@@ -24,6 +26,24 @@ def shuffle_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(df: DataFrame) -> int:
+    """The number of rows that one task should sort or group at most."""
+    return int(df.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def spread(df: DataFrame, keys: Sequence[str], rows: int, in_ranges: bool = False) -> DataFrame:
+    """Shuffle about ``rows`` rows by their keys, so that more rows make more tasks, not larger.
+
+    Adaptive execution only merges tasks, and goes by compressed bytes, which are a fraction of
+    what rows take in memory. It is left in charge of tables that give no core more than one task.
+    """
+    shuffle = df.repartitionByRange if in_ranges else df.repartition
+    needed, usual = math.ceil(rows / rows_per_task(df)), shuffle_tasks(df)
+    if needed <= min(usual, df.sparkSession.sparkContext.defaultParallelism):
+        return shuffle(*keys)
+    return shuffle(max(needed, usual), *keys)
+
+
 def _bucket_splits(df: DataFrame, keys: Sequence[str]) -> tuple[Column, list[int]]:
     """A row's bucket, and for each bucket 1 or, if it is crowded, its size in average buckets."""
     buckets = _BUCKETS_PER_TASK * shuffle_tasks(df)

@@ -54,8 +54,9 @@ def stage_missing_records(tables: Snapshot, records: DataFrame) -> DataFrame:
         incoming = scratch.save(as_silver(records))
         stored = tables.read(FLIGHTS, "record_id long", touched_months(tables, FLIGHTS, incoming))
         known = join_measured(stored, incoming.select("record_id"), ["record_id"], "left_semi")
+        missing = join_measured(incoming, scratch.save(known), ["record_id"], "left_anti")
         note_loaded_files(tables, incoming)
-        return tables.append(FLIGHTS, incoming.join(known, "record_id", "left_anti"), flight_part())
+        return tables.append(FLIGHTS, missing, flight_part())
 
 
 def append_missing_records(records: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A record that lacks a field of the flight key cannot be matched and stands for a flight of its own.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ from airledger.functions.times import in_year
 from airledger.operators.joins import join_measured
 from airledger.operators.keys import latest_per_key
 from airledger.operators.sequences import Sequences
-from airledger.operators.skew import hot_keys
+from airledger.operators.skew import hot_keys, spread
 from airledger.plans.silver.table import (
     FLIGHTS,
     INVALID_SCHEDULE_SUFFIX,
@@ -44,16 +44,28 @@ from airledger.workspace import Scratch, job_folder
 CORRECTABLE_FIELDS = tuple(name for name in FLIGHT_FIELDS if name not in FLIGHT_KEY)
 RECORDS_OF_A_FLIGHT = Sequences(FLIGHT_KEY, DELIVERY_ORDER)
 
+# What tells flights apart. The time leads, so a range of flights falls into few months.
+_FLIGHT = (SCHEDULED_DEPARTURE, AIRLINE, FLIGHT_NUMBER, ORIGIN, "invalid_schedule", "alone")
 
-def with_flight(rows: DataFrame) -> DataFrame:
-    """Add to silver rows the ``flight`` that they describe, and their ``recency`` within it."""
+
+def _alone() -> Column:
+    """The id of a silver row that stands for a flight of its own, else null."""
     has_schedule = F.isnotnull(SCHEDULED_DEPARTURE) | F.isnotnull("invalid_schedule")
     is_matched = non_empty(AIRLINE, FLIGHT_NUMBER, ORIGIN) & has_schedule
-    alone = F.when(is_matched, None).otherwise(F.col("record_id")).alias("alone")
-    flight = F.struct(*FLIGHT_KEY, "invalid_schedule", alone)
+    return F.when(is_matched, None).otherwise(F.col("record_id"))
+
+
+def with_flight(rows: DataFrame) -> DataFrame:
+    """Add to silver rows the ``flight`` that they describe, and their ``recency`` within it."""
+    flight = F.struct(*FLIGHT_KEY, "invalid_schedule", _alone().alias("alone"))
     return rows.withColumns({"flight": flight, "recency": F.struct(*DELIVERY_ORDER)})
 
 
+def _contenders(rows: DataFrame, folder: Column) -> DataFrame:
+    """Silver rows with all that tells their flight, and their ``folder``, null for new rows."""
+    return rows.withColumns({"alone": _alone(), "folder": folder})
+
+
 def _folders_with_rivals(tables: Snapshot, table: str, batch: DataFrame) -> list[str]:
     """The folders that may hold another record of one of the batch's flights."""
     parts = touched_months(tables, table, batch)
@@ -63,6 +75,52 @@ def _folders_with_rivals(tables: Snapshot, table: str, batch: DataFrame) -> list
     return tables.folders(table, parts)
 
 
+def _folders_of(stored: DataFrame, folders: list[str]) -> list[str]:
+    """Those of the folders from which any of the stored rows comes."""
+    keys = {row.folder for row in stored.select("folder").distinct().collect()}
+    return [folder for folder in folders if folder_key(folder) in keys]
+
+
+def _judge_ordinary(contenders: DataFrame, size: int) -> DataFrame:
+    is_new, recency = F.isnull("folder"), F.struct(*DELIVERY_ORDER)
+    newest_first = Window.partitionBy(*_FLIGHT).orderBy(*map(F.desc, [*DELIVERY_ORDER, "folder"]))
+    flight = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    beaten = F.bool_or(is_new).over(flight) & (recency < F.first(recency).over(flight))
+    return (
+        spread(contenders, _FLIGHT, size, in_ranges=True)
+        .withColumns({"beaten": beaten, "place": F.row_number().over(newest_first)})
+        .where(~is_new | (F.col("place") == 1))
+        .drop("place")
+    )
+
+
+def _judge_hot(contenders: DataFrame, scratch: Scratch) -> DataFrame:
+    is_new, recency = F.isnull("folder"), F.struct(*DELIVERY_ORDER)
+    new = scratch.save(latest_per_key(contenders.where(is_new), _FLIGHT, DELIVERY_ORDER))
+    rows = contenders.where(~is_new).unionByName(new).withColumn("flight", F.struct(*_FLIGHT))
+    best = F.max(F.struct(recency.alias("recency"), "folder")).alias("best")
+    flights = scratch.save(rows.groupBy("flight").agg(best, F.bool_or(is_new).alias("has_new")))
+    beaten = F.col("has_new") & (recency < F.col("best.recency"))
+    return (
+        join_measured(rows, flights, ["flight"])
+        .where(~is_new | F.isnull("best.folder"))
+        .select(*contenders.columns, beaten.alias("beaten"))
+    )
+
+
+def _judge(contenders: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """The new rows that win their flight, and every stored row with whether it is ``beaten``.
+
+    A stored row wins a tie, and can lose only if its flight has a new row. Ordinary flights are
+    shuffled once and come out month by month; those with too many records for a task are reduced.
+    """
+    hot = hot_keys(contenders, _FLIGHT)
+    if hot is None:
+        return _judge_ordinary(contenders, size)
+    ordinary = _judge_ordinary(contenders.where(~hot), size)
+    return ordinary.unionByName(_judge_hot(contenders.where(hot), scratch))
+
+
 def stage_latest(
     tables: Snapshot, table: str, schema: StructType, rows: DataFrame, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
@@ -72,28 +130,27 @@ def stage_latest(
     Stored rows are read only in the months concerned, and only a folder that loses a row is
     rewritten, with all of ``schema``; a batch of new flights is a plain append.
     """
-    batch = scratch.save(latest_per_key(with_flight(rows), ["flight"], ["recency"]))
-    folders = _folders_with_rivals(tables, table, batch)
-    if not folders:
-        return tables.append(table, batch.select(rows.columns), flight_part()), rows.limit(0)
 
     def read(folders: list[str]) -> DataFrame:
-        stored = tables.read_folders(folders, schema)
-        return with_flight(stored.withColumn("folder", folder_of_row()))
-
-    rivals = join_measured(read(folders), batch.select("flight"), ["flight"], "left_semi")
-    rivals, shared = scratch.save(rivals), ["flight", "recency"]
-    contest = rivals.select(shared).union(batch.select(shared)).groupBy("flight")
-    winners = scratch.save(contest.agg(F.max("recency").alias("best")))
-    beaten = "recency < best"
-    removed = join_measured(rivals, winners, ["flight"], "left_semi", beaten)
-    changed = {row.folder for row in removed.select("folder").distinct().collect()}
-    if folders := [folder for folder in folders if folder_key(folder) in changed]:
-        survivors = join_measured(read(folders), winners, ["flight"], "left_anti", beaten)
-        tables.retire(table, folders)
-        tables.append(table, survivors.select(schema.names), flight_part(), gather=False)
-    won = batch.join(winners.toDF(*shared), shared).join(rivals, shared, "left_anti")
-    added = tables.append(table, won.select(rows.columns), flight_part())
+        return _contenders(tables.read_folders(folders, schema), folder_of_row())
+
+    def append(judged: DataFrame, columns: list[str]) -> DataFrame:
+        return tables.append(table, judged.select(columns), flight_part(), gather=False)
+
+    batch, size = _contenders(rows, F.lit(None).cast("string")), rows.count()
+    folders = _folders_with_rivals(tables, table, batch)
+    if not folders:
+        return append(_judge(batch, size, scratch), rows.columns), rows.limit(0)
+
+    stored = read(folders)
+    contenders = stored.unionByName(batch, allowMissingColumns=True)
+    judged = scratch.save(_judge(contenders, size + stored.count(), scratch))
+    removed = judged.where("beaten")
+    if changed := _folders_of(removed, folders):
+        survives = F.col("folder").isin(list(map(folder_key, changed))) & ~F.col("beaten")
+        tables.retire(table, changed)
+        append(judged.where(survives), schema.names)
+    added = append(judged.where(F.isnull("folder")), rows.columns)
     return added, removed.select(rows.columns)
 
 

@@ -24,7 +24,7 @@ _ONLY_TABLE = "rows"
 
 def folder_of_row() -> Column:
     """The :func:`folder_key` of the folder from which a row is read."""
-    return F.regexp_extract("_metadata.file_path", f"([^/]+/{_PART}=[^/]+)/[^/]+$", 1)
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
 
 
 def folder_key(folder: str) -> str:

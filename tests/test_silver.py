@@ -9,6 +9,7 @@ from pyspark import TaskContext
 
 from airledger.columns import FLIGHT_MONTH
 from airledger.functions.times import file_month
+from airledger.operators.skew import MIN_HOT_ROWS_SETTING
 from airledger.plans.quality.validation import quarantine_flights, read_clean_flights
 from airledger.plans.silver.airlines import load_airlines, read_refused_lines, scan_exports
 from airledger.plans.silver.append import append_missing_records, append_new_files, load_records
@@ -22,6 +23,7 @@ from airledger.session import temporary_setting
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
 from airledger.streaming.ingest import ingest_files
+from airledger.workspace import Scratch
 from tests.builders import (
     HEADER,
     data_files,
@@ -301,3 +303,39 @@ def test_a_scan_binds_fields_by_each_header_and_survives_any_line(spark, tmp_pat
         ("BETA", "556", "b@mail.example", None),
         ("LONG", None, None, None),
     ]
+
+
+@pytest.fixture
+def scratch_rows(monkeypatch) -> list[int]:
+    """The sizes of the intermediate tables that are written during a test."""
+    save, sizes = Scratch.save, []
+
+    def noting_size(scratch, df):
+        saved = save(scratch, df)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", noting_size)
+    return sizes
+
+
+def test_a_merge_of_stored_records_copies_them_once(spark, tmp_path, scratch_rows):
+    delivered = records(spark, *(record(n, numero_voo=str(n % 10)) for n in range(12)))
+    load_records(delivered, str(tmp_path))
+    upsert_flights(delivered, str(tmp_path))
+    stored = rows(read_silver_flights(spark, str(tmp_path)), "record_id")
+    assert stored == [(n,) for n in range(2, 12)] and sum(scratch_rows) <= 12
+
+
+@pytest.mark.parametrize("min_hot_rows", ["1", "5000"])
+def test_a_merge_settles_only_its_own_flights_however_many_records_they_have(
+    spark, tmp_path, min_hot_rows
+):
+    def of_flights(*ids: int):
+        return records(spark, *(record(n, numero_voo=str(n // 100)) for n in ids))
+
+    load_records(of_flights(*range(20), *range(100, 120), *range(200, 230), 300), str(tmp_path))
+    with temporary_setting(spark, MIN_HOT_ROWS_SETTING, min_hot_rows):
+        upsert_flights(of_flights(*range(15, 25), 24, *range(110, 120), 301, 400), str(tmp_path))
+    stored = rows(read_silver_flights(spark, str(tmp_path)), "record_id")
+    assert stored == [(n,) for n in (24, 119, *range(200, 230), 301, 400)]
