@@ -1,7 +1,7 @@
 """Spark session settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +62,16 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
             spark.conf.set(name, before)
 
 
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files with a task per core until the ``with`` block ends, unless the session says how.
+
+    Spark would start a task for each path, and a task's report outweighs the name that it carries.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    tasks = spark.conf.get(name, None) or str(spark.sparkContext.defaultParallelism)
+    return temporary_setting(spark, name, tasks)
+
+
 def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling session with other values for some settings; ``spark`` itself stays as it is."""
     sibling = spark.newSession()

@@ -7,7 +7,7 @@ of part files, which is how Spark writes one.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.session import configure
+from airledger.session import configure, listing_in_bulk
 
 # How Spark names the folder of an empty value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
@@ -43,12 +43,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Lines end in LF or CR LF; any other carriage return is text. A byte-order mark at the very
     start of a file names its encoding and is no part of the first line.
     """
-    return _lines(configure(spark).read.options(**_READ_OPTIONS).text(folder))
+    with listing_in_bulk(spark):
+        return _lines(configure(spark).read.options(**_READ_OPTIONS).text(folder))
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that land in the folder."""
-    return _lines(configure(spark).readStream.options(**_READ_OPTIONS, **options).text(folder))
+    with listing_in_bulk(spark):
+        return _lines(configure(spark).readStream.options(**_READ_OPTIONS, **options).text(folder))
 
 
 def with_position(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from airledger.session import configure
+from airledger.session import configure, listing_in_bulk
 from airledger.sources.schemas import LANDING_TABLES
 from airledger.sources.snapshot import Snapshot
 
@@ -63,5 +63,6 @@ def apply_batches(
             update(tables, batch)
             tables.commit(number)
 
-    run_stream(stream.writeStream.foreachBatch(apply_once), folder, every)
+    with listing_in_bulk(stream.sparkSession):
+        run_stream(stream.writeStream.foreachBatch(apply_once), folder, every)
     return Snapshot(stream.sparkSession, folder)

@@ -17,6 +17,7 @@ from airledger.plans.silver.append import stage_missing_records
 from airledger.plans.silver.evolution import stage_all_fields
 from airledger.plans.silver.flights import stage_flight_lines
 from airledger.plans.silver.table import open_flights, read_silver_flights
+from airledger.session import listing_in_bulk
 from airledger.sources.schemas import LANDING_TABLES, schema_of
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.text_files import stream_lines
@@ -47,7 +48,8 @@ def _stream_into(
         tables.commit()
 
     progress = f"{folder}/streams/{source}-{open_tables(stream.sparkSession, folder).generation}"
-    run_stream(stream.writeStream.foreachBatch(append), progress, every)
+    with listing_in_bulk(stream.sparkSession):
+        run_stream(stream.writeStream.foreachBatch(append), progress, every)
     # Finding nothing to load is a finished load too.
     if not (tables := open_tables(stream.sparkSession, folder)).is_loaded():
         tables.commit()

@@ -3,12 +3,14 @@
 import datetime as dt
 import io
 import math
-from collections.abc import Iterable, Sequence
+import time
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airledger.sources.schemas import LANDING_TABLES
 from airledger.sql_specs import with_shared_tables
@@ -66,6 +68,26 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of tasks in the largest stage that an action runs, in whichever thread."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def marker_job() -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        spark.range(1, numPartitions=1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        deadline = time.monotonic() + 30
+        while not (found := tracker.getJobIdsForGroup(group)) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        return max(found)
+
+    first = marker_job() + 1
+    action()
+    jobs = map(tracker.getJobInfo, range(first, marker_job()))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each landing table in the folder."""
     connection = duckdb.connect(config={"threads": 2})

@@ -37,7 +37,7 @@ from tests.builders import (
     stop_at,
     write_files,
 )
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, most_tasks, rows
 
 
 @pytest.fixture
@@ -154,3 +154,13 @@ def test_a_stream_that_lost_its_progress_refuses_to_go_on(spark, tmp_path):
     Snapshot(spark, f"{tmp_path}/tables").commit(batch=5)
     with pytest.raises(Exception, match="progress is older"):
         keep_distinct(file_by_file(spark, tmp_path / "landing", [record(1)]), f"{tmp_path}/tables")
+
+
+@pytest.mark.parametrize("load", [load_flights, ingest_files])
+def test_many_deliveries_are_listed_by_few_tasks(spark, tmp_path, load):
+    landing, folder, loaded = tmp_path / "landing", f"{tmp_path}/silver", []
+    for number in range(60):
+        write_files(landing / f"source_file={number}.json", {"part-0": feed_line()})
+    with temporary_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "32"):
+        assert most_tasks(spark, lambda: loaded.append(load(spark, str(landing), folder))) < 10
+    assert loaded[0].count() == 60
