@@ -25,7 +25,7 @@ from airledger.functions.times import in_year
 from airledger.operators.joins import join_measured
 from airledger.operators.keys import latest_per_key
 from airledger.operators.sequences import Sequences
-from airledger.operators.skew import hot_keys, spread
+from airledger.operators.skew import hot_keys, rows_per_task, spread
 from airledger.plans.silver.table import (
     FLIGHTS,
     INVALID_SCHEDULE_SUFFIX,
@@ -139,6 +139,11 @@ def stage_latest(
 
     batch, size = _contenders(rows, F.lit(None).cast("string")), rows.count()
     folders = _folders_with_rivals(tables, table, batch)
+    if folders and size <= rows_per_task(rows):
+        # Flights that merely share a hash cost a look at one more folder, and change no result.
+        flight = F.xxhash64(*_FLIGHT).alias("flight")
+        held, wanted = read(folders).select(flight, "folder"), F.broadcast(batch.select(flight))
+        folders = _folders_of(held.join(wanted, "flight", "left_semi"), folders)
     if not folders:
         return append(_judge(batch, size, scratch), rows.columns), rows.limit(0)
 

@@ -339,3 +339,11 @@ def test_a_merge_settles_only_its_own_flights_however_many_records_they_have(
         upsert_flights(of_flights(*range(15, 25), 24, *range(110, 120), 301, 400), str(tmp_path))
     stored = rows(read_silver_flights(spark, str(tmp_path)), "record_id")
     assert stored == [(n,) for n in (24, 119, *range(200, 230), 301, 400)]
+
+
+def test_batches_of_new_flights_go_straight_into_the_table(spark, tmp_path, scratch_rows):
+    for ids in ([1, 2, 11], [3, 4, 14]):
+        batch = records(spark, *(record(n, numero_voo=str(n % 10)) for n in ids))
+        upsert_flights(batch, str(tmp_path))
+    stored = rows(read_silver_flights(spark, str(tmp_path)), "record_id")
+    assert stored == [(2,), (3,), (11,), (14,)] and not scratch_rows
