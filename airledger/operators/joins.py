@@ -66,11 +66,12 @@ def join_measured(
 ) -> DataFrame:
     """Like :func:`join_salted`, for a dimension that is stored and so can be measured cheaply.
 
-    A small one is broadcast, and the facts are then not shuffled.
+    A small one is broadcast, and the facts are then not shuffled. A large one never is, although
+    Spark, which estimates sizes from compressed files, may take it for small.
     """
     if fits_broadcast(stored):
         return _join(facts, F.broadcast(stored), keys, how, condition)
-    return join_salted(facts, stored, keys, how, condition)
+    return join_salted(facts, stored.hint("merge"), keys, how, condition)
 
 
 def join_dimension(

@@ -48,6 +48,13 @@ def test_a_small_dimension_is_broadcast(spark, facts, labels):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_dimension_measured_as_large_is_not_broadcast_on_an_estimate(spark, facts, labels):
+    with temporary_setting(spark, BROADCAST_LIMIT_SETTING, "0"):
+        joined = join_dimension(facts, labels, ["key"])
+    assert_same_rows(joined, [(n, key, LABELS.get(key)) for n, key in FACTS])
+    assert "Broadcast" not in physical_plan(joined)
+
+
 def test_a_large_dimension_is_shuffled_and_the_hot_key_spread(at_scale, facts, labels):
     joined = join_dimension(facts, labels, ["key"])
     assert "Broadcast" not in physical_plan(joined)
