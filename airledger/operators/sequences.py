@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airledger.operators.skew import shuffle_tasks
+from airledger.operators.skew import shuffle_tasks, spread
 from airledger.workspace import materialize
 
 SLICE = "_slice"
@@ -35,7 +35,8 @@ class Sequences:
         ``hot`` tells the groups to slice. ``deduplicate`` comes first and must stay within groups;
         for ordinary groups it shares their one shuffle.
         """
-        ordinary = deduplicate((df if hot is None else df.where(~hot)).repartition(*self.keys))
+        rows = df if hot is None else df.where(~hot)
+        ordinary = deduplicate(spread(rows, self.keys, rows.count()))
         result = work(ordinary.withColumn(_GROUP_HASH, F.xxhash64(*self.keys))).drop(_GROUP_HASH)
         if hot is None:
             return result

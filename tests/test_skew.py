@@ -11,11 +11,11 @@ from airledger.catalog import jobs
 from airledger.operators import joins
 from airledger.operators.joins import BROADCAST_LIMIT_SETTING, join_as_of, join_dimension, keep_keys
 from airledger.operators.sequences import SLICE, Sequences
-from airledger.operators.skew import MIN_HOT_ROWS_SETTING, hot_keys
+from airledger.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING, hot_keys
 from airledger.session import temporary_setting
 from airledger.sql_specs import sql_specs
-from tests.builders import frame
-from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows
+from tests.builders import frame, record, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows, most_tasks, physical_plan, rows
 
 FACTS = [(n, "hot" if n % 3 else [None, "", "unknown", f"k{n}"][n % 4]) for n in range(900)]
 LABELS = {"hot": "H", "": "empty", "k3": "K", "unused": "U"}
@@ -131,3 +131,19 @@ def test_facts_get_the_version_of_their_time(spark, at_scale):
 )
 def test_jobs_match_their_statements_with_hot_keys_split(spark, at_scale, awkward_dir, job):
     assert_matches_sql(jobs()[job](spark, awkward_dir), sql_specs()[job], awkward_dir)
+
+
+def tasks_for_sixty_flights(spark, job: str, folder) -> int:
+    """The tasks of a job's largest stage at five rows a task; its result must be right too."""
+    flights = [record(n, f"2021-09-{n % 20 + 10}", numero_voo=str(n // 2)) for n in range(60)]
+    data_dir = write_tables(folder, {"flights_raw": flights})
+
+    def run() -> None:
+        assert_matches_sql(jobs()[job](spark, data_dir), sql_specs()[job], data_dir)
+
+    with temporary_setting(spark, ROWS_PER_TASK_SETTING, "5"):
+        return most_tasks(spark, run)
+
+
+def test_more_legs_are_chained_by_more_tasks(spark, tmp_path):
+    assert tasks_for_sixty_flights(spark, "multi_leg_journeys", tmp_path) == 12
