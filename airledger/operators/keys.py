@@ -5,12 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.operators.skew import hot_keys, spread
+
 
 def distinct_keys(df: DataFrame, names: Sequence[str], key: str) -> DataFrame:
     """The distinct non-empty values found in any of the named columns, in one scan."""
     return df.select(F.explode(F.array(*names)).alias(key)).where(F.col(key) != "").distinct()
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Like ``distinct``, for a table in which most rows come once.
+
+    Dropping copies before the shuffle would make each task hold all that it reads, for little
+    gain, so that is done only for rows with very many copies.
+    """
+    hot = hot_keys(df, df.columns)
+    rows = df if hot is None else df.where(~hot)
+    ordinary = spread(rows, df.columns, rows.count()).distinct()
+    return ordinary if hot is None else ordinary.unionByName(df.where(hot).distinct())
+
+
 def add_up(stored: DataFrame, new: DataFrame, *counts: str) -> DataFrame:
     """Two tables of ``counts`` summed per combination of their other columns."""
     keys = new.drop(*counts).columns

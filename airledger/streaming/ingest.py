@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airledger.columns import FLIGHT_FIELDS, TIMES
 from airledger.functions.times import month_of, strict_time
 from airledger.operators.joins import join_measured
+from airledger.operators.keys import distinct_rows
 from airledger.plans.silver.airlines import open_airlines, stage_registry_lines
 from airledger.plans.silver.append import stage_missing_records
 from airledger.plans.silver.evolution import stage_all_fields
@@ -96,7 +97,7 @@ def _append_unseen(tables: Snapshot, records: DataFrame) -> None:
     # As one struct the fields compare null to null.
     content, part = F.struct(*FLIGHT_FIELDS).alias("content"), _content_part()
     with Scratch(records.sparkSession) as scratch:
-        batch = scratch.save(records.distinct())
+        batch = scratch.save(distinct_rows(records))
         parts = tables.touched_parts("flights", batch, part)
         stored = tables.read("flights", _SOURCE_FIELDS, parts).select(content)
         seen = join_measured(stored, batch.select(content), ["content"], "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airledger.catalog import jobs
 from airledger.operators import joins
 from airledger.operators.joins import BROADCAST_LIMIT_SETTING, join_as_of, join_dimension, keep_keys
+from airledger.operators.keys import distinct_rows
 from airledger.operators.sequences import SLICE, Sequences
 from airledger.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING, hot_keys
 from airledger.session import temporary_setting
@@ -147,3 +148,12 @@ def tasks_for_sixty_flights(spark, job: str, folder) -> int:
 
 def test_more_legs_are_chained_by_more_tasks(spark, tmp_path):
     assert tasks_for_sixty_flights(spark, "multi_leg_journeys", tmp_path) == 12
+
+
+def test_more_streamed_records_are_compared_by_more_tasks(spark, tmp_path):
+    assert tasks_for_sixty_flights(spark, "stream_distinct_flights", tmp_path) == 12
+
+
+def test_rows_come_once_whether_they_have_few_copies_or_many(at_scale, facts):
+    assert hot_keys(facts, ["key"]) is not None
+    assert_same_rows(distinct_rows(facts.select("key")), {(key,) for _, key in FACTS})
