@@ -17,7 +17,7 @@ from airledger.functions.text import non_empty
 from airledger.functions.times import seconds_between
 from airledger.operators.keys import with_sort_hash
 from airledger.operators.sequences import Sequences
-from airledger.operators.skew import hot_keys
+from airledger.operators.skew import hot_keys, spread
 from airledger.operators.time_spans import IS_COPY, PERIOD, cut_into_periods, sum_ahead
 from airledger.plans.inputs import read_flights
 
@@ -70,8 +70,11 @@ def journeys(flights: DataFrame) -> DataFrame:
     return LEGS_OF_A_SERVICE.apply(scheduled_legs(flights), _chain_legs, hot, DataFrame.distinct)
 
 
-def _airport_events(legs: DataFrame) -> DataFrame:
-    """The legs ``arriving`` and ``leaving`` per airport, second, airline and other airport."""
+def _airport_events(legs: DataFrame, most_legs: int) -> DataFrame:
+    """The legs ``arriving`` and ``leaving`` per airport, second, airline and other airport.
+
+    They are cut into periods, and one shuffle brings each period of an airport together.
+    """
 
     def event(airport: str, other_end: str, time: str) -> Column:
         return F.struct(
@@ -85,9 +88,11 @@ def _airport_events(legs: DataFrame) -> DataFrame:
         event(ORIGIN, DESTINATION, SCHEDULED_DEPARTURE),
         event(DESTINATION, ORIGIN, SCHEDULED_ARRIVAL),
     )
+    ends = legs.select(AIRLINE, F.inline(both_ends))
+    in_periods = cut_into_periods(ends, "second", _CONNECTION_PERIOD_S, MAX_CONNECTION_S)
     return (
-        legs.select(AIRLINE, F.inline(both_ends))
-        .groupBy("icao", "second", AIRLINE, "other_end")
+        spread(in_periods, [PERIOD, "icao"], 2 * most_legs)
+        .groupBy(PERIOD, IS_COPY, "icao", "second", AIRLINE, "other_end")
         .agg(F.count_if("leaves").alias("leaving"), F.count_if(~F.col("leaves")).alias("arriving"))
     )
 
@@ -99,7 +104,6 @@ def daily_connections(flights: DataFrame) -> DataFrame:
     arrival connects to the departures in its time span, less those that fly straight back.
     """
     legs = scheduled_legs(flights).where(F.col(ORIGIN) != F.col(DESTINATION)).distinct()
-    events = _airport_events(legs)
 
     def onward(*shared: str) -> Column:
         every, back = (
@@ -110,8 +114,7 @@ def daily_connections(flights: DataFrame) -> DataFrame:
 
     arriving = F.col("arriving")
     return (
-        cut_into_periods(events, "second", _CONNECTION_PERIOD_S, MAX_CONNECTION_S)
-        .repartition(PERIOD, "icao")
+        _airport_events(legs, flights.count())
         .withColumns({"onward": onward(), "own_onward": onward(AIRLINE)})
         .where(~F.col(IS_COPY) & (arriving > 0))
         .groupBy("icao", F.to_date(F.timestamp_seconds("second")).alias("arrival_day"))

@@ -157,3 +157,7 @@ def test_more_streamed_records_are_compared_by_more_tasks(spark, tmp_path):
 def test_rows_come_once_whether_they_have_few_copies_or_many(at_scale, facts):
     assert hot_keys(facts, ["key"]) is not None
     assert_same_rows(distinct_rows(facts.select("key")), {(key,) for _, key in FACTS})
+
+
+def test_more_arrivals_and_departures_are_connected_by_more_tasks(spark, tmp_path):
+    assert tasks_for_sixty_flights(spark, "airport_connections", tmp_path) == 24
