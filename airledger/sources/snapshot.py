@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airledger.session import configure
+from airledger.session import configure, temporary_setting
 from airledger.sources import filesystem
 from airledger.sources.tables import empty_table
 
 _PART = "part"
 _ONLY_TABLE = "rows"
+# With a file open for each part, a task need not first hold and sort all its rows by part.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "64")
 
 
 def folder_of_row() -> Column:
@@ -141,7 +143,8 @@ class Snapshot:
         labelled = rows.withColumn(_PART, F.lit("all") if part is None else part)
         if gather and part is not None:
             labelled = labelled.hint("rebalance", _PART)
-        labelled.write.parquet(f"{self._folder}/{path}", partitionBy=[_PART, *partition_by])
+        with temporary_setting(rows.sparkSession, *_OPEN_FILES):
+            labelled.write.parquet(f"{self._folder}/{path}", partitionBy=[_PART, *partition_by])
         names = filesystem.list_names(self._spark, f"{self._folder}/{path}")
         written = [f"{path}/{name}" for name in names if name.startswith(f"{_PART}=")]
         stored = self._tables.setdefault(table, {})

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import time
 from pathlib import Path
 
 import pytest
@@ -347,3 +348,19 @@ def test_batches_of_new_flights_go_straight_into_the_table(spark, tmp_path, scra
         upsert_flights(batch, str(tmp_path))
     stored = rows(read_silver_flights(spark, str(tmp_path)), "record_id")
     assert stored == [(2,), (3,), (11,), (14,)] and not scratch_rows
+
+
+def test_validated_records_are_written_while_the_rest_is_still_read(spark, tmp_path):
+    def wait_for_both_tables(batches):
+        for batch in batches:
+            yield from [batch] * 1000
+        deadline = time.monotonic() + 20
+        while time.monotonic() < deadline and not (tmp_path / "written").exists():
+            if len(list(tmp_path.rglob("part=*"))) == 2:
+                (tmp_path / "written").touch()
+            time.sleep(0.05)
+
+    pair = records(spark, record(1), record(2, icao_empresa_aerea="?")).coalesce(1)
+    faulty = quarantine_flights(pair.mapInArrow(wait_for_both_tables, pair.schema), f"{tmp_path}/t")
+    assert (tmp_path / "written").exists()
+    assert faulty.count() == read_clean_flights(spark, f"{tmp_path}/t").count() == 1000
