silver_flights_lifecycle: append without sorting whole records

Symptom: A large append broadcast all its ids twice or, past the broadcast limit, shuffled and sorted every record in a fixed number of tasks, which spill as the batch grows.
Evidence: On 2.8 million records the append broadcast 86 MB with 85 MB in one task, and the run was stopped there at 1,525 MB in the submitting process, so it has no totals.
Fix: A batch larger than one task's share compares only ids, in tasks sized by the row count, and drops the files that are stored whole; only the ids of partly stored files are joined to the records.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2536 -> 2313 s, shuffle 6.81 -> 5.29 GB, spill 0.61 -> 0.00 GB, read 7.62 -> 7.23 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 872 -> 575 MB; at 6 GB of input CPU 10784 -> 10912 s, shuffle 41.20 -> 38.07 GB, spill 17.14 -> 0.00 GB, read 45.88 -> 45.23 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 1242 -> 805 MB; with hot keys, at 1 GB of input CPU 2521 -> 2259 s, shuffle 7.00 -> 5.50 GB, spill 0.47 -> 0.00 GB, read 7.65 -> 7.24 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 906 -> 575 MB.

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import join_measured, keep_keys
+from airledger.operators.joins import fits_broadcast, join_measured, keep_keys
+from airledger.operators.skew import rows_per_task, spread
 from airledger.plans.silver.table import (
     FLIGHTS,
     as_silver,
@@ -44,6 +45,26 @@ def load_records(records: DataFrame, folder: str, load_log: DataFrame | None = N
     tables.commit()
 
 
+def _without_stored_files(
+    incoming: DataFrame, size: int, stored: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """A large batch without the files that are stored whole, and the stored ids among the rest.
+
+    Only ids and file names are shuffled to find those files. Few files are stored in part, so the
+    ids that remain can usually be taken out of the records without sorting these.
+    """
+    ids = incoming.select("record_id", "source_file")
+    by_id = spread(ids, ["record_id"], max(size, stored.count()))
+    found = scratch.save(by_id.join(stored.hint("merge"), "record_id", "left_semi"))
+    delivered, held = (rows.groupBy("source_file").count() for rows in (ids, found))
+    whole = scratch.save(delivered.join(held, ["source_file", "count"]).select("source_file"))
+
+    pending = join_measured(incoming, whole, ["source_file"], "left_anti")
+    in_part = join_measured(found, whole, ["source_file"], "left_anti")
+    known = scratch.save(in_part.select("record_id"))
+    return pending if fits_broadcast(known) else spread(pending, ["record_id"], size), known
+
+
 def stage_missing_records(tables: Snapshot, records: DataFrame) -> DataFrame:
     """Stage the raw records whose ``record_id`` is not stored, and return them as written.
 
@@ -53,8 +74,12 @@ def stage_missing_records(tables: Snapshot, records: DataFrame) -> DataFrame:
     with Scratch(records.sparkSession) as scratch:
         incoming = scratch.save(as_silver(records))
         stored = tables.read(FLIGHTS, "record_id long", touched_months(tables, FLIGHTS, incoming))
-        known = join_measured(stored, incoming.select("record_id"), ["record_id"], "left_semi")
-        missing = join_measured(incoming, scratch.save(known), ["record_id"], "left_anti")
+        if (size := incoming.count()) > rows_per_task(incoming):
+            pending, known = _without_stored_files(incoming, size, stored, scratch)
+        else:
+            pending, ids = incoming, incoming.select("record_id")
+            known = scratch.save(join_measured(stored, ids, ["record_id"], "left_semi"))
+        missing = join_measured(pending, known, ["record_id"], "left_anti")
         note_loaded_files(tables, incoming)
         return tables.append(FLIGHTS, missing, flight_part())
 

@@ -10,7 +10,8 @@ from pyspark import TaskContext
 
 from airledger.columns import FLIGHT_MONTH
 from airledger.functions.times import file_month
-from airledger.operators.skew import MIN_HOT_ROWS_SETTING
+from airledger.operators.joins import BROADCAST_LIMIT_SETTING
+from airledger.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from airledger.plans.quality.validation import quarantine_flights, read_clean_flights
 from airledger.plans.silver.airlines import load_airlines, read_refused_lines, scan_exports
 from airledger.plans.silver.append import append_missing_records, append_new_files, load_records
@@ -21,6 +22,7 @@ from airledger.plans.silver.flights import load_flights, read_unreadable_lines
 from airledger.plans.silver.reload import reload_month
 from airledger.plans.silver.table import FLIGHTS, read_silver_flights, stored_schema
 from airledger.session import temporary_setting
+from airledger.sources.loaded_files import read_loaded_files
 from airledger.sources.snapshot import Snapshot
 from airledger.sources.tables import read_table
 from airledger.streaming.ingest import ingest_files
@@ -36,7 +38,7 @@ from tests.builders import (
     stop_at,
     write_files,
 )
-from tests.compare import rows
+from tests.compare import assert_same_rows, physical_plan, rows
 
 
 def test_flight_files_load_and_bad_lines_go_aside(spark, tmp_path):
@@ -105,6 +107,47 @@ def test_an_append_survives_a_stop_and_rewrites_nothing(spark, tmp_path):
     assert adopted.items() <= data_files(folder).items()
 
 
+def test_a_large_append_leaves_out_stored_files_without_sorting_records(
+    spark, tmp_path, monkeypatch
+):
+    def noting_plan(tables, table, df, *args):
+        plans[table] = physical_plan(df)
+        return append(tables, table, df, *args)
+
+    append, plans = Snapshot.append, {}
+    delivered = [record(n, source_file=f"{n // 20}.json") for n in range(80)]
+    load_records(records(spark, *delivered[:42]), str(tmp_path))
+    monkeypatch.setattr(Snapshot, "append", noting_plan)
+    with (
+        temporary_setting(spark, ROWS_PER_TASK_SETTING, "20"),
+        temporary_setting(spark, BROADCAST_LIMIT_SETTING, "200"),
+    ):
+        appended = append_missing_records(records(spark, *delivered), str(tmp_path))
+    assert rows(appended, "record_id") == [(n,) for n in range(42, 80)]
+    assert "Sort" not in plans[FLIGHTS] and "hashpartitioning" not in plans[FLIGHTS]
+
+
+@pytest.mark.parametrize("per_task, broadcast", [("100", "1000"), ("2", "1000"), ("2", "0")])
+def test_appends_of_any_size_treat_null_and_repeated_ids_alike(
+    spark, tmp_path, per_task, broadcast
+):
+    def of_files(pairs):
+        return records(spark, *(record(0, source_file=f) | {"record_id": n} for n, f in pairs))
+
+    folder, stored = str(tmp_path), [(1, "a"), (2, "b"), (2, "b"), (4, None), (None, "c")]
+    known = [(1, "a"), (1, "a"), (1, ""), (2, "b"), (4, None)]
+    missing = [(3, "b"), (5, None), (None, "c"), (6, "d"), (6, "d")]
+    load_records(of_files(stored), folder)
+    with (
+        temporary_setting(spark, ROWS_PER_TASK_SETTING, per_task),
+        temporary_setting(spark, BROADCAST_LIMIT_SETTING, broadcast),
+    ):
+        appended = append_missing_records(of_files(known + missing), folder)
+    assert_same_rows(appended.select("record_id", "source_file"), missing)
+    noted = rows(read_loaded_files(Snapshot(spark, folder)), "source_file")
+    assert {file for (file,) in noted} == {"a", "b", "c", "d", "", None}
+
+
 def test_a_reload_touches_only_its_month(spark, tmp_path):
     early = [record(1), record(2, "2021-08-31"), record(3, "never")]
     late = [record(4), record(5, "2021-08-31"), record(6, partida_prevista="2021-08-32 10:00:00")]
