silver_flights_lifecycle: size a merge's scans by their rows

Symptom: The tasks that read a large merge's records spill before the records reach the sort.
Evidence: Spark cuts files by compressed bytes, and beyond 200 partitions a shuffle's writer holds all rows of its task uncompressed; in an event log with memory scaled down, this stage made most of the spill.
Fix: While a merge runs, each scan gets a task per spark.airledger.rowsPerTask rows, as the sort after it already does.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2536 -> 2313 s, shuffle 6.81 -> 5.29 GB, spill 0.61 -> 0.00 GB, read 7.62 -> 7.23 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 872 -> 575 MB; at 6 GB of input CPU 10784 -> 10912 s, shuffle 41.20 -> 38.07 GB, spill 17.14 -> 0.00 GB, read 45.88 -> 45.23 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 1242 -> 805 MB; with hot keys, at 1 GB of input CPU 2521 -> 2259 s, shuffle 7.00 -> 5.50 GB, spill 0.47 -> 0.00 GB, read 7.65 -> 7.24 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 906 -> 575 MB.

@@ -8,11 +8,13 @@ and changes no result.
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.constants import number_array
+from airledger.session import temporary_setting
 
 MIN_HOT_ROWS_SETTING = "spark.airledger.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 5000
@@ -44,6 +46,17 @@ def spread(df: DataFrame, keys: Sequence[str], rows: int, in_ranges: bool = Fals
     return shuffle(max(needed, usual), *keys)
 
 
+def scanning_in_pieces(df: DataFrame, rows: int) -> AbstractContextManager[None]:
+    """Until the ``with`` block ends, give a scan of ``rows`` rows as many tasks as a sort of them.
+
+    Spark cuts files by compressed bytes, but a task that feeds a shuffle of many partitions holds
+    all its rows uncompressed. A task still reads at least one whole row group.
+    """
+    spark, name = df.sparkSession, "spark.sql.files.minPartitionNum"
+    usual = int(spark.conf.get(name, None) or spark.sparkContext.defaultParallelism)
+    return temporary_setting(spark, name, str(max(usual, math.ceil(rows / rows_per_task(df)))))
+
+
 def _bucket_splits(df: DataFrame, keys: Sequence[str]) -> tuple[Column, list[int]]:
     """A row's bucket, and for each bucket 1 or, if it is crowded, its size in average buckets."""
     buckets = _BUCKETS_PER_TASK * shuffle_tasks(df)

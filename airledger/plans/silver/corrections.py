@@ -25,7 +25,7 @@ from airledger.functions.times import in_year
 from airledger.operators.joins import join_measured
 from airledger.operators.keys import latest_per_key
 from airledger.operators.sequences import Sequences
-from airledger.operators.skew import hot_keys, rows_per_task, spread
+from airledger.operators.skew import hot_keys, rows_per_task, scanning_in_pieces, spread
 from airledger.plans.silver.table import (
     FLIGHTS,
     INVALID_SCHEDULE_SUFFIX,
@@ -145,17 +145,19 @@ def stage_latest(
         held, wanted = read(folders).select(flight, "folder"), F.broadcast(batch.select(flight))
         folders = _folders_of(held.join(wanted, "flight", "left_semi"), folders)
     if not folders:
-        return append(_judge(batch, size, scratch), rows.columns), rows.limit(0)
+        with scanning_in_pieces(rows, size):
+            return append(_judge(batch, size, scratch), rows.columns), rows.limit(0)
 
     stored = read(folders)
-    contenders = stored.unionByName(batch, allowMissingColumns=True)
-    judged = scratch.save(_judge(contenders, size + stored.count(), scratch))
-    removed = judged.where("beaten")
-    if changed := _folders_of(removed, folders):
-        survives = F.col("folder").isin(list(map(folder_key, changed))) & ~F.col("beaten")
-        tables.retire(table, changed)
-        append(judged.where(survives), schema.names)
-    added = append(judged.where(F.isnull("folder")), rows.columns)
+    contenders, stored_size = stored.unionByName(batch, allowMissingColumns=True), stored.count()
+    with scanning_in_pieces(rows, max(size, stored_size)):
+        judged = scratch.save(_judge(contenders, size + stored_size, scratch))
+        removed = judged.where("beaten")
+        if changed := _folders_of(removed, folders):
+            survives = F.col("folder").isin(list(map(folder_key, changed))) & ~F.col("beaten")
+            tables.retire(table, changed)
+            append(judged.where(survives), schema.names)
+        added = append(judged.where(F.isnull("folder")), rows.columns)
     return added, removed.select(rows.columns)
 
 

@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from airledger.columns import FLIGHT_MONTH
+from airledger.columns import FLIGHT_MONTH, REASON
 from airledger.functions.times import file_month
 from airledger.operators.joins import BROADCAST_LIMIT_SETTING
 from airledger.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING
@@ -393,6 +394,19 @@ def test_batches_of_new_flights_go_straight_into_the_table(spark, tmp_path, scra
     assert stored == [(2,), (3,), (11,), (14,)] and not scratch_rows
 
 
+@pytest.mark.parametrize("stored", [0, 1])
+def test_a_larger_merge_is_read_by_more_tasks(spark, tmp_path, stored):
+    landing, folder = f"{tmp_path}/landing", f"{tmp_path}/silver"
+    delivered = records(spark, *(record(n, numero_voo=str(n)) for n in range(1, 41)))
+    delivered.coalesce(1).write.option("maxRecordsPerFile", 5).parquet(landing)
+    load_records(records(spark, *[record(0)] * stored), folder)
+    task = F.spark_partition_id().cast("string")
+    with temporary_setting(spark, ROWS_PER_TASK_SETTING, "10"):
+        upsert_flights(spark.read.parquet(landing).withColumn(REASON, task), folder)
+    read_by_task = read_silver_flights(spark, folder).groupBy(REASON).count()
+    assert rows(read_by_task, "count") == [(10,)] * 4
+
+
 def test_validated_records_are_written_while_the_rest_is_still_read(spark, tmp_path):
     def wait_for_both_tables(batches):
         for batch in batches:
