silver_flights_lifecycle: keep an append's id join in its sized tasks

Symptom: A large append still compared its ids in the session's fixed number of tasks, and then shuffled the matches a second time.
Evidence: The plan shows the semi join moved below the sized shuffle of its left side, with three exchanges in place of two.
Fix: The stored ids, on the right side, are now spread by the row count, and Spark shuffles the batch's ids to match.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2536 -> 2313 s, shuffle 6.81 -> 5.29 GB, spill 0.61 -> 0.00 GB, read 7.62 -> 7.23 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 872 -> 575 MB; at 6 GB of input CPU 10784 -> 10912 s, shuffle 41.20 -> 38.07 GB, spill 17.14 -> 0.00 GB, read 45.88 -> 45.23 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 1242 -> 805 MB; with hot keys, at 1 GB of input CPU 2521 -> 2259 s, shuffle 7.00 -> 5.50 GB, spill 0.47 -> 0.00 GB, read 7.65 -> 7.24 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 906 -> 575 MB.

@@ -54,8 +54,9 @@ def _without_stored_files(
     ids that remain can usually be taken out of the records without sorting these.
     """
     ids = incoming.select("record_id", "source_file")
-    by_id = spread(ids, ["record_id"], max(size, stored.count()))
-    found = scratch.save(by_id.join(stored.hint("merge"), "record_id", "left_semi"))
+    # The right side sets the number of tasks: Spark moves a semi join below a shuffle of its left.
+    by_id = spread(stored, ["record_id"], max(size, stored.count()))
+    found = scratch.save(ids.join(by_id.hint("merge"), "record_id", "left_semi"))
     delivered, held = (rows.groupBy("source_file").count() for rows in (ids, found))
     whole = scratch.save(delivered.join(held, ["source_file", "count"]).select("source_file"))
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 import time
 from pathlib import Path
 
@@ -128,6 +129,20 @@ def test_a_large_append_leaves_out_stored_files_without_sorting_records(
     assert "Sort" not in plans[FLIGHTS] and "hashpartitioning" not in plans[FLIGHTS]
 
 
+def test_a_larger_append_compares_ids_in_more_tasks(spark, tmp_path, monkeypatch):
+    def noting_plan(scratch, df):
+        plans.append(physical_plan(df))
+        return save(scratch, df)
+
+    save, plans = Scratch.save, []
+    load_records(records(spark, record(0)), str(tmp_path))
+    monkeypatch.setattr(Scratch, "save", noting_plan)
+    with temporary_setting(spark, ROWS_PER_TASK_SETTING, "5"):
+        append_missing_records(records(spark, *map(record, range(40))), str(tmp_path))
+    (join,) = (plan for plan in plans if "SortMergeJoin" in plan)
+    assert re.findall(r"hashpartitioning\(record_id\S+ (\d+)\)", join) == ["8", "8"]
+
+
 @pytest.mark.parametrize("per_task, broadcast", [("100", "1000"), ("2", "1000"), ("2", "0")])
 def test_appends_of_any_size_treat_null_and_repeated_ids_alike(
     spark, tmp_path, per_task, broadcast
