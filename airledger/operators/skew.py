@@ -7,6 +7,7 @@ and changes no result.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -57,21 +58,39 @@ def scanning_in_pieces(df: DataFrame, rows: int) -> AbstractContextManager[None]
     return temporary_setting(spark, name, str(max(usual, math.ceil(rows / rows_per_task(df)))))
 
 
-def _bucket_splits(df: DataFrame, keys: Sequence[str]) -> tuple[Column, list[int]]:
+def key_bucket(df: DataFrame, keys: Sequence[str]) -> Column:
+    """The hash bucket in which a row is counted."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * shuffle_tasks(df))).cast("int")
+
+
+def count_buckets(df: DataFrame, keys: Sequence[str]) -> Counter[int]:
+    """The number of rows in each :func:`key_bucket`; their total is the size of the table."""
+    return Counter(dict(df.groupBy(key_bucket(df, keys)).count().collect()))
+
+
+def _bucket_splits(
+    df: DataFrame, keys: Sequence[str], counted: Counter[int] | None = None
+) -> tuple[Column, list[int]]:
     """A row's bucket, and for each bucket 1 or, if it is crowded, its size in average buckets."""
     buckets = _BUCKETS_PER_TASK * shuffle_tasks(df)
     min_rows = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    counted = dict(df.groupBy(bucket).count().collect())
-    average = sum(counted.values()) / buckets
+    if counted is None:
+        counted = count_buckets(df, keys)
+    average = counted.total() / buckets
     limit = max(min_rows, average * _BUCKETS_PER_TASK / 2)
-    sizes = (counted.get(number, 0) for number in range(buckets))
-    return bucket, [math.ceil(size / average) if size > limit else 1 for size in sizes]
+    sizes = (counted[number] for number in range(buckets))
+    splits = [math.ceil(size / average) if size > limit else 1 for size in sizes]
+    return key_bucket(df, keys), splits
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on the key columns that holds for every hot key, or None if none is hot."""
-    bucket, splits = _bucket_splits(df, keys)
+def hot_keys(
+    df: DataFrame, keys: Sequence[str], counted: Counter[int] | None = None
+) -> Column | None:
+    """A condition on the key columns that holds for every hot key, or None if none is hot.
+
+    The table is not read if its rows are already ``counted`` by :func:`key_bucket`.
+    """
+    bucket, splits = _bucket_splits(df, keys, counted)
     crowded = [number for number, pieces in enumerate(splits) if pieces > 1]
     return bucket.isin(crowded) if crowded else None
 

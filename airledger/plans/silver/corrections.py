@@ -3,6 +3,8 @@
 A record that lacks a field of the flight key cannot be matched and stands for a flight of its own.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,7 @@ from airledger.columns import (
     DELIVERY_ORDER,
     FLIGHT_FIELDS,
     FLIGHT_KEY,
+    FLIGHT_MONTH,
     FLIGHT_NUMBER,
     FLIGHT_STATUS,
     ORIGIN,
@@ -25,7 +28,15 @@ from airledger.functions.times import in_year
 from airledger.operators.joins import join_measured
 from airledger.operators.keys import latest_per_key
 from airledger.operators.sequences import Sequences
-from airledger.operators.skew import hot_keys, rows_per_task, scanning_in_pieces, spread
+from airledger.operators.skew import (
+    count_buckets,
+    hot_keys,
+    key_bucket,
+    rows_per_task,
+    scanning_in_pieces,
+    spread,
+)
+from airledger.plans.silver.flights import FILE_COLUMNS
 from airledger.plans.silver.table import (
     FLIGHTS,
     INVALID_SCHEDULE_SUFFIX,
@@ -66,11 +77,27 @@ def _contenders(rows: DataFrame, folder: Column) -> DataFrame:
     return rows.withColumns({"alone": _alone(), "folder": folder})
 
 
-def _folders_with_rivals(tables: Snapshot, table: str, batch: DataFrame) -> list[str]:
-    """The folders that may hold another record of one of the batch's flights."""
-    parts = touched_months(tables, table, batch)
+def _summarize(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, Counter[int]]:
+    """All that a merge must know about a batch of silver rows beforehand, from one scan.
+
+    Returns its contents, which are the months in each file and whether they have invalid
+    schedules, and its number of rows in each bucket of flights.
+    """
+    listed = [*(name for name in FILE_COLUMNS if name in rows.columns), FLIGHT_MONTH, "is_invalid"]
+    marks = {"is_invalid": F.isnotnull("invalid_schedule"), "bucket": key_bucket(rows, _FLIGHT)}
+    marked = rows.withColumn("alone", _alone()).withColumns(marks)
+    counts = marked.groupingSets([listed, ["bucket"]], *listed, "bucket").count()
+    summary = counts.coalesce(rows.sparkSession.sparkContext.defaultParallelism).persist()
+    scratch.callback(summary.unpersist)
+    by_bucket = summary.where(F.isnotnull("bucket")).select("bucket", "count")
+    return summary.where(F.isnull("bucket")).select(listed), Counter(dict(by_bucket.collect()))
+
+
+def _folders_with_rivals(tables: Snapshot, table: str, contents: DataFrame) -> list[str]:
+    """The folders that may hold another record of a flight in a batch with these contents."""
+    parts = touched_months(tables, table, contents)
     movable = [part for part in tables.parts(table) if part.endswith(INVALID_SCHEDULE_SUFFIX)]
-    if movable and not batch.where(F.isnotnull("invalid_schedule")).isEmpty():
+    if movable and not contents.where("is_invalid").isEmpty():
         parts += movable
     return tables.folders(table, parts)
 
@@ -108,13 +135,13 @@ def _judge_hot(contenders: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _judge(contenders: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+def _judge(contenders: DataFrame, counted: Counter[int], scratch: Scratch) -> DataFrame:
     """The new rows that win their flight, and every stored row with whether it is ``beaten``.
 
     A stored row wins a tie, and can lose only if its flight has a new row. Ordinary flights are
     shuffled once and come out month by month; those with too many records for a task are reduced.
     """
-    hot = hot_keys(contenders, _FLIGHT)
+    hot, size = hot_keys(contenders, _FLIGHT, counted), counted.total()
     if hot is None:
         return _judge_ordinary(contenders, size)
     ordinary = _judge_ordinary(contenders.where(~hot), size)
@@ -122,13 +149,19 @@ def _judge(contenders: DataFrame, size: int, scratch: Scratch) -> DataFrame:
 
 
 def stage_latest(
-    tables: Snapshot, table: str, schema: StructType, rows: DataFrame, scratch: Scratch
+    tables: Snapshot,
+    table: str,
+    schema: StructType,
+    rows: DataFrame,
+    scratch: Scratch,
+    note_files: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Stage a merge of silver rows that leaves only the latest record of each of their flights.
 
     Returns the rows that it adds and the stored rows that it removes, the latter in ``scratch``.
     Stored rows are read only in the months concerned, and only a folder that loses a row is
-    rewritten, with all of ``schema``; a batch of new flights is a plain append.
+    rewritten, with all of ``schema``; a batch of new flights is a plain append. With
+    ``note_files``, the files of all the rows are staged as loaded too.
     """
 
     def read(folders: list[str]) -> DataFrame:
@@ -137,8 +170,11 @@ def stage_latest(
     def append(judged: DataFrame, columns: list[str]) -> DataFrame:
         return tables.append(table, judged.select(columns), flight_part(), gather=False)
 
-    batch, size = _contenders(rows, F.lit(None).cast("string")), rows.count()
-    folders = _folders_with_rivals(tables, table, batch)
+    contents, counted = _summarize(rows, scratch)
+    if note_files:
+        note_loaded_files(tables, contents)
+    batch, size = _contenders(rows, F.lit(None).cast("string")), counted.total()
+    folders = _folders_with_rivals(tables, table, contents)
     if folders and size <= rows_per_task(rows):
         # Flights that merely share a hash cost a look at one more folder, and change no result.
         flight = F.xxhash64(*_FLIGHT).alias("flight")
@@ -146,12 +182,13 @@ def stage_latest(
         folders = _folders_of(held.join(wanted, "flight", "left_semi"), folders)
     if not folders:
         with scanning_in_pieces(rows, size):
-            return append(_judge(batch, size, scratch), rows.columns), rows.limit(0)
+            return append(_judge(batch, counted, scratch), rows.columns), rows.limit(0)
 
     stored = read(folders)
-    contenders, stored_size = stored.unionByName(batch, allowMissingColumns=True), stored.count()
-    with scanning_in_pieces(rows, max(size, stored_size)):
-        judged = scratch.save(_judge(contenders, size + stored_size, scratch))
+    contenders = stored.unionByName(batch, allowMissingColumns=True)
+    counted_stored = count_buckets(stored, _FLIGHT)
+    with scanning_in_pieces(rows, max(size, counted_stored.total())):
+        judged = scratch.save(_judge(contenders, counted + counted_stored, scratch))
         removed = judged.where("beaten")
         if changed := _folders_of(removed, folders):
             survives = F.col("folder").isin(list(map(folder_key, changed))) & ~F.col("beaten")
@@ -168,8 +205,8 @@ def upsert_flights(records: DataFrame, folder: str) -> None:
     """
     tables = open_flights(records.sparkSession, folder)
     with Scratch(records.sparkSession) as scratch:
-        stage_latest(tables, FLIGHTS, stored_schema(tables), as_silver(records), scratch)
-    note_loaded_files(tables, records)
+        rows = as_silver(records)
+        stage_latest(tables, FLIGHTS, stored_schema(tables), rows, scratch, note_files=True)
     tables.commit()
 
 

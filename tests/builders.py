@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -126,6 +127,18 @@ def noting(service: AirportService, asked: list[str]) -> AirportService:
     return noted
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that grows by one whenever Spark reads one of them."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(counted, df.schema), read
+
+
 def data_files(folder: Path | str, suffix: str = "parquet") -> dict[Path, int]:
     """The data files under a folder with their modification times."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(f"*.{suffix}")}

@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from airledger.columns import FLIGHT_MONTH, REASON
+from airledger.columns import FLIGHT_FIELDS, FLIGHT_MONTH, REASON
 from airledger.functions.times import file_month
 from airledger.operators.joins import BROADCAST_LIMIT_SETTING
 from airledger.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING
@@ -31,6 +31,7 @@ from airledger.streaming.ingest import ingest_files
 from airledger.workspace import Scratch
 from tests.builders import (
     HEADER,
+    counting_reads,
     data_files,
     feed_line,
     landing_table,
@@ -422,6 +423,29 @@ def test_a_larger_merge_is_read_by_more_tasks(spark, tmp_path, stored):
     assert rows(read_by_task, "count") == [(10,)] * 4
 
 
+@pytest.mark.parametrize("stored, per_task, scans", [(0, "100", 3), (2, "100", 4), (2, "5", 3)])
+def test_a_merge_plans_its_work_from_one_scan(spark, tmp_path, stored, per_task, scans):
+    delivered = [record(0, "never"), *(record(n, numero_voo=str(n % 5)) for n in range(1, 10))]
+    load_records(records(spark, *delivered[:stored]), str(tmp_path))
+    batch, read = counting_reads(records(spark, *delivered))
+    with temporary_setting(spark, ROWS_PER_TASK_SETTING, per_task):
+        upsert_flights(batch, str(tmp_path))
+    latest = rows(read_silver_flights(spark, str(tmp_path)), "record_id")
+    assert latest == [(0,), *((n,) for n in range(5, 10))]
+    # The shuffle by ranges takes two scans, and a small batch one more to find its rivals.
+    assert read.value <= scans * len(delivered)
+
+
+def test_a_merge_takes_odd_batches_and_notes_even_files_whose_records_all_lose(spark, tmp_path):
+    folder, keyless = str(tmp_path), record(3, **dict.fromkeys(["source_file", *FLIGHT_FIELDS]))
+    rivals = [record(1, source_file="beaten"), *[record(2, source_file="")] * 2]
+    for batch in ([], [*rivals, keyless, keyless], []):
+        upsert_flights(records(spark, *batch), folder)
+    assert rows(read_silver_flights(spark, folder), "record_id") == [(2,), (3,)]
+    noted = [("beaten", None), ("", None), (None, None)]
+    assert_same_rows(read_loaded_files(Snapshot(spark, folder)), noted)
+
+
 def test_validated_records_are_written_while_the_rest_is_still_read(spark, tmp_path):
     def wait_for_both_tables(batches):
         for batch in batches:
