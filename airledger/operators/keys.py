stream_distinct_flights: drop the passes that a batch does not need

Symptom: Every batch was read three times, then copied and read twice more, even with no stored rows to compare it with.
Evidence: On 2.8 million records the query read 16.6 million rows in 6 scans; one only counted rows that the hot-key scan had counted, and one sized a join with an empty table.
Fix: The batch's size comes from its hot-key counts; it is copied only if the table has rows, and compared only if it falls into a stored part.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1621 -> 1063 s, shuffle 3.18 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.41 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 7463 -> 4583 s, shuffle 19.55 -> 19.55 GB, spill 9.40 -> 8.42 GB, read 22.80 -> 8.74 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1631 -> 1011 s, shuffle 3.17 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 1.41 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.operators.skew import hot_keys, spread
+from airledger.operators.skew import count_buckets, hot_keys, spread
 
 
 def distinct_keys(df: DataFrame, names: Sequence[str], key: str) -> DataFrame:
@@ -19,9 +19,10 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     Dropping copies before the shuffle would make each task hold all that it reads, for little
     gain, so that is done only for rows with very many copies.
     """
-    hot = hot_keys(df, df.columns)
+    counted = count_buckets(df, df.columns)
+    hot = hot_keys(df, df.columns, counted)
     rows = df if hot is None else df.where(~hot)
-    ordinary = spread(rows, df.columns, rows.count()).distinct()
+    ordinary = spread(rows, df.columns, counted.total()).distinct()
     return ordinary if hot is None else ordinary.unionByName(df.where(hot).distinct())
 
 

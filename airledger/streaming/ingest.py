@@ -93,16 +93,22 @@ def _content_part() -> Column:
     return F.coalesce(month_of(F.coalesce(*map(strict_time, TIMES))), undated)
 
 
-def _append_unseen(tables: Snapshot, records: DataFrame) -> None:
+def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
     # As one struct the fields compare null to null.
-    content, part = F.struct(*FLIGHT_FIELDS).alias("content"), _content_part()
+    content = F.struct(*FLIGHT_FIELDS).alias("content")
+    seen = join_measured(stored.select(content), batch.select(content), ["content"], "left_semi")
+    return batch.select(content).join(seen, "content", "left_anti").select("content.*")
+
+
+def _append_unseen(tables: Snapshot, records: DataFrame) -> None:
+    batch, part = distinct_rows(records), _content_part()
     with Scratch(records.sparkSession) as scratch:
-        batch = scratch.save(distinct_rows(records))
-        parts = tables.touched_parts("flights", batch, part)
-        stored = tables.read("flights", _SOURCE_FIELDS, parts).select(content)
-        seen = join_measured(stored, batch.select(content), ["content"], "left_semi")
-        unseen = batch.select(content).join(seen, "content", "left_anti")
-        tables.append("flights", unseen.select("content.*"), part)
+        # Only a comparison with stored rows reads the batch more than once.
+        if tables.parts("flights"):
+            batch = scratch.save(batch)
+        if parts := tables.touched_parts("flights", batch, part):
+            batch = _unseen(batch, tables.read("flights", _SOURCE_FIELDS, parts))
+        tables.append("flights", batch, part)
 
 
 def keep_distinct(records: DataFrame, folder: str, every: str | None = None) -> DataFrame:

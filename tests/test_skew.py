@@ -15,7 +15,7 @@ from airledger.operators.sequences import SLICE, Sequences
 from airledger.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING, hot_keys
 from airledger.session import temporary_setting
 from airledger.sql_specs import sql_specs
-from tests.builders import frame, record, write_tables
+from tests.builders import counting_reads, frame, record, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, most_tasks, physical_plan, rows
 
 FACTS = [(n, "hot" if n % 3 else [None, "", "unknown", f"k{n}"][n % 4]) for n in range(900)]
@@ -159,5 +159,14 @@ def test_rows_come_once_whether_they_have_few_copies_or_many(at_scale, facts):
     assert_same_rows(distinct_rows(facts.select("key")), {(key,) for _, key in FACTS})
 
 
+@pytest.mark.parametrize("column, scans", [("id", 2), ("key", 3)])
+def test_distinct_rows_are_sized_and_checked_for_hot_ones_in_one_scan(
+    at_scale, facts, column, scans
+):
+    values, read = counting_reads(facts.select(column))
+    assert_same_rows(distinct_rows(values), set(rows(facts, column)))
+    assert read.value == scans * len(FACTS)
+
+
 def test_more_arrivals_and_departures_are_connected_by_more_tasks(spark, tmp_path):
     assert tasks_for_sixty_flights(spark, "airport_connections", tmp_path) == 24

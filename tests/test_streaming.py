@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from airledger.catalog import jobs
+from airledger.columns import FLIGHT_FIELDS
 from airledger.operators.joins import BROADCAST_LIMIT_SETTING
 from airledger.plans.silver.airlines import load_airlines, read_silver_airlines
 from airledger.plans.silver.flights import load_flights, read_unreadable_lines
@@ -24,6 +25,7 @@ from airledger.streaming.ingest import (
     keep_distinct,
 )
 from airledger.streaming.new_codes import look_up_new_codes
+from airledger.workspace import Scratch
 from tests.builders import (
     HEADER,
     arrow_table,
@@ -37,7 +39,7 @@ from tests.builders import (
     stop_at,
     write_files,
 )
-from tests.compare import assert_matches_sql, most_tasks, rows
+from tests.compare import assert_matches_sql, assert_same_rows, most_tasks, rows
 
 
 @pytest.fixture
@@ -150,6 +152,27 @@ def test_a_new_code_is_asked_for_only_in_its_first_batch(spark, tmp_path):
     assert asked == ["XBBB", "XCCC"]
 
 
+def test_the_first_distinct_records_go_straight_into_the_table(spark, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(Scratch, "save", lambda _, df: copies.append(df) or df)
+    delivered = [record(1), record(2), record(3, numero_voo="2")]
+    table = keep_distinct(file_by_file(spark, tmp_path / "landing", delivered), f"{tmp_path}/t")
+    assert rows(table, "numero_voo") == [("1",), ("2",)] and not copies
+
+
+def test_null_and_empty_contents_come_once_whether_or_not_their_month_is_stored(spark, tmp_path):
+    nulls, empty = dict.fromkeys(FLIGHT_FIELDS), dict.fromkeys(FLIGHT_FIELDS, "")
+    files = [
+        [record(1), record(1), record(2, **nulls), record(3, **nulls)],
+        [record(4, "2021-01-01"), record(5, "2021-01-01")],
+        [record(6), record(7, **nulls), record(8, **empty), record(1, codigo_justificativa="")],
+    ]
+    for file in files:
+        table = keep_distinct(file_by_file(spark, tmp_path / "landing", file), f"{tmp_path}/t")
+    contents = {tuple(row[name] for name in FLIGHT_FIELDS) for file in files for row in file}
+    assert_same_rows(table, contents)
+
+
 def test_a_stream_that_lost_its_progress_refuses_to_go_on(spark, tmp_path):
     Snapshot(spark, f"{tmp_path}/tables").commit(batch=5)
     with pytest.raises(Exception, match="progress is older"):
